@@ -25,16 +25,17 @@ class Checkpoints:
         return self._table.read() if self._table.exists() else self._initial
 
     def advance(self, ranges: DataFrame) -> None:
-        """Record that the due ranges are stored. No checkpoint moves back, even under an outdated plan.
+        """Record that the due ranges are stored."""
+        self.raise_to(ranges.where("status = 'due'").selectExpr("pool_address", "to_block AS last_block"))
+
+    def raise_to(self, reached: DataFrame) -> None:
+        """Upsert checkpoints. None moves back, even under an outdated plan.
 
         `previous_block` and `action` tell what this write did to each row.
         """
         previous = highest_checkpoints(self.read()).withColumnRenamed("last_block", "previous_block")
-        done = ranges.where("status = 'due'").selectExpr("pool_address", "to_block")
         action = """CASE WHEN previous_block IS NULL THEN 'inserted'
-                         WHEN to_block > previous_block THEN 'advanced' ELSE 'kept' END"""
-        self._table.replace(
-            previous.join(done, "pool_address", "full").select(
-                "pool_address", "previous_block", *named(last_block="greatest(previous_block, to_block)", action=action)
-            )
-        )
+                         WHEN last_block > previous_block THEN 'advanced' ELSE 'kept' END"""
+        outcome = named(last_block="greatest(previous_block, last_block)", action=action)
+        both = previous.join(highest_checkpoints(reached), "pool_address", "full")
+        self._table.replace(both.select("pool_address", "previous_block", *outcome))

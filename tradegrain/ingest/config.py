@@ -59,6 +59,10 @@ class PoolConfig:
         pools = with_columns(self.pools, pool_address="lower(address)").repartition("pool_address").distinct()
         return with_columns(pools.join(known_chains(self.chains, self.settings), "chain", "left"), status=_STATUS)
 
+    def report(self) -> DataFrame:
+        """Each configured pool and whether it is ingested, or why not."""
+        return self.statuses().selectExpr("pool_name", "chain", "protocol", "pool_address", "status")
+
     def active_pools(self) -> DataFrame:
         """One row per address that is ingested, with the defaults filled in."""
         return self.statuses().where("status = 'active'").selectExpr(

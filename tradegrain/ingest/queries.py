@@ -16,22 +16,12 @@ def validate_config(spark: SparkSession, data_dir: str, strict: bool = False) ->
     """Each configured pool and whether it is ingested, or why not."""
     config = PoolConfig.read(spark, data_dir)
     config.validate(strict)
-    return config.statuses().selectExpr("pool_name", "chain", "protocol", "pool_address", "status")
+    return config.report()
 
 
 def plan_block_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final blocks that each active pool still has to ingest."""
-    return _ranges(spark, data_dir, PoolConfig.read(spark, data_dir)).selectExpr(
-        "chain",
-        "pool_address",
-        "protocol",
-        "confirmations",
-        "checkpoint_block",
-        "from_block",
-        "to_block",
-        "status",
-        "chunks",
-    )
+    return _ranges(spark, data_dir, PoolConfig.read(spark, data_dir)).selectExpr(*ranges.RANGE_COLUMNS)
 
 
 def chunk_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,11 @@ from tradegrain.ingest.checkpoints import highest_checkpoints
 from tradegrain.ingest.config import PoolConfig
 from tradegrain.ingest.decode import decode_logs
 
+RANGE_COLUMNS = (
+    "chain", "pool_address", "protocol", "confirmations",
+    "checkpoint_block", "from_block", "to_block", "status", "chunks",
+)
+
 
 def plan_ranges(config: PoolConfig, tips: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """The active pools with `from_block`..`to_block`, a `status` and the number of `chunks`.

@@ -11,6 +11,7 @@ from tradegrain.plans.staging import stage_swaps
 from tradegrain.plans.trades import FLAG_COLUMNS, flagged_trades
 from tradegrain.schemas import PROTOCOLS, SWAP_KEY
 from tradegrain.sources.scratch import materialize
+from tradegrain.sources.tables import summary_rows
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,12 @@ def run_checks(**models: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, (check_model(name, rows, EXPECTATIONS[name]) for name, rows in models.items()))
 
 
+def describe_failures(checks: DataFrame) -> str:
+    """The failed checks in words; empty when all passed."""
+    failed = summary_rows(checks.where("NOT passed"))
+    return "; ".join("{model} {check_name}: {failures} failures".format(**check) for check in failed)
+
+
 def check_model(model: str, rows: DataFrame, expected: Expectations) -> DataFrame:
     """All checks of one model, in one pass over its rows."""
     faults = {f"not_null:{column}": f"{column} IS NULL" for column in expected.not_null}

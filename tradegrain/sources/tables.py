@@ -13,12 +13,12 @@ from tradegrain.errors import InputError
 from tradegrain.schemas import TABLES
 
 
-def read_parquet(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """Parquet files under a declared schema: columns match by name and absent ones read as null."""
+def read_parquet(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
+    """Parquet files. Under a declared schema, columns match by name and absent ones read as null."""
     try:
-        return spark.read.schema(schema).parquet(location)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(location)
     except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise InputError(f"no table at {location}") from error
         raise
 

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame
 
 from tradegrain.errors import ChecksFailed
 from tradegrain.functions.sql import text
-from tradegrain.plans.checks import run_checks
+from tradegrain.plans.checks import describe_failures, run_checks
 from tradegrain.plans.marts import MART_KEY, orderflow_signals, volume_by_protocol
 from tradegrain.plans.staging import stage_blocks, stage_swaps
 from tradegrain.plans.trades import canonical_trades
 from tradegrain.session import concurrently
 from tradegrain.settings import DustLimits
 from tradegrain.sources.published import TableSet
-from tradegrain.sources.tables import summary_rows
 
 log = logging.getLogger(__name__)
 
@@ -52,12 +51,10 @@ def build_marts(
     checks = run_checks(
         stage_swaps=views["staged_swaps"], canonical_trades=trades, volume_by_protocol=volume, orderflow_signals=signals
     )
-    failed = summary_rows(draft.write("checks", checks).where("NOT passed"))
-    if failed:
-        description = "; ".join("{model} {check_name}: {failures} failures".format(**check) for check in failed)
+    if failures := describe_failures(draft.write("checks", checks)):
         if strict:
-            raise ChecksFailed(description)
-        log.warning("failed checks: %s", description)
+            raise ChecksFailed(failures)
+        log.warning("failed checks: %s", failures)
     draft.publish()
     return marts.read()
 

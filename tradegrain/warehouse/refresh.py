@@ -2,36 +2,22 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tradegrain.dashboard.snapshot import export_snapshot
 from tradegrain.functions.sql import named
 from tradegrain.ingest.backfill import backfill
-from tradegrain.ingest.checkpoints import Checkpoints
 from tradegrain.ingest.config import PoolConfig, known_chains
 from tradegrain.ingest.enrich import top_up_blocks
+from tradegrain.ingest.headers import unreadable_headers
 from tradegrain.plans.marts import MART_KEY
 from tradegrain.settings import DustLimits
-from tradegrain.sources.published import TableSet
-from tradegrain.sources.stores import BlockStore, Quarantine, SwapStore
 from tradegrain.warehouse.build import build_marts
+from tradegrain.warehouse.layout import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-class Warehouse:
-    """The usual layout of all stores under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str, initial_checkpoints: DataFrame | None = None):
-        self.swaps = SwapStore(spark, f"{root}/swaps")
-        self.blocks = BlockStore(spark, f"{root}/blocks")
-        self.checkpoints = Checkpoints(spark, f"{root}/checkpoints", initial_checkpoints)
-        self.quarantine = Quarantine(spark, f"{root}/quarantine")
-        self.raw = TableSet(spark, f"{root}/raw")
-        self.marts = TableSet(spark, f"{root}/marts")
-        self.snapshot = TableSet(spark, f"{root}/snapshot")
-
-
 def refresh(
     warehouse: Warehouse,
     logs: DataFrame,
@@ -47,9 +33,10 @@ def refresh(
     finishes the work and gives the result of an unbroken run.
     """
     log.info("ingesting swaps")
-    backfill(logs, config, tips, warehouse.swaps, warehouse.checkpoints, warehouse.quarantine, strict=strict)
+    backfill(logs, config, tips, warehouse.swaps, warehouse.checkpoints, warehouse.log_quarantine, strict=strict)
     swaps = warehouse.swaps.read()
     log.info("storing block facts")
+    warehouse.header_quarantine.add(unreadable_headers(headers), "header_id")
     top_up_blocks(swaps, headers, known_chains(config.chains), warehouse.blocks)
     log.info("building the marts")
     marts = build_marts(swaps, warehouse.blocks.read(), warehouse.marts, limits, strict)
