@@ -1,13 +1,11 @@
 """Commands that score, study and model trades."""
 
-import inspect
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
-from importlib import import_module
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradegrain.catalog import named_queries
 from tradegrain.cli import options
 from tradegrain.cli.options import add_command, dust_limits, print_frame, print_rows
 from tradegrain.ml import augment, training
@@ -22,8 +20,6 @@ from tradegrain.sources.json_files import read_trade_arrays
 from tradegrain.sources.tables import summary_rows
 from tradegrain.warehouse.layout import Warehouse, read_trade_table
 
-_QUERY_PACKAGES = ("ingest", "plans", "warehouse", "dashboard", "quality", "inference", "research", "ml")
-
 
 def add_commands(commands: Any) -> None:
     out, dust = options.out_option, options.dust_options
@@ -40,7 +36,7 @@ def add_commands(commands: Any) -> None:
     score.add_argument("--model", metavar="FILE", required=True, help="a model that `train` has saved")
 
     query = add_command(commands, "query", _query)
-    query.add_argument("name", choices=sorted(_queries()), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--data", metavar="FOLDER", required=True, help="folder of input tables")
     query.add_argument("--out", metavar="FOLDER", help="new folder for the whole result; without it, a preview")
 
@@ -105,19 +101,8 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one named query over a folder of input tables."""
-    result = _queries()[args.name](spark, args.data)
+    result = named_queries()[args.name](spark, args.data)
     if args.out:
         result.write.parquet(args.out)
     else:
         result.show(truncate=False)
-
-
-def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every package's `queries` module."""
-    modules = [import_module(f"tradegrain.{package}.queries") for package in _QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }

@@ -11,7 +11,7 @@ from tradegrain.cli.options import add_command, input_table, print_frame, print_
 from tradegrain.ingest import backfill, enrich, landing
 from tradegrain.ingest.config import known_chains
 from tradegrain.ingest.headers import unreadable_headers
-from tradegrain.ingest.ranges import RANGE_COLUMNS, plan_ranges
+from tradegrain.ingest.ranges import RANGE_COLUMNS, log_requests, plan_ranges
 from tradegrain.sources.json_files import NODE_HEADERS, NODE_LOGS
 from tradegrain.sources.stores import BlockStore, SwapStore
 from tradegrain.warehouse.layout import Warehouse
@@ -27,10 +27,13 @@ def add_commands(commands: Any) -> None:
     land.add_argument("kind", choices=_NODE_FORMATS)
     land.add_argument("source", help="file, folder or pattern of JSON lines")
 
+    tables = table_options("pools", "chains", "chain_tips")
+    plan = add_command(commands, "plan", _plan, options.warehouse_option, tables, options.ingest_options)
+    plan.add_argument("--requests", metavar="FOLDER", help="new folder for one JSON line per chunk to fetch")
+
     tables = table_options("raw_logs", "pools", "chains", "chain_tips")
     ingest = add_command(commands, "backfill", _backfill, options.warehouse_option, tables, *checked)
     ingest.add_argument("--run-date", type=date.fromisoformat, help="day to store the swaps under (today, UTC)")
-    ingest.add_argument("--dry-run", action="store_true", help="print the ranges and store nothing")
 
     tables = table_options("block_headers", "chains")
     blocks = add_command(commands, "enrich-blocks", _enrich_blocks, options.warehouse_option, tables)
@@ -51,13 +54,19 @@ def _land(spark: SparkSession, args: Namespace) -> None:
     print_rows([{"loaded": landed.table.count(), "quarantined": landed.quarantined.count()}])
 
 
+def _plan(spark: SparkSession, args: Namespace) -> None:
+    """Print the final blocks that each active pool still has to ingest."""
+    checkpoints = Warehouse(spark, args.warehouse).checkpoints.read()
+    ranges = plan_ranges(options.pool_config(spark, args), input_table(spark, args, "chain_tips"), checkpoints)
+    print_frame(ranges.selectExpr(*RANGE_COLUMNS))
+    if args.requests:
+        log_requests(ranges, args.chunk_size).write.json(args.requests)
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Store each active pool's new, final swaps and move its checkpoint."""
     stores = Warehouse(spark, args.warehouse)
     config, tips = options.pool_config(spark, args), input_table(spark, args, "chain_tips")
-    if args.dry_run:
-        print_frame(plan_ranges(config, tips, stores.checkpoints.read()).selectExpr(*RANGE_COLUMNS))
-        return
     logs = input_table(spark, args, "raw_logs")
     ranges = backfill.backfill(
         logs, config, tips, stores.swaps, stores.checkpoints, stores.log_quarantine, args.run_date, args.strict

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tradegrain.cli import options
 from tradegrain.cli.options import add_command, dust_limits, input_table, print_frame, print_rows, table_options
+from tradegrain.dashboard.panels import PANELS
 from tradegrain.dashboard.snapshot import describe_snapshot, export_snapshot
 from tradegrain.errors import ChecksFailed
 from tradegrain.plans.checks import check_swaps, describe_failures
@@ -27,6 +28,7 @@ def add_commands(commands: Any) -> None:
     add_command(commands, "check", _check, stores)
     add_command(commands, "update-trades", _update_trades, stores, dust)
     add_command(commands, "snapshot", _snapshot, stores, dust)
+    add_command(commands, "panel", _panel, stores).add_argument("name", choices=PANELS)
     landed = table_options("raw_logs", "block_headers", "pools", "chains", "chain_tips")
     add_command(commands, "refresh", _refresh, stores, landed, options.ingest_options, dust, strict)
     add_command(commands, "compact", _compact, stores)
@@ -70,8 +72,13 @@ def _update_trades(spark: SparkSession, args: Namespace) -> None:
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Publish the dashboard's tables from the marts and print their row counts."""
     stores = Warehouse(spark, args.warehouse)
-    trades = stores.marts.read()["trades"]
-    print_frame(describe_snapshot(export_snapshot(trades, stores.snapshot, stores.marts.root, limits=dust_limits(args))))
+    tables = export_snapshot(stores.marts.read()["trades"], stores.snapshot, stores.marts.root, dust_limits(args))
+    print_frame(describe_snapshot(tables))
+
+
+def _panel(spark: SparkSession, args: Namespace) -> None:
+    """Print one of the dashboard's tables from the snapshot, in display order."""
+    print_frame(PANELS[args.name](Warehouse(spark, args.warehouse).snapshot.read()))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:

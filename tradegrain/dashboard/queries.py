@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradegrain.dashboard import snapshot, views
+from tradegrain.plans.marts import market_figures
 from tradegrain.plans.queries import canonical_trades, flagged_trades
 from tradegrain.sources.published import TableSet
 from tradegrain.sources.scratch import new_folder
@@ -10,12 +11,12 @@ from tradegrain.sources.scratch import new_folder
 
 def noise_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Noise per chain and protocol, with rankings by clean and by interesting volume."""
-    return views.noise_summary(flagged_trades(spark, data_dir))
+    return views.noise_summary(market_figures(flagged_trades(spark, data_dir)))
 
 
 def headline_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline numbers over all chains and protocols."""
-    return views.headline_totals(flagged_trades(spark, data_dir))
+    return views.headline_totals(market_figures(flagged_trades(spark, data_dir)))
 
 
 def trades_view(spark: SparkSession, data_dir: str) -> DataFrame:

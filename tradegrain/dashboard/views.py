@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from tradegrain.functions.measures import volume_sum, volume_total
 from tradegrain.functions.sql import named, with_columns
 from tradegrain.operators.ordering import number_rows
 from tradegrain.operators.ranking import top_rows
@@ -15,11 +14,12 @@ ORDERFLOW_PAGE_ROWS = 30
 _BLOCK_NUMBER = "string(block_number) AS block_number"
 _FEE_RECIPIENT = "coalesce(fee_recipient, '') AS fee_recipient"
 
+# The dashboard's names for the counts of the volume mart.
 _NOISE_COUNTS = {
-    "trades": "count(*)",
-    "clean_trades": "count_if(is_clean)",
-    "dust_trades": "count_if(is_dust)",
-    "self_churn_trades": "count_if(is_self_churn)",
+    "trades": "trade_count",
+    "clean_trades": "clean_trade_count",
+    "dust_trades": "dust_trade_count",
+    "self_churn_trades": "self_churn_trade_count",
 }
 
 
@@ -58,38 +58,36 @@ def first_pages(trades: DataFrame) -> DataFrame:
     )
 
 
-def noise_summary(trades: DataFrame) -> DataFrame:
-    """Noise per chain and protocol, ranked by clean and by interesting volume.
+def noise_summary(markets: DataFrame) -> DataFrame:
+    """The noise in `market_figures`, ranked by clean and by interesting volume.
 
-    The rankings order the aggregated rows, of which there is one per chain and protocol.
+    The rankings order aggregated rows, of which there is one per chain and protocol.
     """
-    markets = trades.groupBy(*MART_KEY).agg(
+
+    def rank(volume: str) -> str:
+        return f"row_number() OVER (ORDER BY {volume} DESC NULLS LAST, chain, protocol)"
+
+    return markets.select(
+        *MART_KEY,
         *named(
             **_NOISE_COUNTS,
-            volume_stable=volume_total(),
-            clean_volume=volume_sum("is_clean"),
-            interesting_volume=volume_total("is_orderflow_interesting"),
-        )
-    )
-    ranks = (
-        f"row_number() OVER (ORDER BY {volume} DESC NULLS LAST, chain, protocol) AS {volume}_rank"
-        for volume in ("clean_volume", "interesting_volume")
-    )
-    return markets.selectExpr(
-        *MART_KEY, *_NOISE_COUNTS, "volume_stable", "coalesce(clean_volume, 0D) AS clean_volume_stable", *ranks
+            volume_stable="coalesce(volume_quote_stable, 0D)",
+            clean_volume_stable="coalesce(clean_volume_quote_stable, 0D)",
+            clean_volume_rank=rank("clean_volume_quote_stable"),
+            interesting_volume_rank=rank("interesting_volume_quote_stable"),
+        ),
     )
 
 
-def headline_totals(trades: DataFrame) -> DataFrame:
-    """One row of counts and volumes over all chains and protocols."""
-    return trades.agg(
+def headline_totals(markets: DataFrame) -> DataFrame:
+    """One row that adds up `market_figures` over all chains and protocols."""
+    counts = _NOISE_COUNTS | {name: name for name in ("interesting_trades", "sandwich_proxy_trades")}
+    return markets.agg(
         *named(
-            **_NOISE_COUNTS,
-            interesting_trades="count_if(is_orderflow_interesting)",
-            sandwich_proxy_trades="count_if(is_potential_sandwich_leg)",
-            volume_stable=volume_sum(),
-            clean_volume_stable=volume_sum("is_clean"),
-            interesting_volume=volume_total("is_orderflow_interesting"),
+            **{name: f"coalesce(sum({count}), 0)" for name, count in counts.items()},
+            volume_stable="sum(volume_quote_stable)",
+            clean_volume_stable="sum(clean_volume_quote_stable)",
+            interesting_volume="coalesce(sum(interesting_volume_quote_stable), 0D)",
         )
     )
 

@@ -1,6 +1,6 @@
 """Hex quantities and 256-bit words of EVM logs.
 
-A word is 64 lower-case hex digits. Spark's widest number has 38 digits and a word can need 78, so
+A word is 64 hex digits of either case. Spark's widest number has 38 digits and a word can need 78, so
 words decode to exact decimal text. Nearly all of them fit 120 bits and take one decimal product; only
 the rest pay for long arithmetic.
 """
@@ -29,8 +29,8 @@ def hex_quantity(column: str) -> str:
 
 
 def is_topic(column: str) -> str:
-    """Whether text is '0x' and one word; null for null."""
-    return rf"{column} RLIKE r'^0x[0-9a-fA-F]{{{WORD_DIGITS}}}\z'"
+    """Whether text is '0x' and one word; never true for null."""
+    return f"(octet_length({column}) = {2 + WORD_DIGITS} AND startswith({column}, '0x') AND {_is_hex(column, '2')})"
 
 
 def topic_address(topic: str) -> str:
@@ -41,16 +41,13 @@ def topic_address(topic: str) -> str:
 def holds_words(data: str, count: str) -> str:
     """Whether log data is whole bytes in hex, after an optional '0x', and at least `count` words long."""
     digits = f"(octet_length({data}) - {_prefix_length(data)})"
-    return (
-        rf"({digits} >= {count} * {WORD_DIGITS} AND {digits} % 2 = 0 "
-        rf"AND {data} RLIKE r'^(?:0x)?\p{{XDigit}}*+\z')"
-    )
+    return f"({digits} >= {count} * {WORD_DIGITS} AND {digits} % 2 = 0 AND {_is_hex(data, _prefix_length(data))})"
 
 
 def word(data: str, index: int) -> str:
     """A word of well-formed log data, counted from 0. Cutting bytes avoids scanning characters."""
     start = f"{_prefix_length(data)} + {index * WORD_DIGITS + 1}"
-    return f"lower(string(substr(binary({data}), {start}, {WORD_DIGITS})))"
+    return f"string(substr(binary({data}), {start}, {WORD_DIGITS}))"
 
 
 def is_negative(signed_word: str) -> str:
@@ -70,14 +67,14 @@ def integer_text(digits: str, signed: str = "false") -> str:
     narrow = f"CAST({high} AS DECIMAL(19, 0)) * {2**60} + {_digits(digits, 50, 15)}"
     *lower_limbs, top_limb = _limbs(digits)
     wide = _long_text([*lower_limbs, f"{top_limb} - IF({negative}, {2**48}, 0)"], negative)
-    padding = f"IF({negative}, '{'f' * 34}', '{'0' * 34}')"
-    return f"IF(startswith({digits}, {padding}), string({narrow}), {wide})"
+    zeros, lower_ones, upper_ones = (f"startswith({digits}, '{padding * 34}')" for padding in "0fF")
+    return f"IF({zeros} OR {signed} AND ({lower_ones} OR {upper_ones}), string({narrow}), {wide})"
 
 
 def difference_text(minuend: str, subtrahend: str) -> str:
     """The difference of two unsigned words as decimal text."""
     limbs = [f"{plus} - {minus}" for plus, minus in zip(_limbs(minuend), _limbs(subtrahend))]
-    return _long_text(limbs, f"{minuend} < {subtrahend}")
+    return _long_text(limbs, f"lower({minuend}) < lower({subtrahend})")
 
 
 def unsigned_text(digits: str, bits: int) -> str:
@@ -88,13 +85,18 @@ def unsigned_text(digits: str, bits: int) -> str:
 def int24(digits: str) -> str:
     """A two's-complement word as an int, or null when it needs more than 24 bits."""
     value = f"{_digits(digits, 59, 6)} - IF({is_negative(digits)}, {2**24}, 0)"
-    return f"CASE WHEN {digits} RLIKE '^(0{{58}}[0-7]|f{{58}}[89a-f])' THEN int({value}) END"
+    return f"CASE WHEN {digits} RLIKE '(?i)^(0{{58}}[0-7]|f{{58}}[89a-f])' THEN int({value}) END"
 
 
 def _prefix_length(data: str) -> str:
     return f"IF(startswith({data}, '0x'), 2, 0)"
 
 
+def _is_hex(column: str, skipped_bytes: str) -> str:
+    """On long text `unhex` is several times faster than a regular expression."""
+    return f"unhex(string(substr(binary({column}), {skipped_bytes} + 1))) IS NOT NULL"
+
+
 def _digits(column: str, start: int, length: int) -> str:
     return f"bigint(conv(substr({column}, {start}, {length}), 16, 10))"
 

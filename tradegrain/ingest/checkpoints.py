@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradegrain.functions.sql import named
+from tradegrain.operators.joins import unsplit_if_small
 from tradegrain.schemas import POOL_CHECKPOINTS
 from tradegrain.sources.published import PublishedTable
 from tradegrain.sources.tables import local_frame
@@ -10,7 +11,7 @@ from tradegrain.sources.tables import local_frame
 
 def highest_checkpoints(checkpoints: DataFrame) -> DataFrame:
     """One `last_block` per lower-cased `pool_address`."""
-    lowered = checkpoints.selectExpr("lower(pool_address) AS pool_address", "last_block")
+    lowered = unsplit_if_small(checkpoints).selectExpr("lower(pool_address) AS pool_address", "last_block")
     return lowered.groupBy("pool_address").agg(*named(last_block="max(last_block)"))
 
 

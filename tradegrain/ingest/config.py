@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradegrain.errors import ConfigError
 from tradegrain.functions.sql import named, one_of, with_columns
-from tradegrain.operators.joins import lookup_side
+from tradegrain.operators.joins import lookup_side, unsplit_if_small
 from tradegrain.schemas import PROTOCOLS
 from tradegrain.settings import IngestSettings
 from tradegrain.sources.scratch import materialize
@@ -33,7 +33,7 @@ _STATUS = f"""CASE
 def known_chains(chains: DataFrame, settings: IngestSettings = IngestSettings()) -> DataFrame:
     """The chains whose rows all agree, with their effective confirmations, ready to be joined."""
     facts = "struct(chain_id, confirmations)"
-    extremes = chains.groupBy("chain").agg(*named(lowest=f"min({facts})", highest=f"max({facts})"))
+    extremes = unsplit_if_small(chains).groupBy("chain").agg(*named(lowest=f"min({facts})", highest=f"max({facts})"))
     known = extremes.where("lowest = highest").selectExpr(
         "chain",
         "lowest.chain_id",
@@ -56,7 +56,7 @@ class PoolConfig:
 
     def statuses(self) -> DataFrame:
         """Every distinct pool row with its chain's facts and a `status`: 'active', 'disabled' or its first fault."""
-        pools = with_columns(self.pools, pool_address="lower(address)").repartition("pool_address").distinct()
+        pools = with_columns(unsplit_if_small(self.pools).distinct(), pool_address="lower(address)")
         return with_columns(pools.join(known_chains(self.chains, self.settings), "chain", "left"), status=_STATUS)
 
     def report(self) -> DataFrame:

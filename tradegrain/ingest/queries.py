@@ -32,9 +32,8 @@ def chunk_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triage_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What kind each landed log is. The malformed ones are also quarantined."""
-    logs, pools = _logs_and_pools(spark, data_dir)
-    Quarantine(spark, new_folder(spark, "log-quarantine")).add(triage.malformed_logs(logs, pools), "log_id")
-    return triage.triage_logs(logs, pools).selectExpr("log_id", "chain", "protocol", "status")
+    quarantine = Quarantine(spark, new_folder(spark, "log-quarantine"))
+    return triage.sort_out_logs(*_logs_and_pools(spark, data_dir), quarantine)
 
 
 def decode_swaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,21 @@
 """The final blocks that each pool still has to ingest, and their chunks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tradegrain.functions.sql import named, with_columns
 from tradegrain.ingest.checkpoints import highest_checkpoints
 from tradegrain.ingest.config import PoolConfig
 from tradegrain.ingest.decode import decode_logs
+from tradegrain.ingest.triage import SWAP_TOPIC
 
 RANGE_COLUMNS = (
     "chain", "pool_address", "protocol", "confirmations",
     "checkpoint_block", "from_block", "to_block", "status", "chunks",
 )
 
+# Chunks are listed in runs of this many, so that a range of any length needs only short arrays.
+CHUNKS_PER_RUN = 10_000
+
 
 def plan_ranges(config: PoolConfig, tips: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """The active pools with `from_block`..`to_block`, a `status` and the number of `chunks`.
@@ -32,6 +36,15 @@ def plan_ranges(config: PoolConfig, tips: DataFrame, checkpoints: DataFrame) ->
     )
 
 
+def log_requests(ranges: DataFrame, chunk_size: int) -> DataFrame:
+    """What a fetcher has to ask the nodes for: every chunk of the due ranges, with address and event topic."""
+    runs = ranges.where("status = 'due'").selectExpr("*", f"explode(sequence(0, chunks - 1, {CHUNKS_PER_RUN})) AS run")
+    numbered = runs.repartition("pool_address", "run").selectExpr(
+        "*", f"explode(sequence(run, least(run + {CHUNKS_PER_RUN}, chunks) - 1)) AS chunk_no"
+    )
+    return numbered.select("chain", "pool_address", *named(topic0=SWAP_TOPIC), "chunk_no", *_chunk_ends(chunk_size))
+
+
 def due_swaps(logs: DataFrame, config: PoolConfig, ranges: DataFrame) -> DataFrame:
     """The decoded swaps that lie in their pool's range, with the range's ends."""
     swaps = decode_logs(logs, config.pool_lookup(ranges.where("status = 'due'")), "from_block", "to_block")
@@ -42,11 +55,13 @@ def chunk_manifest(logs: DataFrame, config: PoolConfig, ranges: DataFrame) -> Da
     """The chunks that hold swaps. A swap computes its own chunk, so empty chunks are never listed."""
     size = config.settings.chunk_size
     numbered = with_columns(due_swaps(logs, config, ranges), chunk_no=f"(block_number - from_block) DIV {size}")
-    placed = with_columns(
-        numbered,
+    return numbered.groupBy("chain", "pool_address", "chunk_no", *_chunk_ends(size)).agg(
+        *named(events="count(*)", min_block="min(block_number)", max_block="max(block_number)")
+    )
+
+
+def _chunk_ends(size: int) -> list[Column]:
+    return named(
         chunk_from=f"from_block + {size} * chunk_no",
         chunk_to=f"least(from_block + {size} * (chunk_no + 1) - 1, to_block)",
     )
-    return placed.groupBy("chain", "pool_address", "chunk_no", "chunk_from", "chunk_to").agg(
-        *named(events="count(*)", min_block="min(block_number)", max_block="max(block_number)")
-    )

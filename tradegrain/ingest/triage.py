@@ -5,12 +5,15 @@ from pyspark.sql import DataFrame
 from tradegrain.functions import words
 from tradegrain.functions.sql import one_of, with_columns
 from tradegrain.schemas import V2_PROTOCOLS
+from tradegrain.sources.scratch import materialize
+from tradegrain.sources.stores import Quarantine
 
 # First topic of a Swap event in each family: the Keccak-256 hash of the event's signature.
 V2_SWAP_TOPIC = "0xd78ad95fa46c994b6551d0da85fc275fe613ce37657fb8d5e3d130840159d822"
 V3_SWAP_TOPIC = "0xc42079f94a6350d7e6235f29174924f928cc2ac818eb64fed8004e115fbcca67"
 
 IS_V2 = f"({one_of('protocol', V2_PROTOCOLS)})"
+SWAP_TOPIC = f"IF({IS_V2}, '{V2_SWAP_TOPIC}', '{V3_SWAP_TOPIC}')"
 
 # What a Swap event must satisfy, under the reason given when it does not.
 _WELL_FORMED = {
@@ -23,7 +26,7 @@ _WELL_FORMED = {
 
 _VERDICT = f"""CASE
     WHEN protocol IS NULL THEN 'unknown_pool'
-    WHEN NOT lower(get(topics, 0)) <=> IF({IS_V2}, '{V2_SWAP_TOPIC}', '{V3_SWAP_TOPIC}') THEN 'other_event'
+    WHEN NOT lower(get(topics, 0)) <=> {SWAP_TOPIC} THEN 'other_event'
     {" ".join(f"WHEN ({test}) IS NOT TRUE THEN '{reason}'" for reason, test in _WELL_FORMED.items())}
     ELSE 'swap' END"""
 
@@ -43,3 +46,12 @@ def triage_logs(logs: DataFrame, pools: DataFrame) -> DataFrame:
 def malformed_logs(logs: DataFrame, pools: DataFrame) -> DataFrame:
     """The Swap events that cannot be decoded, unchanged and with a `reason`."""
     return triage_logs(logs, pools).where(IS_MALFORMED).selectExpr(*logs.columns, "verdict AS reason")
+
+
+def sort_out_logs(logs: DataFrame, pools: DataFrame, quarantine: Quarantine) -> DataFrame:
+    """Quarantine the malformed logs and return every log's status. The bulky logs are read once for both."""
+    outcome = ("log_id", "chain", "protocol", "status")
+    rejected = f"CASE WHEN {IS_MALFORMED} THEN struct({', '.join(logs.columns)}, verdict AS reason) END AS rejected"
+    judged = materialize(triage_logs(logs, pools).selectExpr(*outcome, rejected))
+    quarantine.add(judged.where("status = 'malformed'").selectExpr("rejected.*"), "log_id")
+    return judged.selectExpr(*outcome)

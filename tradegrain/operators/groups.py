@@ -49,61 +49,65 @@ class HotRows:
         return left.join(right, "_slot", "left").drop("_slot", "_salt")
 
 
-@dataclass(frozen=True)
-class Totals:
-    """Aggregates over the rows of the group that agree in the `within` columns.
-
-    `distinct` maps a name to a column without nulls whose distinct values are to be counted.
+@dataclass(frozen=True, kw_only=True)
+class GroupFacts:
+    """What one ordered pass over a group tells each of its rows. Every dictionary is keyed by new column.
+
+    within: narrows the group to the rows that agree in these columns.
+    totals: aggregates over the group.
+    distinct: columns without nulls whose distinct values in the group are counted.
+    tie_totals: aggregates over the rows that tie with this one in `order`.
+    neighbours: a value of the row some places before (negative) or after this one in `order`, or null.
     """
 
-    aggregates: dict[str, str]
     within: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
+    totals: dict[str, str] = field(default_factory=dict)
     distinct: dict[str, str] = field(default_factory=dict)
+    tie_totals: dict[str, str] = field(default_factory=dict)
+    neighbours: dict[str, tuple[str, int]] = field(default_factory=dict)
 
     def windowed(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        group = f"PARTITION BY {', '.join([*keys, *self.within])}"
-        ranks = {name: f"dense_rank() OVER ({group} ORDER BY {column})" for name, column in self.distinct.items()}
+        """Spark copies every row once per window, so all facts share one. A distinct count needs a second."""
+        group = [*keys, *self.within]
+        if self.distinct:
+            ranks = {name: f"dense_rank() OVER ({_window(group, [column])})" for name, column in self.distinct.items()}
+            rows = with_columns(rows, **ranks)
+        window = _window(group, self.order)
+        whole = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
         return with_columns(
-            with_columns(rows, **ranks) if ranks else rows,
-            **{name: f"{aggregate} OVER ({group})" for name, aggregate in self.aggregates.items()},
-            **{name: f"bigint(max({name}) OVER ({group}))" for name in ranks},
+            rows,
+            **{name: f"{total} OVER ({whole})" for name, total in self.totals.items()},
+            **{name: f"bigint(max({name}) OVER ({whole}))" for name in self.distinct},
+            **{name: f"{total} OVER ({window} RANGE CURRENT ROW)" for name, total in self.tie_totals.items()},
+            **self._looks(window),
         )
 
     def spread(self, rows: DataFrame, keys: Sequence[str], hot: HotRows) -> DataFrame:
         group = [*keys, *self.within]
-        aggregates = self.aggregates | {name: f"count(DISTINCT {column})" for name, column in self.distinct.items()}
-        return hot.join_slots(rows.drop(*aggregates), hot.slots(group, **aggregates), group)
-
-
-@dataclass(frozen=True)
-class Neighbours:
-    """The `value` of the rows some places before (negative offsets) or after this one; null at the ends."""
-
-    value: str
-    offsets: dict[str, int]
-    order: tuple[str, ...]
-    within: tuple[str, ...] = ()
-
-    def windowed(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return self._look_around(rows, [*keys, *self.within], self.order)
+        if self.neighbours:
+            rows = self._look_in_runs(rows, group)
+        counts = {name: f"count(DISTINCT {column})" for name, column in self.distinct.items()}
+        for columns, aggregates in ((group, self.totals | counts), ([*group, *self.order], self.tie_totals)):
+            if aggregates:
+                rows = hot.join_slots(rows, hot.slots(columns, **aggregates), columns)
+        return rows
 
-    def spread(self, rows: DataFrame, keys: Sequence[str], hot: HotRows) -> DataFrame:
+    def _look_in_runs(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
         """Cut the ordered rows into short runs, each padded with the rows just outside it."""
         length = max(hot_group_rows(rows) // 10, 1)
-        reach = max(map(abs, self.offsets.values()))
-        numbered = number_rows(rows, [*keys, *self.within, *self.order], "_position")
+        reach = max(abs(offset) for _, offset in self.neighbours.values())
+        numbered = number_rows(rows, [*group, *self.order], "_position")
         runs = f"sequence((_position - {reach}) DIV {length}, (_position + {reach}) DIV {length})"
         padded = numbered.selectExpr("*", f"explode({runs}) AS _run")
-        looked = self._look_around(padded, ["_run", *keys, *self.within], ["_position"])
+        looked = with_columns(padded, **self._looks(_window(["_run", *group], ["_position"])))
         return looked.where(f"_run = _position DIV {length}").drop("_run", "_position")
 
-    def _look_around(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-        window = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)}"
-        looks = {
-            name: f"{'lag' if offset < 0 else 'lead'}({self.value}, {abs(offset)}) OVER ({window})"
-            for name, offset in self.offsets.items()
+    def _looks(self, window: str) -> dict[str, str]:
+        return {
+            name: f"{'lag' if offset < 0 else 'lead'}({value}, {abs(offset)}) OVER ({window})"
+            for name, (value, offset) in self.neighbours.items()
         }
-        return with_columns(rows, **looks)
 
 
 @dataclass(frozen=True)
@@ -119,7 +123,7 @@ class Lookup:
         return hot.join_slots(rows, hot.slots(keys).join(self.table, list(keys)), keys)
 
 
-Fact = Totals | Neighbours | Lookup
+Fact = GroupFacts | Lookup
 
 
 @dataclass(frozen=True)
@@ -191,3 +195,7 @@ def find_groupings(rows: DataFrame, identity: Sequence[str], *key_sets: Sequence
         return f"{hashes[key_set]} IN ({', '.join(listed)})" if listed else None
 
     return [Grouping(tuple(keys), tuple(identity), condition(index)) for index, keys in enumerate(key_sets)]
+
+
+def _window(group: Sequence[str], order: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(group)}" + (f" ORDER BY {', '.join(order)}" if order else "")

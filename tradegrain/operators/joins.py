@@ -15,15 +15,23 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether the frame is known to be small enough for every executor to hold a copy."""
+    return estimated_bytes(frame) <= BROADCAST_BYTES
+
+
+def unsplit_if_small(table: DataFrame) -> DataFrame:
+    """A table of checked small size as one partition, which Spark groups without a shuffle; others as they are."""
+    return table.coalesce(1) if is_small(table) else table
+
+
 def lookup_side(frame: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
     """Broadcast a frame if it is small, or if `bounded_by`, which has at least as many rows, is.
 
     Otherwise the frame is written out. Spark then knows its true size, and can split the skewed
     partitions of a shuffle join against it, which it cannot do against the output of an aggregation.
     """
-    if estimated_bytes(frame if bounded_by is None else bounded_by) <= BROADCAST_BYTES:
-        return F.broadcast(frame)
-    return materialize(frame)
+    return F.broadcast(frame) if is_small(frame if bounded_by is None else bounded_by) else materialize(frame)
 
 
 def key_table(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

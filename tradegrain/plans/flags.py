@@ -5,7 +5,7 @@ for contended flow, not proof that value was extracted.
 """
 
 from tradegrain.functions.sql import double
-from tradegrain.operators.groups import Neighbours, Totals
+from tradegrain.operators.groups import GroupFacts
 from tradegrain.settings import DustLimits
 
 KNOWN_DIRECTION = "direction IN ('0_to_1', '1_to_0')"
@@ -17,23 +17,26 @@ DIRECTION_CODE = "CASE direction WHEN '0_to_1' THEN 1 WHEN '1_to_0' THEN 2 ELSE
 # A trade's peers are the trades of its transaction with the same pool and trader, itself included.
 PEERS = ("pool_address", "trader")
 
-TRANSACTION_FACTS = (
-    Totals({"same_tx_swap_count": "count(*)"}),
-    Totals({"peer_count": "count(*)", "peer_directions": f"bit_or({DIRECTION_CODE})"}, within=PEERS),
+TRANSACTION_FACTS = GroupFacts(
+    order=PEERS,
+    totals={"same_tx_swap_count": "count(*)"},
+    tie_totals={"peer_count": "count(*)", "peer_directions": f"bit_or({DIRECTION_CODE})"},
 )
 HAS_REVERSE_PEER = "(peer_directions & 3 = 3)"
+IS_MULTI_SWAP = "same_tx_swap_count >= 2"
 
 LOG_ORDER = ("log_index", "tx_hash")
 
 
-def block_facts(order: tuple[str, ...] = LOG_ORDER) -> tuple[Neighbours, Totals]:
+def block_facts(order: tuple[str, ...] = LOG_ORDER) -> GroupFacts:
     """What a trade needs to know about the trades of its pool in its block."""
-    pool = ("pool_address",)
     offsets = {"two_before": -2, "one_before": -1, "one_after": 1, "two_after": 2}
-    totals = {"same_block_pool_swap_count": "count(*)", "lowest_tx": "min(tx_hash)", "highest_tx": "max(tx_hash)"}
-    return (
-        Neighbours(DIRECTION_CODE, offsets, order, within=pool),
-        Totals(totals, within=pool, distinct={"same_block_pool_tx_count": "tx_hash"}),
+    return GroupFacts(
+        within=("pool_address",),
+        order=order,
+        totals={"same_block_pool_swap_count": "count(*)", "lowest_tx": "min(tx_hash)", "highest_tx": "max(tx_hash)"},
+        distinct={"same_block_pool_tx_count": "tx_hash"},
+        neighbours={name: (DIRECTION_CODE, offset) for name, offset in offsets.items()},
     )
 
 
@@ -63,7 +66,7 @@ def transaction_flags(limits: DustLimits) -> dict[str, str]:
     return {
         "is_dust": is_dust(limits),
         "is_self_churn": f"{KNOWN_DIRECTION} AND bit_count(peer_directions) >= 2",
-        "is_multi_swap_tx": "same_tx_swap_count >= 2",
+        "is_multi_swap_tx": IS_MULTI_SWAP,
     }
 
 

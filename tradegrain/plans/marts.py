@@ -17,6 +17,17 @@ VOLUME_MEASURES = {
     "min_block": "min(block_number)",
     "max_block": "max(block_number)",
 }
+_SIGNAL_MEASURES = {
+    "trade_count": "count(*)",
+    "multi_swap_trades": "count_if(is_multi_swap_tx)",
+    "burst_trades": "count_if(is_same_block_pool_burst)",
+    "sandwich_proxy_trades": "count_if(is_potential_sandwich_leg)",
+    "interesting_trades": "count_if(is_orderflow_interesting)",
+    "clean_trades": "count_if(is_clean)",
+    "total_volume_quote_stable": volume_total(),
+    "clean_volume_quote_stable": volume_total("is_clean"),
+    "interesting_volume_quote_stable": volume_total("is_orderflow_interesting"),
+}
 
 
 def volume_by_protocol(trades: DataFrame) -> DataFrame:
@@ -24,21 +35,14 @@ def volume_by_protocol(trades: DataFrame) -> DataFrame:
     return trades.groupBy(*MART_KEY).agg(*named(**VOLUME_MEASURES))
 
 
+def market_figures(trades: DataFrame) -> DataFrame:
+    """The volume mart widened by the counts and volumes of the orderflow mart, in one pass."""
+    return trades.groupBy(*MART_KEY).agg(*named(**_SIGNAL_MEASURES | VOLUME_MEASURES))
+
+
 def orderflow_signals(trades: DataFrame) -> DataFrame:
     """How many trades, and how much volume, carry each orderflow flag."""
-    counted = trades.groupBy(*MART_KEY).agg(
-        *named(
-            trade_count="count(*)",
-            multi_swap_trades="count_if(is_multi_swap_tx)",
-            burst_trades="count_if(is_same_block_pool_burst)",
-            sandwich_proxy_trades="count_if(is_potential_sandwich_leg)",
-            interesting_trades="count_if(is_orderflow_interesting)",
-            clean_trades="count_if(is_clean)",
-            total_volume_quote_stable=volume_total(),
-            clean_volume_quote_stable=volume_total("is_clean"),
-            interesting_volume_quote_stable=volume_total("is_orderflow_interesting"),
-        )
-    )
+    counted = trades.groupBy(*MART_KEY).agg(*named(**_SIGNAL_MEASURES))
     return with_columns(
         counted,
         interesting_trade_rate="round(interesting_trades / trade_count, 4)",

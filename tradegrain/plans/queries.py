@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradegrain.functions.sql import named
-from tradegrain.operators.groups import Totals
+from tradegrain.operators.groups import GroupFacts
 from tradegrain.plans import checks, flags, marts, pricing, staging, trades
 from tradegrain.settings import DustLimits
 from tradegrain.sources.tables import read_table
@@ -53,14 +53,14 @@ def flag_dust(spark: SparkSession, data_dir: str, limits: DustLimits = DustLimit
 
 def flag_self_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each trade's trader also swapped another way in that pool and transaction."""
-    directions = Totals({}, within=flags.PEERS, distinct={"distinct_directions": "direction"})
+    directions = GroupFacts(within=flags.PEERS, distinct={"distinct_directions": "direction"})
     flagged = trades.noise_flagged_trades(read_table(spark, data_dir, "raw_swaps"), DustLimits(), directions)
     return flagged.selectExpr(*_TRADE, "peer_count AS swaps_in_tx_pool", "distinct_directions", "is_self_churn")
 
 
 def flag_multi_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each trade shares its transaction with others."""
-    flagged = noise_flagged_trades(spark, data_dir)
+    flagged = trades.multi_swap_flags(read_table(spark, data_dir, "raw_swaps"))
     return flagged.selectExpr(*_TRADE, "same_tx_swap_count", "is_multi_swap_tx")
 
 

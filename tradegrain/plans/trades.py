@@ -4,11 +4,13 @@ It takes two shuffles. The one by transaction picks each swap's winning copy and
 multi-swaps; the one by block judges bursts and sandwiches and joins the block facts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tradegrain.functions.sql import with_columns
 from tradegrain.functions.times import block_time
-from tradegrain.operators.groups import Fact, Grouping, Lookup, find_groupings
+from tradegrain.operators.groups import Fact, GroupFacts, Grouping, Lookup, find_groupings
 from tradegrain.plans import flags
 from tradegrain.plans.pricing import price_swaps
 from tradegrain.plans.staging import stage_blocks, stage_swaps, type_swaps, winning_copies
@@ -26,12 +28,26 @@ TRADE_COLUMNS = (
 )
 FLAG_COLUMNS = tuple(column for column in TRADE_COLUMNS if column.startswith("is_"))
 
+# No rule reads these columns. Packed into one struct, they are copied in one piece by every sort and window.
+_CARRIED_COLUMNS = (
+    "chain_id", "protocol", "pool", "token_sold", "token_bought", "amount_sold_raw", "amount_bought_raw",
+    "price_token1_per_token0", "volume_token0", "token0_symbol", "token1_symbol", "fee_tier",
+)
+
 
 def canonical_trades(
-    raw_swaps: DataFrame, raw_blocks: DataFrame, limits: DustLimits = DustLimits(), timed: bool = False
+    raw_swaps: DataFrame,
+    raw_blocks: DataFrame,
+    limits: DustLimits = DustLimits(),
+    timed: bool = False,
+    extra_columns: Sequence[str] = (),
 ) -> DataFrame:
     """The trade table. `block_time` stays null unless `timed` asks for the block's timestamp."""
-    return as_canonical(flagged_trades(raw_swaps, limits, raw_blocks), timed=timed)
+    by_transaction, by_block = find_groupings(raw_swaps, SWAP_KEY, TRANSACTION_KEY, BLOCK_KEY)
+    packed = with_columns(price_swaps(type_swaps(raw_swaps)), carried=f"struct({', '.join(_CARRIED_COLUMNS)})")
+    trades = flag_transactions(packed.drop(*_CARRIED_COLUMNS), by_transaction, limits)
+    unpacked = flag_blocks(trades, by_block, raw_blocks).selectExpr("*", "carried.*")
+    return as_canonical(unpacked, *extra_columns, timed=timed)
 
 
 def as_canonical(trades: DataFrame, *extra_columns: str, timed: bool = False) -> DataFrame:
@@ -41,6 +57,14 @@ def as_canonical(trades: DataFrame, *extra_columns: str, timed: bool = False) ->
     return trades.selectExpr(*TRADE_COLUMNS, *extra_columns)
 
 
+def multi_swap_flags(raw_swaps: DataFrame) -> DataFrame:
+    """Each swap's key with the size of its transaction and the multi-swap flag. Only the keys are read."""
+    (by_transaction,) = find_groupings(raw_swaps, SWAP_KEY, TRANSACTION_KEY)
+    size = GroupFacts(totals=flags.TRANSACTION_FACTS.totals)
+    counted = by_transaction.attach(raw_swaps.selectExpr(*SWAP_KEY), size, reduce=lambda keys: keys.distinct())
+    return with_columns(counted, is_multi_swap_tx=flags.IS_MULTI_SWAP)
+
+
 def noise_flagged_trades(raw_swaps: DataFrame, limits: DustLimits = DustLimits(), *more_facts: Fact) -> DataFrame:
     """Priced trades with the flags that do not look at the block, which takes one shuffle."""
     (by_transaction,) = find_groupings(raw_swaps, SWAP_KEY, TRANSACTION_KEY)
@@ -60,14 +84,14 @@ def flag_transactions(
     priced_copies: DataFrame, by_transaction: Grouping, limits: DustLimits, *more_facts: Fact
 ) -> DataFrame:
     """Keep the winning copy of each swap and judge it among the swaps of its transaction."""
-    trades = by_transaction.attach(priced_copies, *more_facts, *flags.TRANSACTION_FACTS, reduce=winning_copies)
+    trades = by_transaction.attach(priced_copies, *more_facts, flags.TRANSACTION_FACTS, reduce=winning_copies)
     return with_columns(with_columns(trades, **flags.transaction_flags(limits)), is_clean=flags.IS_CLEAN)
 
 
 def flag_blocks(trades: DataFrame, by_block: Grouping, raw_blocks: DataFrame | None = None) -> DataFrame:
     """Judge the output of `flag_transactions` among the trades of each pool and block."""
     details = [] if raw_blocks is None else [Lookup(block_details(raw_blocks))]
-    judged = with_columns(by_block.attach(trades, *flags.block_facts(), *details), **flags.BLOCK_FLAGS)
+    judged = with_columns(by_block.attach(trades, flags.block_facts(), *details), **flags.BLOCK_FLAGS)
     return with_columns(judged, is_orderflow_interesting=flags.IS_INTERESTING)
 
 

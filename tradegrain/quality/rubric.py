@@ -31,8 +31,8 @@ def annotate(trade_rows: DataFrame, limits: DustLimits = DustLimits(), blockless
         own_block="IF(block_number IS NULL, row_id, 0)" if blockless_alone else "0",
     )
     by_transaction, by_block = find_groupings(rows, ["row_id"], ["tx_hash"], ["block_number", "own_block"])
-    rows = by_transaction.attach(rows, *flags.TRANSACTION_FACTS)
-    return _labelled(by_block.attach(rows, *flags.block_facts(order=("log_index", "row_id"))), limits)
+    rows = by_transaction.attach(rows, flags.TRANSACTION_FACTS)
+    return _labelled(by_block.attach(rows, flags.block_facts(order=("log_index", "row_id"))), limits)
 
 
 def rule_differences(flagged_trades: DataFrame, limits: DustLimits = DustLimits()) -> DataFrame:

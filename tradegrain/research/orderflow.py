@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tradegrain.functions.measures import CONFUSION_SCORES, confusion_counts, rate, volume_total
 from tradegrain.functions.sql import named, with_columns
-from tradegrain.operators.groups import Totals, find_groupings
+from tradegrain.operators.groups import GroupFacts, find_groupings
 from tradegrain.plans.trades import FLAG_COLUMNS
 from tradegrain.quality.rubric import annotate
 from tradegrain.settings import DustLimits
@@ -98,7 +98,7 @@ def builder_concentration(trades: DataFrame) -> DataFrame:
         )
     )
     (by_chain,) = find_groupings(builders, ["fee_recipient"], ["chain"])
-    chain_totals = Totals({"chain_trades": "sum(trades)", "chain_interesting": "sum(interesting_trades)"})
+    chain_totals = GroupFacts(totals={"chain_trades": "sum(trades)", "chain_interesting": "sum(interesting_trades)"})
     return by_chain.attach(builders, chain_totals).selectExpr(
         *builders.columns,
         "try_divide(interesting_trades, chain_interesting) AS share_of_interesting",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tradegrain.functions.measures import volume_sum
 from tradegrain.functions.sql import named, record, with_columns
-from tradegrain.operators.groups import Neighbours, find_groupings
+from tradegrain.operators.groups import GroupFacts, find_groupings
 from tradegrain.plans import flags
 from tradegrain.plans.pricing import price_swaps
 from tradegrain.plans.staging import stage_swaps
@@ -21,7 +21,8 @@ _LEG = {"tx_hash": "tx_hash", "log_index": "log_index", "trader": "trader", "vol
 def sandwich_triples(raw_swaps: DataFrame) -> DataFrame:
     """Every A-B-A run of directions in a pool and block with its three legs, overlapping runs included."""
     legs = {"first": "opening", "middle": "leg", "last": "closing"}
-    return _middle_legs(raw_swaps, **_LEG).selectExpr(
+    alternating = flags.alternate("opening.code", "leg.code", "closing.code")
+    return _between_neighbours(raw_swaps, **_LEG).where(alternating).selectExpr(
         "chain",
         "block_number",
         "pool_address",
@@ -32,12 +33,40 @@ def sandwich_triples(raw_swaps: DataFrame) -> DataFrame:
     )
 
 
+def front_run_candidates(raw_swaps: DataFrame) -> DataFrame:
+    """Trades that another trader precedes in the same direction and follows in the other, in three transactions.
+
+    This A-A-B shape is how a sandwich earns money, and the A-B-A flag does not see it. `round_trip_return`
+    is what the outer trader gained per token at the two rates they got, before gas.
+    """
+    trades = _between_neighbours(raw_swaps, **_LEG, rate="try_divide(amount_bought, amount_sold)")
+    enclosed = trades.where(
+        """opening.code = leg.code AND leg.code + closing.code = 3
+           AND opening.trader = closing.trader AND opening.trader <> trader
+           AND tx_hash NOT IN (opening.tx_hash, closing.tx_hash) AND opening.tx_hash <> closing.tx_hash"""
+    )
+    return enclosed.selectExpr(
+        "chain",
+        "tx_hash",
+        "log_index",
+        "block_number",
+        "pool_address",
+        "trader",
+        "volume_quote_stable",
+        "opening.trader AS outer_trader",
+        "opening.tx_hash AS opening_tx_hash",
+        "closing.tx_hash AS closing_tx_hash",
+        "opening.volume AS opening_volume",
+        "opening.rate * closing.rate - 1 AS round_trip_return",
+    )
+
+
 def multi_swap_routes(raw_swaps: DataFrame, stretch_legs: int = STRETCH_LEGS) -> DataFrame:
     """Each transaction with several swaps: its route, whether the legs chain up, and its gross volume.
 
     The gross volume counts a routed trade once per leg; the largest leg is nearer to what was traded.
     """
-    previous = Neighbours("token_bought", {"token_before": -1}, order=("log_index",))
+    previous = GroupFacts(order=("log_index",), neighbours={"token_before": ("token_bought", -1)})
     legs = noise_flagged_trades(raw_swaps, DustLimits(), previous).where("is_multi_swap_tx")
     stretches = with_columns(legs, stretch=f"log_index DIV {stretch_legs}").groupBy("chain", "tx_hash", "stretch").agg(
         *named(
@@ -69,13 +98,13 @@ def multi_swap_routes(raw_swaps: DataFrame, stretch_legs: int = STRETCH_LEGS) ->
     )
 
 
-def _middle_legs(raw_swaps: DataFrame, **fields: str) -> DataFrame:
-    """The middle trade of every A-B-A run, with `fields` of the `opening`, its own `leg` and the `closing`."""
+def _between_neighbours(raw_swaps: DataFrame, **fields: str) -> DataFrame:
+    """Every trade with `fields` of its own `leg`, and of the `opening` and `closing` trade around it in its pool."""
     (by_block,) = find_groupings(raw_swaps, SWAP_KEY, BLOCK_KEY)
     leg = record(**fields, direction="direction", code=flags.DIRECTION_CODE)
-    around = Neighbours(leg, {"opening": -1, "closing": 1}, flags.LOG_ORDER, within=("pool_address",))
-    trades = with_columns(by_block.attach(price_swaps(stage_swaps(raw_swaps)), around), leg=leg)
-    return trades.where(flags.alternate("opening.code", "leg.code", "closing.code"))
+    outer_legs = {"opening": (leg, -1), "closing": (leg, 1)}
+    around = GroupFacts(within=("pool_address",), order=flags.LOG_ORDER, neighbours=outer_legs)
+    return with_columns(by_block.attach(price_swaps(stage_swaps(raw_swaps)), around), leg=leg)
 
 
 def _joined_in_order(place: str, part: str) -> str:

@@ -35,6 +35,11 @@ def sandwich_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.sandwich_triples(read_table(spark, data_dir, "raw_swaps"))
 
 
+def front_run_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that one trader's round trip encloses, with what that round trip returned."""
+    return patterns.front_run_candidates(read_table(spark, data_dir, "raw_swaps"))
+
+
 def multi_swap_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each multi-swap transaction, to tell routed trades from round trips."""
     return patterns.multi_swap_routes(read_table(spark, data_dir, "raw_swaps"))

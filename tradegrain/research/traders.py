@@ -8,7 +8,7 @@ from tradegrain.errors import ConfigError
 from tradegrain.functions.measures import volume_total
 from tradegrain.functions.sql import named, with_columns
 from tradegrain.operators.components import connected_components
-from tradegrain.operators.groups import Totals, find_groupings
+from tradegrain.operators.groups import GroupFacts, find_groupings
 from tradegrain.operators.ranking import top_rows
 from tradegrain.plans.marts import MART_KEY
 from tradegrain.sources.scratch import materialize
@@ -91,8 +91,8 @@ def churn_clusters(trades: DataFrame) -> DataFrame:
     addresses = ends.groupBy("chain", "address").agg(*named(trades="sum(trades)", node=_node("address")))
     members = materialize(addresses.join(connected_components(edges), "node"))
     (by_cluster,) = find_groupings(members, ["node"], ["component"])
-    cluster = Totals({"cluster_id": "min(address)", "cluster_size": "count(*)", "cluster_trades": "sum(trades)"})
-    return by_cluster.attach(members, cluster).selectExpr("chain", "address", *cluster.aggregates)
+    totals = {"cluster_id": "min(address)", "cluster_size": "count(*)", "cluster_trades": "sum(trades)"}
+    return by_cluster.attach(members, GroupFacts(totals=totals)).selectExpr("chain", "address", *totals)
 
 
 def _node(address: str) -> str:

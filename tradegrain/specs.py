@@ -14,6 +14,11 @@ _USES = re.compile(r"\A-- uses: (.*)\n")
 _PASTED = re.compile(r"\{([a-z_]+)\}")
 
 
+def spec_names() -> set[str]:
+    """The names of all statements: those of queries, and those of the steps that they share."""
+    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}
+
+
 def spec_sql(name: str, *more_roots: Path) -> str:
     """One self-contained statement over the input tables. `more_roots` are searched like this package."""
     tables: dict[str, str] = {}

@@ -63,7 +63,7 @@ class FinalBlockFlags(WinnerJob):
 
 def _judged(swaps: DataFrame) -> DataFrame:
     (by_block,) = find_groupings(swaps, SWAP_KEY, BLOCK_KEY)
-    return by_block.attach(swaps, *flags.block_facts()).select(
+    return by_block.attach(swaps, flags.block_facts()).select(
         "chain",
         "tx_hash",
         "log_index",

@@ -1,13 +1,19 @@
-"""Audits of the stored data: what is there twice, and what is missing."""
+"""Audits of the stored data: what is there twice, what is missing, and what came late."""
 
 from pyspark.sql import DataFrame
 
 from tradegrain.functions.sql import named, with_columns
+from tradegrain.functions.times import block_time, utc_date
 from tradegrain.ingest.checkpoints import highest_checkpoints
 from tradegrain.ingest.config import PoolConfig
 from tradegrain.ingest.decode import decode_logs
-from tradegrain.ingest.headers import type_headers
+from tradegrain.ingest.headers import decode_headers, type_headers
+from tradegrain.operators.groups import Lookup, find_groupings
 from tradegrain.schemas import BLOCK_KEY, SWAP_KEY
+from tradegrain.sources.scratch import materialize
+
+# A swap that lands longer than this after its block counts as late.
+LATE_SECONDS = 3600
 
 
 def duplicate_swaps(raw_swaps: DataFrame) -> DataFrame:
@@ -25,6 +31,39 @@ def duplicate_swaps(raw_swaps: DataFrame) -> DataFrame:
     return with_columns(swaps.where("copies > 1"), kind="IF(block_count > 1, 'reorg', 'replay')")
 
 
+def reorg_depths(raw_swaps: DataFrame, chains: DataFrame) -> DataFrame:
+    """Per chain, how many swaps moved by how many blocks, set against the confirmations that ingest waits for.
+
+    `chains` comes from `known_chains`. Moves beyond the confirmations suggest that the wait is too short.
+    """
+    moved = duplicate_swaps(raw_swaps).where("kept_block > min_block")
+    depths = moved.groupBy("chain", *named(depth="kept_block - min_block")).agg(*named(swaps="count(*)"))
+    return depths.join(chains, "chain", "left").selectExpr(
+        "chain", "depth", "swaps", "confirmations", "depth > confirmations AS beyond_confirmations"
+    )
+
+
+def landing_delays(logs: DataFrame, config: PoolConfig, headers: DataFrame) -> DataFrame:
+    """Per chain and UTC day of block time, how long after their block the swaps first landed.
+
+    This tells how long a day's figures keep changing. Swaps whose block has no time are left out.
+    """
+    deliveries = decode_logs(logs, config.pool_lookup(), "fetched_at")
+    firsts = materialize(deliveries.groupBy(*SWAP_KEY, "block_number").agg(*named(landed="min(fetched_at)")))
+    times = decode_headers(headers).selectExpr(*BLOCK_KEY, f"{block_time('block_timestamp')} AS mined")
+    (by_block,) = find_groupings(firsts, SWAP_KEY, BLOCK_KEY)
+    timed = by_block.attach(firsts, Lookup(times)).where("mined IS NOT NULL")
+    delay = "unix_seconds(landed) - unix_seconds(mined)"
+    return timed.groupBy("chain", *named(block_date=utc_date("mined"))).agg(
+        *named(
+            swaps="count(*)",
+            late_swaps=f"count_if({delay} > {LATE_SECONDS})",
+            mean_delay_seconds=f"avg({delay})",
+            max_delay_seconds=f"max({delay})",
+        )
+    )
+
+
 def unenriched_blocks(raw_swaps: DataFrame, raw_blocks: DataFrame, headers: DataFrame) -> DataFrame:
     """Blocks with stored swaps but no stored facts, and whether a header for them has landed."""
     key = list(BLOCK_KEY)

@@ -9,7 +9,7 @@ from tradegrain.operators.groups import find_groupings
 from tradegrain.operators.joins import key_table
 from tradegrain.plans.pricing import price_swaps
 from tradegrain.plans.staging import type_swaps
-from tradegrain.plans.trades import as_canonical, flag_blocks, flag_transactions, flagged_trades
+from tradegrain.plans.trades import as_canonical, canonical_trades, flag_blocks, flag_transactions
 from tradegrain.schemas import BLOCK_KEY, SWAP_KEY, TRANSACTION_KEY
 from tradegrain.settings import DustLimits
 from tradegrain.sources.scratch import materialize, scratch_scope
@@ -53,8 +53,8 @@ class IncrementalTrades:
             if self._table.exists():
                 self._table.replace_segments(*self._revise(new_swaps, raw_blocks), **progress)
             else:
-                trades = flagged_trades(new_swaps, self._limits, raw_blocks)
-                self._table.replace(as_canonical(trades, *_COPY_COLUMNS), **progress)
+                trades = canonical_trades(new_swaps, raw_blocks, self._limits, extra_columns=_COPY_COLUMNS)
+                self._table.replace(trades, **progress)
 
     def _revise(self, new_swaps: DataFrame, raw_blocks: DataFrame) -> tuple[DataFrame, set[Segment]]:
         """The segments that the new swaps affect, and their new content.

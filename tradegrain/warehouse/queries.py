@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradegrain.ingest.config import PoolConfig
+from tradegrain.ingest.config import PoolConfig, known_chains
 from tradegrain.ingest.queries import decode_swaps
 from tradegrain.plans.staging import stage_swaps
 from tradegrain.schemas import SWAP_KEY
@@ -59,6 +59,18 @@ def duplicate_swap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_swaps(read_table(spark, data_dir, "raw_swaps"))
 
 
+def reorg_depth_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far swaps moved when they were mined again, against each chain's confirmations."""
+    chains = known_chains(read_table(spark, data_dir, "chains"))
+    return audits.reorg_depths(read_table(spark, data_dir, "raw_swaps"), chains)
+
+
+def landing_delay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their block the swaps of each chain and day first landed."""
+    logs, headers = (read_table(spark, data_dir, name) for name in ("raw_logs", "block_headers"))
+    return audits.landing_delays(logs, PoolConfig.read(spark, data_dir), headers)
+
+
 def unenriched_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks that hold stored swaps but have no stored facts yet."""
     return audits.unenriched_blocks(
