@@ -1,10 +1,13 @@
 """Comparing Spark results with each other and with the SQL statements."""
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from math import isclose
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from tradegrain.schemas import TABLES
@@ -20,6 +23,18 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def side_by_side(subtests: pytest.Subtests, check: Callable[[str], None], names: Sequence[str]) -> None:
+    """Run `check` as one subtest per name, a few at a time, since a small query leaves most cores idle."""
+    with ThreadPoolExecutor(4) as threads:
+        for name, outcome in [(name, threads.submit(check, name)) for name in names]:
+            with subtests.test(name):
+                outcome.result()
+
+
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or some of their columns, in a fixed order."""
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
