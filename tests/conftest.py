@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import made_up
-from tradegrain.operators.groups import HOT_GROUP_ROWS
+from tradegrain.operators.skew import HOT_GROUP_ROWS
 from tradegrain.schemas import TABLES
 from tradegrain.session import build_session, default_settings
 

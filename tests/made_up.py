@@ -22,6 +22,8 @@ FIRST_DAY = date(2025, 1, 1)
 FIRST_INSTANT = datetime(2025, 1, 1, 20, tzinfo=UTC)
 FIRST_SECOND = int(FIRST_INSTANT.timestamp())
 
+_FIVE_DOLLARS_SOLD = (5 * 10**6, -(10**15), 2**96, 10**18, 0)
+
 
 def address(number: int) -> str:
     return f"0x{number:040x}"
@@ -62,7 +64,7 @@ def block(number: int, **other) -> dict:
     } | other
 
 
-def log(log_id: int, words: Iterable[int] = (5 * 10**6, -(10**15), 2**96, 10**18, 0), block: int = 100, **other) -> dict:
+def log(log_id: int, words: Iterable[int] = _FIVE_DOLLARS_SOLD, block: int = 100, **other) -> dict:
     """A Swap event: of the V2 pool when it has four words, otherwise of the V3 pool."""
     data = [word(value) for value in words]
     pool_address, topic = (V2_POOL, V2_SWAP_TOPIC) if len(data) == 4 else (V3_POOL, V3_SWAP_TOPIC)

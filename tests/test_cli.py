@@ -48,8 +48,8 @@ def test_a_refresh_goes_from_logs_to_the_dashboard_and_can_be_repeated(spark, ru
     assert not (tmp_path / "stores/marts").exists()
 
     (market,) = run(f"refresh {stores} --data {data}")
-    figures = ("trade_count", "self_churn_trade_count", "clean_volume_quote_stable", "max_block", "trades_with_recipient")
-    assert [market[name] for name in figures] == [3, 2, 5, 101, 2]
+    assert (market["trade_count"], market["self_churn_trade_count"], market["trades_with_recipient"]) == (3, 2, 2)
+    assert (market["clean_volume_quote_stable"], market["max_block"]) == (5, 101)
     assert run(f"refresh {stores} --data {data}") == [market]
 
     assert run(f"panel totals {stores}")[0]["volume_stable"] == 60

@@ -141,7 +141,8 @@ def test_the_independence_test_on_small_tables(spark, observed, expected):
 def test_the_table_of_tests(spark, sample_dir, sample_trades):
     table = {row.test_name: row for row in queries.stat_tests_table(spark, sample_dir).collect()}
     assert all(row.n == len(sample_trades) and row.hypothesis and row.interpretation for row in table.values())
-    sizes, builders = table.pop("mannwhitney_volume_interesting_vs_other"), table.pop("chi2_interesting_vs_fee_recipient")
+    sizes = table.pop("mannwhitney_volume_interesting_vs_other")
+    builders = table.pop("chi2_interesting_vs_fee_recipient")
     medians = sample_trades.volume_quote_stable.fillna(0).groupby(sample_trades.is_orderflow_interesting).median()
     assert (sizes.estimate, sizes.ci_low) == (approx(medians[True] - medians[False], abs=1e-6), None)
     assert (builders.estimate, builders.ci_low) == (4, None)

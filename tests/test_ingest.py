@@ -49,7 +49,8 @@ def test_a_configuration_without_active_pools_is_refused(spark, pools, chains, c
 
 
 def test_a_faulty_pool_is_reported_and_stops_only_a_strict_run(spark, caplog):
-    config = PoolConfig(frame(spark, "pools", pool(), pool(V2_POOL, token0_decimals=19)), frame(spark, "chains", chain()))
+    pools = frame(spark, "pools", pool(), pool(V2_POOL, token0_decimals=19))
+    config = PoolConfig(pools, frame(spark, "chains", chain()))
     config.validate()
     assert "1 bad_decimals" in caplog.text
     with pytest.raises(ConfigError, match="1 bad_decimals"):

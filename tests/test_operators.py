@@ -5,9 +5,9 @@ from random import Random
 import pytest
 
 from tests.compare import physical_plan, rows
-from tradegrain.operators import groups, joins
+from tradegrain.operators import joins, skew
 from tradegrain.operators.components import connected_components
-from tradegrain.operators.groups import GroupFacts, Grouping, Lookup, find_groupings
+from tradegrain.operators.groups import GroupFacts, Lookup, find_groupings
 from tradegrain.operators.ordering import number_rows, running_counts
 from tradegrain.operators.ranking import first_row
 from tradegrain.session import default_settings
@@ -37,17 +37,26 @@ def members():
     ]
 
 
-@pytest.mark.parametrize("route", ["windows", "hot groups spread"])
-def test_group_facts_are_exact_on_either_route(spark, members, small_hot_limit, many_partitions, route):
-    table = local_frame(spark, members, MEMBERS)
-    names = {"hot": "crowded", "key1": "quiet"}
-    (grouping,) = [Grouping(("key",), ("id",))] if route == "windows" else find_groupings(table, ["id"], ["key"])
-    attached = grouping.attach(
-        table,
-        GroupFacts(order=("colour",), totals={"size": "count(*)"}, tie_totals={"colour_sum": "sum(value)"}),
-        GroupFacts(order=("id",), distinct={"kinds": "value"}, neighbours={"before": ("id", -2), "after": ("id", 1)}),
-        Lookup(local_frame(spark, [{"key": key, "name": name} for key, name in names.items()], "key string, name string")),
-    )
+@pytest.mark.parametrize(
+    ("hot_rows", "listed"),
+    [(1000, 100), (150, 100), (20, 100), (20, 1)],
+    ids=["no hot group", "hot groups", "hot runs of ties", "more hot groups than are listed"],
+)
+def test_group_facts_are_exact_however_the_groups_are_split(spark, members, monkeypatch, hot_rows, listed):
+    monkeypatch.setattr(skew, "MAX_HOT_GROUPS", listed)
+    monkeypatch.setattr(skew, "_ROW_BYTES", 1)
+    table, names = local_frame(spark, members, MEMBERS), {"hot": "crowded", "key1": "quiet"}
+    name_table = local_frame(spark, [{"key": key, "name": names[key]} for key in names], "key string, name string")
+    neighbours = {"before": ("id", -2), "after": ("id", 1)}
+    with default_settings(spark, {skew.HOT_GROUP_ROWS: str(hot_rows)}):
+        (grouping,) = find_groupings(table, ["id"], ["key"])
+        attached = grouping.attach(
+            table,
+            GroupFacts(order=("colour",), totals={"size": "count(*)"}, tie_totals={"colour_sum": "sum(value)"}),
+            GroupFacts(order=("id",), distinct={"kinds": "value"}, neighbours=neighbours),
+            Lookup(name_table),
+        )
+    assert (grouping.hot is None) == (hot_rows == 1000)
 
     def facts(row):
         group = [other for other in members if other["key"] == row["key"]]
@@ -60,17 +69,27 @@ def test_group_facts_are_exact_on_either_route(spark, members, small_hot_limit,
     assert rows(attached, "id", "size", "colour_sum", "kinds", "before", "after", "name") == list(map(facts, members))
 
 
-def test_only_the_large_groups_count_as_hot(spark, members, small_hot_limit):
-    table = local_frame(spark, members, MEMBERS)
-    by_key, by_id = find_groupings(table, ["id"], ["key"], ["id"])
-    assert set(rows(table.where(by_key.hot), "key")) == {("hot",), (None,)}
+@pytest.fixture
+def lopsided(spark):
+    """Group 0 holds a third of two million rows. Group 1 is large too, but far from filling a partition."""
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id < 90000 THEN 1 ELSE id END AS key"
+    return spark.range(2_100_000).selectExpr("id", key)
+
+
+def test_only_a_group_that_would_fill_a_partition_is_hot(lopsided):
+    by_key, by_id = find_groupings(lopsided, ["id"], ["key"], ["id"])
+    assert rows(lopsided.where(by_key.hot).select("key").distinct()) == [(0,)]
     assert by_id.hot is None
 
 
-def test_all_rows_are_spread_when_there_are_too_many_hot_groups_to_list(spark, members, small_hot_limit, monkeypatch):
-    monkeypatch.setattr(groups, "MAX_LISTED_GROUPS", 1)
-    (by_key,) = find_groupings(local_frame(spark, members, MEMBERS), ["id"], ["key"])
-    assert by_key.hot == "true"
+def test_a_hot_group_is_spread_over_all_tasks(spark, lopsided, many_partitions):
+    (by_key,) = find_groupings(lopsided, ["id"], ["key"])
+    sizes = spark.range(5).selectExpr("id AS key", "1 AS size")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for fact in (GroupFacts(totals={"size": "count(*)"}), Lookup(sizes)):
+            tasks = by_key.attach(lopsided, fact).selectExpr("spark_partition_id() AS task", "size")
+            loads = rows(tasks.groupBy("task").agg({"*": "count", "size": "max"}), "count(1)")
+            assert max(loads)[0] < 2_100_000 / 5
 
 
 def test_rows_are_numbered_without_gaps_across_partitions(spark, members, many_partitions):

@@ -60,4 +60,5 @@ def test_a_round_trip_around_a_trade_shows_its_return(spark):
         swap("closing", 2, direction=BACK, dollars=2000, amount_bought_raw=str(2100 * 10**6)),
     ]
     found = only_row(patterns.front_run_candidates(frame(spark, "raw_swaps", *swaps)))
-    assert (found["tx_hash"], found["outer_trader"], found["round_trip_return"]) == ("enclosed", address(1), approx(0.05))
+    assert (found["tx_hash"], found["outer_trader"]) == ("enclosed", address(1))
+    assert found["round_trip_return"] == approx(0.05)

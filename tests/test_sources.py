@@ -125,7 +125,8 @@ def test_a_broken_log_is_described_with_nulls(spark):
 
 
 def test_trades_without_ids_are_numbered_in_file_order(spark, tmp_path):
-    (tmp_path / "my trades.json").write_text(json.dumps([{"tx_hash": "b"}, {"tx_hash": "a", "amount_sold": 2}], indent=2))
+    exported = [{"tx_hash": "b"}, {"tx_hash": "a", "amount_sold": 2}]
+    (tmp_path / "my trades.json").write_text(json.dumps(exported, indent=2))
     (tmp_path / "none.json").write_text(" []")
     trades = read_trade_arrays(spark, str(tmp_path))
     assert [trade[1:] for trade in rows(trades, "row_id", "tx_hash", "amount_sold")] == [("b", None), ("a", 2.0)]

@@ -8,7 +8,7 @@ import pytest
 
 from tests import made_up
 from tests.compare import assert_same, rows, run_sql
-from tests.made_up import log
+from tests.made_up import BACK, log, swap
 from tests.stops import stopped_before_publishing
 from tradegrain.ingest.config import PoolConfig
 from tradegrain.schemas import TABLES
@@ -31,7 +31,8 @@ class Inbox:
         self.stream = read_arrivals(spark, str(self._folder), TABLES[table], files_per_batch=1)
 
     def land(self, *table_rows):
-        made_up.write_table(self._folder / f"{len(list(self._folder.iterdir()))}.parquet", self._table, list(table_rows))
+        number = len(list(self._folder.iterdir()))
+        made_up.write_table(self._folder / f"{number}.parquet", self._table, list(table_rows))
 
     def land_odd_half(self, half):
         shuffled = made_up.odd_tables()[self._table]
@@ -100,6 +101,19 @@ def test_the_volume_mart_equals_the_batch_mart(spark, tmp_path, out, odd_dir):
     assert_same(job.read(), run_sql(spec_sql("volume_by_protocol"), odd_dir))
 
 
+def test_a_round_trip_across_segments_stays_churn_until_one_leg_is_superseded(spark, tmp_path, out):
+    job, swaps = VolumeMart(spark, out, segment_blocks=10), Inbox(spark, tmp_path, "raw_swaps")
+
+    def mart_after(*batches):
+        for batch in batches:
+            swaps.land(*batch)
+        await_all(job.start(swaps.stream))
+        return rows(job.read(), "trade_count", "self_churn_trade_count", "min_block")
+
+    assert mart_after([swap("trip", 0, 5), swap("trip", 1, 25, BACK)], [swap("other", 0, 26)]) == [(3, 2, 5)]
+    assert mart_after([swap("trip", 0, 45, BACK)]) == [(3, 0, 25)]
+
+
 def test_hours_count_the_winning_deliveries(spark, logs, config, out, odd_dir, tmp_path):
     job, headers = HourlyVolume(spark, out, segment_blocks=100), read_table(spark, odd_dir, "block_headers")
     run_in_halves([logs], lambda: job.start(logs.stream, config, headers), stop_at=f"{out}/hours")
@@ -110,7 +124,8 @@ def test_hours_count_the_winning_deliveries(spark, logs, config, out, odd_dir, t
     for trade in records("canonical_trades", winners):
         if (second := times.get((trade["chain"], trade["block_number"]))) is not None and second < 253_402_300_800:
             hour = datetime.fromtimestamp(second - second % 3600, UTC)
-            hours[trade["chain"], trade["protocol"], hour].append((1, trade["is_dust"], trade["volume_quote_stable"] or 0))
+            measures = (1, trade["is_dust"], trade["volume_quote_stable"] or 0)
+            hours[trade["chain"], trade["protocol"], hour].append(measures)
     expected = [(*key, *(pytest.approx(sum(measure)) for measure in zip(*hours[key]))) for key in sorted(hours)]
     assert rows(job.read()) == expected
 

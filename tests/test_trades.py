@@ -86,7 +86,7 @@ def test_both_dust_limits_are_parameters(spark):
 
 
 def test_checks_count_every_kind_of_failure(spark):
-    faulty = [swap("a", 0), swap("a", 0), swap("a", 0), swap("b", None, protocol="other_v1"), swap("c", 0, protocol=None)]
+    faulty = [swap("a", 0)] * 3 + [swap("b", None, protocol="other_v1"), swap("c", 0, protocol=None)]
     checks = run_checks(stage_swaps=frame(spark, "raw_swaps", *faulty))
     assert rows(checks.where("NOT passed"), "check_name", "rows_checked", "failures") == [
         ("accepted_values:protocol", 5, 1),
@@ -106,7 +106,8 @@ def test_plans_share_their_shuffles_and_windows(spark, sample_dir, query, shuffl
 
 
 def test_a_narrow_question_reads_no_blocks_and_filters_in_the_scan(spark, sample_dir):
-    plan = physical_plan(queries.canonical_trades(spark, sample_dir).where("chain = 'a'").select("protocol", "is_clean"))
+    table = queries.canonical_trades(spark, sample_dir)
+    plan = physical_plan(table.where("chain = 'a'").select("protocol", "is_clean"))
     assert "EqualTo(chain,a)" in plan
     assert "Join" not in plan
     assert "token0_symbol" not in plan

@@ -89,7 +89,8 @@ def test_daily_updates_end_at_the_rebuilt_trade_table(spark, odd_dir, tmp_path):
 
 
 def test_a_swap_that_moves_on_clears_the_flags_it_leaves_behind(spark, tmp_path):
-    blocks, mart = frame(spark, "raw_blocks"), IncrementalTrades(SegmentedTable(spark, str(tmp_path), segment_blocks=10))
+    blocks = frame(spark, "raw_blocks")
+    mart = IncrementalTrades(SegmentedTable(spark, str(tmp_path), segment_blocks=10))
     sandwich = [swap("a", 0, 5), swap("b", 1, 5, BACK), swap("c", 2, 5), swap("d", 3, 5, pool_address=made_up.V2_POOL)]
     mart.apply(frame(spark, "raw_swaps", *sandwich), blocks)
     mart.apply(frame(spark, "raw_swaps", swap("b", 1, 15, BACK), swap("a", 9, 25, BACK)), blocks)

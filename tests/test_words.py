@@ -18,7 +18,8 @@ def signed(digits):
 @pytest.fixture(scope="module")
 def decoded(spark):
     random = Random(3)
-    edges = [base**power + step for base, top in ((2, 256), (10, 77)) for power in range(top + 1) for step in (-1, 0, 1)]
+    powers = [2**exponent for exponent in range(257)] + [10**exponent for exponent in range(78)]
+    edges = [power + step for power in powers for step in (-1, 0, 1)]
     magnitudes = edges + [random.getrandbits(random.randint(1, 256)) for _ in range(500)]
     spellings = (str.lower, str.upper, str.title)
     texts = [random.choice(spellings)(word(sign * value)) for value in magnitudes for sign in (1, -1)]

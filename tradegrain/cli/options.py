@@ -11,6 +11,7 @@ from tradegrain.errors import ConfigError
 from tradegrain.ingest.config import PoolConfig
 from tradegrain.schemas import TABLES
 from tradegrain.settings import DustLimits, IngestSettings
+from tradegrain.sources.segmented import DEFAULT_SEGMENT_BLOCKS
 from tradegrain.sources.tables import read_parquet, table_location
 from tradegrain.sources.yaml_files import read_chain_list, read_pool_list
 
@@ -68,6 +69,16 @@ def strict_option(parser: ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="stop at a faulty pool or a failed data check")
 
 
+def segment_option(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--segment-blocks",
+        type=int,
+        default=DEFAULT_SEGMENT_BLOCKS,
+        metavar="BLOCKS",
+        help="blocks per folder of a new table; an update rewrites the folders that it touches (%(default)s)",
+    )
+
+
 def ingest_options(parser: ArgumentParser) -> None:
     defaults = IngestSettings()
     for name, meaning in (

@@ -19,13 +19,14 @@ from tradegrain.streaming.winners import CurrentSwaps
 def add_commands(commands: Any) -> None:
     stream = commands.add_parser("stream", help="Keep a table current as Parquet files arrive.")
     jobs = stream.add_subparsers(title="jobs", metavar="JOB", required=True)
+    segments, dust = options.segment_option, options.dust_options
     add_command(jobs, "decode", _decode, *_log_options())
-    add_command(jobs, "dedup", _dedup, *_log_options())
-    add_command(jobs, "final-flags", _final_flags, *_log_options())
     add_command(jobs, "progress", _progress, *_log_options("chain_tips"))
-    add_command(jobs, "hourly-volume", _hourly_volume, *_log_options("block_headers"), options.dust_options)
-    add_command(jobs, "volume-mart", _volume_mart, _stream_options, options.dust_options)
-    joined = add_command(jobs, "join-headers", _join_headers, *_log_options())
+    add_command(jobs, "dedup", _dedup, *_log_options(), segments)
+    add_command(jobs, "final-flags", _final_flags, *_log_options(), segments)
+    add_command(jobs, "hourly-volume", _hourly_volume, *_log_options("block_headers"), segments, dust)
+    add_command(jobs, "volume-mart", _volume_mart, _stream_options, segments, dust)
+    joined = add_command(jobs, "join-headers", _join_headers, *_log_options(), segments)
     joined.add_argument("--header-inbox", metavar="FOLDER", required=True, help="folder in which headers arrive")
 
 
@@ -51,12 +52,14 @@ def _decode(spark: SparkSession, args: Namespace) -> None:
 
 def _dedup(spark: SparkSession, args: Namespace) -> None:
     """Keep one current row per swap while logs are replayed, late or mined again."""
-    await_all(CurrentSwaps(spark, args.out, args.interval).start(_arrivals(spark, args), pool_config(spark, args)))
+    job = CurrentSwaps(spark, args.out, args.interval, args.segment_blocks)
+    await_all(job.start(_arrivals(spark, args), pool_config(spark, args)))
 
 
 def _final_flags(spark: SparkSession, args: Namespace) -> None:
     """Publish burst and sandwich flags once blocks are final."""
-    await_all(FinalBlockFlags(spark, args.out, args.interval).start(_arrivals(spark, args), pool_config(spark, args)))
+    job = FinalBlockFlags(spark, args.out, args.interval, args.segment_blocks)
+    await_all(job.start(_arrivals(spark, args), pool_config(spark, args)))
 
 
 def _progress(spark: SparkSession, args: Namespace) -> None:
@@ -67,18 +70,19 @@ def _progress(spark: SparkSession, args: Namespace) -> None:
 
 def _hourly_volume(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly trade counts and dollar volume by block time."""
-    job, headers = HourlyVolume(spark, args.out, args.interval), input_table(spark, args, "block_headers")
+    job = HourlyVolume(spark, args.out, args.interval, args.segment_blocks)
+    headers = input_table(spark, args, "block_headers")
     await_all(job.start(_arrivals(spark, args), pool_config(spark, args), headers, dust_limits(args)))
 
 
 def _volume_mart(spark: SparkSession, args: Namespace) -> None:
     """Keep the volume mart current as stored swaps arrive."""
-    job = VolumeMart(spark, args.out, args.interval)
+    job = VolumeMart(spark, args.out, args.interval, args.segment_blocks)
     await_all(job.start(_arrivals(spark, args, "raw_swaps"), dust_limits(args)))
 
 
 def _join_headers(spark: SparkSession, args: Namespace) -> None:
     """Attach fee recipient and block time to swaps, whether the header lands before or after them."""
-    job = SwapsWithHeaders(spark, args.out, args.interval)
+    job = SwapsWithHeaders(spark, args.out, args.interval, args.segment_blocks)
     headers = read_arrivals(spark, args.header_inbox, TABLES["block_headers"], args.files_per_batch)
     await_all(job.start(_arrivals(spark, args), pool_config(spark, args), headers))

@@ -26,7 +26,7 @@ def add_commands(commands: Any) -> None:
     add_command(commands, "load-raw", _load_raw, stores)
     add_command(commands, "build", _build, stores, dust, strict)
     add_command(commands, "check", _check, stores)
-    add_command(commands, "update-trades", _update_trades, stores, dust)
+    add_command(commands, "update-trades", _update_trades, stores, dust, options.segment_option)
     add_command(commands, "snapshot", _snapshot, stores, dust)
     add_command(commands, "panel", _panel, stores).add_argument("name", choices=PANELS)
     landed = table_options("raw_logs", "block_headers", "pools", "chains", "chain_tips")
@@ -64,7 +64,7 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 def _update_trades(spark: SparkSession, args: Namespace) -> None:
     """Bring the incremental trade table up to date with the swap store."""
     stores = Warehouse(spark, args.warehouse)
-    trades = IncrementalTrades(stores.incremental_trades, dust_limits(args))
+    trades = IncrementalTrades(stores.incremental_trades(args.segment_blocks), dust_limits(args))
     trades.catch_up(stores.swaps.read(), stores.blocks.read())
     print_rows([{"last_ingest_day": trades.last_ingest_day()}])
 

@@ -36,6 +36,11 @@ def record(**fields: str) -> str:
     return f"named_struct({', '.join(f'{text(name)}, {value}' for name, value in fields.items())})"
 
 
+def struct_of(fields: Iterable[str]) -> str:
+    """A struct of the given columns or expressions."""
+    return f"struct({', '.join(fields)})"
+
+
 def array_of(elements: Iterable[str]) -> str:
     """An array of the given expressions."""
     return f"array({', '.join(elements)})"

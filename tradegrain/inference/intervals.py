@@ -40,7 +40,8 @@ def wilson_rates(trades: DataFrame) -> DataFrame:
 
 def noise_share_interval(trades: DataFrame, seed: int = DEFAULT_SEED, replicates: int = REPLICATES) -> DataFrame:
     """The share of dollar volume that is not clean, to six decimals; no row without trades."""
-    sums = {"total": "coalesce(volume_quote_stable, 0D)", "clean": "IF(is_clean, coalesce(volume_quote_stable, 0D), 0D)"}
+    volume = "coalesce(volume_quote_stable, 0D)"
+    sums = {"total": volume, "clean": f"IF(is_clean, {volume}, 0D)"}
     interval = _bootstrap(trades, sums, "IF(total > 0, 1 - clean / total, 0D)", seed, replicates).where("n > 0")
     return with_columns(interval, **{name: f"round({name}, 6)" for name in ("estimate", "ci_low", "ci_high")})
 

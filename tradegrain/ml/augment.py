@@ -82,8 +82,8 @@ def augment(trade_rows: DataFrame, draws: int = DEFAULT_DRAWS, seed: int = DEFAU
 
 def augmented_export(trade_rows: DataFrame, draws: int = DEFAULT_DRAWS, seed: int = DEFAULT_SEED) -> DataFrame:
     """`augment` in the shape of an export, with row ids for the drawn trades at the bottom of the range."""
-    numbered = with_columns(augment(trade_rows, draws, seed), row_id=f"coalesce(row_id, {-(2**62)} + draw * 16 + log_index)")
-    return numbered.drop("kind", "draw")
+    row_id = f"coalesce(row_id, {-(2**62)} + draw * 16 + log_index)"
+    return with_columns(augment(trade_rows, draws, seed), row_id=row_id).drop("kind", "draw")
 
 
 def _trade(kind: Kind, place: int, leg: Leg) -> str:

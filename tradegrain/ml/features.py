@@ -31,7 +31,6 @@ _LABELS = {
     "is_self_churn": "int(is_self_churn)",
 }
 FEATURES = tuple(_FEATURES)
-LABELS = tuple(_LABELS)
 
 
 def export_features(trade_rows: DataFrame, limits: DustLimits = DustLimits()) -> DataFrame:

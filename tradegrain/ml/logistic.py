@@ -16,7 +16,6 @@ from tradegrain.sources import files
 from tradegrain.sources.tables import local_frame, summary_rows
 
 MAX_ITERATIONS = 1000
-TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -83,8 +82,7 @@ def fit(rows: DataFrame, label: str, features: Sequence[str] = FEATURES) -> Logi
         *named(label=f"double({label})", weight=weight),
     )
     # Spark divides the loss by the total weight, which is n, so the penalty is divided likewise.
-    fitted = LogisticRegression(
-        weightCol="weight", regParam=1 / n, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
-    ).fit(examples)
+    learner = LogisticRegression(weightCol="weight", regParam=1 / n, standardization=False, maxIter=MAX_ITERATIONS)
+    fitted = learner.fit(examples)
     weights = fitted.coefficients.toArray().tolist()
     return LogisticModel(label, tuple(replace(t, coefficient=w) for t, w in zip(terms, weights)), fitted.intercept)

@@ -1,52 +1,61 @@
 """Give every row facts about its group, even when one group holds a large part of the table.
 
 Windows are the cheapest way to do this, because all facts of one grouping share a single shuffle, but a
-window sends each group through one task. So `find_groupings` first looks for hot groups, and
-`Grouping.attach` gives their rows the same facts by a route that stays spread over the cluster. The
-route decides only where a row is processed: both give exact values for every row.
+window sends each group through one task. So `find_groupings` first looks for hot groups. Their rows are
+salted, which scatters them over the cluster, and get their facts from aggregates that combine before they
+shuffle. Either way every row ends up with exact values.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tradegrain.functions.sql import array_of, named, with_columns
-from tradegrain.operators.joins import estimated_bytes
+from tradegrain.functions.sql import named, struct_of, with_columns
 from tradegrain.operators.ordering import number_rows
+from tradegrain.operators.skew import hot_conditions, key_hash, min_hot_rows, shuffle_partitions
 from tradegrain.sources.scratch import materialize
 
-HOT_GROUP_ROWS = "spark.tradegrain.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 50_000
 
-# Beyond this many hot groups, all rows take the spread route and no list of keys is needed.
-MAX_LISTED_GROUPS = 10_000
+@dataclass(frozen=True)
+class Grouping:
+    """Rows grouped by `keys`. `hot` is a condition for the rows of the hot groups of `probed`, if it has any.
 
-# A group at the hot limit shows up this often in the probe; half as often is taken as hot.
-_PROBE_HITS = 50
+    `identity` names columns that tell the rows of a group apart; hot groups are scattered by them.
+    """
 
-# An input no larger than one hot group of rows this size is not worth probing.
-_ROW_BYTES = 256
+    keys: tuple[str, ...]
+    identity: tuple[str, ...]
+    probed: DataFrame
+    hot: str | None
 
+    def attach(
+        self, rows: DataFrame, *facts: "Fact", reduce: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Add the facts' columns to every row.
 
-@dataclass(frozen=True)
-class HotRows:
-    """The written rows of the hot groups, and a `salt` that scatters each group evenly."""
+        `reduce` first thins the rows out by keys that include the grouping's, for instance to drop
+        repeated copies. Passing it here lets it share the shuffle.
+        """
+        if self.hot is None and (reduce or len(facts) > 1):
+            rows = rows.repartition(*self.keys)
+        if reduce:
+            rows = reduce(rows)
+        for fact in facts:
+            rows = fact.salted(rows, self) if self.hot else fact.plain(rows, self.keys)
+        return rows
 
-    rows: DataFrame
-    salt: str
+    def narrowed(self, columns: Sequence[str]) -> "Grouping":
+        """The finer grouping by these columns as well."""
+        return find_groupings(self.probed, self.identity, [*self.keys, *columns])[0] if columns else self
 
-    def slots(self, keys: Sequence[str], **aggregates: str) -> DataFrame:
-        """The aggregates of each group, repeated for every salt that occurs in the group."""
-        groups = self.rows.groupBy(*keys).agg(*named(**aggregates, _salts=f"collect_set({self.salt})"))
-        return groups.selectExpr(*keys, *aggregates, "explode(_salts) AS _salt")
 
-    def join_slots(self, rows: DataFrame, slots: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Join on key and salt. Inside a struct, null keys match as they do in a window."""
-        slot = f"struct({', '.join(keys)}, _salt)"
-        left = with_columns(with_columns(rows, _salt=self.salt), _slot=slot)
-        right = with_columns(slots, _slot=slot).drop(*keys, "_salt")
-        return left.join(right, "_slot", "left").drop("_slot", "_salt")
+def find_groupings(rows: DataFrame, identity: Sequence[str], *key_sets: Sequence[str]) -> list[Grouping]:
+    """One grouping per key set. They also fit any frame that has a subset of these rows."""
+    conditions = hot_conditions(rows, *key_sets)
+    return [Grouping(tuple(keys), tuple(identity), rows, hot) for keys, hot in zip(key_sets, conditions)]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -67,9 +76,44 @@ class GroupFacts:
     tie_totals: dict[str, str] = field(default_factory=dict)
     neighbours: dict[str, tuple[str, int]] = field(default_factory=dict)
 
-    def windowed(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def __post_init__(self) -> None:
+        if self.tie_totals and self.neighbours:
+            raise ValueError("neighbours need an order without ties")
+
+    def plain(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return self._windowed(rows, [*keys, *self.within])
+
+    def salted(self, rows: DataFrame, grouping: Grouping) -> DataFrame:
+        """Run the window with the hot groups in pieces, then overrule what the pieces could not know.
+
+        A piece is a run of ties, or a single row where such a run is hot itself or ties do not matter.
+        """
+        group = grouping.narrowed(self.within)
+        if group.hot is None:
+            return self._windowed(rows, group.keys)
+        ties = group.narrowed(self.order) if self.tie_totals else group
+        salts = [f"IF({group.hot}, {key_hash(ties.keys)}, NULL)"]
+        if ties.hot:
+            salts.append(f"IF({ties.hot}, {struct_of(group.identity)}, NULL)")
+        piece = _slot([*group.keys, *salts])
+        judged = self._windowed(with_columns(rows, **piece), list(piece))
+
+        hot_rows = rows.where(group.hot)
+        if self.neighbours:
+            hot_rows = materialize(hot_rows.selectExpr(*self._inputs(rows, group)))
+            looked = self._look_in_runs(hot_rows, group.keys).groupBy(*named(**piece))
+            judged = _overruled(judged, looked.agg(*_exact({name: f"first({name})" for name in self.neighbours})))
+        counts = {name: f"count(DISTINCT {column})" for name, column in self.distinct.items()}
+        for level, aggregates in ((group, self.totals | counts), (ties, self.tie_totals)):
+            if level.hot and aggregates:
+                slot = _slot(level.keys)
+                totals = hot_rows.where(level.hot).groupBy(*named(**slot)).agg(*_exact(aggregates))
+                # One row per hot group, and so no more than `skew.MAX_HOT_GROUPS`.
+                judged = _overruled(with_columns(judged, **slot), F.broadcast(totals))
+        return judged.drop(*piece)
+
+    def _windowed(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
         """Spark copies every row once per window, so all facts share one. A distinct count needs a second."""
-        group = [*keys, *self.within]
         if self.distinct:
             ranks = {name: f"dense_rank() OVER ({_window(group, [column])})" for name, column in self.distinct.items()}
             rows = with_columns(rows, **ranks)
@@ -83,25 +127,15 @@ class GroupFacts:
             **self._looks(window),
         )
 
-    def spread(self, rows: DataFrame, keys: Sequence[str], hot: HotRows) -> DataFrame:
-        group = [*keys, *self.within]
-        if self.neighbours:
-            rows = self._look_in_runs(rows, group)
-        counts = {name: f"count(DISTINCT {column})" for name, column in self.distinct.items()}
-        for columns, aggregates in ((group, self.totals | counts), ([*group, *self.order], self.tie_totals)):
-            if aggregates:
-                rows = hot.join_slots(rows, hot.slots(columns, **aggregates), columns)
-        return rows
-
     def _look_in_runs(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
         """Cut the ordered rows into short runs, each padded with the rows just outside it."""
-        length = max(hot_group_rows(rows) // 10, 1)
+        length = max(min_hot_rows(rows) // 10, 1)
         reach = max(abs(offset) for _, offset in self.neighbours.values())
         numbered = number_rows(rows, [*group, *self.order], "_position")
         runs = f"sequence((_position - {reach}) DIV {length}, (_position + {reach}) DIV {length})"
         padded = numbered.selectExpr("*", f"explode({runs}) AS _run")
         looked = with_columns(padded, **self._looks(_window(["_run", *group], ["_position"])))
-        return looked.where(f"_run = _position DIV {length}").drop("_run", "_position")
+        return looked.where(f"_run = _position DIV {length}")
 
     def _looks(self, window: str) -> dict[str, str]:
         return {
@@ -109,6 +143,12 @@ class GroupFacts:
             for name, (value, offset) in self.neighbours.items()
         }
 
+    def _inputs(self, rows: DataFrame, group: Grouping) -> list[str]:
+        """The columns that place a row or that any expression names."""
+        values = [*self.totals.values(), *self.distinct.values(), *(value for value, _ in self.neighbours.values())]
+        names = {*group.keys, *group.identity, *self.order, *re.findall(r"\w+", " ".join(values))}
+        return [column for column in rows.columns if column in names]
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -116,86 +156,36 @@ class Lookup:
 
     table: DataFrame
 
-    def windowed(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def plain(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return rows.join(self.table, list(keys), "left")
 
-    def spread(self, rows: DataFrame, keys: Sequence[str], hot: HotRows) -> DataFrame:
-        return hot.join_slots(rows, hot.slots(keys).join(self.table, list(keys)), keys)
+    def salted(self, rows: DataFrame, grouping: Grouping) -> DataFrame:
+        """The table's row for a hot group is repeated once per salt."""
+        salts = f"IF({grouping.hot}, {8 * shuffle_partitions(rows)}L, 1L)"
+        scattered = with_columns(rows, _salt=f"pmod({key_hash(grouping.identity)}, {salts})")
+        repeated = self.table.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
+        return scattered.join(repeated, [*grouping.keys, "_salt"], "left").drop("_salt")
 
 
 Fact = GroupFacts | Lookup
 
 
-@dataclass(frozen=True)
-class Grouping:
-    """Rows grouped by `keys`. `hot` is a condition for the rows of hot groups, if there are any.
-
-    `identity` names columns that tell rows apart; hot groups are scattered by their hash.
-    """
-
-    keys: tuple[str, ...]
-    identity: tuple[str, ...]
-    hot: str | None = None
-
-    def attach(
-        self, rows: DataFrame, *facts: Fact, reduce: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """Add the facts' columns to every row.
-
-        `reduce` first thins the rows out by keys that include the grouping's, for instance to drop
-        repeated copies. Passing it here lets it share the shuffle.
-        """
-        if self.hot is None:
-            return self._windowed(rows, facts, reduce)
-        ordinary = self._windowed(rows.where(f"NOT ({self.hot})"), facts, reduce)
-        return ordinary.unionByName(self._spread(rows.where(self.hot), facts, reduce))
-
-    def _windowed(self, rows: DataFrame, facts: Sequence[Fact], reduce: Callable | None) -> DataFrame:
-        if reduce or len(facts) > 1:
-            rows = rows.repartition(*self.keys)
-        if reduce:
-            rows = reduce(rows)
-        for fact in facts:
-            rows = fact.windowed(rows, self.keys)
-        return rows
-
-    def _spread(self, rows: DataFrame, facts: Sequence[Fact], reduce: Callable | None) -> DataFrame:
-        rows = materialize(reduce(rows) if reduce else rows)
-        salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hot = HotRows(rows, f"pmod(xxhash64({', '.join(self.identity)}), {salts})")
-        for fact in facts:
-            rows = fact.spread(rows, self.keys, hot)
-        return rows
-
-
-def hot_group_rows(rows: DataFrame) -> int:
-    """The size from which a group is too large for one task."""
-    return int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
+def _window(group: Sequence[str], order: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(group)}" + (f" ORDER BY {', '.join(order)}" if order else "")
 
 
-def find_groupings(rows: DataFrame, identity: Sequence[str], *key_sets: Sequence[str]) -> list[Grouping]:
-    """One grouping per key set, with its hot groups found in a single pass over the key columns.
+def _slot(keys: Sequence[str]) -> dict[str, str]:
+    """Keys as a struct, in which nulls join as they group, behind a hash, which Spark sorts faster."""
+    return {"_slot_hash": key_hash(keys), "_slot": struct_of(keys)}
 
-    The groupings also fit any frame that has a subset of these rows with the same keys. The pass counts
-    a thin sample of key hashes; that can only move a group of borderline size to the other route.
-    """
-    limit = hot_group_rows(rows)
-    hashes = [f"xxhash64({', '.join(keys)})" for keys in key_sets]
-    found = []
-    if estimated_bytes(rows) > limit * _ROW_BYTES:
-        fraction = min(_PROBE_HITS / limit, 1.0)
-        probe = rows.sample(fraction, seed=0).selectExpr(f"posexplode({array_of(hashes)}) AS (key_set, key_hash)")
-        frequent = probe.groupBy("key_set", "key_hash").count().where(f"count > {fraction * limit / 2}")
-        found = frequent.limit(MAX_LISTED_GROUPS + 1).collect()
 
-    def condition(key_set: int) -> str | None:
-        if len(found) > MAX_LISTED_GROUPS:
-            return "true"
-        listed = [f"{row['key_hash']}L" for row in found if row["key_set"] == key_set]
-        return f"{hashes[key_set]} IN ({', '.join(listed)})" if listed else None
+def _exact(aggregates: dict[str, str]) -> list[Column]:
+    return named(**{f"_exact_{name}": aggregate for name, aggregate in aggregates.items()}, _is_exact="true")
 
-    return [Grouping(tuple(keys), tuple(identity), condition(index)) for index, keys in enumerate(key_sets)]
 
-
-def _window(group: Sequence[str], order: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(group)}" + (f" ORDER BY {', '.join(order)}" if order else "")
+def _overruled(rows: DataFrame, exact: DataFrame) -> DataFrame:
+    """Replace columns by their `_exact` values in the rows whose `_slot` has some."""
+    names = [column.removeprefix("_exact_") for column in exact.columns if column.startswith("_exact_")]
+    joined = rows.join(exact, ["_slot_hash", "_slot"], "left")
+    replaced = with_columns(joined, **{name: f"IF(_is_exact, _exact_{name}, {name})" for name in names})
+    return replaced.selectExpr(*rows.columns)

@@ -25,6 +25,9 @@ TRANSACTION_FACTS = GroupFacts(
 HAS_REVERSE_PEER = "(peer_directions & 3 = 3)"
 IS_MULTI_SWAP = "same_tx_swap_count >= 2"
 
+# A trade of known direction churns when a peer has any other direction, even an unknown one.
+IS_SELF_CHURN = f"{KNOWN_DIRECTION} AND bit_count(peer_directions) >= 2"
+
 LOG_ORDER = ("log_index", "tx_hash")
 
 
@@ -59,15 +62,8 @@ def is_dust(limits: DustLimits) -> str:
 
 
 def transaction_flags(limits: DustLimits) -> dict[str, str]:
-    """The flags that need no more than the trade and `TRANSACTION_FACTS`.
-
-    A trade of known direction churns when a peer has any other direction, even an unknown one.
-    """
-    return {
-        "is_dust": is_dust(limits),
-        "is_self_churn": f"{KNOWN_DIRECTION} AND bit_count(peer_directions) >= 2",
-        "is_multi_swap_tx": IS_MULTI_SWAP,
-    }
+    """The flags that need no more than the trade and `TRANSACTION_FACTS`."""
+    return {"is_dust": is_dust(limits), "is_self_churn": IS_SELF_CHURN, "is_multi_swap_tx": IS_MULTI_SWAP}
 
 
 # The flags that need `block_facts`. A burst is told from the extreme hashes, so that plans which do not

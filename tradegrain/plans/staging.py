@@ -55,7 +55,8 @@ def type_swaps(swaps: DataFrame) -> DataFrame:
 
 def winning_copies(copies: DataFrame) -> DataFrame:
     """Drop replayed copies of a swap and those that a later block superseded."""
-    return first_row(copies, SWAP_KEY, [f"{column} DESC" for column in COPY_RANK])
+    present = copies.columns
+    return first_row(copies, SWAP_KEY, [f"{column} DESC" for column in COPY_RANK if column in present])
 
 
 def stage_swaps(swaps: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tradegrain.functions.sql import with_columns
+from tradegrain.functions.sql import struct_of, with_columns
 from tradegrain.functions.times import block_time
 from tradegrain.operators.groups import Fact, GroupFacts, Grouping, Lookup, find_groupings
 from tradegrain.plans import flags
@@ -43,11 +43,11 @@ def canonical_trades(
     extra_columns: Sequence[str] = (),
 ) -> DataFrame:
     """The trade table. `block_time` stays null unless `timed` asks for the block's timestamp."""
-    by_transaction, by_block = find_groupings(raw_swaps, SWAP_KEY, TRANSACTION_KEY, BLOCK_KEY)
-    packed = with_columns(price_swaps(type_swaps(raw_swaps)), carried=f"struct({', '.join(_CARRIED_COLUMNS)})")
-    trades = flag_transactions(packed.drop(*_CARRIED_COLUMNS), by_transaction, limits)
-    unpacked = flag_blocks(trades, by_block, raw_blocks).selectExpr("*", "carried.*")
-    return as_canonical(unpacked, *extra_columns, timed=timed)
+    copies = type_swaps(raw_swaps)
+    by_transaction, by_block = find_groupings(copies, SWAP_KEY, TRANSACTION_KEY, BLOCK_KEY)
+    packed = with_columns(price_swaps(copies), carried=struct_of(_CARRIED_COLUMNS)).drop(*_CARRIED_COLUMNS)
+    trades = flag_blocks(flag_transactions(packed, by_transaction, limits), by_block, raw_blocks)
+    return as_canonical(trades.selectExpr("*", "carried.*"), *extra_columns, timed=timed)
 
 
 def as_canonical(trades: DataFrame, *extra_columns: str, timed: bool = False) -> DataFrame:
@@ -67,17 +67,18 @@ def multi_swap_flags(raw_swaps: DataFrame) -> DataFrame:
 
 def noise_flagged_trades(raw_swaps: DataFrame, limits: DustLimits = DustLimits(), *more_facts: Fact) -> DataFrame:
     """Priced trades with the flags that do not look at the block, which takes one shuffle."""
-    (by_transaction,) = find_groupings(raw_swaps, SWAP_KEY, TRANSACTION_KEY)
-    return flag_transactions(price_swaps(type_swaps(raw_swaps)), by_transaction, limits, *more_facts)
+    copies = type_swaps(raw_swaps)
+    (by_transaction,) = find_groupings(copies, SWAP_KEY, TRANSACTION_KEY)
+    return flag_transactions(price_swaps(copies), by_transaction, limits, *more_facts)
 
 
 def flagged_trades(
     raw_swaps: DataFrame, limits: DustLimits = DustLimits(), raw_blocks: DataFrame | None = None
 ) -> DataFrame:
     """Priced trades with every flag and the facts behind it, and with `block_details` if blocks are given."""
-    by_transaction, by_block = find_groupings(raw_swaps, SWAP_KEY, TRANSACTION_KEY, BLOCK_KEY)
-    trades = flag_transactions(price_swaps(type_swaps(raw_swaps)), by_transaction, limits)
-    return flag_blocks(trades, by_block, raw_blocks)
+    copies = type_swaps(raw_swaps)
+    by_transaction, by_block = find_groupings(copies, SWAP_KEY, TRANSACTION_KEY, BLOCK_KEY)
+    return flag_blocks(flag_transactions(price_swaps(copies), by_transaction, limits), by_block, raw_blocks)
 
 
 def flag_transactions(

@@ -7,7 +7,7 @@ known directions, and a trade without a block is in no sandwich.
 from pyspark.sql import DataFrame
 
 from tradegrain.functions.measures import finite
-from tradegrain.functions.sql import double, record, rows_of, text, with_columns
+from tradegrain.functions.sql import double, record, rows_of, struct_of, text, with_columns
 from tradegrain.operators.groups import find_groupings
 from tradegrain.plans import flags
 from tradegrain.plans.trades import FLAG_COLUMNS
@@ -40,7 +40,7 @@ def rule_differences(flagged_trades: DataFrame, limits: DustLimits = DustLimits(
 
     Both judge the same groups in the same order, so the facts that `flagged_trades` carries are reused.
     """
-    kept = with_columns(flagged_trades, warehouse=f"struct({', '.join(FLAG_COLUMNS)})", quote_is_stable="true")
+    kept = with_columns(flagged_trades, warehouse=struct_of(FLAG_COLUMNS), quote_is_stable="true")
     relabelled = _labelled(_cleaned(kept), limits)
     verdicts = (
         record(flag=text(flag), warehouse_value=f"warehouse.{flag}", rubric_value=flag) for flag in FLAG_COLUMNS

@@ -123,7 +123,9 @@ def score_trades(trades: DataFrame, source: str, report_folder: str, limits: Dus
     return _report(tally(trades, limits), source, report_folder)
 
 
-def score_export(trade_rows: DataFrame, source: str, report_folder: str, limits: DustLimits = DustLimits()) -> DataFrame:
+def score_export(
+    trade_rows: DataFrame, source: str, report_folder: str, limits: DustLimits = DustLimits()
+) -> DataFrame:
     """Label exported trades, write their scorecard and return its tallies."""
     return _report(tally(annotate(trade_rows, limits), limits, dust_rule=is_export_dust), source, report_folder)
 

@@ -7,7 +7,7 @@ from tradegrain.functions.sql import named, record, with_columns
 from tradegrain.operators.groups import GroupFacts, find_groupings
 from tradegrain.plans import flags
 from tradegrain.plans.pricing import price_swaps
-from tradegrain.plans.staging import stage_swaps
+from tradegrain.plans.staging import stage_swaps, type_swaps
 from tradegrain.plans.trades import noise_flagged_trades
 from tradegrain.schemas import BLOCK_KEY, SWAP_KEY
 from tradegrain.settings import DustLimits
@@ -100,7 +100,7 @@ def multi_swap_routes(raw_swaps: DataFrame, stretch_legs: int = STRETCH_LEGS) ->
 
 def _between_neighbours(raw_swaps: DataFrame, **fields: str) -> DataFrame:
     """Every trade with `fields` of its own `leg`, and of the `opening` and `closing` trade around it in its pool."""
-    (by_block,) = find_groupings(raw_swaps, SWAP_KEY, BLOCK_KEY)
+    (by_block,) = find_groupings(type_swaps(raw_swaps), SWAP_KEY, BLOCK_KEY)
     leg = record(**fields, direction="direction", code=flags.DIRECTION_CODE)
     outer_legs = {"opening": (leg, -1), "closing": (leg, 1)}
     around = GroupFacts(within=("pool_address",), order=flags.LOG_ORDER, neighbours=outer_legs)

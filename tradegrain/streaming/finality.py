@@ -12,7 +12,7 @@ from tradegrain.operators.groups import find_groupings
 from tradegrain.plans import flags
 from tradegrain.schemas import BLOCK_KEY, SWAP_KEY
 from tradegrain.sources.segmented import Segment, SegmentedTable
-from tradegrain.streaming.winners import WinnerJob
+from tradegrain.streaming.winners import WinnerJob, log_places
 
 # Per chain, the highest block that is final.
 FinalBlocks = dict[str, int]
@@ -28,24 +28,22 @@ class FinalBlockFlags(WinnerJob):
     def start(self, logs: DataFrame, config: PoolConfig) -> list[StreamingQuery]:
         pools = config.frozen_pools()
         copies = decode_logs(logs, pools).selectExpr(*SWAP_KEY, "block_number", "log_id", "pool_address", "direction")
-        winners = self._winners(copies)
-        self._swaps.ensure(winners.drop("segments").schema)
+        self._swaps.ensure(copies.schema)
         self._published.ensure(_judged(self._swaps.read(())).schema)
         confirmations = dict(pools.selectExpr("chain", "confirmations").distinct().collect())
-        return [self._for_each_batch(winners, partial(self._publish, confirmations))]
+        return [self._follow(copies, log_places(logs), partial(self._publish, confirmations))]
 
     def read(self) -> DataFrame:
         return self._published.read()
 
     @cached_property
     def _published(self) -> SegmentedTable:
-        return SegmentedTable(self.spark, f"{self.folder}/flags", self._swaps.segment_blocks)
+        return self._table_like_swaps("flags")
 
-    def _publish(self, confirmations: dict[str, int], winners: DataFrame) -> None:
-        changed = self._upsert(winners)
+    def _publish(self, confirmations: dict[str, int], changed: set[Segment]) -> None:
         before: FinalBlocks = self._published.notes().get("final_blocks", {})
         final = dict(before)
-        for chain, newest in winners.groupBy("chain").max("block_number").collect():
+        for chain, newest in self._swaps.read(changed).groupBy("chain").max("block_number").collect():
             final[chain] = max(newest - confirmations[chain], before.get(chain, -1))
         segments = changed | self._newly_final(before, final)
         is_final = [f"(chain = {text(chain)} AND block_number <= {block})" for chain, block in final.items()]

@@ -1,6 +1,8 @@
 """Joining a stream of logs with a stream of block headers, however far apart the two land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tradegrain.ingest.config import PoolConfig
@@ -8,46 +10,43 @@ from tradegrain.ingest.decode import decode_logs
 from tradegrain.ingest.headers import type_headers, winning_headers
 from tradegrain.operators.groups import Lookup, find_groupings
 from tradegrain.schemas import BLOCK_KEY
-from tradegrain.sources.segmented import DEFAULT_SEGMENT_BLOCKS, SegmentedTable
-from tradegrain.streaming.runner import StreamJob
+from tradegrain.sources.segmented import SegmentedTable
+from tradegrain.streaming.runner import SegmentedJob
 
 _SWAP_COLUMNS = ("log_id", "chain", "block_number", "tx_hash", "log_index")
 _HEADER_COLUMNS = ("chain", "block_number", "header_id", "fee_recipient", "block_timestamp")
 
 
-class SwapsWithHeaders(StreamJob):
+class SwapsWithHeaders(SegmentedJob):
     """Every swap delivery with its block's winning header, or with nulls until one lands.
 
     Spark's own stream-stream join cannot revise a row and gives up on a late partner. Here both sides
     wait in segmented tables instead, and a batch joins again the segments that either side touched.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, interval: str | None = None, segment_blocks: int = DEFAULT_SEGMENT_BLOCKS
-    ):
-        super().__init__(spark, folder, interval)
-        self._joined = SegmentedTable(spark, f"{folder}/swaps", segment_blocks)
-        self._headers = SegmentedTable(spark, f"{folder}/headers", self._joined.segment_blocks)
-
     def start(self, logs: DataFrame, config: PoolConfig, headers: DataFrame) -> list[StreamingQuery]:
         swaps = decode_logs(logs, config.frozen_pools()).selectExpr(*_SWAP_COLUMNS)
         typed_headers = type_headers(headers).selectExpr(*_HEADER_COLUMNS)
         arrivals = swaps.unionByName(typed_headers, allowMissingColumns=True)
-        self._joined.ensure(arrivals.schema)
+        self._swaps.ensure(arrivals.schema)
         self._headers.ensure(typed_headers.schema)
         return [self._for_each_batch(arrivals, self._apply)]
 
     def read(self) -> DataFrame:
-        return self._joined.read()
+        return self._swaps.read()
+
+    @cached_property
+    def _headers(self) -> SegmentedTable:
+        return self._table_like_swaps("headers")
 
-    def _apply(self, arrivals: DataFrame) -> None:
-        segments = self._joined.segments_of(arrivals)
+    def _apply(self, arrivals: DataFrame, _batch_id: int) -> None:
+        segments = self._swaps.segments_of(arrivals)
         new_headers = arrivals.where("header_id IS NOT NULL").selectExpr(*_HEADER_COLUMNS)
         self._headers.replace_segments(winning_headers(new_headers.unionByName(self._headers.read(segments))), segments)
 
         new_swaps = arrivals.where("log_id IS NOT NULL")
-        earlier = self._joined.read(segments).join(new_swaps, "log_id", "left_anti")
+        earlier = self._swaps.read(segments).join(new_swaps, "log_id", "left_anti")
         swaps = new_swaps.unionByName(earlier).selectExpr(*_SWAP_COLUMNS)
         (by_block,) = find_groupings(swaps, ["log_id"], BLOCK_KEY)
         joined = by_block.attach(swaps, Lookup(self._headers.read(segments)))
-        self._joined.replace_segments(joined.selectExpr(*arrivals.columns), segments)
+        self._swaps.replace_segments(joined.selectExpr(*arrivals.columns), segments)

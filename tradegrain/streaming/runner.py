@@ -7,11 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tradegrain.session import default_settings
 from tradegrain.sources.scratch import materialize, scratch_scope
+from tradegrain.sources.segmented import DEFAULT_SEGMENT_BLOCKS, SegmentedTable
 
 _STATE = "spark.sql.streaming.stateStore"
 
-# State with an entry per swap outgrows the executors' heaps. This keeps it on their disks, and saves
-# only each batch's changes to the shared progress folder.
+# State with an entry per transaction outgrows the executors' heaps. This keeps it on their disks, and
+# saves only each batch's changes to the shared progress folder.
 STATE_ON_DISK = {
     f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
@@ -50,16 +51,34 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         return writer.option("checkpointLocation", f"{self.folder}/progress/{name}").trigger(**self._trigger).start()
 
-    def _for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame], None]) -> StreamingQuery:
-        """Hand each batch's new or changed rows to `apply` as a written table of the job's own session.
+    def _for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Hand `apply` each batch's new or changed rows, as a written table of the job's own session, and its id.
 
         `apply` may read the batch often without running it again, and gets adaptive execution, which
         Spark turns off in the session of a stateful stream.
         """
 
-        def run(batch: DataFrame, _batch_id: int) -> None:
+        def run(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
-                apply(materialize(batch, reader=self.spark))
+                apply(materialize(batch, reader=self.spark), batch_id)
 
         with default_settings(self.spark, STATE_ON_DISK):
             return self._start(stream.writeStream.outputMode("update").foreachBatch(run), "batches")
+
+
+class SegmentedJob(StreamJob):
+    """A job that keeps its swaps in a segmented table, of which a batch rewrites only what it touches."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        interval: str | None = None,
+        segment_blocks: int = DEFAULT_SEGMENT_BLOCKS,
+    ):
+        super().__init__(spark, folder, interval)
+        self._swaps = SegmentedTable(spark, f"{folder}/swaps", segment_blocks)
+
+    def _table_like_swaps(self, name: str) -> SegmentedTable:
+        """Another table of the job, with the same segments."""
+        return SegmentedTable(self.spark, f"{self.folder}/{name}", self._swaps.segment_blocks)

@@ -1,28 +1,28 @@
 """Volume tables that stay exact when a swap's winning copy changes."""
 
 from collections.abc import Collection
-from functools import cached_property, partial
+from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tradegrain.functions.measures import volume_total
-from tradegrain.functions.sql import named, one_of
+from tradegrain.functions.sql import named, one_of, with_columns
 from tradegrain.functions.times import block_time, utc_hour
 from tradegrain.ingest.config import PoolConfig
 from tradegrain.ingest.decode import decode_logs
 from tradegrain.ingest.headers import decode_headers
 from tradegrain.operators.groups import find_groupings
-from tradegrain.plans.flags import is_dust
+from tradegrain.plans import flags
 from tradegrain.plans.marts import MART_KEY, VOLUME_MEASURES
 from tradegrain.plans.pricing import price_swaps
-from tradegrain.plans.staging import COPY_RANK, type_swaps
-from tradegrain.plans.trades import flag_transactions
+from tradegrain.plans.staging import COPY_RANK, type_swaps, winning_copies
 from tradegrain.schemas import BLOCK_KEY, SWAP_KEY, TRANSACTION_KEY
 from tradegrain.settings import DustLimits
 from tradegrain.sources.published import PublishedTable
 from tradegrain.sources.segmented import Segment, SegmentedTable
-from tradegrain.streaming.winners import WinnerJob
+from tradegrain.streaming.winners import WinnerJob, log_places
 
 
 class SegmentRollup:
@@ -44,8 +44,6 @@ class SegmentRollup:
         return self._table.read().where("segment IS NULL").drop("segment")
 
     def update(self, parts: DataFrame, segments: Collection[Segment]) -> None:
-        if not segments:
-            return
         replaced = one_of("concat(segment, ':', chain)", (f"{number}:{chain}" for chain, number in segments))
         kept = self._table.read().where(f"segment IS NOT NULL AND NOT {replaced}")
         levels = [[*self._keys, "segment"], list(self._keys)]
@@ -55,21 +53,13 @@ class SegmentRollup:
 class VolumeMart(WinnerJob):
     """`volume_by_protocol` over a stream of stored swaps."""
 
-    _INPUTS = (
-        *SWAP_KEY, *COPY_RANK,
-        "protocol", "pool_address", "trader", "direction", "amount_sold", "amount_bought", "volume_quote_stable",
-    )
-    _FLAGS = ("is_dust", "is_self_churn", "is_clean")
-
     def start(self, raw_swaps: DataFrame, limits: DustLimits = DustLimits()) -> list[StreamingQuery]:
-        copies = price_swaps(type_swaps(raw_swaps)).selectExpr(*self._INPUTS)
-        self._swaps.ensure(copies.selectExpr("*", *(f"false AS {flag}" for flag in self._FLAGS)).schema)
+        values = ("protocol", *flags.PEERS, "direction", "volume_quote_stable", f"{flags.is_dust(limits)} AS is_dust")
+        unjudged = "boolean(NULL) AS is_self_churn"
+        copies = price_swaps(type_swaps(raw_swaps)).selectExpr(*SWAP_KEY, *COPY_RANK, *values, unjudged)
+        self._swaps.ensure(copies.schema)
         self._mart.ensure(self._parts(()))
-        # A new swap can turn its earlier partners into self-churn. A row without a log index stands for
-        # the whole transaction, so that the state also knows the segments in which those partners lie.
-        transactions = raw_swaps.selectExpr(*TRANSACTION_KEY, "block_number")
-        changes = self._winners(copies.unionByName(transactions, allowMissingColumns=True))
-        return [self._for_each_batch(changes, partial(self._apply, limits))]
+        return [self._follow(copies, raw_swaps, self._update)]
 
     def read(self) -> DataFrame:
         return self._mart.read()
@@ -79,20 +69,24 @@ class VolumeMart(WinnerJob):
         combiners = dict.fromkeys(VOLUME_MEASURES, "sum") | {"min_block": "min", "max_block": "max"}
         return SegmentRollup(self.spark, f"{self.folder}/mart", MART_KEY, combiners)
 
-    def _apply(self, limits: DustLimits, changes: DataFrame) -> None:
-        segments = self._touched(changes)
-        stored = self._swaps.read(segments)
-        key, transactions = list(TRANSACTION_KEY), changes.where("log_index IS NULL")
-        partners = stored.join(transactions, key, "left_semi").selectExpr(*self._INPUTS)
-        copies = changes.where("log_index IS NOT NULL").selectExpr(*self._INPUTS).union(partners)
+    def _merge(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        """Judge self-churn anew in the transactions that gained a row, which lie wholly within these segments.
+
+        Any other transaction may reach beyond them, and so keeps its verdicts.
+        """
+        copies = stored.unionByName(arrived)
         (by_transaction,) = find_groupings(copies, SWAP_KEY, TRANSACTION_KEY)
-        judged = flag_transactions(copies, by_transaction, limits).selectExpr(*self._INPUTS, *self._FLAGS)
-        self._swaps.replace_segments(judged.unionByName(stored.join(transactions, key, "left_anti")), segments)
+        facts = replace(flags.TRANSACTION_FACTS, totals={"gained_row": "bool_or(is_self_churn IS NULL)"})
+        trades = by_transaction.attach(copies, facts, reduce=winning_copies)
+        judged = with_columns(trades, is_self_churn=f"IF(gained_row, {flags.IS_SELF_CHURN}, is_self_churn)")
+        return judged.selectExpr(*copies.columns)
+
+    def _update(self, segments: Collection[Segment]) -> None:
         self._mart.update(self._parts(segments), segments)
 
     def _parts(self, segments: Collection[Segment]) -> DataFrame:
-        by_segment = self._swaps.read(segments).groupBy(*MART_KEY, *named(segment=self._swaps.segment_sql))
-        return by_segment.agg(*named(**VOLUME_MEASURES))
+        trades = with_columns(self._swaps.read(segments), is_clean=flags.IS_CLEAN, segment=self._swaps.segment_sql)
+        return trades.groupBy(*MART_KEY, "segment").agg(*named(**VOLUME_MEASURES))
 
 
 class HourlyVolume(WinnerJob):
@@ -108,27 +102,26 @@ class HourlyVolume(WinnerJob):
         self, logs: DataFrame, config: PoolConfig, headers: DataFrame, limits: DustLimits = DustLimits()
     ) -> list[StreamingQuery]:
         priced = price_swaps(type_swaps(decode_logs(logs, config.frozen_pools())))
-        values = ("block_number", "log_id", "protocol", "volume_quote_stable", f"{is_dust(limits)} AS is_dust")
-        winners = self._winners(priced.selectExpr(*SWAP_KEY, *values))
-        self._swaps.ensure(winners.drop("segments").schema)
+        values = ("block_number", "log_id", "protocol", "volume_quote_stable", f"{flags.is_dust(limits)} AS is_dust")
+        copies = priced.selectExpr(*SWAP_KEY, *values)
+        self._swaps.ensure(copies.schema)
         hour = f"{utc_hour(block_time('block_timestamp'))} AS hour_start"
         self._block_hours.replace(decode_headers(headers).selectExpr(*BLOCK_KEY, hour).where("hour_start IS NOT NULL"))
         self._hours.ensure(self._parts(()))
-        return [self._for_each_batch(winners, self._apply)]
+        return [self._follow(copies, log_places(logs), self._update)]
 
     def read(self) -> DataFrame:
         return self._hours.read()
 
     @cached_property
     def _block_hours(self) -> SegmentedTable:
-        return SegmentedTable(self.spark, f"{self.folder}/block_hours", self._swaps.segment_blocks)
+        return self._table_like_swaps("block_hours")
 
     @cached_property
     def _hours(self) -> SegmentRollup:
         return SegmentRollup(self.spark, f"{self.folder}/hours", self._HOUR_KEY, dict.fromkeys(self._MEASURES, "sum"))
 
-    def _apply(self, winners: DataFrame) -> None:
-        segments = self._upsert(winners)
+    def _update(self, segments: Collection[Segment]) -> None:
         self._hours.update(self._parts(segments), segments)
 
     def _parts(self, segments: Collection[Segment]) -> DataFrame:

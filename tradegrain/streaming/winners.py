@@ -1,63 +1,92 @@
 """Following the winning copy of each swap while copies are replayed, late or mined again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tradegrain.functions.sql import named
+from tradegrain.functions.sql import named, struct_of
+from tradegrain.functions.words import hex_quantity
 from tradegrain.ingest.config import PoolConfig
 from tradegrain.ingest.decode import decode_logs
-from tradegrain.plans.staging import COPY_RANK
+from tradegrain.plans.staging import winning_copies
 from tradegrain.schemas import SWAP_KEY
-from tradegrain.sources.segmented import DEFAULT_SEGMENT_BLOCKS, Segment, SegmentedTable
-from tradegrain.streaming.runner import StreamJob
+from tradegrain.sources.segmented import Segment
+from tradegrain.streaming.runner import SegmentedJob
+
+
+def log_places(logs: DataFrame) -> DataFrame:
+    """The transaction and block of every log, without the cost of decoding it."""
+    block_number = hex_quantity("block_number_hex")
+    return logs.selectExpr("chain", "transaction_hash AS tx_hash", f"{block_number} AS block_number")
 
 
-class WinnerJob(StreamJob):
-    """A job built on a segmented table with one row per swap.
+class WinnerJob(SegmentedJob):
+    """A job whose swap table has one row per swap.
 
-    Spark's state holds each swap's best copy and the segments in which any of its copies lay. A batch
-    therefore knows where the rows that it supersedes are stored, without searching the table.
+    Spark's state holds no rows, only the first and last segment in which each transaction was seen. A
+    batch therefore knows where the swaps that it supersedes or joins are stored, without searching the table.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, interval: str | None = None, segment_blocks: int = DEFAULT_SEGMENT_BLOCKS
-    ):
-        super().__init__(spark, folder, interval)
-        self._swaps = SegmentedTable(spark, f"{folder}/swaps", segment_blocks)
-
-    def _winners(self, copies: DataFrame) -> DataFrame:
-        """A stream of the swaps that got a copy: the best one so far, their `deliveries` and `segments`."""
-        rank = [column for column in COPY_RANK if column in copies.columns]
-        rest = [column for column in copies.columns if column not in (*SWAP_KEY, *rank)]
-        winners = copies.groupBy(*SWAP_KEY).agg(
-            *named(
-                best=f"max(struct({', '.join(rank + rest)}))",
-                deliveries="count(*)",
-                segments=f"collect_set({self._swaps.segment_sql})",
-            )
-        )
-        return winners.selectExpr("chain", "tx_hash", "log_index", "best.*", "deliveries", "segments")
-
-    def _touched(self, winners: DataFrame) -> set[Segment]:
-        return set(map(tuple, winners.selectExpr("chain", "explode(segments)").distinct().collect()))
-
-    def _upsert(self, winners: DataFrame) -> set[Segment]:
-        """Store a batch of winners in place of their earlier rows, and return the segments that changed."""
-        segments = self._touched(winners)
-        kept = self._swaps.read(segments).join(winners, list(SWAP_KEY), "left_anti")
-        self._swaps.replace_segments(winners.drop("segments").unionByName(kept), segments)
-        return segments
+    def _merge(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The new content of the segments that a batch touches."""
+        return winning_copies(stored.unionByName(arrived))
+
+    def _follow(
+        self, copies: DataFrame, places: DataFrame, on_change: Callable[[set[Segment]], None] | None = None
+    ) -> StreamingQuery:
+        """Merge each batch of copies into the swap table, and tell `on_change` which segments that touched.
+
+        `places` comes from the same source and holds the chain, transaction and block of at least every copy.
+        """
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            # A batch that is run again after a stop is not merged twice.
+            if self._swaps.notes().get("batch_id") != batch_id:
+                segments = self._touched(batch)
+                arrived = batch.where("first_segment IS NULL").drop("first_segment", "last_segment")
+                merged = self._merge(self._swaps.read(segments), arrived)
+                self._swaps.replace_segments(merged, segments, batch_id=batch_id, touched=sorted(segments))
+            if on_change and (touched := self._swaps.notes()["touched"]):
+                on_change(set(map(tuple, touched)))
+
+        return self._for_each_batch(copies.unionByName(self._spans(places), allowMissingColumns=True), apply)
+
+    def _spans(self, places: DataFrame) -> DataFrame:
+        """A stream of the transactions that were seen again and span segments. A shared hash only widens a span."""
+        segment = self._swaps.segment_sql
+        transactions = places.groupBy("chain", *named(transaction="xxhash64(tx_hash)"))
+        spans = transactions.agg(*named(first_segment=f"min({segment})", last_segment=f"max({segment})"))
+        return spans.where("first_segment < last_segment").drop("transaction")
+
+    def _touched(self, batch: DataFrame) -> set[Segment]:
+        """The segments of the batch's copies, and the stored ones within its spans."""
+        ends = [f"coalesce({end}, {self._swaps.segment_sql})" for end in ("first_segment", "last_segment")]
+        stored, touched = self._swaps.segments(), set()
+        for chain, first, last in batch.selectExpr("chain", *ends).distinct().collect():
+            if first == last:
+                touched.add((chain, first))
+            else:
+                touched.update(segment for segment in stored if (chain, first) <= segment <= (chain, last))
+        return touched
 
 
 class CurrentSwaps(WinnerJob):
     """One current row per swap, and how often it was delivered."""
 
-    _VALUES = ("log_id", "block_number", "pool_address", "trader", "direction", "amount_sold_raw", "amount_bought_raw")
+    _VALUES = ("pool_address", "trader", "direction", "amount_sold_raw", "amount_bought_raw")
 
     def start(self, logs: DataFrame, config: PoolConfig) -> list[StreamingQuery]:
-        winners = self._winners(decode_logs(logs, config.frozen_pools()).selectExpr(*SWAP_KEY, *self._VALUES))
-        self._swaps.ensure(winners.drop("segments").schema)
-        return [self._for_each_batch(winners, self._upsert)]
+        swaps = decode_logs(logs, config.frozen_pools())
+        copies = swaps.selectExpr(*SWAP_KEY, "block_number", "log_id", *self._VALUES, "1L AS deliveries")
+        self._swaps.ensure(copies.schema)
+        return [self._follow(copies, log_places(logs))]
 
     def read(self) -> DataFrame:
-        return self._swaps.read().selectExpr("chain", "tx_hash", "log_index", *self._VALUES, "deliveries")
+        place = ("chain", "tx_hash", "log_index", "log_id", "block_number")
+        return self._swaps.read().selectExpr(*place, *self._VALUES, "deliveries")
+
+    def _merge(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        best = f"max({struct_of(['block_number', 'log_id', *self._VALUES])})"
+        swaps = stored.unionByName(arrived).groupBy(*SWAP_KEY).agg(*named(best=best, deliveries="sum(deliveries)"))
+        return swaps.selectExpr(*SWAP_KEY, "best.*", "deliveries")

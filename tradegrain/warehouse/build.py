@@ -33,7 +33,11 @@ def register_views(
 
 
 def build_marts(
-    raw_swaps: DataFrame, raw_blocks: DataFrame, marts: TableSet, limits: DustLimits = DustLimits(), strict: bool = False
+    raw_swaps: DataFrame,
+    raw_blocks: DataFrame,
+    marts: TableSet,
+    limits: DustLimits = DustLimits(),
+    strict: bool = False,
 ) -> dict[str, DataFrame]:
     """Replace 'trades', 'volume_by_protocol' and 'orderflow_signals', and store their 'checks' beside them.
 

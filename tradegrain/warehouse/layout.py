@@ -6,7 +6,7 @@ from tradegrain.errors import InputError
 from tradegrain.ingest.checkpoints import Checkpoints
 from tradegrain.session import concurrently
 from tradegrain.sources.published import TableSet
-from tradegrain.sources.segmented import SegmentedTable
+from tradegrain.sources.segmented import DEFAULT_SEGMENT_BLOCKS, SegmentedTable
 from tradegrain.sources.stores import BlockStore, Quarantine, SwapStore
 from tradegrain.sources.tables import read_parquet
 
@@ -16,6 +16,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
+        self.root = root
         self.swaps = SwapStore(spark, f"{root}/swaps")
         self.blocks = BlockStore(spark, f"{root}/blocks")
         self.checkpoints = Checkpoints(spark, f"{root}/checkpoints")
@@ -23,9 +24,11 @@ class Warehouse:
         self.header_quarantine = Quarantine(spark, f"{root}/quarantine/headers")
         self.raw = TableSet(spark, f"{root}/raw")
         self.marts = TableSet(spark, f"{root}/marts")
-        self.incremental_trades = SegmentedTable(spark, f"{root}/incremental_trades")
         self.snapshot = TableSet(spark, f"{root}/snapshot")
 
+    def incremental_trades(self, segment_blocks: int = DEFAULT_SEGMENT_BLOCKS) -> SegmentedTable:
+        return SegmentedTable(self.spark, f"{self.root}/incremental_trades", segment_blocks)
+
     def adopt(self, raw_swaps: DataFrame, raw_blocks: DataFrame, checkpoints: DataFrame) -> None:
         """Take over what earlier runs stored elsewhere. The checkpoints follow the swaps that they vouch for."""
         concurrently(
