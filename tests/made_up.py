@@ -242,7 +242,7 @@ def _odd_log(random: Random, log_id: int) -> dict:
         "log_index_hex": f"0x{random.randrange(3):03x}",
         "fetched_at": FIRST_INSTANT + timedelta(microseconds=random.randrange(3 * 86_400 * 10**6)),
     }
-    # Deliberately corrupted fields, among a few unusual but sound ones.
+    # Corrupted fields, made up for the tests, among a few unusual but sound ones.
     return delivered | _sometimes(
         random,
         0.06,

@@ -54,7 +54,7 @@ def test_a_refresh_goes_from_logs_to_the_dashboard_and_can_be_repeated(spark, ru
 
     assert run(f"panel totals {stores}")[0]["volume_stable"] == 60
     assert run(f"scorecard {tmp_path}/stores/marts --out {tmp_path}/reports")[0]["noise_caveat"]
-    assert len(run(f"unused-folders {tmp_path}/stores/snapshot")) == 1
+    assert len(run(f"superseded {tmp_path}/stores/snapshot")) == 2
 
 
 def test_the_stages_run_one_by_one(run, data, tmp_path):
@@ -99,6 +99,12 @@ def test_options_come_from_a_file_and_pools_from_yaml(run, data, tmp_path):
     assert [pool["status"] for pool in run(f"validate-config @{tmp_path}/options --strict")] == ["active"]
 
 
+def test_checkpoints_are_adopted_from_json_files(run, data, tmp_path):
+    (tmp_path / "pool.json").write_text(json.dumps({"pool": made_up.V3_POOL, "last_block": 77}, indent=2))
+    run(f"adopt --warehouse {tmp_path}/stores --data {data} --pool-checkpoints {tmp_path}/*.json")
+    assert run(f"plan --warehouse {tmp_path}/stores --data {data}")[0]["from_block"] == 78
+
+
 def test_a_named_query_is_written_out(spark, run, data, tmp_path):
     run(f"query stage_blocks --data {data} --out {tmp_path}/blocks")
     assert rows(spark.read.parquet(f"{tmp_path}/blocks"), "block_number") == [(90,)]

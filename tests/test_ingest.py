@@ -81,7 +81,7 @@ def test_decoding_needs_neither_a_shuffle_nor_python(spark, sample_dir):
 
 
 def test_malformed_logs_are_quarantined_unchanged_with_their_first_fault(spark, tmp_path):
-    # Deliberately corrupted logs.
+    # Corrupted logs, made up for the test.
     faulty = {
         "bad_address_topic": log(1, topics=[V3_SWAP_TOPIC], data_hex=None),
         "bad_data": log(2, data_hex="0x" + "zz" * 160),

@@ -13,7 +13,7 @@ from tests.stops import stopped_before_publishing
 from tradegrain.errors import ConfigError, InputError, WriteConflict
 from tradegrain.ingest.landing import describe_logs, load_node_files
 from tradegrain.sources.json_files import NODE_HEADERS, NODE_LOGS, read_trade_arrays
-from tradegrain.sources.published import PublishedTable, TableSet, unused_folders
+from tradegrain.sources.published import PublishedTable, TableSet, superseded
 from tradegrain.sources.scratch import materialize, new_folder, scratch_scope
 from tradegrain.sources.segmented import SegmentedTable
 from tradegrain.sources.stores import BlockStore, Quarantine, SwapStore
@@ -31,7 +31,9 @@ def test_readers_keep_the_old_table_until_the_new_one_is_complete(spark, tmp_pat
 
     table.replace(spark.range(2), step=3)
     assert (rows(table.read()), rows(opened_earlier)) == ([(0,), (1,)], [(0,)])
-    assert len(unused_folders(spark, str(tmp_path))) == 2
+    *old_folders, old_release = superseded(spark, str(tmp_path))
+    assert (len(old_folders), Path(old_release).name) == (2, "000000000001.json")
+    assert not any(folder in file for folder in old_folders for file in table.read().inputFiles())
 
 
 def test_the_second_of_two_rival_writers_fails(spark, tmp_path):
@@ -106,7 +108,7 @@ def test_node_files_round_trip_and_bad_lines_are_quarantined(spark, odd_dir, tmp
         json.dumps({node_format.node_names.get(name, name): value for name, value in row.items()}, default=str)
         for row in made_up.odd_tables()[table]
     ]
-    # Deliberately corrupted lines.
+    # Corrupted lines, made up for the test.
     broken = ['{"chain": "alpha", ', "not json", '{"chain": "alpha"}']
     (tmp_path / "sent.json").write_text("\n".join(broken + sent))
     landed = load_node_files(spark, f"{tmp_path}/sent.json", f"{tmp_path}/landed", node_format)

@@ -10,7 +10,7 @@ from tests.made_up import BACK, FIRST_DAY, block, frame, header, swap
 from tests.stops import stopped_before_publishing
 from tradegrain.errors import ChecksFailed
 from tradegrain.plans.staging import stage_swaps
-from tradegrain.sources.published import TableSet
+from tradegrain.sources.published import TableSet, superseded
 from tradegrain.sources.segmented import SegmentedTable
 from tradegrain.sources.stores import SwapStore
 from tradegrain.sources.tables import read_table
@@ -54,6 +54,9 @@ def test_compaction_keeps_the_staged_swaps_and_survives_a_stop(spark, odd_dir, t
     assert (before, after) == (2 * raw_swaps.count(), staged.num_rows)
     assert len(store.read().inputFiles()) == folders
     assert_same(stage_swaps(store.read()), staged)
+    unused = superseded(spark, store.root)
+    assert f"{tmp_path}/chain=alpha" in unused
+    assert store.tree() not in unused
 
 
 def test_a_merged_swap_leaves_its_old_segment_and_a_second_merge_changes_nothing(spark, tmp_path):

@@ -11,6 +11,7 @@ from tradegrain.errors import ConfigError
 from tradegrain.ingest.config import PoolConfig
 from tradegrain.schemas import TABLES
 from tradegrain.settings import DustLimits, IngestSettings
+from tradegrain.sources.json_files import read_checkpoint_files
 from tradegrain.sources.segmented import DEFAULT_SEGMENT_BLOCKS
 from tradegrain.sources.tables import read_parquet, table_location
 from tradegrain.sources.yaml_files import read_chain_list, read_pool_list
@@ -18,7 +19,12 @@ from tradegrain.sources.yaml_files import read_chain_list, read_pool_list
 Run = Callable[[SparkSession, Namespace], None]
 Options = Callable[[ArgumentParser], None]
 
-_YAML_READERS = {"pools": read_pool_list, "chains": read_chain_list}
+# The tables that may come as something other than Parquet: the endings of such locations, and their reader.
+_OTHER_FORMATS = {
+    "pools": ((".yaml", ".yml"), read_pool_list),
+    "chains": ((".yaml", ".yml"), read_chain_list),
+    "pool_checkpoints": ((".json",), read_checkpoint_files),
+}
 
 
 def add_command(commands: Any, name: str, run: Run, *shared: Options) -> ArgumentParser:
@@ -36,7 +42,8 @@ def table_options(*tables: str) -> Options:
     def add(parser: ArgumentParser) -> None:
         parser.add_argument("--data", metavar="FOLDER", help="folder that holds input tables as <name>.parquet")
         for name in tables:
-            kinds = "Parquet or YAML" if name in _YAML_READERS else "Parquet"
+            endings, _ = _OTHER_FORMATS.get(name, ((), None))
+            kinds = ", *".join(["Parquet", *endings])
             parser.add_argument(_flag(name), metavar="LOCATION", help=f"the table {name} ({kinds}), if not in --data")
 
     return add
@@ -52,9 +59,8 @@ def input_location(args: Namespace, name: str) -> str:
 
 def input_table(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
     location = input_location(args, name)
-    if name in _YAML_READERS and location.endswith((".yaml", ".yml")):
-        return _YAML_READERS[name](spark, location)
-    return read_parquet(spark, location, TABLES[name])
+    endings, read_other = _OTHER_FORMATS.get(name, ((), None))
+    return read_other(spark, location) if location.endswith(endings) else read_parquet(spark, location, TABLES[name])
 
 
 def warehouse_option(parser: ArgumentParser) -> None:

@@ -11,7 +11,7 @@ from tradegrain.dashboard.panels import PANELS
 from tradegrain.dashboard.snapshot import describe_snapshot, export_snapshot
 from tradegrain.errors import ChecksFailed
 from tradegrain.plans.checks import check_swaps, describe_failures
-from tradegrain.sources.published import unused_folders
+from tradegrain.sources.published import superseded
 from tradegrain.sources.tables import pinned
 from tradegrain.warehouse import build, loading, maintenance, refresh
 from tradegrain.warehouse.incremental import IncrementalTrades
@@ -32,7 +32,7 @@ def add_commands(commands: Any) -> None:
     landed = table_options("raw_logs", "block_headers", "pools", "chains", "chain_tips")
     add_command(commands, "refresh", _refresh, stores, landed, options.ingest_options, dust, strict)
     add_command(commands, "compact", _compact, stores)
-    add_command(commands, "unused-folders", _unused_folders).add_argument("table", help="root of a published table")
+    add_command(commands, "superseded", _superseded).add_argument("table", help="root of a table or store")
 
 
 def _adopt(spark: SparkSession, args: Namespace) -> None:
@@ -100,6 +100,6 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     print_frame(maintenance.compact(Warehouse(spark, args.warehouse).swaps))
 
 
-def _unused_folders(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that a table's current release no longer uses, for a retention job."""
-    print_rows({"folder": folder} for folder in unused_folders(spark, args.table))
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List what a table's current release no longer uses, for a retention job."""
+    print_rows({"location": location} for location in superseded(spark, args.table))

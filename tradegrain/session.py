@@ -9,15 +9,21 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A job generates hundreds of classes, and a stream the same ones in every batch. These two settings
+    # keep them compiled, also across the sessions that Spark clones for streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Sizing and `spark.checkpoint.dir` are left to the cluster."""
-    builder = (
-        SparkSession.builder.appName("tradegrain")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config(map=settings or {})
-    )
+    """The running session as it is, or else a new one. Sizing and `spark.checkpoint.dir` are left to the cluster."""
+    if running := SparkSession.getActiveSession():
+        return running
+    builder = SparkSession.builder.appName("tradegrain").config(map=_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

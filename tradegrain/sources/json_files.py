@@ -66,6 +66,13 @@ def read_trade_arrays(spark: SparkSession, *locations: str) -> DataFrame:
     return with_columns(trades, row_id="coalesce(row_id, monotonically_increasing_id())")
 
 
+def read_checkpoint_files(spark: SparkSession, location: str) -> DataFrame:
+    """Checkpoints that another tool kept as one JSON object per file, with the fields `pool` and `last_block`."""
+    _require_files(spark, location)
+    checkpoints = spark.read.json(location, "pool string, last_block bigint", multiLine=True, mode="FAILFAST")
+    return checkpoints.withColumnRenamed("pool", "pool_address")
+
+
 def _require_files(spark: SparkSession, location: str) -> None:
     if not files.exists(spark, location):
         raise InputError(f"no file at {location}")

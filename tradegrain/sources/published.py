@@ -2,7 +2,7 @@
 
 A job writes Parquet into a new folder and then creates one small numbered file that says which folders
 are current. A job that stops early leaves a folder that no such file names, and readers ignore it.
-Nothing is overwritten or removed; `unused_folders` tells a retention policy what may go. Each output
+Nothing is overwritten or removed; `superseded` tells a retention policy what may go. Each output
 takes one writer at a time.
 """
 
@@ -22,6 +22,8 @@ from tradegrain.sources.tables import local_frame
 
 Partition = tuple[str, ...]
 
+ANY_VERSION = "version=*"
+
 
 class Releases:
     """The numbered files of one output; the highest describes what readers see."""
@@ -40,10 +42,13 @@ class Releases:
             return release
         raise InputError(f"nothing has been published at {self.root}")
 
-    def publish(self, previous: dict[str, Any], folders: list[str], **details: Any) -> None:
-        """Make `folders` current. Fails when another job has published since `previous` was read."""
+    def publish(self, previous: dict[str, Any], folders: list[str], patterns: list[str], **details: Any) -> None:
+        """Make `folders` current. Fails when another job has published since `previous` was read.
+
+        `patterns` match these folders and those of every other release.
+        """
         number = previous.get("number", 0) + 1
-        release = json.dumps({"number": number, "folders": folders, **details})
+        release = json.dumps({"number": number, "folders": folders, "patterns": patterns, **details})
         files.create_text(self.spark, f"{self.root}/_releases/{number:012d}.json", release)
 
 
@@ -106,12 +111,16 @@ class PublishedTable:
             rows.write.parquet(f"{self.root}/{version}")
             return [version]
         write_folders(rows, f"{self.root}/{version}", self.partition_by)
-        return _relative_folders(self.spark, self.root, [version, *(f"{key}=*" for key in self.partition_by)])
+        return _relative_matches(self.spark, self.root, self._pattern(version))
+
+    def _pattern(self, version: str) -> str:
+        return "/".join([version, *(f"{key}=*" for key in self.partition_by)])
 
     def _publish(self, previous: dict, folders: list[str], schema: StructType, notes: dict) -> None:
         self._releases.publish(
             previous,
             folders,
+            patterns=[self._pattern(ANY_VERSION)],
             schema=schema.toNullable().jsonValue(),
             partition_by=self.partition_by,
             notes=previous.get("notes", {}) | notes,
@@ -159,7 +168,7 @@ class Draft:
         return self._releases.spark.read.schema(rows.schema).parquet(folder)
 
     def publish(self) -> None:
-        self._releases.publish(self._previous, [self._version], schemas=self._schemas)
+        self._releases.publish(self._previous, [self._version], patterns=[ANY_VERSION], schemas=self._schemas)
 
 
 def new_version() -> str:
@@ -167,22 +176,21 @@ def new_version() -> str:
     return f"version={uuid4().hex}"
 
 
-def unused_folders(spark: SparkSession, root: str) -> list[str]:
-    """The folders of a table or table set that its current release does not use.
+def superseded(spark: SparkSession, root: str) -> list[str]:
+    """The folders and release files of an output that its current release does not use.
 
     A reader of an earlier release, or a write that is under way, may still need them.
     """
     releases = Releases(spark, root)
     release = releases.require_current()
-    levels = ["version=*", *(f"{key}=*" for key in release.get("partition_by", []))]
-    used = set(release["folders"])
-    present = _relative_folders(spark, releases.root, levels)
-    return [f"{releases.root}/{folder}" for folder in present if folder not in used]
+    present = {folder for pattern in release["patterns"] for folder in _relative_matches(spark, releases.root, pattern)}
+    earlier_releases = _relative_matches(spark, releases.root, "_releases/*.json")[:-1]
+    return [f"{releases.root}/{name}" for name in (*sorted(present - set(release["folders"])), *earlier_releases)]
 
 
-def _relative_folders(spark: SparkSession, root: str, levels: list[str]) -> list[str]:
-    found = files.matching(spark, "/".join([root, *levels]))
-    return ["/".join(folder.split("/")[-len(levels) :]) for folder in found]
+def _relative_matches(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    depth = len(pattern.split("/"))
+    return ["/".join(location.split("/")[-depth:]) for location in files.matching(spark, f"{root}/{pattern}")]
 
 
 def _partition_of(folder: str) -> Partition:

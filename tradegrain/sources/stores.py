@@ -7,7 +7,7 @@ from tradegrain.functions.sql import with_columns
 from tradegrain.schemas import RAW_BLOCKS, RAW_SWAPS
 from tradegrain.sources import files
 from tradegrain.sources.folders import with_chain_names, write_folders
-from tradegrain.sources.published import PublishedTable, Releases, new_version
+from tradegrain.sources.published import ANY_VERSION, PublishedTable, Releases, new_version
 from tradegrain.sources.tables import local_frame, read_parquet
 
 SWAP_FOLDER_KEYS = ("chain", "pool", "ingested_date")
@@ -52,7 +52,7 @@ class SwapStore:
         previous = self._releases.current()
         tree = f"_rewrites/{new_version()}"
         write_folders(swaps, f"{self.root}/{tree}", SWAP_FOLDER_KEYS)
-        self._releases.publish(previous, [tree])
+        self._releases.publish(previous, [tree], patterns=["chain=*", f"_rewrites/{ANY_VERSION}"])
 
 
 class BlockStore:

@@ -25,7 +25,8 @@ class IncrementalTrades:
     """The canonical trades in a segmented table, with the last ingest day that they include.
 
     The rows and that day are published together, and copies compete by rank rather than by arrival.
-    An update can therefore be repeated, or run again after a stop, with the same result.
+    An update can therefore be repeated, or run again after a stop, with the same result. Block facts are
+    looked up when a trade is judged, so enrich the blocks before each update.
     """
 
     def __init__(self, table: SegmentedTable, limits: DustLimits = DustLimits()):
