@@ -1,7 +1,6 @@
 """The command line: one sub-command per job.
 
-The exit status is 0 on success, 1 when a data check failed, and 2 when the arguments, the configuration
-or an input is unusable.
+The exit status is 0 on success, 1 when a data check failed, and 2 when the job could not do its work.
 """
 
 import logging
@@ -45,4 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except TradegrainError as error:
         log.error("%s", error)
         return 2
+    except Exception:
+        log.exception("the job failed")
+        return 2
     return 0

@@ -19,7 +19,9 @@ def recipient_crosstab(trades: DataFrame, top: int = TOP_RECIPIENTS) -> DataFram
     leading = counted.orderBy(["total", "recipient"], ascending=[False, True]).limit(top + 1)
 
     def own_or_rest(count: str) -> str:
-        return f"IF(recipient IS NULL, 2 * {count} - sum({count}) OVER (), {count})"
+        """The row without a recipient holds the grand total. It always leads, and becomes 'other'."""
+        busiest = f"sum(IF(recipient IS NULL, 0, {count})) OVER ()"
+        return f"IF(recipient IS NULL, {count} - {busiest}, {count})"
 
     groups = leading.select(
         *named(

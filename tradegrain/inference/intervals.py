@@ -89,6 +89,7 @@ def _draw(buckets: DataFrame, seed: int, replicates: int) -> DataFrame:
     A bucket steps through equal strata of the Poisson distribution in an order of its own, so that even
     one that holds a dominant trade is drawn 0, 1, 2, ... times in the right proportions.
     """
+    # With a prime number of strata, every stride visits each of them once.
     strata = next(n for n in count(replicates + 1) if all(n % d for d in range(2, isqrt(n) + 1)))
     walks = with_columns(
         buckets,

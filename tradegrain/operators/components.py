@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """For undirected edges between the text columns `a` and `b`, each `node` and its `component`.
 
     A component is named after one of its nodes. A task holds about `edges_per_chunk` edges in memory
-    at a time, however large a component is.
+    at a time, however large a component is. Every join is against a written table, so adaptive execution
+    can split the partition of a giant component.
     """
     passes: list[DataFrame] = []
     while True:
@@ -65,6 +66,7 @@ def _local_roots(edges_per_chunk: int) -> Callable[[Iterator[pa.RecordBatch]], I
         by_priority = np.argsort(priority)
         a, b = np.argsort(by_priority)[end_nodes].reshape(2, -1)
         root = np.arange(len(priority))
+        # Nodes are now numbered by priority. Hook each edge's higher root under its lower, then flatten the trees.
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root != root[root]).any():

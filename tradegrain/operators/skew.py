@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from tradegrain.functions.sql import array_of
 from tradegrain.operators.joins import estimated_bytes
 
-# A group is hot when it would fill a shuffle partition by itself and has at least `MIN_HOT_GROUP_ROWS`.
+# A group is hot when it would fill a shuffle partition by itself, within these bounds on its rows.
+MIN_HOT_GROUP_ROWS = 50_000
+ALWAYS_HOT_GROUP_ROWS = 1_000_000
+
 # This Spark setting replaces that rule by a plain number of rows.
 HOT_GROUP_ROWS = "spark.tradegrain.hotGroupRows"
-MIN_HOT_GROUP_ROWS = 50_000
 
 # Only the largest groups are listed. Each of the others then holds too small a share of the rows to matter.
 MAX_HOT_GROUPS = 10_000
@@ -51,8 +53,8 @@ def hot_conditions(rows: DataFrame, *key_sets: Sequence[str]) -> list[str | None
     frequent = probe.groupBy("key_set", "key_hash").count().where(f"count > {fraction * smallest / 2}")
     found = frequent.orderBy("count", ascending=False).limit(MAX_HOT_GROUPS + 1).collect()
     if found and rows.sparkSession.conf.get(HOT_GROUP_ROWS, None) is None:
-        partition_hits = found[0]["count"] / shuffle_partitions(rows)
-        found = [group for group in found if group["count"] > partition_hits / 2]
+        hot_hits = min(found[0]["count"] / shuffle_partitions(rows), fraction * ALWAYS_HOT_GROUP_ROWS)
+        found = [group for group in found if group["count"] > hot_hits / 2]
 
     def condition(key_set: int) -> str | None:
         listed = [f"{group['key_hash']}L" for group in found if group["key_set"] == key_set]

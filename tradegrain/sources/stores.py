@@ -97,4 +97,4 @@ class Quarantine:
         rejected.write.mode("append").parquet(self.root)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.root)
+        return read_parquet(self.spark, self.root)

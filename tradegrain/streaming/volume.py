@@ -92,7 +92,8 @@ class VolumeMart(WinnerJob):
 class HourlyVolume(WinnerJob):
     """Trades, dust and dollar volume per chain, protocol and UTC hour of block time.
 
-    The headers are taken as they are when the job starts. A swap whose block has no time is left out.
+    The headers are taken as they are when the job starts. A swap whose block has no time is left out,
+    until a later start knows that time and a batch touches the swap's segment.
     """
 
     _HOUR_KEY = (*MART_KEY, "hour_start")
