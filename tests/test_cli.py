@@ -10,6 +10,7 @@ from tests.compare import rows
 from tests.made_up import block, header, log, swap, trade_row
 from tradegrain.cli import main
 from tradegrain.sources.reports import latest_report
+from tradegrain.sources.segmented import SegmentedTable
 from tradegrain.streaming.ingest import IngestProgress
 
 
@@ -105,6 +106,24 @@ def test_checkpoints_are_adopted_from_json_files(run, data, tmp_path):
     assert run(f"plan --warehouse {tmp_path}/stores --data {data}")[0]["from_block"] == 78
 
 
+def test_audits_read_the_stores(spark, run, data, tmp_path):
+    stores, tables = f"--warehouse {tmp_path}/stores", f"--data {data}"
+    run(f"adopt {stores} {tables}")
+    findings = {"folders": 1, "duplicates": 0, f"reorgs {tables}": 0, f"blocks {tables}": 1, f"gaps {tables}": 1}
+    for number, (audit, count) in enumerate(findings.items()):
+        run(f"audit {audit} {stores} --out {tmp_path}/{number}")
+        assert spark.read.parquet(f"{tmp_path}/{number}").count() == count
+
+
+def test_landed_lines_are_merged_into_new_tables(spark, run, data, tmp_path):
+    sent = {"header_id": 1, "chain": "alpha", "number": "0x10", "miner": "0xAB", "fetched_at": "2025-01-01T00:00:00Z"}
+    (tmp_path / "headers.json").write_text(json.dumps(sent))
+    assert run(f"land headers {tmp_path}/headers.json --out {tmp_path}/landed") == [{"loaded": 1, "quarantined": 0}]
+    run(f"merge-headers --block-headers {tmp_path}/landed/outcome=loaded --out {tmp_path}/blocks")
+    assert rows(SegmentedTable(spark, f"{tmp_path}/blocks").read(), "block_number", "fee_recipient") == [(16, "0xab")]
+    assert run(f"merge-swaps --data {data} --out {tmp_path}/swaps") == [{"action": "inserted", "count": 3}]
+
+
 def test_a_named_query_is_written_out(spark, run, data, tmp_path):
     run(f"query stage_blocks --data {data} --out {tmp_path}/blocks")
     assert rows(spark.read.parquet(f"{tmp_path}/blocks"), "block_number") == [(90,)]

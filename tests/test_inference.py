@@ -19,8 +19,8 @@ from tradegrain.specs import spec_sql
 
 
 @pytest.fixture(scope="module")
-def sample_trades(sample_dir):
-    return run_sql(spec_sql("canonical_trades"), sample_dir).to_pandas()
+def all_trades(mixed_dir):
+    return run_sql(spec_sql("canonical_trades"), mixed_dir).to_pandas()
 
 
 def two_groups(spark, interesting, other):
@@ -46,16 +46,16 @@ def assert_near_the_plain_bootstrap(interval, statistic, size):
     assert [interval["ci_low"], interval["ci_high"]] == approx([low, high], abs=0.15 * (high - low))
 
 
-def test_the_noise_share_interval_is_that_of_a_plain_bootstrap(spark, sample_dir, sample_trades):
-    volumes = sample_trades.volume_quote_stable.fillna(0).to_numpy()
-    noisy = volumes * ~sample_trades.is_clean.to_numpy()
-    interval = only_row(queries.bootstrap_noise_share(spark, sample_dir))
+def test_the_noise_share_interval_is_that_of_a_plain_bootstrap(spark, mixed_dir, all_trades):
+    volumes = all_trades.volume_quote_stable.fillna(0).to_numpy()
+    noisy = volumes * ~all_trades.is_clean.to_numpy()
+    interval = only_row(queries.bootstrap_noise_share(spark, mixed_dir))
     assert_near_the_plain_bootstrap(interval, lambda drawn: noisy[drawn].sum() / volumes[drawn].sum(), len(volumes))
 
 
-def test_the_mean_volume_interval_is_that_of_a_plain_bootstrap(spark, sample_dir, sample_trades):
-    volumes = sample_trades.volume_quote_stable.dropna().to_numpy()
-    interval = only_row(queries.bootstrap_mean_volume(spark, sample_dir))
+def test_the_mean_volume_interval_is_that_of_a_plain_bootstrap(spark, mixed_dir, all_trades):
+    volumes = all_trades.volume_quote_stable.dropna().to_numpy()
+    interval = only_row(queries.bootstrap_mean_volume(spark, mixed_dir))
     assert_near_the_plain_bootstrap(interval, lambda drawn: volumes[drawn].mean(), len(volumes))
 
 
@@ -72,12 +72,12 @@ def test_the_bootstrap_depends_on_the_seed_but_not_on_row_order(spark):
     assert only_row(mean_volume_interval(trades, seed=7))["ci_low"] != interval["ci_low"][0].as_py()
 
 
-def test_the_rank_test_matches_a_count_of_all_pairs(spark, sample_dir, sample_trades):
-    volumes, flag = sample_trades.volume_quote_stable.fillna(0).to_numpy(), sample_trades.is_orderflow_interesting
+def test_the_rank_test_matches_a_count_of_all_pairs(spark, mixed_dir, all_trades):
+    volumes, flag = all_trades.volume_quote_stable.fillna(0).to_numpy(), all_trades.is_orderflow_interesting
     first, second, n = volumes[flag], volumes[~flag], len(volumes)
     u, pairs = pairs_won(first, second), len(first) * len(second)
-    deviation = np.sqrt(pairs / n * sample_trades.volume_quote_stable.fillna(0).rank().var())
-    assert only_row(queries.mann_whitney_volume(spark, sample_dir)) == {
+    deviation = np.sqrt(pairs / n * all_trades.volume_quote_stable.fillna(0).rank().var())
+    assert only_row(queries.mann_whitney_volume(spark, mixed_dir)) == {
         "n_interesting": len(first),
         "n_other": len(second),
         "statistic": u,
@@ -117,14 +117,14 @@ def test_chi_square_tails_at_the_five_percent_points(dof, critical_value):
     assert chi_square_tail(critical_value, dof) == approx(0.05, abs=1e-7)
 
 
-def test_the_independence_test_matches_its_definition(spark, sample_dir):
-    crosstab = run_sql(spec_sql("recipient_crosstab"), sample_dir).to_pandas()
+def test_the_independence_test_matches_its_definition(spark, mixed_dir):
+    crosstab = run_sql(spec_sql("recipient_crosstab"), mixed_dir).to_pandas()
     observed = crosstab[["interesting_trades", "other_trades"]].to_numpy()
     expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / observed.sum()
     statistic = ((observed - expected) ** 2 / expected).sum()
     p_value = np.exp(-statistic / 2) * (1 + statistic / 2)
     result = (observed.sum(), 4, round(statistic, 4), round(p_value, 6))
-    assert rows(queries.chi2_recipient_test(spark, sample_dir)) == [result]
+    assert rows(queries.chi2_recipient_test(spark, mixed_dir)) == [result]
 
 
 @pytest.mark.parametrize(
@@ -138,15 +138,15 @@ def test_the_independence_test_on_small_tables(spark, observed, expected):
     assert rows(chi_square(crosstab), "dof", "statistic") == expected
 
 
-def test_the_table_of_tests(spark, sample_dir, sample_trades):
-    table = {row.test_name: row for row in queries.stat_tests_table(spark, sample_dir).collect()}
-    assert all(row.n == len(sample_trades) and row.hypothesis and row.interpretation for row in table.values())
+def test_the_table_of_tests(spark, mixed_dir, all_trades):
+    table = {row.test_name: row for row in queries.stat_tests_table(spark, mixed_dir).collect()}
+    assert all(row.n == len(all_trades) and row.hypothesis and row.interpretation for row in table.values())
     sizes = table.pop("mannwhitney_volume_interesting_vs_other")
     builders = table.pop("chi2_interesting_vs_fee_recipient")
-    medians = sample_trades.volume_quote_stable.fillna(0).groupby(sample_trades.is_orderflow_interesting).median()
+    medians = all_trades.volume_quote_stable.fillna(0).groupby(all_trades.is_orderflow_interesting).median()
     assert (sizes.estimate, sizes.ci_low) == (approx(medians[True] - medians[False], abs=1e-6), None)
     assert (builders.estimate, builders.ci_low) == (4, None)
-    assert table["wilson_dust_rate"].estimate == round(sample_trades.is_dust.mean(), 6)
+    assert table["wilson_dust_rate"].estimate == round(all_trades.is_dust.mean(), 6)
     assert len(table) == 4
     assert all(row.ci_low < row.statistic == row.estimate < row.ci_high and not row.p_value for row in table.values())
 

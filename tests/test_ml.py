@@ -71,6 +71,21 @@ def test_training_learns_from_the_train_rows_alone_and_reports_on_the_rest(spark
     assert ((scored.probability > 0.5) == scored.prediction).all()
 
 
+@pytest.mark.parametrize(
+    ("query", "label", "lowest_f1"),
+    [
+        (queries.train_noise_classifier, "is_noisy", 0.75),
+        (queries.train_orderflow_classifier, "is_orderflow_interesting", 0.7),
+    ],
+)
+def test_odd_rows_are_scored_and_do_not_spoil_a_model(spark, mixed_dir, query, label, lowest_f1):
+    features = run_sql(spec_sql("trade_features"), mixed_dir).to_pandas()
+    scored = query(spark, mixed_dir).toPandas().merge(features, how="outer")
+    assert (scored.label == scored[label]).all()
+    assert scored.probability.between(0, 1).all()
+    assert f1_and_accuracy(scored[scored.split == "test"])[0] >= lowest_f1
+
+
 def test_both_models_agree_with_the_rules_on_held_out_rows(spark, sample_dir):
     noise, orderflow = queries.classifier_holdout_report(spark, sample_dir).orderBy("target").collect()
     assert min(noise.f1, noise.accuracy) >= 0.75
@@ -80,9 +95,9 @@ def test_both_models_agree_with_the_rules_on_held_out_rows(spark, sample_dir):
         assert not report.exploratory
 
 
-def test_the_noise_model_carries_over_to_the_warehouse(spark, sample_dir):
-    scored = queries.score_warehouse_trades(spark, sample_dir).toPandas()
-    trades = run_sql(spec_sql("canonical_trades"), sample_dir).to_pandas().merge(scored, how="outer")
+def test_the_noise_model_carries_over_to_the_warehouse(spark, mixed_dir):
+    scored = queries.score_warehouse_trades(spark, mixed_dir).toPandas()
+    trades = run_sql(spec_sql("canonical_trades"), mixed_dir).to_pandas().merge(scored, how="outer")
     assert (trades.label == ~trades.is_clean).all()
     assert scored.probability.between(0, 1).all()
     assert (scored.disagrees == (scored.label != scored.prediction)).all()
@@ -99,6 +114,13 @@ def test_the_split_is_exact_per_class_and_depends_on_the_seed_alone(spark):
     assert rows(stratified_split(labelled, "label", seed=7)) != split
 
 
+def test_a_quarter_of_each_class_of_odd_rows_is_held_out(spark, odd_dir):
+    split = queries.stratified_split(spark, odd_dir).toPandas()
+    classes = run_sql(spec_sql("trade_features"), odd_dir).to_pandas().is_noisy.value_counts()
+    assert split.label.value_counts().to_dict() == classes.to_dict()
+    assert split[split.split == "test"].label.value_counts().to_dict() == approx((classes / 4).to_dict(), abs=1)
+
+
 def test_one_class_alone_is_refused(spark):
     labelled = spark.range(10).selectExpr("id AS row_id", "1 AS label")
     with pytest.raises(InputError, match="both classes"):

@@ -2,12 +2,13 @@
 
 import pytest
 
-from tests.compare import only_row, rows
+from tests.compare import only_row, rows, run_sql
 from tests.made_up import BACK, FORTH, address, frame, trade_row
 from tradegrain.errors import InputError
 from tradegrain.quality import kpis, queries, scorecard
 from tradegrain.sources.reports import latest_report
 from tradegrain.sources.tables import local_frame
+from tradegrain.specs import spec_sql
 
 EXPORT = [
     trade_row(1, "large", dollars=700.0),
@@ -56,6 +57,26 @@ def test_indicators_can_be_selected(tallies):
     assert rows(kpis.select_kpis(table, metric="burst_rate"), "value") == [(0.3,)]
 
 
+def test_indicators_of_the_warehouse_match_a_count_of_its_trades(spark, odd_dir):
+    trades = run_sql(spec_sql("canonical_trades"), odd_dir).to_pandas()
+    volume = trades.volume_quote_stable
+    expected = {
+        "trades": len(trades),
+        "clean_rate": trades.is_clean.mean(),
+        "dust_rate": trades.is_dust.mean(),
+        "self_churn_rate": trades.is_self_churn.mean(),
+        "noise_share_of_volume": volume[~trades.is_clean].sum() / volume.sum(),
+        "interesting_rate": trades.is_orderflow_interesting.mean(),
+        "interesting_volume_share": volume[trades.is_orderflow_interesting].sum() / volume.sum(),
+        "sandwich_proxy_rate": trades.is_potential_sandwich_leg.mean(),
+        "multi_swap_rate": trades.is_multi_swap_tx.mean(),
+        "burst_rate": trades.is_same_block_pool_burst.mean(),
+        "total_volume_quote_stable": volume.sum(),
+        "clean_volume_quote_stable": volume[trades.is_clean].sum(),
+    }
+    assert dict(rows(queries.qc_kpis(spark, odd_dir), "metric", "value")) == pytest.approx(expected, abs=5e-5)
+
+
 def test_indicators_are_zero_without_trades(spark, empty_dir):
     assert rows(queries.qc_kpis(spark, empty_dir), "value") == [(0,)] * 12
 

@@ -3,7 +3,7 @@
 import numpy as np
 from pytest import approx
 
-from tests.compare import only_row, rows, run_sql
+from tests.compare import assert_same, only_row, rows, run_sql
 from tests.made_up import BACK, FORTH, address, frame, swap
 from tradegrain.research import patterns, queries, traders
 from tradegrain.research.markets import SIZE_PERCENTS
@@ -22,14 +22,8 @@ def test_size_quantiles_lie_at_their_ranks(spark, mixed_dir):
 
 
 def test_distinct_counts_are_exact_while_the_sketches_are_not_full(spark, mixed_dir):
-    exact = run_sql(
-        f"""SELECT coalesce(chain, '*'), coalesce(protocol, '*'), count(*), count(DISTINCT trader),
-                   count(DISTINCT trader) FILTER (is_clean), count(DISTINCT (chain, tx_hash))
-            FROM ({spec_sql("canonical_trades")}) GROUP BY ROLLUP (chain, protocol)""",
-        mixed_dir,
-    )
-    estimates = queries.approx_distinct_traders(spark, mixed_dir).drop("level")
-    assert rows(estimates) == sorted(tuple(row.values()) for row in exact.to_pylist())
+    exact = run_sql(spec_sql("exact_distinct_traders"), mixed_dir)
+    assert_same(queries.approx_distinct_traders(spark, mixed_dir), exact)
 
 
 def test_distinct_counts_stay_close_once_the_sketches_are_full(spark):

@@ -73,9 +73,7 @@ def out(tmp_path):
 def test_each_delivery_is_decoded_or_quarantined_once(spark, logs, config, out, odd_dir):
     job = DecodedSwaps(spark, out)
     run_in_halves([logs], lambda: job.start(logs.stream, config))
-    expected = f"""SELECT swaps.*, fetched_at::DATE AS landed_date
-                   FROM ({spec_sql("decode_swaps")}) AS swaps JOIN raw_logs USING (log_id)"""
-    assert_same(job.read(), run_sql(expected, odd_dir))
+    assert_same(job.read(), run_sql(spec_sql("dated_deliveries"), odd_dir))
     malformed = [(row["log_id"],) for row in records("triage_logs", odd_dir) if row["status"] == "malformed"]
     assert rows(job.quarantined(), "log_id") == sorted(malformed)
 
@@ -130,12 +128,19 @@ def test_hours_count_the_winning_deliveries(spark, logs, config, out, odd_dir, t
     assert rows(job.read()) == expected
 
 
+def test_a_restart_with_more_headers_counts_the_swaps_that_lacked_a_time(spark, logs, out):
+    job, config = HourlyVolume(spark, out), made_up.two_pools(spark)
+    logs.land(log(1, block=7))
+    await_all(job.start(logs.stream, config, made_up.frame(spark, "block_headers")))
+    assert rows(job.read()) == []
+    await_all(job.start(logs.stream, config, made_up.frame(spark, "block_headers", made_up.header(1, 7))))
+    assert rows(job.read(), "hour_start", "volume") == [(made_up.FIRST_INSTANT, 5)]
+
+
 def test_swaps_get_their_header_whichever_lands_first(spark, logs, config, out, odd_dir, tmp_path):
     job, headers = SwapsWithHeaders(spark, out, segment_blocks=100), Inbox(spark, tmp_path, "block_headers")
     run_in_halves([logs, headers], lambda: job.start(logs.stream, config, headers.stream), stop_at=f"{out}/swaps")
-    expected = f"""SELECT {", ".join(job.read().columns)} FROM ({spec_sql("decode_swaps")})
-                   LEFT JOIN ({spec_sql("decode_block_headers")}) USING (chain, block_number)"""
-    assert_same(job.read(), run_sql(expected, odd_dir))
+    assert_same(job.read(), run_sql(spec_sql("swaps_with_headers"), odd_dir))
 
 
 def test_flags_wait_for_finality_and_are_corrected_afterwards(spark, logs, out):

@@ -10,10 +10,13 @@ from tradegrain.cli import options
 from tradegrain.cli.options import add_command, input_table, print_frame, print_rows, table_options
 from tradegrain.ingest import backfill, enrich, landing
 from tradegrain.ingest.config import known_chains
+from tradegrain.ingest.decode import decode_logs
 from tradegrain.ingest.headers import unreadable_headers
 from tradegrain.ingest.ranges import RANGE_COLUMNS, log_requests, plan_ranges
 from tradegrain.sources.json_files import NODE_HEADERS, NODE_LOGS
+from tradegrain.sources.segmented import SegmentedTable
 from tradegrain.sources.stores import BlockStore, SwapStore
+from tradegrain.warehouse import merges
 from tradegrain.warehouse.layout import Warehouse
 
 _NODE_FORMATS = {"logs": NODE_LOGS, "headers": NODE_HEADERS}
@@ -40,6 +43,11 @@ def add_commands(commands: Any) -> None:
     blocks.add_argument("--swaps", metavar="FOLDER", help="swap store to read instead of the warehouse's")
     blocks.add_argument("--blocks", metavar="FOLDER", help="block store to write instead of the warehouse's")
 
+    target = (options.out_option, options.segment_option)
+    tables = table_options("raw_logs", "pools", "chains")
+    add_command(commands, "merge-swaps", _merge_swaps, tables, options.ingest_options, *target)
+    add_command(commands, "merge-headers", _merge_headers, table_options("block_headers"), *target)
+
 
 def _validate_config(spark: SparkSession, args: Namespace) -> None:
     """Tell for each configured pool whether it is ingested, or why not."""
@@ -82,3 +90,16 @@ def _enrich_blocks(spark: SparkSession, args: Namespace) -> None:
     headers, chains = input_table(spark, args, "block_headers"), known_chains(input_table(spark, args, "chains"))
     stores.header_quarantine.add(unreadable_headers(headers), "header_id")
     print_rows(enrich.enrich_blocks(swaps.read(), headers, chains, blocks))
+
+
+def _merge_swaps(spark: SparkSession, args: Namespace) -> None:
+    """Decode logs and upsert them into a table with one row per swap."""
+    swaps = decode_logs(input_table(spark, args, "raw_logs"), options.pool_config(spark, args).pool_lookup())
+    written = merges.merge_swaps(SegmentedTable(spark, args.out, args.segment_blocks), swaps)
+    print_frame(written.groupBy("action").count())
+
+
+def _merge_headers(spark: SparkSession, args: Namespace) -> None:
+    """Upsert headers into a table with one row per block."""
+    headers = input_table(spark, args, "block_headers")
+    merges.merge_headers(SegmentedTable(spark, args.out, args.segment_blocks), headers)

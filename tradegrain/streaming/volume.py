@@ -3,6 +3,7 @@
 from collections.abc import Collection
 from dataclasses import replace
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -43,11 +44,18 @@ class SegmentRollup:
     def read(self) -> DataFrame:
         return self._table.read().where("segment IS NULL").drop("segment")
 
+    def notes(self) -> dict[str, Any]:
+        return self._table.notes()
+
     def update(self, parts: DataFrame, segments: Collection[Segment]) -> None:
+        """Make `parts` the parts of the given segments."""
         replaced = one_of("concat(segment, ':', chain)", (f"{number}:{chain}" for chain, number in segments))
-        kept = self._table.read().where(f"segment IS NOT NULL AND NOT {replaced}")
+        self.rebuild(self._table.read().where(f"segment IS NOT NULL AND NOT {replaced}").unionByName(parts))
+
+    def rebuild(self, parts: DataFrame, **notes: Any) -> None:
+        """Make `parts` the parts of all segments."""
         levels = [[*self._keys, "segment"], list(self._keys)]
-        self._table.replace(kept.unionByName(parts).groupingSets(levels, *levels[0]).agg(*named(**self._combined)))
+        self._table.replace(parts.groupingSets(levels, *levels[0]).agg(*named(**self._combined)), **notes)
 
 
 class VolumeMart(WinnerJob):
@@ -93,7 +101,7 @@ class HourlyVolume(WinnerJob):
     """Trades, dust and dollar volume per chain, protocol and UTC hour of block time.
 
     The headers are taken as they are when the job starts. A swap whose block has no time is left out,
-    until a later start knows that time and a batch touches the swap's segment.
+    until the job is started with a header for it.
     """
 
     _HOUR_KEY = (*MART_KEY, "hour_start")
@@ -106,9 +114,7 @@ class HourlyVolume(WinnerJob):
         values = ("block_number", "log_id", "protocol", "volume_quote_stable", f"{flags.is_dust(limits)} AS is_dust")
         copies = priced.selectExpr(*SWAP_KEY, *values)
         self._swaps.ensure(copies.schema)
-        hour = f"{utc_hour(block_time('block_timestamp'))} AS hour_start"
-        self._block_hours.replace(decode_headers(headers).selectExpr(*BLOCK_KEY, hour).where("hour_start IS NOT NULL"))
-        self._hours.ensure(self._parts(()))
+        self._take_in(headers)
         return [self._follow(copies, log_places(logs), self._update)]
 
     def read(self) -> DataFrame:
@@ -122,6 +128,15 @@ class HourlyVolume(WinnerJob):
     def _hours(self) -> SegmentRollup:
         return SegmentRollup(self.spark, f"{self.folder}/hours", self._HOUR_KEY, dict.fromkeys(self._MEASURES, "sum"))
 
+    def _take_in(self, headers: DataFrame) -> None:
+        """Store each block's hour and place the known swaps anew, unless the last start had the same deliveries."""
+        (deliveries,) = headers.selectExpr("coalesce(bit_xor(xxhash64(header_id)), 0)").first()
+        if self._hours.notes().get("header_deliveries") != deliveries:
+            hour = f"{utc_hour(block_time('block_timestamp'))} AS hour_start"
+            block_hours = decode_headers(headers).selectExpr(*BLOCK_KEY, hour)
+            self._block_hours.replace(block_hours.where("hour_start IS NOT NULL"))
+            self._hours.rebuild(self._parts(self._swaps.segments()), header_deliveries=deliveries)
+
     def _update(self, segments: Collection[Segment]) -> None:
         self._hours.update(self._parts(segments), segments)
 

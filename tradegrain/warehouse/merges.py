@@ -19,9 +19,10 @@ def merge_swaps(table: SegmentedTable, decoded_swaps: DataFrame) -> DataFrame:
     A swap replaces the stored one unless that was mined in a higher block. Returns the keys that were
     written, with the `action` 'inserted' or 'replaced'.
     """
-    key = list(SWAP_KEY)
+    key, staged = list(SWAP_KEY), stage_swaps(decoded_swaps)
+    table.ensure(staged.schema)
     stored_places = table.read().selectExpr(*key, "block_number AS stored_block")
-    matched = stage_swaps(decoded_swaps).join(stored_places, key, "left")
+    matched = staged.join(stored_places, key, "left")
     changes = materialize(matched.where("stored_block IS NULL OR block_number >= stored_block"))
     entered_or_left = "explode(array(block_number, coalesce(stored_block, block_number))) AS block_number"
     segments = table.segments_of(changes.selectExpr("chain", entered_or_left))
@@ -38,6 +39,7 @@ def create_block_table(table: SegmentedTable, raw_blocks: DataFrame) -> None:
 def merge_headers(table: SegmentedTable, headers: DataFrame) -> None:
     """Upsert landed headers into a block table. A header wins unless the stored row is later in time."""
     landed = materialize(with_columns(decode_headers(headers).selectExpr(*_BLOCK_FACTS), origin="'header'"))
+    table.ensure(landed.schema)
     segments = table.segments_of(landed)
     rivals = with_columns(landed, is_new="true").unionByName(with_columns(table.read(segments), is_new="false"))
     winners = first_row(rivals, BLOCK_KEY, ["block_timestamp DESC", "is_new DESC"])
