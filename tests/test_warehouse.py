@@ -91,6 +91,14 @@ def test_daily_updates_end_at_the_rebuilt_trade_table(spark, odd_dir, tmp_path):
     assert_same(mart.read(), run_sql(spec_sql("canonical_trades"), odd_dir))
 
 
+def test_block_facts_that_come_later_reach_the_older_trades(spark, tmp_path):
+    swaps = frame(spark, "raw_swaps", swap("older", 0, 5), swap("newer", 0, 25, ingested_date=FIRST_DAY + timedelta(1)))
+    mart = IncrementalTrades(SegmentedTable(spark, str(tmp_path), segment_blocks=10))
+    mart.catch_up(swaps, frame(spark, "raw_blocks"))
+    mart.catch_up(swaps, frame(spark, "raw_blocks", block(5)))
+    assert rows(mart.read(), "block_number", "fee_recipient") == [(5, made_up.address(0xFEE)), (25, None)]
+
+
 def test_a_swap_that_moves_on_clears_the_flags_it_leaves_behind(spark, tmp_path):
     blocks = frame(spark, "raw_blocks")
     mart = IncrementalTrades(SegmentedTable(spark, str(tmp_path), segment_blocks=10))

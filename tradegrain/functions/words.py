@@ -1,7 +1,7 @@
 """Hex quantities and 256-bit words of EVM logs.
 
 A word is 64 hex digits of either case. Spark's widest number has 38 digits and a word can need 78, so
-words decode to exact decimal text. Nearly all of them fit 120 bits and take one decimal product; only
+words decode to exact decimal text. Most of them fit a bigint and nearly all the others a decimal; only
 the rest pay for long arithmetic.
 """
 
@@ -63,12 +63,18 @@ def is_positive(signed_word: str) -> str:
 def integer_text(digits: str, signed: str = "false") -> str:
     """A word as decimal text, read as two's complement on the rows where `signed` holds."""
     negative = f"({signed} AND {is_negative(digits)})"
+    as_bigint = f"conv(substr({digits}, 49), 16, -10)"
     high = f"{_digits(digits, 35, 15)} - IF({negative}, {2**60}, 0)"
-    narrow = f"CAST({high} AS DECIMAL(19, 0)) * {2**60} + {_digits(digits, 50, 15)}"
+    as_decimal = f"string(CAST({high} AS DECIMAL(19, 0)) * {2**60} + {_digits(digits, 50, 15)})"
     *lower_limbs, top_limb = _limbs(digits)
-    wide = _long_text([*lower_limbs, f"{top_limb} - IF({negative}, {2**48}, 0)"], negative)
-    zeros, lower_ones, upper_ones = (f"startswith({digits}, '{padding * 34}')" for padding in "0fF")
-    return f"IF({zeros} OR {signed} AND ({lower_ones} OR {upper_ones}), string({narrow}), {wide})"
+    as_long_number = _long_text([*lower_limbs, f"{top_limb} - IF({negative}, {2**48}, 0)"], negative)
+
+    def fits(bits: int) -> str:
+        """Whether the digits above these bits only repeat the sign."""
+        zeros, ones, upper_ones = (f"startswith({digits}, '{digit * (WORD_DIGITS - bits // 4)}')" for digit in "0fF")
+        return f"{zeros} OR {signed} AND ({ones} OR {upper_ones})"
+
+    return f"CASE WHEN {fits(60)} THEN {as_bigint} WHEN {fits(120)} THEN {as_decimal} ELSE {as_long_number} END"
 
 
 def difference_text(minuend: str, subtrahend: str) -> str:
@@ -115,12 +121,14 @@ def _long_text(limbs: list[str], negative: str) -> str:
     base = 10**_GROUP_DIGITS
     sums = [
         " + ".join(
-            f"CAST({limb} AS DECIMAL(16, 0)) * {factor}"
-            for place, limb in enumerate(limbs)
+            f"CAST(limbs[{place}] AS DECIMAL(16, 0)) * {factor}"
+            for place in range(len(limbs))
             if (factor := 2 ** (_LIMB_BITS * place) // base**group % base)
         )
         for group in range(_GROUPS)
     ]
+    # The lambda only gives the limbs a name, so that each is parsed once.
+    parts = f"transform(array({array_of(limbs)}), limbs -> {array_of(sums)})[0]"
     carried = f"(part * IF({negative}, -1, 1) + done.carry)"
     group_value = f"pmod({carried}, {base})"
     start = record(carry="0L", digits="''")
@@ -128,5 +136,5 @@ def _long_text(limbs: list[str], negative: str) -> str:
         carry=f"({carried} - {group_value}) DIV {base}",
         digits=f"lpad(string({group_value}), {_GROUP_DIGITS}, '0') || done.digits",
     )
-    padded = f"aggregate({array_of(sums)}, {start}, (done, part) -> {step}, done -> done.carry || done.digits)"
+    padded = f"aggregate({parts}, {start}, (done, part) -> {step}, done -> done.carry || done.digits)"
     return f"IF({negative}, '-', '') || regexp_replace({padded}, '^0+(?=.)', '')"

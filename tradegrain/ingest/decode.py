@@ -44,7 +44,12 @@ def decode_logs(logs: DataFrame, pools: DataFrame, *extra_columns: str) -> DataF
     `pools` comes from `PoolConfig.pool_lookup`. Amounts are exact decimal text of any length.
     `extra_columns` are expressions over the columns of the logs and the pools.
     """
-    split = with_columns(_swap_logs(logs, pools), **{f"word{i}": words.word("data_hex", i) for i in range(4)})
+    split = with_columns(
+        _swap_logs(logs, pools),
+        sender=words.topic_address("get(topics, 1)"),
+        trader=words.topic_address("get(topics, 2)"),
+        **{f"word{index}": words.word("data_hex", index) for index in range(4)},
+    )
     sides = with_columns(with_columns(split, direction=_DIRECTION), sold_word=_SOLD_WORD, bought_word=_BOUGHT_WORD)
     amounts = with_columns(
         sides,
@@ -54,8 +59,6 @@ def decode_logs(logs: DataFrame, pools: DataFrame, *extra_columns: str) -> DataF
     swaps = with_columns(
         amounts,
         tx_hash="transaction_hash",
-        sender=words.topic_address("get(topics, 1)"),
-        trader=words.topic_address("get(topics, 2)"),
         amount0_raw=_token_amount("0_to_1", _IN0, _OUT0, v3_amount=f"IF({_REVERSED}, bought, sold)"),
         amount1_raw=_token_amount("1_to_0", _IN1, _OUT1, v3_amount=f"IF({_REVERSED}, sold, bought)"),
         amount_sold_raw="replace(sold, '-')",

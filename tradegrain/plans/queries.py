@@ -54,7 +54,8 @@ def flag_dust(spark: SparkSession, data_dir: str, limits: DustLimits = DustLimit
 def flag_self_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each trade's trader also swapped another way in that pool and transaction."""
     directions = GroupFacts(within=flags.PEERS, distinct={"distinct_directions": "direction"})
-    flagged = trades.noise_flagged_trades(read_table(spark, data_dir, "raw_swaps"), DustLimits(), directions)
+    judged, by_transaction = trades.trades_by_transaction(read_table(spark, data_dir, "raw_swaps"))
+    flagged = by_transaction.attach(judged, directions)
     return flagged.selectExpr(*_TRADE, "peer_count AS swaps_in_tx_pool", "distinct_directions", "is_self_churn")
 
 

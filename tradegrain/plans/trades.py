@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tradegrain.functions.sql import struct_of, with_columns
 from tradegrain.functions.times import block_time
-from tradegrain.operators.groups import Fact, GroupFacts, Grouping, Lookup, find_groupings
+from tradegrain.operators.groups import GroupFacts, Grouping, Lookup, find_groupings
 from tradegrain.plans import flags
 from tradegrain.plans.pricing import price_swaps
 from tradegrain.plans.staging import stage_blocks, stage_swaps, type_swaps, winning_copies
@@ -65,11 +65,16 @@ def multi_swap_flags(raw_swaps: DataFrame) -> DataFrame:
     return with_columns(counted, is_multi_swap_tx=flags.IS_MULTI_SWAP)
 
 
-def noise_flagged_trades(raw_swaps: DataFrame, limits: DustLimits = DustLimits(), *more_facts: Fact) -> DataFrame:
+def noise_flagged_trades(raw_swaps: DataFrame, limits: DustLimits = DustLimits()) -> DataFrame:
     """Priced trades with the flags that do not look at the block, which takes one shuffle."""
+    return trades_by_transaction(raw_swaps, limits)[0]
+
+
+def trades_by_transaction(raw_swaps: DataFrame, limits: DustLimits = DustLimits()) -> tuple[DataFrame, Grouping]:
+    """`noise_flagged_trades` and their grouping, through which further facts cost no further shuffle."""
     copies = type_swaps(raw_swaps)
     (by_transaction,) = find_groupings(copies, SWAP_KEY, TRANSACTION_KEY)
-    return flag_transactions(price_swaps(copies), by_transaction, limits, *more_facts)
+    return flag_transactions(price_swaps(copies), by_transaction, limits), by_transaction
 
 
 def flagged_trades(
@@ -81,11 +86,9 @@ def flagged_trades(
     return flag_blocks(flag_transactions(price_swaps(copies), by_transaction, limits), by_block, raw_blocks)
 
 
-def flag_transactions(
-    priced_copies: DataFrame, by_transaction: Grouping, limits: DustLimits, *more_facts: Fact
-) -> DataFrame:
+def flag_transactions(priced_copies: DataFrame, by_transaction: Grouping, limits: DustLimits) -> DataFrame:
     """Keep the winning copy of each swap and judge it among the swaps of its transaction."""
-    trades = by_transaction.attach(priced_copies, *more_facts, flags.TRANSACTION_FACTS, reduce=winning_copies)
+    trades = by_transaction.attach(priced_copies, flags.TRANSACTION_FACTS, reduce=winning_copies)
     return with_columns(with_columns(trades, **flags.transaction_flags(limits)), is_clean=flags.IS_CLEAN)
 
 

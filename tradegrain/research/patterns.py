@@ -8,9 +8,8 @@ from tradegrain.operators.groups import GroupFacts, find_groupings
 from tradegrain.plans import flags
 from tradegrain.plans.pricing import price_swaps
 from tradegrain.plans.staging import stage_swaps, type_swaps
-from tradegrain.plans.trades import noise_flagged_trades
+from tradegrain.plans.trades import trades_by_transaction
 from tradegrain.schemas import BLOCK_KEY, SWAP_KEY
-from tradegrain.settings import DustLimits
 
 # A route is joined in stretches of this many log indexes, so no task gathers more legs than that.
 STRETCH_LEGS = 1024
@@ -67,7 +66,8 @@ def multi_swap_routes(raw_swaps: DataFrame, stretch_legs: int = STRETCH_LEGS) ->
     The gross volume counts a routed trade once per leg; the largest leg is nearer to what was traded.
     """
     previous = GroupFacts(order=("log_index",), neighbours={"token_before": ("token_bought", -1)})
-    legs = noise_flagged_trades(raw_swaps, DustLimits(), previous).where("is_multi_swap_tx")
+    trades, by_transaction = trades_by_transaction(raw_swaps)
+    legs = by_transaction.attach(trades.where("is_multi_swap_tx"), previous)
     stretches = with_columns(legs, stretch=f"log_index DIV {stretch_legs}").groupBy("chain", "tx_hash", "stretch").agg(
         *named(
             swaps="count(*)",

@@ -16,6 +16,8 @@ _SETTINGS = {
     # keep them compiled, also across the sessions that Spark clones for streams.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Only hex text is ever lower-cased, so no executor needs to spend seconds loading Unicode case tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 

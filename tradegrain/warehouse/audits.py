@@ -85,7 +85,7 @@ def store_gaps(raw_swaps: DataFrame, logs: DataFrame, config: PoolConfig, checkp
         .groupBy(*key, "pool_address")
         .agg(*named(lowest="min(block_number)", highest="max(block_number)"))
     )
-    stored = raw_swaps.selectExpr(*key, "true AS stored").distinct()
+    stored = with_columns(raw_swaps.selectExpr(*key).distinct(), stored="true")
     gaps = covered.join(stored, key, "left").groupBy("pool_address").agg(
         *named(
             covered_swaps="count(*)",

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tradegrain.functions.sql import named
-from tradegrain.operators.groups import find_groupings
+from tradegrain.operators.groups import Lookup, find_groupings
 from tradegrain.operators.joins import key_table
 from tradegrain.plans.pricing import price_swaps
-from tradegrain.plans.staging import type_swaps
+from tradegrain.plans.staging import stage_blocks, type_swaps
 from tradegrain.plans.trades import as_canonical, canonical_trades, flag_blocks, flag_transactions
 from tradegrain.schemas import BLOCK_KEY, SWAP_KEY, TRANSACTION_KEY
 from tradegrain.settings import DustLimits
@@ -25,8 +25,7 @@ class IncrementalTrades:
     """The canonical trades in a segmented table, with the last ingest day that they include.
 
     The rows and that day are published together, and copies compete by rank rather than by arrival.
-    An update can therefore be repeated, or run again after a stop, with the same result. Block facts are
-    looked up when a trade is judged, so enrich the blocks before each update.
+    An update can therefore be repeated, or run again after a stop, with the same result.
     """
 
     def __init__(self, table: SegmentedTable, limits: DustLimits = DustLimits()):
@@ -41,9 +40,11 @@ class IncrementalTrades:
         return date.fromisoformat(day) if day else None
 
     def catch_up(self, raw_swaps: DataFrame, raw_blocks: DataFrame) -> None:
-        """Apply what the store gained. The last day is taken again, since it may have grown since."""
+        """Apply what both stores gained. The last ingest day is taken again, because it may have grown."""
         day = self.last_ingest_day()
         self.apply(raw_swaps.where(f"ingested_date >= DATE '{day}'") if day else raw_swaps, raw_blocks)
+        if day:
+            self.apply_block_facts(raw_blocks)
 
     def apply(self, new_swaps: DataFrame, raw_blocks: DataFrame) -> None:
         """Add stored swaps of any kind: new ones, replays, late ones, or copies in a higher block."""
@@ -57,6 +58,17 @@ class IncrementalTrades:
                 trades = canonical_trades(new_swaps, raw_blocks, self._limits, extra_columns=_COPY_COLUMNS)
                 self._table.replace(trades, **progress)
 
+    def apply_block_facts(self, raw_blocks: DataFrame) -> None:
+        """Correct the fee recipient of the trades whose block facts were stored or changed after them."""
+        recipients = stage_blocks(raw_blocks).selectExpr(*BLOCK_KEY, "fee_recipient")
+        shown = self._table.read().selectExpr(*BLOCK_KEY, "fee_recipient AS shown").distinct()
+        outdated = shown.join(recipients, list(BLOCK_KEY), "left").where("NOT shown <=> fee_recipient")
+        if segments := self._table.segments_of(outdated):
+            stored = self._table.read(segments)
+            (by_block,) = find_groupings(stored, SWAP_KEY, BLOCK_KEY)
+            corrected = by_block.attach(stored.drop("fee_recipient"), Lookup(recipients))
+            self._table.replace_segments(corrected.selectExpr(*stored.columns), segments)
+
     def _revise(self, new_swaps: DataFrame, raw_blocks: DataFrame) -> tuple[DataFrame, set[Segment]]:
         """The segments that the new swaps affect, and their new content.
 
