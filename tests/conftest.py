@@ -15,7 +15,6 @@ from tradegrain.session import build_session, default_settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
         # No result may depend on the session's time zone, so the tests run far from UTC.

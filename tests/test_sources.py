@@ -12,6 +12,7 @@ from tests.made_up import V3_POOL, block, frame, swap
 from tests.stops import stopped_before_publishing
 from tradegrain.errors import ConfigError, InputError, WriteConflict
 from tradegrain.ingest.landing import describe_logs, load_node_files
+from tradegrain.sources import files
 from tradegrain.sources.json_files import NODE_HEADERS, NODE_LOGS, read_trade_arrays
 from tradegrain.sources.published import PublishedTable, TableSet, superseded
 from tradegrain.sources.scratch import materialize, new_folder, scratch_scope
@@ -86,16 +87,19 @@ def test_a_delivery_is_quarantined_once(spark, tmp_path):
 
 
 def test_a_scratch_scope_removes_its_own_tables_only(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
     outside = materialize(spark.range(1))
-    before = set(shared.iterdir())
     with scratch_scope(spark):
-        materialize(spark.range(2))
-        assert len(set(shared.iterdir()) - before) == 1
-    assert set(shared.iterdir()) == before
+        inside = materialize(spark.range(2)).inputFiles()[0]
+        assert files.exists(spark, inside)
+    assert not files.exists(spark, inside)
     assert rows(outside) == [(0,)]
 
 
+def test_scratch_folders_lie_in_the_folder_that_the_cluster_names():
+    cluster = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=None)
+    assert new_folder(cluster, "scratch").startswith("hdfs:///shared/scratch-")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ConfigError, match="spark.checkpoint.dir"):
@@ -142,6 +146,13 @@ def test_a_file_without_an_array_of_trades_is_refused(spark, tmp_path, content,
         read_trade_arrays(spark, f"{tmp_path}/trades.json")
 
 
+def test_a_cut_off_array_fails_with_the_name_of_its_file(spark, tmp_path):
+    # A corrupted file, made up for the test.
+    (tmp_path / "cut.json").write_text('[{"tx_hash": "a"}, {"tx_')
+    with pytest.raises(Exception, match=r"cut\.json"):
+        read_trade_arrays(spark, str(tmp_path))
+
+
 def test_hand_kept_lists_are_read_from_yaml(spark, tmp_path):
     file = tmp_path / "lists.yaml"
     file.write_text("chains:\n  - {name: alpha, chain_id: 1, note: ignored}\npools:\n  - {name: a, fee_tier: many}\n")

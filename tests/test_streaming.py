@@ -8,7 +8,7 @@ import pytest
 
 from tests import made_up
 from tests.compare import assert_same, rows, run_sql
-from tests.made_up import BACK, log, swap
+from tests.made_up import BACK, FORTH, log, swap
 from tests.stops import stopped_before_publishing
 from tradegrain.ingest.config import PoolConfig
 from tradegrain.schemas import TABLES
@@ -112,6 +112,15 @@ def test_a_round_trip_across_segments_stays_churn_until_one_leg_is_superseded(sp
     assert mart_after([swap("trip", 0, 45, BACK)]) == [(3, 0, 25)]
 
 
+def test_an_exact_replay_within_a_hot_transaction_changes_nothing(spark, tmp_path, out, small_hot_limit):
+    job, swaps = VolumeMart(spark, out), Inbox(spark, tmp_path, "raw_swaps")
+    legs = [swap("crowded", place, direction=(FORTH, BACK)[place % 2], dollars=place) for place in range(400)]
+    swaps.land(*legs)
+    swaps.land(*legs[::3])
+    await_all(job.start(swaps.stream))
+    assert rows(job.read(), "trade_count", "self_churn_trade_count") == [(400, 400)]
+
+
 def test_hours_count_the_winning_deliveries(spark, logs, config, out, odd_dir, tmp_path):
     job, headers = HourlyVolume(spark, out, segment_blocks=100), read_table(spark, odd_dir, "block_headers")
     run_in_halves([logs], lambda: job.start(logs.stream, config, headers), stop_at=f"{out}/hours")

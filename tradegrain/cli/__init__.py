@@ -7,7 +7,7 @@ import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
-from tradegrain.cli import analysis, audits, ingest, streams, warehouse
+from tradegrain.cli import analysis, audits, ingest, queries, streams, warehouse
 from tradegrain.errors import ChecksFailed, TradegrainError
 from tradegrain.session import build_session
 from tradegrain.sources.scratch import scratch_scope
@@ -24,7 +24,7 @@ def build_parser() -> ArgumentParser:
     )
     parser.add_argument("--master", help="Spark master, when not started by spark-submit")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for module in (ingest, warehouse, audits, analysis, streams):
+    for module in (ingest, warehouse, audits, analysis, streams, queries):
         module.add_commands(commands)
     return parser
 

@@ -5,7 +5,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradegrain.catalog import named_queries
 from tradegrain.cli import options
 from tradegrain.cli.options import add_command, dust_limits, print_frame, print_rows
 from tradegrain.ml import augment, training
@@ -35,11 +34,6 @@ def add_commands(commands: Any) -> None:
     score = add_command(commands, "score", _score, options.warehouse_option, out, dust)
     score.add_argument("--model", metavar="FILE", required=True, help="a model that `train` has saved")
 
-    query = add_command(commands, "query", _query)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--data", metavar="FOLDER", required=True, help="folder of input tables")
-    query.add_argument("--out", metavar="FOLDER", help="new folder for the whole result; without it, a preview")
-
 
 def _export_options(parser: ArgumentParser) -> None:
     options.table_options("trade_rows")(parser)
@@ -97,12 +91,3 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     """Apply a saved model to every stored trade and mark where it disagrees with the rules."""
     trades = flagged_trades(Warehouse(spark, args.warehouse).swaps.read(), dust_limits(args))
     training.score_trades(LogisticModel.load(spark, args.model), trades).write.parquet(args.out)
-
-
-def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run one named query over a folder of input tables."""
-    result = named_queries()[args.name](spark, args.data)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        result.show(truncate=False)

@@ -34,7 +34,7 @@ class Grouping:
     def attach(
         self, rows: DataFrame, *facts: "Fact", reduce: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
-        """Add the facts' columns to every row.
+        """Add the facts' columns to every row. Hot groups are read twice, so the rows must be deterministic.
 
         `reduce` first thins the rows out by keys that include the grouping's, for instance to drop
         repeated copies. Passing it here lets it share the shuffle.

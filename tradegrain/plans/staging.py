@@ -1,5 +1,7 @@
 """Typed swaps and blocks, with one row per swap log and per block."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tradegrain.functions.sql import named, record
@@ -53,10 +55,10 @@ def type_swaps(swaps: DataFrame) -> DataFrame:
     return swaps.selectExpr(*(f"{expression} AS {name}" for name, expression in (_STAGED | rank).items()))
 
 
-def winning_copies(copies: DataFrame) -> DataFrame:
-    """Drop replayed copies of a swap and those that a later block superseded."""
+def winning_copies(copies: DataFrame, rank: Sequence[str] = COPY_RANK) -> DataFrame:
+    """Keep each swap's copy with the greatest `rank` columns, as far as it has them. Null loses."""
     present = copies.columns
-    return first_row(copies, SWAP_KEY, [f"{column} DESC" for column in COPY_RANK if column in present])
+    return first_row(copies, SWAP_KEY, [f"{column} DESC" for column in rank if column in present])
 
 
 def stage_swaps(swaps: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tradegrain.errors import InputError
 from tradegrain.functions.sql import with_columns
 from tradegrain.schemas import BLOCK_HEADERS, RAW_LOGS, TRADE_ROWS
 from tradegrain.sources import files
+from tradegrain.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -56,14 +57,14 @@ def read_node_lines(spark: SparkSession, location: str, node_format: NodeFormat)
 def read_trade_arrays(spark: SparkSession, *locations: str) -> DataFrame:
     """Exported trades from files, folders or patterns. Each file must hold one JSON array of objects.
 
-    A trade without a `row_id` is numbered by its place in the files. Broken JSON inside an array fails
-    the job that reads it.
+    A trade without a `row_id` is numbered by its place in the files. The trades are parsed once and written
+    out, which also fixes those numbers. Broken JSON inside an array fails with the name of its file.
     """
     for location in locations:
         _require_files(spark, location)
     _require_arrays(spark.read.text(list(locations), wholetext=True))
     trades = spark.read.json(list(locations), TRADE_ROWS, multiLine=True, mode="FAILFAST")
-    return with_columns(trades, row_id="coalesce(row_id, monotonically_increasing_id())")
+    return materialize(with_columns(trades, row_id="coalesce(row_id, monotonically_increasing_id())"))
 
 
 def read_checkpoint_files(spark: SparkSession, location: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,7 +85,9 @@ class VolumeMart(WinnerJob):
         copies = stored.unionByName(arrived)
         (by_transaction,) = find_groupings(copies, SWAP_KEY, TRANSACTION_KEY)
         facts = replace(flags.TRANSACTION_FACTS, totals={"gained_row": "bool_or(is_self_churn IS NULL)"})
-        trades = by_transaction.attach(copies, facts, reduce=winning_copies)
+        # A judged row beats its exact replay, which therefore gains its transaction nothing.
+        winners = partial(winning_copies, rank=(*COPY_RANK, "is_self_churn"))
+        trades = by_transaction.attach(copies, facts, reduce=winners)
         judged = with_columns(trades, is_self_churn=f"IF(gained_row, {flags.IS_SELF_CHURN}, is_self_churn)")
         return judged.selectExpr(*copies.columns)
 
