@@ -29,8 +29,11 @@ _BLOCKS = "size long, doc_ids array<long>, tags array<long>, lengths binary, voc
 _QUESTIONS = "shard long, block long, keys binary, small binary, large binary"
 _ANSWERS = "shard long, block long, small binary, large binary, distinct_keys long, occurrences long"
 
-# Once a tally is written, nothing reads its shuffle files again.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+def settle(frame: DataFrame) -> DataFrame:
+    """Write a frame to the shared folder and free its shuffle files, which nothing will read again."""
+    with default_settings(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize(frame)
 
 
 @dataclass(frozen=True)
@@ -82,8 +85,7 @@ class BlockedCorpus:
                     yield _questions(number, *count(Block.from_row(stored, row)), shards)
 
         answers = self._blocks.mapInArrow(ask, _QUESTIONS).groupBy("shard").applyInArrow(_answers, _ANSWERS)
-        with default_settings(answers.sparkSession, _FREE_SHUFFLE_FILES):
-            return Tally(materialize(answers))
+        return Tally(settle(answers))
 
     def map_with_totals(
         self, tallies: Sequence[Tally], work: Callable[[Block, list[np.ndarray]], pa.Table], schema: str

@@ -3,7 +3,10 @@
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_CASED = """SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM documents"""
+_PLACED_WORDS = "SELECT n, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs"
+_FROM_HERE = "PARTITION BY n ORDER BY place ROWS BETWEEN CURRENT ROW AND"
 
+# DuckDB has no CRC-32, so a table `folds` says which `doc_id` is `held_out`.
 ADD_ONE_SCORES = f"""
 WITH docs AS MATERIALIZED (
     SELECT row_number() OVER () AS n, doc_id, held_out, list_append({_WORDS}, ' ') AS tokens
@@ -26,9 +29,9 @@ WITH docs AS MATERIALIZED (
         list_filter(string_split(coalesce(text, ''), chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
-    SELECT n, unnest(range(1, len(words) - 6)) AS place,
-        unnest(list_transform(range(1, len(words) - 6), lambda i: array_to_string(words[i:i + 7], ' '))) AS content
-    FROM docs
+    SELECT n, place, string_agg(word, ' ') OVER ({_FROM_HERE} 7 FOLLOWING) AS content
+    FROM ({_PLACED_WORDS})
+    QUALIFY place <= n_words - 7
 ), covered AS (
     SELECT n, unnest(range(place, place + 8)) AS place
     FROM (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY n, content) > 1)
@@ -41,13 +44,13 @@ FROM docs LEFT JOIN (SELECT n, count(DISTINCT place) AS repeated FROM covered GR
 
 JACCARD_COMPONENTS = f"""
 WITH RECURSIVE docs AS MATERIALIZED (
-    SELECT row_number() OVER () AS n, doc_id, {_WORDS} AS words,
-        list_distinct(list_transform(
-            range(1, greatest(len(words) - 4, sign(len(words))) + 1), lambda i: array_to_string(words[i:i + 4], ' ')
-        )) AS shingles
-    FROM ({_LOWER_CASED})
+    SELECT row_number() OVER () AS n, doc_id, {_WORDS} AS words FROM ({_LOWER_CASED})
+), shingles AS (
+    SELECT DISTINCT n, string_agg(word, ' ') OVER ({_FROM_HERE} 4 FOLLOWING) AS shingle
+    FROM ({_PLACED_WORDS})
+    QUALIFY place <= greatest(n_words - 4, 1)
 ), postings AS MATERIALIZED (
-    SELECT n, len(shingles) AS size, unnest(shingles) AS shingle FROM docs
+    SELECT *, count(*) OVER (PARTITION BY n) AS size FROM shingles
 ), links AS MATERIALIZED (
     SELECT a.n, b.n AS other
     FROM postings a JOIN postings b ON a.shingle = b.shingle AND a.n <> b.n
@@ -56,8 +59,9 @@ WITH RECURSIVE docs AS MATERIALIZED (
 ), reached(n, doc_id) AS (
     SELECT n, doc_id FROM docs UNION SELECT other, doc_id FROM reached JOIN links USING (n)
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id, coalesce(n_links, 0) AS n_links
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, coalesce(n_links, 0) AS n_links
 FROM docs
 JOIN (SELECT n, min(doc_id) AS component_id FROM reached GROUP BY n) USING (n)
+LEFT JOIN (SELECT DISTINCT n, size FROM postings) USING (n)
 LEFT JOIN (SELECT n, count(*) AS n_links FROM links GROUP BY n) USING (n)
 """

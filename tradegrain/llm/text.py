@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tradegrain.llm.arrays import bounded_runs, flat_bytes, ranges
 
+Measure = Callable[[pa.Array], pa.Array]
+
 # Texts are worked on in slices of about this size, so that the arrays made from them stay in the cache.
 SLICE_BYTES = 2**20
 
@@ -42,12 +44,18 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return bounded_runs(np.diff(flat_bytes(texts)[1]), slice_bytes)
 
 
-def per_text(measure: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES) -> Column:
+def per_text(measure: Measure, result_type: str) -> Column:
     """A column that `measure` computes from slices of the texts, one value for each."""
+    return per_text_with(lambda: measure, result_type)
+
+
+def per_text_with(prepare: Callable[[], Measure], result_type: str) -> Column:
+    """`per_text` for a measure that each task first has to set up."""
 
     def measure_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        measure = prepare()
         for texts in batches:
-            for rows in slices(texts, slice_bytes):
+            for rows in slices(texts):
                 yield measure(texts[rows])
 
     # The mark keeps the optimiser from running the function a second time for a filter on its result.
