@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradegrain.llm import language_model, mixing, packing, quality_rules, sharding, tokens
+from tradegrain.llm import decontamination, jaccard_join, language_model, mixing, packing, quality_rules, sharding, tokens
+from tradegrain.llm.compression_classifier import CompressionClassifier
 from tradegrain.sources.tables import read_parquet, table_location
 
 TOKEN_LIMIT = 512
+GOOD_FROM_SCORE = 0.3
 SHARD_WEIGHTS = (1.0,) * 8
 MIXTURE = mixing.Mixture(mixing.cycled_weights((3, 1, 2)), budget=1.5, max_epochs=2)
 
@@ -49,6 +51,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.withColumn("clean_bytes", F.octet_length("clean_text").cast("long")).drop("clean_text")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be good, as learnt from the labels of four fifths of the corpus."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(5, 0)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
+    scores = CompressionClassifier.fit(docs, labels).score(docs).withColumn("held_out", held_out)
+    return scores.selectExpr("doc_id", "held_out", "score", f"int(score >= {GOOD_FROM_SCORE}D) AS predicted", "margin")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, and its closest match."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    leaks = decontamination.find_leaks(read_corpus_table(spark, data_dir), benchmark)
+    closest = "get(matches, int(array_position(matches.similarity, array_max(matches.similarity))) - 1) AS closest"
+    summary = leaks.selectExpr("doc_id", "size(matches) > 0 AS contaminated", "size(matches) AS n_items", closest)
+    return summary.select("doc_id", "contaminated", "n_items", "closest.*")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token ids in training sequences."""
     return packing.pack_documents(read_corpus_table(spark, data_dir), tokens.Vocabulary.from_file())
@@ -58,3 +77,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words `MIXTURE` takes from every document."""
     plan = mixing.plan_mix(read_corpus_table(spark, data_dir), MIXTURE)
     return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies, and how many documents it links to."""
+    return jaccard_join.similarity_classes(read_corpus_table(spark, data_dir))
