@@ -1,14 +1,16 @@
 """Comparing Spark results with each other and with the SQL statements."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from math import isclose
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tradegrain.schemas import TABLES
 
@@ -35,6 +37,25 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plans of all frames that are written as Parquet inside the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *args: object, **options: object) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        yield plans
+
+
+def rows_ever_written(folder: Path) -> int:
+    """The rows of all Parquet files below a folder, superseded ones included."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or some of their columns, in a fixed order."""
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())

@@ -55,7 +55,26 @@ def test_a_refresh_goes_from_logs_to_the_dashboard_and_can_be_repeated(spark, ru
 
     assert run(f"panel totals {stores}")[0]["volume_stable"] == 60
     assert run(f"scorecard {tmp_path}/stores/marts --out {tmp_path}/reports")[0]["noise_caveat"]
-    assert len(run(f"superseded {tmp_path}/stores/snapshot")) == 2
+    assert run(f"superseded {tmp_path}/stores/snapshot") == []
+    assert len(run(f"superseded {tmp_path}/stores/checkpoints")) == 4
+
+    run(f"build {stores} --dust-dollars 6")
+    changes = run(f"changes {tmp_path}/stores/snapshot {tmp_path}/stores/marts --out {tmp_path}/changes")
+    assert changes == [{"chain": "alpha", "added": 0, "removed": 0, "changed": 2}]
+
+
+def test_settings_files_direct_a_run_and_a_repair_fills_what_it_skipped(run, data, tmp_path):
+    lists = {"pools": {"pools": [made_up.pool()]}, "chains": {"chains": [made_up.chain(confirmations=0)]}}
+    (tmp_path / "config").mkdir()
+    for name, content in (lists | {"pipelines": {"lookback_blocks": 1, "confirmations": 1}}).items():
+        run(f"run {tmp_path}/config --data {data}", status=2)
+        (tmp_path / f"config/{name}.yaml").write_text(yaml.safe_dump(content | {"data_dir": "stores"}))
+    (pool,) = run(f"run {tmp_path}/config --data {data}")
+    assert (pool["from_block"], pool["to_block"], pool["trades"], pool["clean_volume"]) == (102, 102, 1, 5)
+
+    repair = f"repair --warehouse {tmp_path}/stores --data {data} --run-date 2020-01-01"
+    assert [(pool["restored_swaps"], pool["first_block"]) for pool in run(repair)] == [(2, 100)]
+    assert run(repair) == []
 
 
 def test_the_stages_run_one_by_one(run, data, tmp_path):
@@ -66,7 +85,7 @@ def test_the_stages_run_one_by_one(run, data, tmp_path):
     assert run(f"enrich-blocks {stores} --data {data}") == [{"chain": "alpha", "written": 1, "lacking_header": 0}]
     assert [table["row_count"] for table in run(f"load-raw {stores}")] == [1, 1]
     assert run(f"build {stores} --dust-dollars 6 --strict")[0]["dust_trade_count"] == 1
-    assert len(run(f"snapshot {stores} --dust-dollars 6")) == 7
+    assert len(run(f"snapshot {stores}")) == 7
     assert run(f"compact {stores}")[0]["rows_after"] == 1
     assert run(f"update-trades {stores}") == [{"last_ingest_day": "2025-03-01"}]
 
@@ -109,17 +128,17 @@ def test_checkpoints_are_adopted_from_json_files(run, data, tmp_path):
 def test_audits_read_the_stores(spark, run, data, tmp_path):
     stores, tables = f"--warehouse {tmp_path}/stores", f"--data {data}"
     run(f"adopt {stores} {tables}")
-    findings = {"folders": 1, "duplicates": 0, f"reorgs {tables}": 0, f"blocks {tables}": 1, f"gaps {tables}": 1}
+    findings = {"folders": 1, "duplicates": 0, f"reorgs {tables}": 1, f"blocks {tables}": 1, f"gaps {tables}": 1}
     for number, (audit, count) in enumerate(findings.items()):
         run(f"audit {audit} {stores} --out {tmp_path}/{number}")
         assert spark.read.parquet(f"{tmp_path}/{number}").count() == count
 
 
 def test_landed_lines_are_merged_into_new_tables(spark, run, data, tmp_path):
-    sent = {"header_id": 1, "chain": "alpha", "number": "0x10", "miner": "0xAB", "fetched_at": "2025-01-01T00:00:00Z"}
-    (tmp_path / "headers.json").write_text(json.dumps(sent))
-    assert run(f"land headers {tmp_path}/headers.json --out {tmp_path}/landed") == [{"loaded": 1, "quarantined": 0}]
-    run(f"merge-headers --block-headers {tmp_path}/landed/outcome=loaded --out {tmp_path}/blocks")
+    (tmp_path / "headers.json").write_text(json.dumps({"number": "0x10", "miner": "0xAB"}))
+    landed = run(f"land headers {tmp_path}/headers.json --chain alpha --out {tmp_path}/landed")
+    assert landed == [{"loaded": 1, "quarantined": 0}]
+    run(f"merge-headers --block-headers {tmp_path}/landed --out {tmp_path}/blocks")
     assert rows(SegmentedTable(spark, f"{tmp_path}/blocks").read(), "block_number", "fee_recipient") == [(16, "0xab")]
     assert run(f"merge-swaps --data {data} --out {tmp_path}/swaps") == [{"action": "inserted", "count": 3}]
 

@@ -1,9 +1,11 @@
 """Configuration, range planning, decoding and the ingest run, on cases worked out by hand."""
 
+import json
+
 import pytest
 
 from tests import made_up
-from tests.compare import physical_plan, rows
+from tests.compare import physical_plan, recorded_plans, rows
 from tests.made_up import BACK, FORTH, UNKNOWN, V2_POOL, V3_POOL, address, chain, frame, header, log, pool, swap
 from tests.stops import stopped_before_publishing
 from tradegrain.errors import ConfigError
@@ -13,9 +15,11 @@ from tradegrain.ingest.checkpoints import Checkpoints
 from tradegrain.ingest.config import PoolConfig, known_chains
 from tradegrain.ingest.decode import decode_logs
 from tradegrain.ingest.enrich import enrich_blocks
+from tradegrain.ingest.landing import LandedTable
 from tradegrain.ingest.triage import V3_SWAP_TOPIC, sort_out_logs
 from tradegrain.settings import DustLimits, IngestSettings
-from tradegrain.sources.stores import BlockStore, Quarantine
+from tradegrain.sources.json_files import NODE_LOGS
+from tradegrain.sources.stores import BlockStore, Quarantine, SwapStore
 from tradegrain.warehouse.layout import Warehouse
 
 
@@ -41,9 +45,10 @@ def test_unusable_settings_are_refused(settings, values):
         ([], [chain()], "pool table is empty"),
         ([pool()], [], "chain table is empty"),
         ([pool(enabled=False)], [chain()], "no pool is active"),
+        ([pool()], [chain(confirmations=-500)], "must not be negative, got -500 for alpha"),
     ],
 )
-def test_a_configuration_without_active_pools_is_refused(spark, pools, chains, complaint):
+def test_an_unusable_configuration_is_refused(spark, pools, chains, complaint):
     with pytest.raises(ConfigError, match=complaint):
         PoolConfig(frame(spark, "pools", *pools), frame(spark, "chains", *chains)).validate()
 
@@ -133,6 +138,31 @@ def test_an_ingest_that_stops_before_its_checkpoints_loses_nothing(spark, tmp_pa
     assert not list(tmp_path.glob(f"swaps/*/pool={V2_POOL}"))
 
 
+def test_a_backfill_scans_its_blocks_once_and_resumes_at_the_unfinished_window(spark, tmp_path):
+    class FullAfterOneWindow(SwapStore):
+        def append(self, swaps, allow_empty=False):
+            if not self.is_empty():
+                raise OSError("stopped by the test")
+            super().append(swaps)
+
+    sent = [{NODE_LOGS.node_names.get(name, name): value for name, value in log(n, block=n).items()} for n in range(110)]
+    (tmp_path / "logs.json").write_text("\n".join(json.dumps(line, default=str) for line in sent))
+    landed, stores = LandedTable(spark, f"{tmp_path}/landed", NODE_LOGS), Warehouse(spark, f"{tmp_path}/stores")
+    landed.land(f"{tmp_path}/logs.json", chain="alpha")
+    config = made_up.two_pools(spark, IngestSettings(lookback=25, window_blocks=10))
+    tips = frame(spark, "chain_tips", {"chain": "alpha", "tip_block": 102})
+    others = (stores.checkpoints, stores.log_quarantine)
+
+    with pytest.raises(OSError):
+        backfill(landed.read(), config, tips, FullAfterOneWindow(spark, stores.swaps.root), *others)
+    assert rows(stores.checkpoints.read(), "last_block") == [(85,), (85,)]
+    with recorded_plans() as plans:
+        backfill(landed.read(), config, tips, stores.swaps, *others)
+    (scan,) = [line for plan in plans for line in plan.splitlines() if landed.root in line]
+    assert "GreaterThanOrEqual(block_number,86)" in scan and "LessThanOrEqual(block_number,100)" in scan
+    assert rows(stores.swaps.read(), "block_number") == [(number,) for number in range(76, 101)]
+
+
 def test_enrichment_reports_gaps_and_leaves_other_chains_alone(spark, tmp_path):
     store = BlockStore(spark, str(tmp_path))
     store.replace_chains(frame(spark, "raw_blocks", made_up.block(1), made_up.block(2, chain="beta")))

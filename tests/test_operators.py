@@ -8,7 +8,7 @@ from tests.compare import physical_plan, rows
 from tradegrain.operators import joins, skew
 from tradegrain.operators.components import connected_components
 from tradegrain.operators.groups import GroupFacts, Lookup, find_groupings
-from tradegrain.operators.ordering import number_rows, running_counts
+from tradegrain.operators.ordering import carry_forward, number_rows, running_counts
 from tradegrain.operators.ranking import first_row
 from tradegrain.session import default_settings
 from tradegrain.sources.tables import local_frame
@@ -40,11 +40,10 @@ def members():
 @pytest.mark.parametrize(
     ("hot_rows", "listed"),
     [(1000, 100), (150, 100), (20, 100), (20, 1)],
-    ids=["no hot group", "hot groups", "hot runs of ties", "more hot groups than are listed"],
+    ids=["no hot group", "hot groups", "hot runs of ties", "more hot groups than are fetched"],
 )
 def test_group_facts_are_exact_however_the_groups_are_split(spark, members, monkeypatch, hot_rows, listed):
-    monkeypatch.setattr(skew, "MAX_HOT_GROUPS", listed)
-    monkeypatch.setattr(skew, "_ROW_BYTES", 1)
+    monkeypatch.setattr(skew, "FETCHED_GROUPS", listed)
     table, names = local_frame(spark, members, MEMBERS), {"hot": "crowded", "key1": "quiet"}
     name_table = local_frame(spark, [{"key": key, "name": names[key]} for key in names], "key string, name string")
     neighbours = {"before": ("id", -2), "after": ("id", 1)}
@@ -78,7 +77,7 @@ def lopsided(spark):
 
 def test_only_a_group_that_would_fill_a_partition_is_hot(lopsided):
     by_key, by_id = find_groupings(lopsided, ["id"], ["key"], ["id"])
-    assert rows(lopsided.where(by_key.hot).select("key").distinct()) == [(0,)]
+    assert rows(by_key.hot.members(lopsided).select("key").distinct()) == [(0,)]
     assert by_id.hot is None
 
 
@@ -92,6 +91,39 @@ def test_a_hot_group_is_spread_over_all_tasks(spark, lopsided, many_partitions):
             assert max(loads)[0] < 2_100_000 / 5
 
 
+def test_a_hot_group_in_a_tiny_file_is_spread_too(spark, tmp_path, many_partitions):
+    spark.range(1_000_000).selectExpr("'one' AS key", "id % 1000 AS id").write.parquet(f"{tmp_path}/rows")
+    table = spark.read.parquet(f"{tmp_path}/rows")
+    assert joins.estimated_bytes(table) < 2**20
+    (by_key,) = find_groupings(table, ["id"], ["key"])
+    tasks = by_key.attach(table, GroupFacts(totals={"size": "count(*)"})).selectExpr("spark_partition_id()", "size")
+    loads = rows(tasks.groupBy(*tasks).count(), "count", "size")
+    assert max(loads)[0] < 200_000 and {size for _, size in loads} == {1_000_000}
+
+
+def test_no_hot_group_is_left_out_however_many_there_are(spark, small_hot_limit, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    table = spark.range(30 * (skew.FETCHED_GROUPS + 50)).selectExpr("id", "id DIV 30 AS key")
+    (by_key,) = find_groupings(table, ["id"], ["key"])
+    assert by_key.hot.members(table).count() == table.count()
+    assert rows(by_key.attach(table, GroupFacts(totals={"size": "count(*)"})).select("size").distinct()) == [(30,)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0], ids=["few keys", "too many keys to broadcast"])
+def test_a_history_is_filtered_before_any_shuffle(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        matches = joins.rows_with_keys(spark.range(77_777), spark.range(-30, 90_000, 7))
+        assert "BroadcastHashJoin" in physical_plan(matches).partition("77777")[0].rpartition("Exchange")[2]
+        assert rows(matches) == [(key,) for key in range(5, 77_777, 7)]
+
+
+def test_values_are_carried_across_partitions_that_have_none(spark, many_partitions):
+    sparse = spark.range(900).selectExpr("id", "IF(id IN (5, 700), id, NULL) AS value")
+    expected = [(place, None if place < 5 else 5 if place < 700 else 700) for place in range(900)]
+    assert rows(carry_forward(sparse, ["id"], "value")) == expected
+
+
 def test_rows_are_numbered_without_gaps_across_partitions(spark, members, many_partitions):
     numbered = number_rows(local_frame(spark, members, MEMBERS), ["value DESC", "id"], "position")
     ordered = sorted(members, key=lambda row: (-row["value"], row["id"]))

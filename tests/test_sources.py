@@ -7,19 +7,20 @@ from types import SimpleNamespace
 import pytest
 
 from tests import made_up
-from tests.compare import only_row, rows
+from tests.compare import only_row, rows, rows_ever_written
 from tests.made_up import V3_POOL, block, frame, swap
 from tests.stops import stopped_before_publishing
 from tradegrain.errors import ConfigError, InputError, WriteConflict
-from tradegrain.ingest.landing import describe_logs, load_node_files
-from tradegrain.sources import files
+from tradegrain.ingest.landing import LandedTable, describe_logs
+from tradegrain.session import default_settings
+from tradegrain.sources import files, segmented
 from tradegrain.sources.json_files import NODE_HEADERS, NODE_LOGS, read_trade_arrays
-from tradegrain.sources.published import PublishedTable, TableSet, superseded
+from tradegrain.sources.published import PublishedTable, Releases, TableSet, superseded
 from tradegrain.sources.scratch import materialize, new_folder, scratch_scope
-from tradegrain.sources.segmented import SegmentedTable
+from tradegrain.sources.segmented import SegmentedTable, Span
 from tradegrain.sources.stores import BlockStore, Quarantine, SwapStore
 from tradegrain.sources.tables import read_table
-from tradegrain.sources.yaml_files import read_chain_list, read_pool_list
+from tradegrain.sources.yaml_files import read_chain_list, read_pool_list, read_run_settings
 
 
 def test_readers_keep_the_old_table_until_the_new_one_is_complete(spark, tmp_path):
@@ -49,15 +50,48 @@ def test_the_second_of_two_rival_writers_fails(spark, tmp_path):
     assert list(tables.read()) == ["numbers"]
 
 
-def test_an_update_rewrites_only_its_segments(spark, tmp_path):
-    table = SegmentedTable(spark, str(tmp_path), segment_blocks=10)
-    table.replace(frame(spark, "raw_blocks", block(1), block(11), block(21), block(1, chain="")))
-    untouched = table.read({("alpha", 0)}).inputFiles()
-
-    reopened = SegmentedTable(spark, str(tmp_path))
-    reopened.replace_segments(frame(spark, "raw_blocks", block(12)), {("alpha", 1), ("alpha", 2)})
-    assert rows(reopened.read(), "chain", "block_number") == [("", 1), ("alpha", 1), ("alpha", 12)]
-    assert reopened.read({("alpha", 0)}).inputFiles() == untouched
+def test_the_current_release_is_found_among_few_names(spark, tmp_path):
+    releases = Releases(spark, str(tmp_path))
+    for number in (998, 999, 999_999):
+        releases.publish({"number": number}, [], patterns=[])
+        assert releases.current()["number"] == number + 1
+    (tmp_path / "_releases/000001/001").mkdir()
+    assert releases.current()["number"] == 1_000_000
+    assert len({file.parent for file in tmp_path.rglob("*.json")}) == 3
+
+
+def test_an_update_rewrites_only_the_segments_in_which_rows_change(spark, tmp_path):
+    odd_name = "a/b c%20=é"
+    table = SegmentedTable(spark, str(tmp_path), segment_rows=2)
+    others = [block(1, chain=""), block(1, chain=odd_name)]
+    table.replace(frame(spark, "raw_blocks", *map(block, range(1, 7)), *others))
+    near = [Span("alpha", 2, 3), Span(odd_name, 0, 9)]
+    for _ in range(2):
+        table.revise(table.locate(near), frame(spark, "raw_blocks", block(2), block(5, chain=odd_name)))
+        assert rows_ever_written(tmp_path) == 8 + 2
+    kept = [("alpha", number) for number in (1, 2, 4, 5, 6)]
+    assert rows(table.read(), "chain", "block_number") == [("", 1), (odd_name, 5), *kept]
+    assert len(superseded(spark, str(tmp_path))) == 2 + 1
+
+
+def test_small_segments_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segmented, "MERGED_SEGMENTS", 3)
+    table = SegmentedTable(spark, str(tmp_path))
+    table.replace(frame(spark, "raw_blocks"))
+    for number in range(4):
+        table.revise(table.locate([]), frame(spark, "raw_blocks", block(number)))
+    assert list(table.segments().values()) == [("alpha", 0, 3, 4)]
+
+
+def test_retention_spares_the_files_that_a_neighbour_links_to(spark, tmp_path):
+    table, tables = SegmentedTable(spark, f"{tmp_path}/table"), TableSet(spark, f"{tmp_path}/set")
+    table.replace(frame(spark, "raw_blocks", block(1)))
+    draft = tables.draft()
+    draft.link("blocks", table.parts())
+    draft.publish()
+    table.replace(frame(spark, "raw_blocks", block(2)))
+    assert rows(tables.read()["blocks"], "block_number") == [(1,)]
+    assert [Path(location).suffix for location in superseded(spark, table.root)] == [".json"]
 
 
 def test_the_swap_store_keeps_earlier_files_and_refuses_an_empty_batch(spark, tmp_path):
@@ -115,15 +149,34 @@ def test_node_files_round_trip_and_bad_lines_are_quarantined(spark, odd_dir, tmp
     # Corrupted lines, made up for the test.
     broken = ['{"chain": "alpha", ', "not json", '{"chain": "alpha"}']
     (tmp_path / "sent.json").write_text("\n".join(broken + sent))
-    landed = load_node_files(spark, f"{tmp_path}/sent.json", f"{tmp_path}/landed", node_format)
-    assert rows(landed.table) == rows(read_table(spark, odd_dir, table))
-    assert rows(landed.quarantined, "reason", "unreadable_line") == [
+    landed = LandedTable(spark, f"{tmp_path}/landed", node_format)
+    landed.land(f"{tmp_path}/sent.json", stamped=True)
+    assert rows(landed.read().drop("block_number")) == rows(read_table(spark, odd_dir, table))
+    assert rows(landed.quarantined(), "reason", "unreadable_line") == [
         ("no_delivery_fields", None),
         ("unreadable_json", broken[1]),
         ("unreadable_json", broken[0]),
     ]
 
 
+def test_plain_answers_are_numbered_by_file_and_line_and_land_once(spark, tmp_path):
+    def send(name, *numbers):
+        (tmp_path / "sent" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "sent" / name).write_text("\n".join(json.dumps({"number": hex(n), "gasUsed": 1}) for n in numbers))
+
+    landed = LandedTable(spark, f"{tmp_path}/landed", NODE_HEADERS)
+    send("alpha/first answers.json", *range(40), 39)
+    send("chain=b+c/answers.json", 7)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        landed.land(f"{tmp_path}/sent")
+    landed.land(f"{tmp_path}/sent")
+    send("alpha/a later file.json", 99)
+    landed.land(f"{tmp_path}/sent", chain="named")
+    expected = [("alpha", number) for number in (*range(40), 39)] + [("b+c", 7), ("named", 99)]
+    as_plain_table = spark.read.parquet(landed.root).where("fetched_at IS NOT NULL")
+    assert rows(as_plain_table, "header_id", "chain", "block_number") == [(n, *row) for n, row in enumerate(expected, 1)]
+
+
 def test_a_broken_log_is_described_with_nulls(spark):
     described = only_row(describe_logs(frame(spark, "raw_logs", made_up.log(1, topics=None, log_index_hex="7"))))
     shape = [described[name] for name in ("topic0", "topic_count", "data_length", "block_number", "log_index")]
@@ -159,3 +212,19 @@ def test_hand_kept_lists_are_read_from_yaml(spark, tmp_path):
     assert rows(read_chain_list(spark, str(file))) == [("alpha", 1, None)]
     with pytest.raises(ConfigError, match="no valid list of pools"):
         read_pool_list(spark, str(file))
+
+
+def test_settings_default_and_name_their_folders(spark, tmp_path):
+    file = tmp_path / "config/pipelines.yaml"
+    file.parent.mkdir()
+    file.write_text("dust_usdc_threshold: 5\nunknown: 1\ncheckpoint_dir: /elsewhere\n")
+    settings = read_run_settings(spark, str(file))
+    assert (settings.limits.stable, settings.ingest.lookback) == (5, 5000)
+    assert (settings.data_dir, settings.checkpoint_dir) == (f"file:{tmp_path}/data", "file:/elsewhere")
+
+
+@pytest.mark.parametrize("content", ["chunk_size: ten", "chunk_size: true", "lookback_blocks: 0", "- a list", "a: ["])
+def test_unusable_settings_files_are_refused(spark, tmp_path, content):
+    (tmp_path / "pipelines.yaml").write_text(content)
+    with pytest.raises(ConfigError):
+        read_run_settings(spark, f"{tmp_path}/pipelines.yaml")

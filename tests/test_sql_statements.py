@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from tests.compare import assert_same, run_sql, side_by_side
+from tests.compare import assert_same, physical_plan, recorded_plans, run_sql, side_by_side
 from tradegrain.catalog import named_queries
 from tradegrain.operators import joins
 from tradegrain.specs import spec_names, spec_sql
@@ -26,6 +26,12 @@ def test_when_groups_are_too_large_for_one_task(spark, mixed_dir, small_hot_limi
     side_by_side(subtests, partial(check, spark, mixed_dir), names)
 
 
+def test_hot_transactions_and_blocks_cost_two_scans_after_the_probe(spark, mixed_dir, small_hot_limit):
+    with recorded_plans() as plans:
+        plans.append(physical_plan(QUERIES["canonical_trades"](spark, mixed_dir)))
+    assert "".join(plans).count("raw_swaps.parquet") == 2
+
+
 def test_when_the_configuration_is_too_large_to_broadcast(spark, odd_dir, monkeypatch, subtests):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     side_by_side(subtests, partial(check, spark, odd_dir), ["validate_config", "chunk_manifest"])
@@ -35,6 +41,7 @@ def test_without_rows(spark, empty_dir, subtests):
     names = [
         "backfill_swaps", "build_marts", "churn_address_clusters", "dust_threshold_sweep", "enrich_blocks",
         "headline_totals", "merge_block_store", "merge_new_swaps", "orderflow_report", "qc_scorecard",
-        "recipient_crosstab", "schema_checks", "trades_view", "triage_logs", "wilson_rate_intervals",
+        "recipient_crosstab", "schema_checks", "trades_view", "triage_logs", "value_unquoted_trades",
+        "wilson_rate_intervals",
     ]
     side_by_side(subtests, partial(check, spark, empty_dir), names)

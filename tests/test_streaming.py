@@ -7,11 +7,13 @@ from random import Random
 import pytest
 
 from tests import made_up
-from tests.compare import assert_same, rows, run_sql
+from tests.compare import assert_same, rows, rows_ever_written, run_sql
 from tests.made_up import BACK, FORTH, log, swap
 from tests.stops import stopped_before_publishing
+from tradegrain.errors import ConfigError
 from tradegrain.ingest.config import PoolConfig
 from tradegrain.schemas import TABLES
+from tradegrain.settings import DustLimits
 from tradegrain.sources.tables import read_table
 from tradegrain.specs import spec_sql
 from tradegrain.streaming.finality import FinalBlockFlags
@@ -79,11 +81,34 @@ def test_each_delivery_is_decoded_or_quarantined_once(spark, logs, config, out,
 
 
 def test_the_current_swaps_are_the_winning_deliveries(spark, logs, config, out, odd_dir):
-    job = CurrentSwaps(spark, out, segment_blocks=100)
+    job = CurrentSwaps(spark, out, segment_rows=50)
     run_in_halves([logs], lambda: job.start(logs.stream, config), stop_at=f"{out}/swaps")
     assert_same(job.read(), run_sql(spec_sql("latest_deliveries"), odd_dir).select(job.read().columns))
 
 
+def test_a_batch_writes_as_much_on_a_long_history_as_on_a_short_one(spark, tmp_path):
+    tip, written = 100_000, []
+    replayed, moved = log(1, block=tip - 3, transaction_hash="tx103"), log(2, block=tip + 1, transaction_hash="tx105")
+    for length in (1000, 10_000):
+        (folder := tmp_path / str(length)).mkdir()
+        logs, job = Inbox(spark, folder, "raw_logs"), CurrentSwaps(spark, f"{folder}/out")
+        logs.land(*(log(100 + age, block=tip - age) for age in range(length)))
+        logs.land(replayed, moved, *(log(number, block=tip + number) for number in range(3, 23)), log(23, topics=[]))
+        (query,) = job.start(logs.stream, made_up.two_pools(spark))
+        await_all([query])
+        assert job.read().count() == length + 20
+        assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] == 22
+        written.append(rows_ever_written(folder / "out") - length)
+    assert written[0] == written[1] < 600
+
+
+def test_a_restart_with_other_dust_limits_is_refused(spark, tmp_path, out):
+    job, swaps = VolumeMart(spark, out), Inbox(spark, tmp_path, "raw_swaps")
+    await_all(job.start(swaps.stream))
+    with pytest.raises(ConfigError, match="built with DustLimits"):
+        job.start(swaps.stream, DustLimits(stable=5))
+
+
 def test_progress_counts_every_delivery_once(spark, logs, config, out, odd_dir):
     job, tips = IngestProgress(spark, out), read_table(spark, odd_dir, "chain_tips")
     run_in_halves([logs], lambda: job.start(logs.stream, config, tips), stop_at=f"{out}/pools")
@@ -94,13 +119,13 @@ def test_progress_counts_every_delivery_once(spark, logs, config, out, odd_dir):
 
 
 def test_the_volume_mart_equals_the_batch_mart(spark, tmp_path, out, odd_dir):
-    job, swaps = VolumeMart(spark, out, segment_blocks=100), Inbox(spark, tmp_path, "raw_swaps")
+    job, swaps = VolumeMart(spark, out, segment_rows=50), Inbox(spark, tmp_path, "raw_swaps")
     run_in_halves([swaps], lambda: job.start(swaps.stream), stop_at=f"{out}/mart")
     assert_same(job.read(), run_sql(spec_sql("volume_by_protocol"), odd_dir))
 
 
 def test_a_round_trip_across_segments_stays_churn_until_one_leg_is_superseded(spark, tmp_path, out):
-    job, swaps = VolumeMart(spark, out, segment_blocks=10), Inbox(spark, tmp_path, "raw_swaps")
+    job, swaps = VolumeMart(spark, out, segment_rows=1), Inbox(spark, tmp_path, "raw_swaps")
 
     def mart_after(*batches):
         for batch in batches:
@@ -122,7 +147,7 @@ def test_an_exact_replay_within_a_hot_transaction_changes_nothing(spark, tmp_pat
 
 
 def test_hours_count_the_winning_deliveries(spark, logs, config, out, odd_dir, tmp_path):
-    job, headers = HourlyVolume(spark, out, segment_blocks=100), read_table(spark, odd_dir, "block_headers")
+    job, headers = HourlyVolume(spark, out, segment_rows=50), read_table(spark, odd_dir, "block_headers")
     run_in_halves([logs], lambda: job.start(logs.stream, config, headers), stop_at=f"{out}/hours")
 
     winners = made_up.write_tables(tmp_path / "winners", {"raw_swaps": records("latest_deliveries", odd_dir)})
@@ -147,13 +172,13 @@ def test_a_restart_with_more_headers_counts_the_swaps_that_lacked_a_time(spark,
 
 
 def test_swaps_get_their_header_whichever_lands_first(spark, logs, config, out, odd_dir, tmp_path):
-    job, headers = SwapsWithHeaders(spark, out, segment_blocks=100), Inbox(spark, tmp_path, "block_headers")
+    job, headers = SwapsWithHeaders(spark, out, segment_rows=50), Inbox(spark, tmp_path, "block_headers")
     run_in_halves([logs, headers], lambda: job.start(logs.stream, config, headers.stream), stop_at=f"{out}/swaps")
     assert_same(job.read(), run_sql(spec_sql("swaps_with_headers"), odd_dir))
 
 
 def test_flags_wait_for_finality_and_are_corrected_afterwards(spark, logs, out):
-    job, back = FinalBlockFlags(spark, out, interval="100 milliseconds", segment_blocks=2), (-5, 7, 0, 0, 0)
+    job, back = FinalBlockFlags(spark, out, interval="100 milliseconds", segment_rows=2), (-5, 7, 0, 0, 0)
     (query,) = job.start(logs.stream, made_up.two_pools(spark))
 
     def published_after(*arrivals):

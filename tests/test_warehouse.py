@@ -5,22 +5,28 @@ from datetime import timedelta
 import pytest
 
 from tests import made_up
-from tests.compare import assert_same, rows, run_sql
-from tests.made_up import BACK, FIRST_DAY, block, frame, header, swap
+from tests.compare import assert_same, recorded_plans, rows, rows_ever_written, run_sql
+from tests.made_up import BACK, FIRST_DAY, block, frame, header, log, swap
 from tests.stops import stopped_before_publishing
-from tradegrain.errors import ChecksFailed
+from tradegrain.dashboard.changes import trade_changes
+from tradegrain.errors import ChecksFailed, ConfigError
+from tradegrain.ingest.config import known_chains
 from tradegrain.plans.staging import stage_swaps
+from tradegrain.plans.trades import canonical_trades
+from tradegrain.session import default_settings
+from tradegrain.settings import DustLimits
 from tradegrain.sources.published import TableSet, superseded
 from tradegrain.sources.segmented import SegmentedTable
 from tradegrain.sources.stores import SwapStore
 from tradegrain.sources.tables import read_table
 from tradegrain.specs import spec_sql
-from tradegrain.warehouse import merges
+from tradegrain.warehouse import audits, merges
 from tradegrain.warehouse.build import build_marts
 from tradegrain.warehouse.incremental import IncrementalTrades
 from tradegrain.warehouse.layout import Warehouse
 from tradegrain.warehouse.loading import load_raw_tables
 from tradegrain.warehouse.maintenance import compact
+from tradegrain.warehouse.refresh import refresh
 
 
 def test_a_failed_check_is_recorded_and_stops_only_a_strict_build(spark, tmp_path):
@@ -60,7 +66,7 @@ def test_compaction_keeps_the_staged_swaps_and_survives_a_stop(spark, odd_dir, t
 
 
 def test_a_merged_swap_leaves_its_old_segment_and_a_second_merge_changes_nothing(spark, tmp_path):
-    table = SegmentedTable(spark, str(tmp_path), segment_blocks=10)
+    table = SegmentedTable(spark, str(tmp_path), segment_rows=1)
     table.replace(stage_swaps(frame(spark, "raw_swaps", swap("moves", 0, 5), swap("stays", 0, 25))))
     arrived = frame(spark, "raw_swaps", swap("moves", 0, 15), swap("stays", 0, 24), swap("new", 0, 35))
     assert rows(merges.merge_swaps(table, arrived), "tx_hash", "action") == [("moves", "replaced"), ("new", "inserted")]
@@ -77,31 +83,99 @@ def test_a_header_wins_a_tie_and_a_second_merge_changes_nothing(spark, tmp_path)
         assert rows(table.read(), "block_number", "origin") == [(1, "header"), (2, "stored"), (3, "header")]
 
 
-def test_daily_updates_end_at_the_rebuilt_trade_table(spark, odd_dir, tmp_path):
-    raw_swaps, raw_blocks = read_table(spark, odd_dir, "raw_swaps"), read_table(spark, odd_dir, "raw_blocks")
-    mart = IncrementalTrades(SegmentedTable(spark, str(tmp_path), segment_blocks=100))
-    for day in (FIRST_DAY, FIRST_DAY + timedelta(1)):
-        mart.catch_up(raw_swaps.where(raw_swaps.ingested_date <= day), raw_blocks)
-    with stopped_before_publishing(tmp_path):
-        mart.catch_up(raw_swaps, raw_blocks)
-    assert mart.last_ingest_day() == FIRST_DAY + timedelta(1)
-
-    mart.catch_up(raw_swaps, raw_blocks)
-    assert mart.last_ingest_day() == FIRST_DAY + timedelta(2)
+def test_appends_of_any_day_in_any_order_end_at_the_rebuilt_trade_table(spark, odd_dir, tmp_path):
+    stores, raw_swaps = Warehouse(spark, str(tmp_path)), read_table(spark, odd_dir, "raw_swaps")
+    stores.blocks.replace_chains(read_table(spark, odd_dir, "raw_blocks"))
+    mart = IncrementalTrades(stores.incremental_trades(segment_rows=50))
+    for days_on, last_day in ((1, 1), (2, 2), (0, 2)):
+        stores.swaps.append(raw_swaps.where(raw_swaps.ingested_date == FIRST_DAY + timedelta(days_on)))
+        if days_on == 2:
+            with stopped_before_publishing(tmp_path / "incremental_trades"):
+                mart.catch_up(stores.swaps, stores.blocks)
+            assert mart.last_ingest_day() == FIRST_DAY + timedelta(1)
+        mart.catch_up(stores.swaps, stores.blocks)
+        assert mart.last_ingest_day() == FIRST_DAY + timedelta(last_day)
     assert_same(mart.read(), run_sql(spec_sql("canonical_trades"), odd_dir))
 
 
-def test_block_facts_that_come_later_reach_the_older_trades(spark, tmp_path):
-    swaps = frame(spark, "raw_swaps", swap("older", 0, 5), swap("newer", 0, 25, ingested_date=FIRST_DAY + timedelta(1)))
-    mart = IncrementalTrades(SegmentedTable(spark, str(tmp_path), segment_blocks=10))
-    mart.catch_up(swaps, frame(spark, "raw_blocks"))
-    mart.catch_up(swaps, frame(spark, "raw_blocks", block(5)))
-    assert rows(mart.read(), "block_number", "fee_recipient") == [(5, made_up.address(0xFEE)), (25, None)]
+def test_block_facts_that_come_or_go_later_reach_the_older_trades(spark, tmp_path):
+    stores = Warehouse(spark, str(tmp_path))
+    stores.swaps.append(frame(spark, "raw_swaps", swap("older", 0, 5), swap("newer", 0, 25)))
+    mart, builder = IncrementalTrades(stores.incremental_trades(segment_rows=1)), made_up.address(0xFEE)
+    mart.catch_up(stores.swaps, stores.blocks)
+    for number, expected in ((5, [(5, builder), (25, None)]), (25, [(5, None), (25, builder)])):
+        stores.blocks.replace_chains(frame(spark, "raw_blocks", block(number)))
+        mart.catch_up(stores.swaps, stores.blocks)
+        assert rows(mart.read(), "block_number", "fee_recipient") == expected
+
+
+def test_other_dust_limits_are_refused_unless_the_table_is_rebuilt(spark, tmp_path):
+    stores = Warehouse(spark, str(tmp_path))
+    stores.swaps.append(frame(spark, "raw_swaps", swap("small", 0, dollars=3)))
+    IncrementalTrades(stores.incremental_trades()).catch_up(stores.swaps, stores.blocks)
+    stricter = IncrementalTrades(stores.incremental_trades(), DustLimits(stable=5))
+    with pytest.raises(ConfigError, match="built with DustLimits"):
+        stricter.catch_up(stores.swaps, stores.blocks)
+    stricter.catch_up(stores.swaps, stores.blocks, rebuild=True)
+    assert rows(stricter.read(), "is_dust") == [(True,)]
+
+
+def test_upserts_filter_the_stored_rows_before_any_shuffle(spark, tmp_path):
+    history, batch = frame(spark, "raw_swaps", swap("a", 0, 5), swap("b", 0, 6)), frame(spark, "raw_swaps", swap("a", 0, 7))
+    staged, blocks = SegmentedTable(spark, f"{tmp_path}/staged"), frame(spark, "raw_blocks")
+    mart = IncrementalTrades(SegmentedTable(spark, f"{tmp_path}/trades"))
+    staged.replace(stage_swaps(history))
+    mart.apply(history, blocks)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), recorded_plans() as plans:
+        merges.merge_swaps(staged, batch)
+        mart.apply(batch, blocks)
+    # The plans that end in range partitions rewrite the segments in which a row changes.
+    above_scans = [text for plan in plans if "rangepartitioning" not in plan for text in plan.split(str(tmp_path))[:-1]]
+    assert len(above_scans) >= 4
+    assert all("BroadcastHashJoin" in text.rpartition("Exchange hashpartitioning")[2] for text in above_scans)
+
+
+def test_a_refresh_writes_each_trade_once_and_equals_a_rebuild(spark, tmp_path):
+    stores, config = Warehouse(spark, str(tmp_path)), made_up.two_pools(spark)
+    logs = frame(spark, "raw_logs", *(log(number, block=number // 2) for number in range(100)))
+    headers = frame(spark, "block_headers", *(header(number, number) for number in range(60)))
+
+    def written_after_refresh(tip):
+        snapshot = refresh(stores, logs, headers, config, frame(spark, "chain_tips", {"chain": "alpha", "tip_block": tip}))
+        assert all("/incremental_trades/" in file for file in snapshot["trades"].inputFiles())
+        return [rows_ever_written(tmp_path / name) for name in ("incremental_trades", "blocks")]
+
+    assert [written_after_refresh(tip) for tip in (41, 41, 51)] == [[80, 40], [80, 40], [100, 50]]
+    assert_same(stores.snapshot.read()["trades"], canonical_trades(stores.swaps.read(), stores.blocks.read()))
+
+
+def test_a_remined_swap_counts_once_in_both_audits(spark):
+    chains = known_chains(frame(spark, "chains", made_up.chain(), made_up.chain("quiet", 2)))
+    stored = frame(spark, "raw_swaps", swap("moved", 0, 5), swap("moved", 0, 8), swap("replay", 0), swap("replay", 0))
+    assert rows(audits.remined_swaps(stored, chains)) == [("alpha", 2, 2, 1, 0.5, 3, 3), ("quiet", 2, 0, 0, *[None] * 3)]
+
+    def delivery(log_id, number, second):
+        return log(log_id, block=number, transaction_hash="moved", fetched_at=made_up.FIRST_INSTANT + timedelta(0, second))
+
+    logs = frame(spark, "raw_logs", delivery(1, 5, 6), delivery(2, 8, 4008), delivery(3, 8, 9000))
+    delays = audits.landing_delays(logs, made_up.two_pools(spark), frame(spark, "block_headers", header(1, 5), header(2, 8)))
+    assert rows(delays) == [("alpha", FIRST_DAY, 1, 1, 4000, 4000)]
+
+
+def test_changes_name_the_trades_and_columns_that_differ(spark):
+    stays, blocks = swap("stays", 0, 1), frame(spark, "raw_blocks", block(4))
+    old = canonical_trades(frame(spark, "raw_swaps", stays, swap("goes", 0, 2), swap("moves", 0, 3)), blocks)
+    new = canonical_trades(frame(spark, "raw_swaps", stays, stays, swap("moves", 0, 4), swap("comes", 0, 5)), blocks)
+    assert rows(trade_changes(old, new), "tx_hash", "change", "changed_columns", "old_volume", "new_volume") == [
+        ("comes", "added", None, None, 50),
+        ("goes", "removed", None, 50, None),
+        ("moves", "changed", "block_number,fee_recipient", 50, 50),
+    ]
 
 
 def test_a_swap_that_moves_on_clears_the_flags_it_leaves_behind(spark, tmp_path):
     blocks = frame(spark, "raw_blocks")
-    mart = IncrementalTrades(SegmentedTable(spark, str(tmp_path), segment_blocks=10))
+    mart = IncrementalTrades(SegmentedTable(spark, str(tmp_path), segment_rows=1))
     sandwich = [swap("a", 0, 5), swap("b", 1, 5, BACK), swap("c", 2, 5), swap("d", 3, 5, pool_address=made_up.V2_POOL)]
     mart.apply(frame(spark, "raw_swaps", *sandwich), blocks)
     mart.apply(frame(spark, "raw_swaps", swap("b", 1, 15, BACK), swap("a", 9, 25, BACK)), blocks)

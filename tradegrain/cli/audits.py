@@ -34,9 +34,9 @@ def _duplicates(spark: SparkSession, args: Namespace) -> None:
 
 
 def _reorgs(spark: SparkSession, args: Namespace) -> None:
-    """Set how far swaps moved when they were mined again against each chain's confirmations."""
+    """Give each chain's share of swaps that were mined again although ingest had waited for finality."""
     chains = known_chains(input_table(spark, args, "chains"))
-    audits.reorg_depths(Warehouse(spark, args.warehouse).swaps.read(), chains).write.parquet(args.out)
+    audits.remined_swaps(Warehouse(spark, args.warehouse).swaps.read(), chains).write.parquet(args.out)
 
 
 def _blocks(spark: SparkSession, args: Namespace) -> None:

@@ -29,6 +29,9 @@ def add_commands(commands: Any) -> None:
     land = add_command(commands, "land", _land, options.out_option)
     land.add_argument("kind", choices=_NODE_FORMATS)
     land.add_argument("source", help="file, folder or pattern of JSON lines")
+    origin = land.add_mutually_exclusive_group()
+    origin.add_argument("--chain", help="chain of all lines; otherwise the one that a file's folder is named after")
+    origin.add_argument("--stamped", action="store_true", help="the lines bring their own id, chain and fetched_at")
 
     tables = table_options("pools", "chains", "chain_tips")
     plan = add_command(commands, "plan", _plan, options.warehouse_option, tables, options.ingest_options)
@@ -57,15 +60,17 @@ def _validate_config(spark: SparkSession, args: Namespace) -> None:
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
-    """Load the nodes' JSON lines into a typed table under <out>/outcome=loaded."""
-    landed = landing.load_node_files(spark, args.source, args.out, _NODE_FORMATS[args.kind])
-    print_rows([{"loaded": landed.table.count(), "quarantined": landed.quarantined.count()}])
+    """Add the nodes' new JSON lines to a typed table, and print how many rows it now has."""
+    landed = landing.LandedTable(spark, args.out, _NODE_FORMATS[args.kind])
+    landed.land(args.source, args.chain, args.stamped)
+    print_rows([{"loaded": landed.read().count(), "quarantined": landed.quarantined().count()}])
 
 
 def _plan(spark: SparkSession, args: Namespace) -> None:
     """Print the final blocks that each active pool still has to ingest."""
-    checkpoints = Warehouse(spark, args.warehouse).checkpoints.read()
-    ranges = plan_ranges(options.pool_config(spark, args), input_table(spark, args, "chain_tips"), checkpoints)
+    config, checkpoints = options.pool_config(spark, args), Warehouse(spark, args.warehouse).checkpoints.read()
+    config.validate()
+    ranges = plan_ranges(config, input_table(spark, args, "chain_tips"), checkpoints)
     print_frame(ranges.selectExpr(*RANGE_COLUMNS))
     if args.requests:
         log_requests(ranges, args.chunk_size).write.json(args.requests)
@@ -95,11 +100,11 @@ def _enrich_blocks(spark: SparkSession, args: Namespace) -> None:
 def _merge_swaps(spark: SparkSession, args: Namespace) -> None:
     """Decode logs and upsert them into a table with one row per swap."""
     swaps = decode_logs(input_table(spark, args, "raw_logs"), options.pool_config(spark, args).pool_lookup())
-    written = merges.merge_swaps(SegmentedTable(spark, args.out, args.segment_blocks), swaps)
+    written = merges.merge_swaps(SegmentedTable(spark, args.out, args.segment_rows), swaps)
     print_frame(written.groupBy("action").count())
 
 
 def _merge_headers(spark: SparkSession, args: Namespace) -> None:
     """Upsert headers into a table with one row per block."""
     headers = input_table(spark, args, "block_headers")
-    merges.merge_headers(SegmentedTable(spark, args.out, args.segment_blocks), headers)
+    merges.merge_headers(SegmentedTable(spark, args.out, args.segment_rows), headers)

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradegrain.errors import ConfigError
 from tradegrain.ingest.config import PoolConfig
+from tradegrain.ingest.landing import LandedTable
 from tradegrain.schemas import TABLES
 from tradegrain.settings import DustLimits, IngestSettings
-from tradegrain.sources.json_files import read_checkpoint_files
-from tradegrain.sources.segmented import DEFAULT_SEGMENT_BLOCKS
+from tradegrain.sources.json_files import NODE_HEADERS, NODE_LOGS, read_checkpoint_files
+from tradegrain.sources.segmented import DEFAULT_SEGMENT_ROWS
 from tradegrain.sources.tables import read_parquet, table_location
 from tradegrain.sources.yaml_files import read_chain_list, read_pool_list
 
@@ -25,6 +26,7 @@ _OTHER_FORMATS = {
     "chains": ((".yaml", ".yml"), read_chain_list),
     "pool_checkpoints": ((".json",), read_checkpoint_files),
 }
+_LANDED_FORMATS = {"raw_logs": NODE_LOGS, "block_headers": NODE_HEADERS}
 
 
 def add_command(commands: Any, name: str, run: Run, *shared: Options) -> ArgumentParser:
@@ -59,6 +61,8 @@ def input_location(args: Namespace, name: str) -> str:
 
 def input_table(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
     location = input_location(args, name)
+    if name in _LANDED_FORMATS and (landed := LandedTable(spark, location, _LANDED_FORMATS[name])).exists():
+        return landed.read()
     endings, read_other = _OTHER_FORMATS.get(name, ((), None))
     return read_other(spark, location) if location.endswith(endings) else read_parquet(spark, location, TABLES[name])
 
@@ -77,11 +81,11 @@ def strict_option(parser: ArgumentParser) -> None:
 
 def segment_option(parser: ArgumentParser) -> None:
     parser.add_argument(
-        "--segment-blocks",
+        "--segment-rows",
         type=int,
-        default=DEFAULT_SEGMENT_BLOCKS,
-        metavar="BLOCKS",
-        help="blocks per folder of a new table; an update rewrites the folders that it touches (%(default)s)",
+        default=DEFAULT_SEGMENT_ROWS,
+        metavar="ROWS",
+        help="most rows per file; an update rewrites the files in which a row changes (%(default)s)",
     )
 
 
@@ -89,8 +93,9 @@ def ingest_options(parser: ArgumentParser) -> None:
     defaults = IngestSettings()
     for name, meaning in (
         ("lookback", "blocks to ingest for a pool without a checkpoint"),
-        ("confirmations", "depth at which a block is final, on chains that state none"),
+        ("confirmations", "depth at which a block is final, on chains whose own value is 0"),
         ("chunk_size", "blocks per chunk of a range"),
+        ("window_blocks", "blocks after which a backfill saves its progress"),
     ):
         parser.add_argument(
             _flag(name), type=int, default=getattr(defaults, name), metavar="BLOCKS", help=f"{meaning} (%(default)s)"
@@ -98,7 +103,7 @@ def ingest_options(parser: ArgumentParser) -> None:
 
 
 def pool_config(spark: SparkSession, args: Namespace) -> PoolConfig:
-    settings = IngestSettings(chunk_size=args.chunk_size, lookback=args.lookback, confirmations=args.confirmations)
+    settings = IngestSettings(args.chunk_size, args.lookback, args.confirmations, args.window_blocks)
     return PoolConfig(input_table(spark, args, "pools"), input_table(spark, args, "chains"), settings)
 
 

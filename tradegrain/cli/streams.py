@@ -52,13 +52,13 @@ def _decode(spark: SparkSession, args: Namespace) -> None:
 
 def _dedup(spark: SparkSession, args: Namespace) -> None:
     """Keep one current row per swap while logs are replayed, late or mined again."""
-    job = CurrentSwaps(spark, args.out, args.interval, args.segment_blocks)
+    job = CurrentSwaps(spark, args.out, args.interval, args.segment_rows)
     await_all(job.start(_arrivals(spark, args), pool_config(spark, args)))
 
 
 def _final_flags(spark: SparkSession, args: Namespace) -> None:
     """Publish burst and sandwich flags once blocks are final."""
-    job = FinalBlockFlags(spark, args.out, args.interval, args.segment_blocks)
+    job = FinalBlockFlags(spark, args.out, args.interval, args.segment_rows)
     await_all(job.start(_arrivals(spark, args), pool_config(spark, args)))
 
 
@@ -70,19 +70,19 @@ def _progress(spark: SparkSession, args: Namespace) -> None:
 
 def _hourly_volume(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly trade counts and dollar volume by block time."""
-    job = HourlyVolume(spark, args.out, args.interval, args.segment_blocks)
+    job = HourlyVolume(spark, args.out, args.interval, args.segment_rows)
     headers = input_table(spark, args, "block_headers")
     await_all(job.start(_arrivals(spark, args), pool_config(spark, args), headers, dust_limits(args)))
 
 
 def _volume_mart(spark: SparkSession, args: Namespace) -> None:
     """Keep the volume mart current as stored swaps arrive."""
-    job = VolumeMart(spark, args.out, args.interval, args.segment_blocks)
+    job = VolumeMart(spark, args.out, args.interval, args.segment_rows)
     await_all(job.start(_arrivals(spark, args, "raw_swaps"), dust_limits(args)))
 
 
 def _join_headers(spark: SparkSession, args: Namespace) -> None:
     """Attach fee recipient and block time to swaps, whether the header lands before or after them."""
-    job = SwapsWithHeaders(spark, args.out, args.interval, args.segment_blocks)
+    job = SwapsWithHeaders(spark, args.out, args.interval, args.segment_rows)
     headers = read_arrivals(spark, args.header_inbox, TABLES["block_headers"], args.files_per_batch)
     await_all(job.start(_arrivals(spark, args), pool_config(spark, args), headers))

@@ -1,21 +1,23 @@
 """Commands that build, publish and look after the stored tables."""
 
 from argparse import Namespace
+from datetime import UTC, date, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from tradegrain.cli import options
 from tradegrain.cli.options import add_command, dust_limits, input_table, print_frame, print_rows, table_options
+from tradegrain.dashboard.changes import publish_changes
 from tradegrain.dashboard.panels import PANELS
-from tradegrain.dashboard.snapshot import describe_snapshot, export_snapshot
+from tradegrain.dashboard.snapshot import describe_snapshot, snapshot_marts
 from tradegrain.errors import ChecksFailed
 from tradegrain.plans.checks import check_swaps, describe_failures
-from tradegrain.sources.published import superseded
+from tradegrain.sources.published import PublishedTable, superseded
 from tradegrain.sources.tables import pinned
-from tradegrain.warehouse import build, loading, maintenance, refresh
+from tradegrain.warehouse import build, directed, loading, maintenance, refresh, repair
 from tradegrain.warehouse.incremental import IncrementalTrades
-from tradegrain.warehouse.layout import Warehouse
+from tradegrain.warehouse.layout import Warehouse, read_trade_table
 
 _EARLIER_TABLES = ("raw_swaps", "raw_blocks", "pool_checkpoints")
 
@@ -26,11 +28,20 @@ def add_commands(commands: Any) -> None:
     add_command(commands, "load-raw", _load_raw, stores)
     add_command(commands, "build", _build, stores, dust, strict)
     add_command(commands, "check", _check, stores)
-    add_command(commands, "update-trades", _update_trades, stores, dust, options.segment_option)
-    add_command(commands, "snapshot", _snapshot, stores, dust)
+    update = add_command(commands, "update-trades", _update_trades, stores, dust, options.segment_option)
+    update.add_argument("--rebuild", action="store_true", help="start afresh, for instance with other dust limits")
+    add_command(commands, "snapshot", _snapshot, stores)
     add_command(commands, "panel", _panel, stores).add_argument("name", choices=PANELS)
     landed = table_options("raw_logs", "block_headers", "pools", "chains", "chain_tips")
     add_command(commands, "refresh", _refresh, stores, landed, options.ingest_options, dust, strict)
+    configured = add_command(commands, "run", _run, table_options("raw_logs", "chain_tips"))
+    configured.add_argument("config", help="folder with pipelines.yaml, pools.yaml and chains.yaml")
+    logs = table_options("raw_logs", "pools", "chains")
+    mend = add_command(commands, "repair", _repair, stores, logs, options.ingest_options, dust)
+    mend.add_argument("--run-date", type=date.fromisoformat, help="day to store the swaps under (today, UTC)")
+    changes = add_command(commands, "changes", _changes, options.out_option)
+    for side in ("old", "new"):
+        changes.add_argument(side, help=f"the {side} snapshot, marts or Parquet table of trades")
     add_command(commands, "compact", _compact, stores)
     add_command(commands, "superseded", _superseded).add_argument("table", help="root of a table or store")
 
@@ -64,16 +75,15 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 def _update_trades(spark: SparkSession, args: Namespace) -> None:
     """Bring the incremental trade table up to date with the swap store."""
     stores = Warehouse(spark, args.warehouse)
-    trades = IncrementalTrades(stores.incremental_trades(args.segment_blocks), dust_limits(args))
-    trades.catch_up(stores.swaps.read(), stores.blocks.read())
+    trades = IncrementalTrades(stores.incremental_trades(args.segment_rows), dust_limits(args))
+    trades.catch_up(stores.swaps, stores.blocks, args.rebuild)
     print_rows([{"last_ingest_day": trades.last_ingest_day()}])
 
 
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Publish the dashboard's tables from the marts and print their row counts."""
     stores = Warehouse(spark, args.warehouse)
-    tables = export_snapshot(stores.marts.read()["trades"], stores.snapshot, stores.marts.root, dust_limits(args))
-    print_frame(describe_snapshot(tables))
+    print_frame(describe_snapshot(snapshot_marts(stores.marts, stores.snapshot)))
 
 
 def _panel(spark: SparkSession, args: Namespace) -> None:
@@ -95,6 +105,26 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     print_frame(refresh.describe_refresh(snapshot))
 
 
+def _run(spark: SparkSession, args: Namespace) -> None:
+    """Ingest and label trades as a folder of YAML files directs."""
+    logs, tips = input_table(spark, args, "raw_logs"), input_table(spark, args, "chain_tips")
+    print_frame(directed.run_as_configured(args.config, logs, tips))
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Restore the swaps that the checkpoints claim but the store lacks, and update the trade table."""
+    stores, logs = Warehouse(spark, args.warehouse), input_table(spark, args, "raw_logs")
+    day = args.run_date or datetime.now(UTC).date()
+    restored = repair.restore_missing_swaps(stores, logs, options.pool_config(spark, args), day, dust_limits(args))
+    print_frame(repair.describe_restored(restored))
+
+
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """Write the trades that differ between two trade tables, and print how many each chain has."""
+    old, new = read_trade_table(spark, args.old), read_trade_table(spark, args.new)
+    print_frame(publish_changes(old, new, PublishedTable(spark, args.out)))
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the swap store without replayed and superseded copies, in fewer files."""
     print_frame(maintenance.compact(Warehouse(spark, args.warehouse).swaps))

@@ -12,7 +12,7 @@ from tradegrain.quality.kpis import kpi_table
 from tradegrain.quality.scorecard import tally, threshold_sweep
 from tradegrain.session import concurrently
 from tradegrain.settings import DustLimits
-from tradegrain.sources.published import TableSet
+from tradegrain.sources.published import Draft, TableSet
 from tradegrain.sources.scratch import scratch_scope
 from tradegrain.sources.tables import pinned, summary_rows
 
@@ -20,6 +20,7 @@ _NOTES = (
     "Noise and orderflow flags come from fixed rules and stay on every trade. "
     "Orderflow flags and the tests on them show structure, not proof that value was extracted."
 )
+_MARTS = {"volume_by_protocol": volume_by_protocol, "orderflow_signals": orderflow_signals}
 
 
 def export_snapshot(
@@ -35,27 +36,41 @@ def export_snapshot(
     Readers switch to the new snapshot in one step, and keep the previous one if the export fails.
     """
     draft = snapshot.draft()
-    written = draft.write("trades", trades)
+    _write_derived(draft, draft.write("trades", trades), _MARTS, limits, source, source_kind)
+    draft.publish(**limits.as_notes())
+    return snapshot.read()
+
+
+def snapshot_marts(marts: TableSet, snapshot: TableSet) -> dict[str, DataFrame]:
+    """Like `export_snapshot`, but the three marts are linked instead of written, and bring their own dust limits.
 
+    A snapshot of these very marts stays as it is.
+    """
+    parts, limits = marts.parts(), DustLimits(**marts.notes()["dust_limits"])
+    edition = parts["volume_by_protocol"].root.removeprefix(marts.root)
+    if snapshot.notes().get("marts") != edition:
+        draft = snapshot.draft()
+        trades, *_ = (draft.link(name, parts[name]) for name in ("trades", *_MARTS))
+        _write_derived(draft, trades, {}, limits, marts.root, "warehouse")
+        draft.publish(marts=edition, **limits.as_notes())
+    return snapshot.read()
+
+
+def _write_derived(
+    draft: Draft, trades: DataFrame, marts: dict[str, Callable], limits: DustLimits, source: str, source_kind: str
+) -> None:
     def derive(name: str, table_of: Callable[[DataFrame], DataFrame]) -> None:
-        draft.write(name, table_of(written))
+        draft.write(name, table_of(trades))
 
     def benchmarks() -> None:
-        tallies = pinned(tally(written, limits))
+        tallies = pinned(tally(trades, limits))
         draft.write("qc_kpis", kpi_table(tallies))
         draft.write("dust_threshold_sweep", threshold_sweep(tallies))
         draft.write("run_meta", run_meta(tallies, source, source_kind))
 
-    with scratch_scope(snapshot.spark):
-        concurrently(
-            snapshot.spark,
-            partial(derive, "stat_tests", stat_tests),
-            partial(derive, "volume_by_protocol", volume_by_protocol),
-            partial(derive, "orderflow_signals", orderflow_signals),
-            benchmarks,
-        )
-    draft.publish()
-    return snapshot.read()
+    tables = {"stat_tests": stat_tests, **marts}
+    with scratch_scope(trades.sparkSession):
+        concurrently(trades.sparkSession, benchmarks, *(partial(derive, *table) for table in tables.items()))
 
 
 def run_meta(tallies: DataFrame, source: str, source_kind: str) -> DataFrame:

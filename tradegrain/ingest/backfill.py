@@ -5,15 +5,17 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 
 from tradegrain.functions.sql import named, with_columns
+from tradegrain.functions.words import hex_quantity
 from tradegrain.ingest.checkpoints import Checkpoints
 from tradegrain.ingest.config import PoolConfig
-from tradegrain.ingest.decode import DECODED_COLUMNS
-from tradegrain.ingest.ranges import due_swaps, plan_ranges
-from tradegrain.ingest.triage import malformed_logs
-from tradegrain.session import concurrently
-from tradegrain.sources.scratch import materialize
+from tradegrain.ingest.decode import decode_triaged
+from tradegrain.ingest.ranges import logs_near, plan_ranges
+from tradegrain.ingest.triage import IS_MALFORMED, REJECTED, triage_logs
+from tradegrain.sources.scratch import materialize, scratch_scope
 from tradegrain.sources.stores import Quarantine, SwapStore
 
+_NO_WINDOW = -1
+
 
 def backfill(
     logs: DataFrame,
@@ -27,23 +29,54 @@ def backfill(
 ) -> DataFrame:
     """Ingest the due ranges of all pools at once and return those ranges, with the `run_date`.
 
-    Checkpoints move only after the swaps are stored. A run that stops in between is simply started
-    again: it stores those swaps a second time, and staging keeps one copy of each.
+    The logs are read once. Their swaps are then stored window by window, and the checkpoints move after each.
+    A run that stops is simply started again and resumes at its unfinished window. It may store that window's
+    swaps a second time, and staging keeps one copy of each.
     """
     config.validate(strict)
     day = f"DATE '{run_date or datetime.now(UTC).date()}'"
     # Written once, so that the checkpoints cannot run ahead of the swaps if a tip moves meanwhile.
     ranges = materialize(with_columns(plan_ranges(config, tips, checkpoints.read()), run_date=day))
-    swaps = due_swaps(logs, config, ranges).selectExpr(*DECODED_COLUMNS, f"{day} AS ingested_date")
-    concurrently(
-        logs.sparkSession,
-        lambda: store.append(swaps, allow_empty=True),
-        lambda: quarantine.add(malformed_logs(logs, config.pool_lookup(ranges)), "log_id"),
-    )
-    checkpoints.advance(ranges)
+    width = config.settings.window_blocks
+    with scratch_scope(logs.sparkSession):
+        triaged = triage_logs(logs_near(logs, ranges), config.pool_lookup(ranges))
+        block = hex_quantity("block_number_hex")
+        relevant = triaged.where(f"{IS_MALFORMED} OR verdict = 'swap' AND {block} BETWEEN from_block AND to_block")
+        window_no = f"IF({IS_MALFORMED}, {_NO_WINDOW}, ({block} - from_block) DIV {width})"
+        windows = materialize(with_columns(relevant, window_no=window_no), partition_by=["window_no"])
+        quarantine.add(windows.where(f"window_no = {_NO_WINDOW}").selectExpr(REJECTED).select("rejected.*"), "log_id")
+
+        filled = {number for (number,) in windows.select("window_no").distinct().collect()} - {_NO_WINDOW}
+        (last,) = ranges.selectExpr(f"greatest(max((to_block - from_block) DIV {width}), 0)").first()
+        # Windows without any swap are finished together with the next one.
+        for number in sorted({0, *filled, last}):
+            if number in filled:
+                swaps = decode_triaged(windows.where(f"window_no = {number}"), f"{day} AS ingested_date")
+                store.append(swaps, allow_empty=True)
+            checkpoints.advance(with_columns(ranges, to_block=_window_end(f"{number}L", width)))
     return ranges
 
 
+def window_statistics(ranges: DataFrame, window_blocks: int, store: SwapStore) -> DataFrame:
+    """Every window of the due ranges, with the stored rows that lie in it."""
+    due = ranges.where("status = 'due'")
+    stored = store.read().selectExpr("pool AS pool_address", "block_number").join(due, "pool_address")
+    events = (
+        stored.where("block_number BETWEEN from_block AND to_block")
+        .groupBy("pool_address", *named(window_no=f"(block_number - from_block) DIV {window_blocks}"))
+        .agg(*named(events="count(*)"))
+    )
+    windows = due.selectExpr("*", f"explode(sequence(0, (to_block - from_block) DIV {window_blocks})) AS window_no")
+    return windows.join(events, ["pool_address", "window_no"], "left").selectExpr(
+        "chain",
+        "pool_address",
+        "window_no",
+        f"from_block + {window_blocks} * window_no AS window_from",
+        f"{_window_end('window_no', window_blocks)} AS window_to",
+        "coalesce(events, 0) AS events",
+    )
+
+
 def run_statistics(ranges: DataFrame, store: SwapStore, checkpoints: Checkpoints) -> DataFrame:
     """For each range of a finished run: the stored rows that lie in it, and the pool's checkpoint."""
     stored = store.read().selectExpr("pool AS pool_address", "ingested_date AS run_date", "block_number")
@@ -67,3 +100,7 @@ def run_statistics(ranges: DataFrame, store: SwapStore, checkpoints: Checkpoints
         "max_block",
         "last_block",
     )
+
+
+def _window_end(window_no: str, width: int) -> str:
+    return f"least(from_block + {width} * ({window_no} + 1) - 1, to_block)"

@@ -9,7 +9,7 @@ from tradegrain.errors import ConfigError
 from tradegrain.functions.sql import named, one_of, with_columns
 from tradegrain.operators.joins import lookup_side, unsplit_if_small
 from tradegrain.schemas import PROTOCOLS
-from tradegrain.settings import IngestSettings
+from tradegrain.settings import DEFAULT_CONFIRMATIONS, IngestSettings
 from tradegrain.sources.scratch import materialize
 from tradegrain.sources.tables import read_table, summary_rows
 
@@ -34,10 +34,11 @@ def known_chains(chains: DataFrame, settings: IngestSettings = IngestSettings())
     """The chains whose rows all agree, with their effective confirmations, ready to be joined."""
     facts = "struct(chain_id, confirmations)"
     extremes = unsplit_if_small(chains).groupBy("chain").agg(*named(lowest=f"min({facts})", highest=f"max({facts})"))
+    stated = f"coalesce(lowest.confirmations, {DEFAULT_CONFIRMATIONS})"
     known = extremes.where("lowest = highest").selectExpr(
         "chain",
         "lowest.chain_id",
-        f"coalesce(nullif(lowest.confirmations, 0), {settings.confirmations}) AS confirmations",
+        f"coalesce(nullif({stated}, 0), {settings.confirmations}) AS confirmations",
     )
     return lookup_side(known, chains)
 
@@ -86,10 +87,16 @@ class PoolConfig:
 
     def frozen_pools(self) -> DataFrame:
         """`pool_lookup` as the configuration is now, so that a stream does not validate it in every batch."""
+        self.validate()
         return lookup_side(materialize(self.active_pools()))
 
     def validate(self, strict: bool = False) -> None:
-        """Report the pools that are left out. Fail if none remains or, when `strict`, if any is faulty."""
+        """Report the pools that are left out. Fail if none remains or, when `strict`, if any is faulty.
+
+        Negative confirmations always fail: they would move checkpoints past the tip, and so skip blocks for good.
+        """
+        if hasty := self.chains.where("confirmations < 0").first():
+            raise ConfigError(f"confirmations must not be negative, got {hasty.confirmations} for {hasty.chain}")
         tally = self.statuses().groupBy("status").agg(*named(pools="count(*)", example="min(pool_name)"))
         found = {row["status"]: row for row in summary_rows(tally)}
         if not found:

@@ -44,8 +44,13 @@ def decode_logs(logs: DataFrame, pools: DataFrame, *extra_columns: str) -> DataF
     `pools` comes from `PoolConfig.pool_lookup`. Amounts are exact decimal text of any length.
     `extra_columns` are expressions over the columns of the logs and the pools.
     """
+    return decode_triaged(triage_logs(logs, pools), *extra_columns)
+
+
+def decode_triaged(triaged: DataFrame, *extra_columns: str) -> DataFrame:
+    """`decode_logs` for the output of `triage_logs`."""
     split = with_columns(
-        _swap_logs(logs, pools),
+        _swap_logs(triaged),
         sender=words.topic_address("get(topics, 1)"),
         trader=words.topic_address("get(topics, 2)"),
         **{f"word{index}": words.word("data_hex", index) for index in range(4)},
@@ -74,7 +79,7 @@ def decode_logs(logs: DataFrame, pools: DataFrame, *extra_columns: str) -> DataF
 def pool_states(logs: DataFrame, pools: DataFrame) -> DataFrame:
     """Price, liquidity and tick of each V3 pool after its last swap in a block; null when out of range."""
     state_words = {name: words.word("data_hex", i) for i, name in enumerate(("price", "depth", "tick"), start=2)}
-    states = with_columns(_swap_logs(logs, pools).where(f"NOT {IS_V2}"), **state_words)
+    states = with_columns(_swap_logs(triage_logs(logs, pools)).where(f"NOT {IS_V2}"), **state_words)
     last = first_row(states, ["block_number", "pool_address", "chain"], ["log_index DESC", "log_id DESC"])
     return last.select(
         "chain",
@@ -89,9 +94,9 @@ def pool_states(logs: DataFrame, pools: DataFrame) -> DataFrame:
     )
 
 
-def _swap_logs(logs: DataFrame, pools: DataFrame) -> DataFrame:
+def _swap_logs(triaged: DataFrame) -> DataFrame:
     return with_columns(
-        triage_logs(logs, pools).where("verdict = 'swap'"),
+        triaged.where("verdict = 'swap'"),
         block_number=words.hex_quantity("block_number_hex"),
         log_index=words.hex_quantity("log_index_hex"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tradegrain.functions.sql import named
 from tradegrain.ingest.headers import decode_headers
+from tradegrain.operators.joins import rows_with_keys
 from tradegrain.schemas import BLOCK_KEY
 from tradegrain.sources.scratch import materialize
 from tradegrain.sources.stores import BlockStore
@@ -40,6 +41,7 @@ def enrich_blocks(swaps: DataFrame, headers: DataFrame, chains: DataFrame, store
 
 def top_up_blocks(swaps: DataFrame, headers: DataFrame, chains: DataFrame, store: BlockStore) -> None:
     """Like `enrich_blocks`, but a block without a header keeps its stored facts, and no chain is left out."""
-    landed = decode_headers(headers).join(swap_blocks(swaps), list(BLOCK_KEY), "left_semi")
-    fresh = materialize(landed.join(chains, "chain", "left").selectExpr(*BLOCK_COLUMNS))
-    store.replace_chains(fresh.unionByName(store.read().join(fresh, list(BLOCK_KEY), "left_anti")))
+    landed = materialize(decode_headers(headers))
+    with_swaps = swap_blocks(rows_with_keys(swaps, landed.select(*BLOCK_KEY)))
+    fresh = landed.join(with_swaps, list(BLOCK_KEY), "left_semi").join(chains, "chain", "left")
+    store.replace_blocks(materialize(fresh.selectExpr(*BLOCK_COLUMNS)))

@@ -1,42 +1,123 @@
-"""Loading the nodes' JSON files into typed tables."""
+"""Landing the nodes' JSON lines in typed tables that the ingest jobs read."""
 
-from typing import NamedTuple
+from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradegrain.functions.sql import with_columns
+from tradegrain.functions.sql import named, text, with_columns
 from tradegrain.functions.words import hex_quantity
-from tradegrain.sources.json_files import NodeFormat, read_node_lines
+from tradegrain.ingest.config import PoolConfig
+from tradegrain.ingest.decode import decode_logs
+from tradegrain.ingest.headers import type_headers
+from tradegrain.operators.groups import Lookup, find_groupings
+from tradegrain.operators.joins import lookup_side
+from tradegrain.operators.ordering import running_counts
+from tradegrain.plans.staging import stage_blocks
+from tradegrain.schemas import BLOCK_KEY
+from tradegrain.session import concurrently
+from tradegrain.sources import files
+from tradegrain.sources.json_files import NodeFormat, read_node_lines, require_files
+from tradegrain.sources.scratch import materialize, scratch_scope
+from tradegrain.sources.tables import local_frame
 
+_FILES = "source_file string"
+_QUARANTINE = "source_file string, reason string, unreadable_line string"
 
-class Landed(NamedTuple):
-    """What one load wrote."""
+# The name of a file's folder, after a leading `chain=`. Spark escapes such a name once more than the path is.
+_FOLDER = "url_decode(replace(element_at(split(source_file, '/'), -2), '+', '%2B'))"
+_FOLDER_CHAIN = f"""CASE WHEN {_FOLDER} = 'chain=__HIVE_DEFAULT_PARTITION__' THEN ''
+    WHEN startswith({_FOLDER}, 'chain=') THEN url_decode(replace(substr({_FOLDER}, 7), '+', '%2B')) ELSE {_FOLDER} END"""
 
-    table: DataFrame
-    quarantined: DataFrame
 
+class LandedTable:
+    """Logs or headers as plain Parquet, with one `load=N` folder per landing that appears whole or not at all.
 
-def load_node_files(spark: SparkSession, source: str, target: str, node_format: NodeFormat) -> Landed:
-    """Parse JSON lines once and write them into the new folder `target`.
-
-    `outcome=loaded` becomes the table, with every field as it was sent. `outcome=quarantined` takes the
-    lines that are not valid JSON or lack their delivery fields, with a reason and the file they stood in.
+    N is the last line number that the landing used up. Every field stays as it was sent. Rows also get a numeric
+    `block_number`, and are stored by chain and block so that a reader of a few blocks skips the rest.
     """
-    lines = read_node_lines(spark, source, node_format)
-    judged = with_columns(
-        lines,
-        reason=f"""CASE WHEN unreadable_line IS NOT NULL THEN 'unreadable_json'
-                        WHEN {node_format.delivery_id} IS NULL OR chain IS NULL OR fetched_at IS NULL
-                        THEN 'no_delivery_fields' END""",
-        source_file="input_file_name()",
-    )
-    sorted_out = with_columns(judged, outcome="IF(reason IS NULL, 'loaded', 'quarantined')")
-    sorted_out.write.partitionBy("outcome").parquet(target)
-    written = spark.read.schema(sorted_out.schema).parquet(target)
-    return Landed(
-        written.where("outcome = 'loaded'").drop("unreadable_line", "reason", "source_file", "outcome"),
-        written.where("outcome = 'quarantined'").drop("outcome"),
-    )
+
+    def __init__(self, spark: SparkSession, root: str, node_format: NodeFormat):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._format = node_format
+
+    def exists(self) -> bool:
+        return files.exists(self.spark, f"{self.root}/load=*/_about")
+
+    def read(self) -> DataFrame:
+        return self._read_loads("", f"{self._format.schema}, block_number bigint")
+
+    def quarantined(self) -> DataFrame:
+        """The lines that were not landed, with the file they stood in and a reason."""
+        return self._read_loads("_about/quarantine/", _QUARANTINE)
+
+    def land(self, source: str, chain: str | None = None, stamped: bool = False) -> None:
+        """Add the files in and below `source` that have not been landed yet. Every line of JSON is one delivery.
+
+        A delivery is of `chain`, or else of the chain that its folder is named after. Deliveries are numbered on from
+        the earlier ones in the order of their files' names and their lines. Lines that a fetcher has `stamped`
+        bring their own id, chain and landing time, and are quarantined without them.
+        """
+        require_files(self.spark, source)
+        landed_files = self._read_loads("_about/files/", _FILES)
+        offered = [{"source_file": file} for file in read_node_lines(self.spark, [source], self._format).inputFiles()]
+        unseen = local_frame(self.spark, offered, _FILES).join(landed_files, "source_file", "left_anti")
+        if not (new_files := [file for (file,) in unseen.collect()]):
+            return
+        (last_load,) = files.matching(self.spark, f"{self.root}/load=*", last=1) or ["load=0"]
+        last_id = int(last_load.rpartition("=")[2])
+        with scratch_scope(self.spark):
+            parsed = read_node_lines(self.spark, list(map(unquote, new_files)), self._format)
+            lines = materialize(with_columns(parsed, read_as="monotonically_increasing_id()"))
+            draft = self._write_load(lines if stamped else self._stamp(lines, chain, last_id), new_files)
+            files.move_into_place(self.spark, draft, f"{self.root}/load={last_id + max(lines.count(), 1):018d}")
+
+    def _stamp(self, lines: DataFrame, chain: str | None, last_id: int) -> DataFrame:
+        """A task numbers the lines of a file's piece without gaps, so only the pieces need to be put in order."""
+        piece = ["source_file", "piece_start"]
+        pieces = lines.groupBy(*piece).agg(*named(lines="count(*)", first_read_as="min(read_as)"))
+        shifts = running_counts(pieces, piece, ["lines"])[0].selectExpr(
+            *piece,
+            f"{last_id + 1}L + lines_before - first_read_as AS shift",
+            f"{_FOLDER_CHAIN if chain is None else text(chain)} AS own_chain",
+        )
+        stamps = {self._format.delivery_id: "read_as + shift", "chain": "own_chain", "fetched_at": "current_timestamp()"}
+        return with_columns(lines.join(lookup_side(shifts), piece), **stamps)
+
+    def _write_load(self, lines: DataFrame, source_files: list[str]) -> str:
+        judged = with_columns(
+            lines,
+            block_number=hex_quantity(self._format.block_number),
+            reason=f"""CASE WHEN unreadable_line IS NOT NULL THEN 'unreadable_json'
+                            WHEN {self._format.delivery_id} IS NULL OR chain IS NULL OR fetched_at IS NULL
+                            THEN 'no_delivery_fields' END""",
+        )
+        order = ("chain", "block_number", self._format.delivery_id)
+        deliveries = judged.where("reason IS NULL").select(self.read().columns)
+        listed = [{"source_file": file} for file in source_files]
+        draft = f"{self.root}/_unfinished-{uuid4().hex}"
+        deliveries.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(draft)
+        rejected = judged.where("reason IS NOT NULL").select(self.quarantined().columns)
+        concurrently(
+            self.spark,
+            lambda: rejected.write.parquet(f"{draft}/_about/quarantine"),
+            lambda: local_frame(self.spark, listed, _FILES).coalesce(1).write.parquet(f"{draft}/_about/files"),
+        )
+        return draft
+
+    def _read_loads(self, folder: str, schema: str) -> DataFrame:
+        if not self.exists():
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/load=*/{folder}*.parquet")
+
+
+def swaps_with_block_facts(logs: DataFrame, headers: DataFrame, config: PoolConfig) -> DataFrame:
+    """Every decoded swap with its block's builder, hash and time. Rival headers rank by content, never by their ids."""
+    blocks = stage_blocks(with_columns(type_headers(headers), chain_id="0")).drop("chain_id")
+    places = logs.selectExpr("chain", f"{hex_quantity('block_number_hex')} AS block_number")
+    (by_block,) = find_groupings(places, ["log_id"], BLOCK_KEY)
+    return by_block.attach(decode_logs(logs, config.pool_lookup()), Lookup(blocks))
 
 
 def describe_logs(logs: DataFrame) -> DataFrame:

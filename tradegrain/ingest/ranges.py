@@ -2,11 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 
-from tradegrain.functions.sql import named, with_columns
+from tradegrain.functions.sql import named, text, with_columns
 from tradegrain.ingest.checkpoints import highest_checkpoints
 from tradegrain.ingest.config import PoolConfig
 from tradegrain.ingest.decode import decode_logs
 from tradegrain.ingest.triage import SWAP_TOPIC
+from tradegrain.sources.tables import summary_rows
 
 RANGE_COLUMNS = (
     "chain", "pool_address", "protocol", "confirmations",
@@ -45,9 +46,25 @@ def log_requests(ranges: DataFrame, chunk_size: int) -> DataFrame:
     return numbered.select("chain", "pool_address", *named(topic0=SWAP_TOPIC), "chunk_no", *_chunk_ends(chunk_size))
 
 
+def logs_near(logs: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Of a `LandedTable`, the logs within their chain's due ranges or without a block. The scan skips the others.
+
+    Logs that have their block only as hex text are all returned.
+    """
+    if "block_number" not in logs.columns:
+        return logs
+    extents = ranges.where("status = 'due'").groupBy("chain").agg(*named(low="min(from_block)", high="max(to_block)"))
+    due = [
+        f"(chain = {text(extent['chain'])} AND block_number >= {extent['low']} AND block_number <= {extent['high']})"
+        for extent in summary_rows(extents)
+    ]
+    return logs.where(" OR ".join(["block_number IS NULL", *due]))
+
+
 def due_swaps(logs: DataFrame, config: PoolConfig, ranges: DataFrame) -> DataFrame:
     """The decoded swaps that lie in their pool's range, with the range's ends."""
-    swaps = decode_logs(logs, config.pool_lookup(ranges.where("status = 'due'")), "from_block", "to_block")
+    pools = config.pool_lookup(ranges.where("status = 'due'"))
+    swaps = decode_logs(logs_near(logs, ranges), pools, "from_block", "to_block")
     return swaps.where("block_number BETWEEN from_block AND to_block")
 
 

@@ -32,6 +32,11 @@ _VERDICT = f"""CASE
 
 IS_MALFORMED = one_of("verdict", _WELL_FORMED)
 
+# A malformed log as it goes into the quarantine, and null for any other.
+REJECTED = f"""CASE WHEN {IS_MALFORMED} THEN struct(
+    log_id, chain, address, topics, data_hex, block_number_hex, transaction_hash, log_index_hex, fetched_at,
+    verdict AS reason) END AS rejected"""
+
 
 def triage_logs(logs: DataFrame, pools: DataFrame) -> DataFrame:
     """Every log, in a batch or a stream, with its pool's columns, a `status` and a `verdict`.
@@ -51,7 +56,6 @@ def malformed_logs(logs: DataFrame, pools: DataFrame) -> DataFrame:
 def sort_out_logs(logs: DataFrame, pools: DataFrame, quarantine: Quarantine) -> DataFrame:
     """Quarantine the malformed logs and return every log's status. The bulky logs are read once for both."""
     outcome = ("log_id", "chain", "protocol", "status")
-    rejected = f"CASE WHEN {IS_MALFORMED} THEN struct({', '.join(logs.columns)}, verdict AS reason) END AS rejected"
-    judged = materialize(triage_logs(logs, pools).selectExpr(*outcome, rejected))
+    judged = materialize(triage_logs(logs, pools).selectExpr(*outcome, REJECTED))
     quarantine.add(judged.where("status = 'malformed'").selectExpr("rejected.*"), "log_id")
     return judged.selectExpr(*outcome)

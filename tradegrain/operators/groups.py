@@ -11,25 +11,24 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tradegrain.functions.sql import named, struct_of, with_columns
+from tradegrain.operators.joins import lookup_side
 from tradegrain.operators.ordering import number_rows
-from tradegrain.operators.skew import hot_conditions, key_hash, min_hot_rows, shuffle_partitions
+from tradegrain.operators.skew import HotGroups, find_hot_groups, key_hash, shuffle_partitions
 from tradegrain.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Grouping:
-    """Rows grouped by `keys`. `hot` is a condition for the rows of the hot groups of `probed`, if it has any.
+    """Rows grouped by `keys`, and the `hot` ones among these groups, if there are any.
 
     `identity` names columns that tell the rows of a group apart; hot groups are scattered by them.
     """
 
     keys: tuple[str, ...]
     identity: tuple[str, ...]
-    probed: DataFrame
-    hot: str | None
+    hot: HotGroups | None
 
     def attach(
         self, rows: DataFrame, *facts: "Fact", reduce: Callable[[DataFrame], DataFrame] | None = None
@@ -47,15 +46,11 @@ class Grouping:
             rows = fact.salted(rows, self) if self.hot else fact.plain(rows, self.keys)
         return rows
 
-    def narrowed(self, columns: Sequence[str]) -> "Grouping":
-        """The finer grouping by these columns as well."""
-        return find_groupings(self.probed, self.identity, [*self.keys, *columns])[0] if columns else self
-
 
 def find_groupings(rows: DataFrame, identity: Sequence[str], *key_sets: Sequence[str]) -> list[Grouping]:
     """One grouping per key set. They also fit any frame that has a subset of these rows."""
-    conditions = hot_conditions(rows, *key_sets)
-    return [Grouping(tuple(keys), tuple(identity), rows, hot) for keys, hot in zip(key_sets, conditions)]
+    found = find_hot_groups(rows, *key_sets)
+    return [Grouping(tuple(keys), tuple(identity), hot) for keys, hot in zip(key_sets, found)]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -86,31 +81,37 @@ class GroupFacts:
     def salted(self, rows: DataFrame, grouping: Grouping) -> DataFrame:
         """Run the window with the hot groups in pieces, then overrule what the pieces could not know.
 
-        A piece is a run of ties, or a single row where such a run is hot itself or ties do not matter.
+        A piece is a run of ties, or a single row where such a run is hot itself or ties do not matter. The few
+        columns that the facts need are written once for the hot rows, and all further passes read only those.
         """
-        group = grouping.narrowed(self.within)
-        if group.hot is None:
-            return self._windowed(rows, group.keys)
-        ties = group.narrowed(self.order) if self.tie_totals else group
-        salts = [f"IF({group.hot}, {key_hash(ties.keys)}, NULL)"]
-        if ties.hot:
-            salts.append(f"IF({ties.hot}, {struct_of(group.identity)}, NULL)")
-        piece = _slot([*group.keys, *salts])
-        judged = self._windowed(with_columns(rows, **piece), list(piece))
-
-        hot_rows = rows.where(group.hot)
+        hot_rows = materialize(grouping.hot.members(rows.selectExpr(*self._inputs(rows, grouping))))
+        group_keys = (*grouping.keys, *self.within)
+        tie_keys = (*group_keys, *self.order) if self.tie_totals else group_keys
+        hot = {grouping.keys: grouping.hot}
+        if finer := sorted({group_keys, tie_keys} - {grouping.keys}):
+            hot |= zip(finer, find_hot_groups(hot_rows, *finer, min_rows=grouping.hot.min_rows))
+        if hot[group_keys] is None:
+            return self._windowed(rows, group_keys)
+
+        def with_pieces(frame: DataFrame) -> DataFrame:
+            flags = {keys: f"_is_hot_{len(keys)}" for keys, groups in hot.items() if groups}
+            for keys, flag in flags.items():
+                frame = hot[keys].mark(frame, flag)
+            salts = [f"IF({flags[grouping.keys]} AND {flags[group_keys]}, {key_hash(tie_keys)}, NULL)"]
+            if hot[tie_keys]:
+                salts.append(f"IF({' AND '.join(flags.values())}, {struct_of(grouping.identity)}, NULL)")
+            return with_columns(frame, **_slot([*group_keys, *salts])).drop(*flags.values())
+
+        judged = self._windowed(with_pieces(rows), _SLOT)
         if self.neighbours:
-            hot_rows = materialize(hot_rows.selectExpr(*self._inputs(rows, group)))
-            looked = self._look_in_runs(hot_rows, group.keys).groupBy(*named(**piece))
+            looked = with_pieces(self._look_in_runs(hot_rows, group_keys, grouping.hot.min_rows)).groupBy(*_SLOT)
             judged = _overruled(judged, looked.agg(*_exact({name: f"first({name})" for name in self.neighbours})))
         counts = {name: f"count(DISTINCT {column})" for name, column in self.distinct.items()}
-        for level, aggregates in ((group, self.totals | counts), (ties, self.tie_totals)):
-            if level.hot and aggregates:
-                slot = _slot(level.keys)
-                totals = hot_rows.where(level.hot).groupBy(*named(**slot)).agg(*_exact(aggregates))
-                # One row per hot group, and so no more than `skew.MAX_HOT_GROUPS`.
-                judged = _overruled(with_columns(judged, **slot), F.broadcast(totals))
-        return judged.drop(*piece)
+        for keys, aggregates in ((group_keys, self.totals | counts), (tie_keys, self.tie_totals)):
+            if hot[keys] and aggregates:
+                totals = hot[keys].members(hot_rows).groupBy(*named(**_slot(keys))).agg(*_exact(aggregates))
+                judged = _overruled(with_columns(judged, **_slot(keys)), lookup_side(totals, hot[keys].hashes))
+        return judged.drop(*_SLOT)
 
     def _windowed(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
         """Spark copies every row once per window, so all facts share one. A distinct count needs a second."""
@@ -127,9 +128,9 @@ class GroupFacts:
             **self._looks(window),
         )
 
-    def _look_in_runs(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    def _look_in_runs(self, rows: DataFrame, group: Sequence[str], hot_rows: float) -> DataFrame:
         """Cut the ordered rows into short runs, each padded with the rows just outside it."""
-        length = max(min_hot_rows(rows) // 10, 1)
+        length = max(int(hot_rows) // 20, 1)
         reach = max(abs(offset) for _, offset in self.neighbours.values())
         numbered = number_rows(rows, [*group, *self.order], "_position")
         runs = f"sequence((_position - {reach}) DIV {length}, (_position + {reach}) DIV {length})"
@@ -145,8 +146,9 @@ class GroupFacts:
 
     def _inputs(self, rows: DataFrame, group: Grouping) -> list[str]:
         """The columns that place a row or that any expression names."""
-        values = [*self.totals.values(), *self.distinct.values(), *(value for value, _ in self.neighbours.values())]
-        names = {*group.keys, *group.identity, *self.order, *re.findall(r"\w+", " ".join(values))}
+        values = [*self.totals.values(), *self.distinct.values(), *self.tie_totals.values()]
+        values += [value for value, _ in self.neighbours.values()]
+        names = {*group.keys, *group.identity, *self.within, *self.order, *re.findall(r"\w+", " ".join(values))}
         return [column for column in rows.columns if column in names]
 
 
@@ -161,14 +163,17 @@ class Lookup:
 
     def salted(self, rows: DataFrame, grouping: Grouping) -> DataFrame:
         """The table's row for a hot group is repeated once per salt."""
-        salts = f"IF({grouping.hot}, {8 * shuffle_partitions(rows)}L, 1L)"
-        scattered = with_columns(rows, _salt=f"pmod({key_hash(grouping.identity)}, {salts})")
-        repeated = self.table.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
-        return scattered.join(repeated, [*grouping.keys, "_salt"], "left").drop("_salt")
+        salts = f"IF(_is_hot, {8 * shuffle_partitions(rows)}L, 1L)"
+        marked, table = (grouping.hot.mark(side, "_is_hot") for side in (rows, self.table))
+        scattered = with_columns(marked, _salt=f"pmod({key_hash(grouping.identity)}, {salts})")
+        repeated = table.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
+        return scattered.join(repeated, [*grouping.keys, "_salt"], "left").drop("_salt", "_is_hot")
 
 
 Fact = GroupFacts | Lookup
 
+_SLOT = ["_slot_hash", "_slot"]
+
 
 def _window(group: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(group)}" + (f" ORDER BY {', '.join(order)}" if order else "")
@@ -186,6 +191,6 @@ def _exact(aggregates: dict[str, str]) -> list[Column]:
 def _overruled(rows: DataFrame, exact: DataFrame) -> DataFrame:
     """Replace columns by their `_exact` values in the rows whose `_slot` has some."""
     names = [column.removeprefix("_exact_") for column in exact.columns if column.startswith("_exact_")]
-    joined = rows.join(exact, ["_slot_hash", "_slot"], "left")
+    joined = rows.join(exact, _SLOT, "left")
     replaced = with_columns(joined, **{name: f"IF(_is_exact, _exact_{name}, {name})" for name in names})
     return replaced.selectExpr(*rows.columns)

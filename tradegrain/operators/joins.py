@@ -9,6 +9,9 @@ from tradegrain.sources.scratch import materialize
 
 BROADCAST_BYTES = 8 * 2**20
 
+# The 64-bit words of a Bloom filter. It lets about one row in sixteen pass by mistake when it holds ten million keys.
+_BLOOM_WORDS = 2**20
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The planner's size estimate: the file sizes for a scan, and a huge number when it cannot tell."""
@@ -37,3 +40,20 @@ def lookup_side(frame: DataFrame, bounded_by: DataFrame | None = None) -> DataFr
 def key_table(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys of some rows, written out for semi and anti joins as `lookup_side` explains."""
     return materialize(rows.selectExpr(*keys).distinct())
+
+
+def rows_with_keys(history: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a large table that match a row of `wanted`, some written keys. The table is never shuffled whole.
+
+    Few keys are broadcast. More are first condensed into a Bloom filter of fixed size, and only the rows that pass
+    it take part in the exact join.
+    """
+    keys = wanted.columns
+    if is_small(wanted):
+        return history.join(F.broadcast(wanted), keys, "left_semi")
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = f"pmod({key_hash} >> 18, {_BLOOM_WORDS})"
+    bits = " | ".join(f"(1L << int({key_hash} >> {shift} & 63))" for shift in (0, 6, 12))
+    bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    likely = history.join(F.broadcast(bloom), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), "left_semi")
+    return likely.join(wanted, keys, "left_semi")

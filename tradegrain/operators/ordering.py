@@ -1,4 +1,4 @@
-"""Positions and running totals in a global order, without sending the table through one task.
+"""Positions, running totals and latest values in a global order, without sending the table through one task.
 
 The rows are cut into ordered ranges and written once, which fixes the sampled range bounds. Each range
 then works on its own and adds the totals of the ranges before it.
@@ -37,6 +37,16 @@ def running_counts(
     return with_columns(ranges, **running).drop("_range", "_place"), {count: before[count][-1] for count in counts}
 
 
+def carry_forward(rows: DataFrame, order: Sequence[str], column: str) -> DataFrame:
+    """Fill each null of `column` with the last value before it in the given order."""
+    ranges = _ordered_ranges(rows, order)
+    ends = ranges.groupBy("_range").agg(*named(_last=f"max_by({column}, _place) FILTER (WHERE {column} IS NOT NULL)"))
+    # One row per range, and so no more than there are shuffle partitions.
+    carried = F.broadcast(ends.selectExpr("_range", "lag(_last) IGNORE NULLS OVER (ORDER BY _range) AS _carried"))
+    own = f"last({column}) IGNORE NULLS OVER (PARTITION BY _range ORDER BY _place ROWS UNBOUNDED PRECEDING)"
+    return with_columns(ranges.join(carried, "_range"), **{column: f"coalesce({own}, _carried)"}).select(rows.columns)
+
+
 def _ordered_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     columns = [_sort_column(term) for term in order]
     ordered = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)

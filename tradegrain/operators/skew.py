@@ -1,11 +1,15 @@
 """Finding the groups that are too large for one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tradegrain.functions.sql import array_of
-from tradegrain.operators.joins import estimated_bytes
+from tradegrain.functions.sql import array_of, named
+from tradegrain.operators.joins import lookup_side
+from tradegrain.sources.scratch import materialize
+from tradegrain.sources.tables import local_frame, summary_rows
 
 # A group is hot when it would fill a shuffle partition by itself, within these bounds on its rows.
 MIN_HOT_GROUP_ROWS = 50_000
@@ -14,50 +18,67 @@ ALWAYS_HOT_GROUP_ROWS = 1_000_000
 # This Spark setting replaces that rule by a plain number of rows.
 HOT_GROUP_ROWS = "spark.tradegrain.hotGroupRows"
 
-# Only the largest groups are listed. Each of the others then holds too small a share of the rows to matter.
-MAX_HOT_GROUPS = 10_000
+# Up to this many large groups are fetched. More of them are written to a table instead.
+FETCHED_GROUPS = 10_000
 
 # The smallest hot group shows up this often in the probe; half as often is taken as hot.
 _PROBE_HITS = 50
 
-# An input no larger than one hot group of rows this size is not worth probing.
-_ROW_BYTES = 256
 
+@dataclass(frozen=True)
+class HotGroups:
+    """The `_hot_hash` of every group by `keys` that has about `min_rows` rows or more, ready to be joined."""
 
-def key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})"
+    keys: tuple[str, ...]
+    hashes: DataFrame
+    min_rows: float
+
+    def members(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.hashes, F.expr(f"{key_hash(self.keys)} = _hot_hash"), "left_semi")
 
+    def mark(self, rows: DataFrame, flag: str) -> DataFrame:
+        """Add the column `flag`, which says whether a row's group is hot."""
+        joined = rows.join(self.hashes, F.expr(f"{key_hash(self.keys)} = _hot_hash"), "left")
+        return joined.withColumn(flag, F.expr("_hot_hash IS NOT NULL")).drop("_hot_hash")
 
-def min_hot_rows(rows: DataFrame) -> int:
-    """The size below which no group is hot."""
-    return int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, str(MIN_HOT_GROUP_ROWS)))
+
+def key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_conditions(rows: DataFrame, *key_sets: Sequence[str]) -> list[str | None]:
-    """Per key set, a condition for the rows of its hot groups, or None when it has none.
+def find_hot_groups(rows: DataFrame, *key_sets: Sequence[str], min_rows: float | None = None) -> list[HotGroups | None]:
+    """Per key set all its hot groups, or None when it has none. `min_rows` replaces the usual rule.
 
     One pass over the key columns counts a thin sample of their hashes. The answer decides only how a
     group is processed, so misjudging one of borderline size cannot change a result.
     """
-    smallest = min_hot_rows(rows)
-    if estimated_bytes(rows) <= smallest * _ROW_BYTES:
-        return [None] * len(key_sets)
+    spark = rows.sparkSession
+    min_rows = min_rows or int(spark.conf.get(HOT_GROUP_ROWS, "0"))
+    smallest = min_rows or MIN_HOT_GROUP_ROWS
     fraction = min(_PROBE_HITS / smallest, 1.0)
-    hashes = list(map(key_hash, key_sets))
-    # The constant key puts the whole sample into one more group, which comes first.
-    probe = rows.sample(fraction, seed=0).selectExpr(f"posexplode({array_of([*hashes, '0L'])}) AS (key_set, key_hash)")
-    frequent = probe.groupBy("key_set", "key_hash").count().where(f"count > {fraction * smallest / 2}")
-    found = frequent.orderBy("count", ascending=False).limit(MAX_HOT_GROUPS + 1).collect()
-    if found and rows.sparkSession.conf.get(HOT_GROUP_ROWS, None) is None:
-        hot_hits = min(found[0]["count"] / shuffle_partitions(rows), fraction * ALWAYS_HOT_GROUP_ROWS)
-        found = [group for group in found if group["count"] > hot_hits / 2]
-
-    def condition(key_set: int) -> str | None:
-        listed = [f"{group['key_hash']}L" for group in found if group["key_set"] == key_set]
-        return f"{hashes[key_set]} IN ({', '.join(listed)})" if listed else None
-
-    return [condition(key_set) for key_set in range(len(key_sets))]
+    # The constant key puts the whole sample into one more group.
+    hashes = array_of([*map(key_hash, key_sets), "0L"])
+    probe = rows.sample(fraction, seed=0).selectExpr(f"posexplode({hashes}) AS (key_set, _hot_hash)")
+    large = probe.groupBy("key_set", "_hot_hash").count().where(f"count > {fraction * smallest / 2}")
+    found = summary_rows(large.orderBy("key_set").limit(FETCHED_GROUPS + 1))
+    is_complete = len(found) <= FETCHED_GROUPS
+    if not is_complete:
+        large = materialize(large)
+        found = summary_rows(large.groupBy("key_set").agg(*named(count="max(count)")))
+    if not min_rows:
+        partition_rows = max((group["count"] for group in found), default=0) / fraction / shuffle_partitions(rows)
+        min_rows = min(max(partition_rows, MIN_HOT_GROUP_ROWS), ALWAYS_HOT_GROUP_ROWS)
+    min_hits = fraction * min_rows / 2
+
+    def hot_groups(key_set: int, keys: Sequence[str]) -> HotGroups | None:
+        if not any(group["key_set"] == key_set and group["count"] > min_hits for group in found):
+            return None
+        groups = local_frame(spark, found, large.schema) if is_complete else large
+        own = groups.where(f"key_set = {key_set} AND count > {min_hits}").select("_hot_hash")
+        return HotGroups(tuple(keys), lookup_side(own), min_rows)
+
+    return [hot_groups(key_set, keys) for key_set, keys in enumerate(key_sets)]

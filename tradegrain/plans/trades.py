@@ -16,6 +16,7 @@ from tradegrain.plans.pricing import price_swaps
 from tradegrain.plans.staging import stage_blocks, stage_swaps, type_swaps, winning_copies
 from tradegrain.schemas import BLOCK_KEY, SWAP_KEY, TRANSACTION_KEY
 from tradegrain.settings import DustLimits
+from tradegrain.sources.scratch import materialize
 
 TRADE_COLUMNS = (
     "chain", "chain_id", "protocol", "pool_address", "pool", "block_number", "block_time", "tx_hash", "log_index",
@@ -46,7 +47,9 @@ def canonical_trades(
     copies = type_swaps(raw_swaps)
     by_transaction, by_block = find_groupings(copies, SWAP_KEY, TRANSACTION_KEY, BLOCK_KEY)
     packed = with_columns(price_swaps(copies), carried=struct_of(_CARRIED_COLUMNS)).drop(*_CARRIED_COLUMNS)
-    trades = flag_blocks(flag_transactions(packed, by_transaction, limits), by_block, raw_blocks)
+    judged = flag_transactions(packed, by_transaction, limits)
+    # Hot blocks are read twice, which must not repeat the first shuffle.
+    trades = flag_blocks(materialize(judged) if by_block.hot else judged, by_block, raw_blocks)
     return as_canonical(trades.selectExpr("*", "carried.*"), *extra_columns, timed=timed)
 
 

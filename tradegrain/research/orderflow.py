@@ -13,18 +13,13 @@ from tradegrain.sources.scratch import materialize
 from tradegrain.sources.tables import pinned, summary_rows
 
 _STUDY = {
-    "hypothesis": "Volume with orderflow structure exceeds the volume that the dust and self-churn filters remove.",
-    "method": "Label every trade by fixed rules, then set the volume under each orderflow flag against clean volume.",
+    "hypothesis": "The noise filters leave most of the volume that has orderflow structure in the clean figures.",
+    "method": "Each exported row is flagged among the rows of its transaction and of its pool and block, and summed.",
     "limitations": [
-        "The flags see only the order of mined swaps. Without pending transactions or bids they prove no attack.",
-        "Honest routers also put several swaps into one transaction.",
-        "A fee recipient is an address, and only stands in for the builder.",
-        "Drawn examples, if any were added, say nothing about how often a pattern occurs on chain.",
-    ],
-    "product_implications": [
-        "Keep the flags on every trade, so that users can split volume by noise and by structure.",
-        "Compare builders by the share of interesting flow in their blocks.",
-        "Measure how long contended swaps wait for inclusion; counts alone cannot show that.",
+        "A trade that was exported twice counts twice, and makes its transaction look like a multi-swap.",
+        "A row without a block is taken to be alone in one, so it can be neither a burst nor a sandwich leg.",
+        "A row without a dollar volume counts in every rate and in no volume.",
+        "The sandwich flag compares only the directions of neighbours, and not who traded or at what price.",
     ],
 }
 

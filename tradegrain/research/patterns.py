@@ -11,7 +11,8 @@ from tradegrain.plans.staging import stage_swaps, type_swaps
 from tradegrain.plans.trades import trades_by_transaction
 from tradegrain.schemas import BLOCK_KEY, SWAP_KEY
 
-# A route is joined in stretches of this many log indexes, so no task gathers more legs than that.
+# Legs are joined to text in stretches of this many log indexes. Only that text is then gathered per transaction,
+# because a route is one value.
 STRETCH_LEGS = 1024
 
 _LEG = {"tx_hash": "tx_hash", "log_index": "log_index", "trader": "trader", "volume": "volume_quote_stable"}
@@ -65,13 +66,15 @@ def multi_swap_routes(raw_swaps: DataFrame, stretch_legs: int = STRETCH_LEGS) ->
 
     The gross volume counts a routed trade once per leg; the largest leg is nearer to what was traded.
     """
-    previous = GroupFacts(order=("log_index",), neighbours={"token_before": ("token_bought", -1)})
+    facts = GroupFacts(
+        order=("log_index",), distinct={"pool_count": "pool_address"}, neighbours={"token_before": ("token_bought", -1)}
+    )
     trades, by_transaction = trades_by_transaction(raw_swaps)
-    legs = by_transaction.attach(trades.where("is_multi_swap_tx"), previous)
+    legs = by_transaction.attach(trades.where("is_multi_swap_tx"), facts)
     stretches = with_columns(legs, stretch=f"log_index DIV {stretch_legs}").groupBy("chain", "tx_hash", "stretch").agg(
         *named(
             swaps="count(*)",
-            pools="collect_set(pool_address)",
+            pool_count="max(pool_count)",
             route=_joined_in_order("log_index", "pool_address"),
             token_in="min_by(token_sold, log_index)",
             token_out="max_by(token_bought, log_index)",
@@ -85,7 +88,7 @@ def multi_swap_routes(raw_swaps: DataFrame, stretch_legs: int = STRETCH_LEGS) ->
     return stretches.groupBy("chain", "tx_hash").agg(
         *named(
             swaps="sum(swaps)",
-            pool_count="bigint(size(array_distinct(flatten(collect_list(pools)))))",
+            pool_count="max(pool_count)",
             route=_joined_in_order("stretch", "route"),
             token_in=token_in,
             token_out=token_out,

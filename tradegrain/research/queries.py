@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradegrain.plans.pricing import price_swaps
 from tradegrain.plans.queries import flagged_trades, noise_flagged_trades, stage_swaps
-from tradegrain.research import markets, orderflow, patterns, traders
+from tradegrain.research import markets, orderflow, patterns, traders, valuation
 from tradegrain.sources.scratch import new_folder
 from tradegrain.sources.tables import read_table, table_location
 
@@ -55,6 +55,11 @@ def pool_price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.price_candles(flagged_trades(spark, data_dir, with_blocks=True))
 
 
+def value_unquoted_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades without a dollar volume, valued at the last dollar price of one of their tokens."""
+    return valuation.value_unquoted_trades(noise_flagged_trades(spark, data_dir))
+
+
 def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of trade size per chain and protocol."""
     return markets.size_quantiles(price_swaps(stage_swaps(spark, data_dir)))

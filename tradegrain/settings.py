@@ -1,24 +1,30 @@
 """Validated job parameters."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from math import isfinite
+from typing import Any
 
 from tradegrain.errors import ConfigError
 
 DEFAULT_SEED = 42
 
+# What a chain waits for when its entry leaves the confirmations out.
+DEFAULT_CONFIRMATIONS = 12
+
 
 @dataclass(frozen=True)
 class IngestSettings:
     """How block ranges are planned.
 
     `lookback` is the number of blocks ingested for a pool without a checkpoint. `confirmations` is the
-    depth at which a block counts as final on chains that state none of their own.
+    depth at which a block counts as final on chains whose own value is 0. A backfill saves its progress
+    after every `window_blocks` blocks.
     """
 
     chunk_size: int = 10
     lookback: int = 1000
-    confirmations: int = 12
+    confirmations: int = DEFAULT_CONFIRMATIONS
+    window_blocks: int = 10_000_000
 
     def __post_init__(self) -> None:
         if not 1 <= self.chunk_size <= 10_000:
@@ -27,6 +33,8 @@ class IngestSettings:
             raise ConfigError(f"look-back must be at least 1 block, got {self.lookback}")
         if self.confirmations < 0:
             raise ConfigError(f"confirmations must not be negative, got {self.confirmations}")
+        if self.window_blocks < 1:
+            raise ConfigError(f"a window must span at least 1 block, got {self.window_blocks}")
 
 
 @dataclass(frozen=True)
@@ -39,3 +47,12 @@ class DustLimits:
     def __post_init__(self) -> None:
         if not all(isfinite(limit) and limit >= 0 for limit in (self.stable, self.token)):
             raise ConfigError(f"dust limits must be finite and not negative, got {self}")
+
+    def as_notes(self) -> dict[str, Any]:
+        """What to publish with a table whose flags follow these limits."""
+        return {"dust_limits": asdict(self)}
+
+    def require_same(self, notes: dict[str, Any]) -> None:
+        """Refuse to work on a table that was flagged under other limits, which would mix two rules in it."""
+        if (stored := DustLimits(**notes.get("dust_limits", asdict(self)))) != self:
+            raise ConfigError(f"the table was built with {stored}, not {self}; keep those limits or build it anew")

@@ -6,10 +6,12 @@ from pyspark.sql import SparkSession
 
 from tradegrain.errors import InputError, WriteConflict
 
+_PATH = "org.apache.hadoop.fs.Path"
+
 
 def locate(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = getattr(spark._jvm, _PATH)(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -18,15 +20,21 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return len(_statuses(spark, pattern)) > 0
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The locations that match a glob pattern, in name order."""
-    return [status.getPath().toString() for status in _statuses(spark, pattern)]
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and from its root, so that it means the same to every job."""
+    file_system, path = locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def resolved(spark: SparkSession, base: str, location: str) -> str:
+    """A location as it is if it is absolute, and otherwise as seen from the folder `base`."""
+    return getattr(spark._jvm, _PATH)(qualified(spark, base), location).toString()
 
 
-def last_matching(spark: SparkSession, pattern: str) -> str | None:
-    """The last location in name order that matches a glob pattern."""
+def matching(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
+    """The locations that match a glob pattern, or the `last` few of them, in name order."""
     statuses = _statuses(spark, pattern)
-    return statuses[-1].getPath().toString() if len(statuses) else None
+    return [statuses[place].getPath().toString() for place in range(len(statuses))[-(last or 0) :]]
 
 
 def read_text(spark: SparkSession, location: str) -> str:
@@ -43,14 +51,19 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def create_text(spark: SparkSession, location: str, content: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
-    file_system, path = locate(spark, location)
-    _, unfinished = locate(spark, f"{location}.{uuid4().hex}.tmp")
+    file_system, unfinished = locate(spark, f"{location}.{uuid4().hex}.tmp")
     stream = file_system.create(unfinished, False)
     try:
         stream.write(content.encode())
     finally:
         stream.close()
-    if file_system.exists(path) or not file_system.rename(unfinished, path):
+    move_into_place(spark, unfinished.toString(), location)
+
+
+def move_into_place(spark: SparkSession, unfinished: str, location: str) -> None:
+    """Give a file or folder that is now complete its final name, unless something already has that name."""
+    file_system, path = locate(spark, location)
+    if file_system.exists(path) or not file_system.rename(locate(spark, unfinished)[1], path):
         raise WriteConflict(f"{location} was written by another job")
 
 

@@ -1,30 +1,33 @@
 """JSON inputs: what the nodes sent, one object per line, and trade exports, one array per file."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tradegrain.errors import InputError
-from tradegrain.functions.sql import with_columns
+from tradegrain.functions.sql import named, with_columns
 from tradegrain.schemas import BLOCK_HEADERS, RAW_LOGS, TRADE_ROWS
 from tradegrain.sources import files
 from tradegrain.sources.scratch import materialize
+from tradegrain.sources.tables import local_frame
 
 
 @dataclass(frozen=True)
 class NodeFormat:
-    """A landed table: its schema, its id column, and the nodes' names for some of its columns."""
+    """A landed table: its schema, its id and block columns, and the nodes' names for some of its columns."""
 
     schema: str
     delivery_id: str
+    block_number: str
     node_names: dict[str, str]
 
 
 NODE_LOGS = NodeFormat(
     RAW_LOGS,
     "log_id",
+    "block_number_hex",
     {
         "data_hex": "data",
         "block_number_hex": "blockNumber",
@@ -35,23 +38,28 @@ NODE_LOGS = NodeFormat(
 NODE_HEADERS = NodeFormat(
     BLOCK_HEADERS,
     "header_id",
+    "number_hex",
     {"number_hex": "number", "block_hash": "hash", "fee_recipient": "feeRecipient", "timestamp_hex": "timestamp"},
 )
 
 
-def read_node_lines(spark: SparkSession, location: str, node_format: NodeFormat) -> DataFrame:
-    """JSON lines under the table's column names. A line that does not parse is kept in `unreadable_line`."""
-    _require_files(spark, location)
+def read_node_lines(spark: SparkSession, locations: Sequence[str], node_format: NodeFormat) -> DataFrame:
+    """JSON lines under the table's column names, with their file and where the piece of it that was read starts.
+
+    A line that does not parse is kept in `unreadable_line`.
+    """
     table = StructType.fromDDL(node_format.schema)
     fields = [StructField(node_format.node_names.get(field.name, field.name), field.dataType) for field in table]
     lines = spark.read.json(
-        location,
+        list(locations),
         StructType(fields).add("unreadable_line", "string"),
         mode="PERMISSIVE",
         columnNameOfCorruptRecord="unreadable_line",
         allowSingleQuotes=False,
+        recursiveFileLookup=True,
     )
-    return lines.toDF(*table.names, "unreadable_line")
+    placed = lines.select("*", "_metadata.file_path", "_metadata.file_block_start")
+    return placed.toDF(*table.names, "unreadable_line", "source_file", "piece_start")
 
 
 def read_trade_arrays(spark: SparkSession, *locations: str) -> DataFrame:
@@ -61,31 +69,36 @@ def read_trade_arrays(spark: SparkSession, *locations: str) -> DataFrame:
     out, which also fixes those numbers. Broken JSON inside an array fails with the name of its file.
     """
     for location in locations:
-        _require_files(spark, location)
-    _require_arrays(spark.read.text(list(locations), wholetext=True))
+        require_files(spark, location)
+    _require_arrays(spark, locations)
     trades = spark.read.json(list(locations), TRADE_ROWS, multiLine=True, mode="FAILFAST")
     return materialize(with_columns(trades, row_id="coalesce(row_id, monotonically_increasing_id())"))
 
 
 def read_checkpoint_files(spark: SparkSession, location: str) -> DataFrame:
     """Checkpoints that another tool kept as one JSON object per file, with the fields `pool` and `last_block`."""
-    _require_files(spark, location)
+    require_files(spark, location)
     checkpoints = spark.read.json(location, "pool string, last_block bigint", multiLine=True, mode="FAILFAST")
     return checkpoints.withColumnRenamed("pool", "pool_address")
 
 
-def _require_files(spark: SparkSession, location: str) -> None:
+def require_files(spark: SparkSession, location: str) -> None:
     if not files.exists(spark, location):
         raise InputError(f"no file at {location}")
 
 
-def _require_arrays(whole_files: DataFrame) -> None:
-    """Spark itself would read a lone object as one trade and pass over an empty file."""
-    arrays = whole_files.where(r"value RLIKE r'^\x{FEFF}?\s*\['").selectExpr("input_file_name()")
-    accepted = {unquote(name) for (name,) in arrays.collect()}
-    offered = sorted(map(unquote, whole_files.inputFiles()))
-    if not offered:
+def _require_arrays(spark: SparkSession, locations: Sequence[str]) -> None:
+    """Spark itself would read a lone object as one trade and pass over an empty file.
+
+    A file's first piece is read as records that end at a brace, of which the first must open the array.
+    """
+    records = spark.read.text(list(locations), lineSep="{")
+    if not (offered := records.inputFiles()):
         raise InputError("the given folders hold no files")
-    for name in offered:
-        if name not in accepted:
-            raise InputError(f"{name} does not hold a JSON array of trades")
+    numbered = records.where("_metadata.file_block_start = 0").selectExpr(
+        "input_file_name() AS file", "monotonically_increasing_id() AS place", r"value RLIKE r'^\x{FEFF}?\s*\[' AS opens"
+    )
+    arrays = numbered.groupBy("file").agg(*named(opens="min_by(opens, place)")).where("opens")
+    others = local_frame(spark, ({"file": file} for file in offered), "file string").join(arrays, "file", "left_anti")
+    if offender := others.orderBy("file").first():
+        raise InputError(f"{offender.file} does not hold a JSON array of trades")

@@ -7,9 +7,9 @@ takes one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from typing import Any
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +17,31 @@ from pyspark.sql.types import StructType
 
 from tradegrain.errors import InputError
 from tradegrain.sources import files
-from tradegrain.sources.folders import with_chain_names, write_folders
+from tradegrain.sources.folders import with_chain_names
 from tradegrain.sources.tables import local_frame
 
-Partition = tuple[str, ...]
-
 ANY_VERSION = "version=*"
 
+# Release files lie this many folders deep, a thousand to a folder, so that finding the last one lists few names.
+_RELEASE_LEVELS = 2
+
+
+@dataclass(frozen=True)
+class Parts:
+    """The Parquet files or folders below `root` that make up a table. None of them ever changes."""
+
+    root: str
+    paths: Sequence[str]
+    schema: dict[str, Any]
+
+    def read(self, spark: SparkSession, *more_columns: str) -> DataFrame:
+        schema = StructType.fromJson(self.schema)
+        if not self.paths:
+            return local_frame(spark, [], schema).selectExpr("*", *more_columns)
+        reader = spark.read.schema(StructType(list(schema)).add("version", "string")).option("basePath", self.root)
+        rows = reader.parquet(*(f"{self.root}/{path}" for path in self.paths)).selectExpr(*schema.names, *more_columns)
+        return with_chain_names(rows) if any("/chain=" in path for path in self.paths) else rows
+
 
 class Releases:
     """The numbered files of one output; the highest describes what readers see."""
@@ -34,7 +52,7 @@ class Releases:
 
     def current(self) -> dict[str, Any]:
         """The latest release, empty when there is none."""
-        latest = files.last_matching(self.spark, f"{self.root}/_releases/*.json")
+        latest = self._last_file(f"{self.root}/_releases", _RELEASE_LEVELS)
         return json.loads(files.read_text(self.spark, latest)) if latest else {}
 
     def require_current(self) -> dict[str, Any]:
@@ -49,16 +67,23 @@ class Releases:
         """
         number = previous.get("number", 0) + 1
         release = json.dumps({"number": number, "folders": folders, "patterns": patterns, **details})
-        files.create_text(self.spark, f"{self.root}/_releases/{number:012d}.json", release)
+        name = f"{number // 10**6:06d}/{number // 1000 % 1000:03d}/{number:012d}.json"
+        files.create_text(self.spark, f"{self.root}/_releases/{name}", release)
 
+    def _last_file(self, folder: str, levels: int) -> str | None:
+        """A job that stopped may have left the last folder empty."""
+        if levels == 0:
+            return max(files.matching(self.spark, f"{folder}/*.json", last=1), default=None)
+        found = (self._last_file(inner, levels - 1) for inner in files.matching(self.spark, f"{folder}/*", last=2)[::-1])
+        return next(filter(None, found), None)
 
-class PublishedTable:
-    """A table that is replaced as a whole, or a few partitions at a time."""
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()):
+class Output:
+    """Anything that is published in releases."""
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.partition_by = tuple(partition_by)
         self._releases = Releases(spark, root)
 
     def exists(self) -> bool:
@@ -68,84 +93,44 @@ class PublishedTable:
         """The values that were published together with the rows, such as how far a job has come."""
         return self._releases.current().get("notes", {})
 
-    def partitions(self) -> set[Partition]:
-        """The keys of the partitions that hold rows, as text."""
-        return {_partition_of(folder) for folder in self._releases.current().get("folders", [])}
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later writes do not change the frame."""
+class PublishedTable(Output):
+    """A table that is replaced as a whole."""
+
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not change the frame."""
         release = self._releases.require_current()
-        schema = StructType.fromJson(release["schema"])
-        folders = [
-            f"{self.root}/{folder}"
-            for folder in release["folders"]
-            if partitions is None or _partition_of(folder) in partitions
-        ]
-        if not folders:
-            return local_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(StructType(list(schema)).add("version", "string"))
-        rows = reader.option("basePath", self.root).parquet(*folders).selectExpr(*schema.names)
-        return with_chain_names(rows) if "chain" in release["partition_by"] else rows
-
-    def ensure(self, schema: StructType, **notes: Any) -> None:
+        return Parts(self.root, release["folders"], release["schema"]).read(self.spark)
+
+    def ensure(self, schema: StructType) -> None:
         """Create the table without rows unless it exists."""
         if not self.exists():
-            self._publish({}, [], schema, notes)
+            self._publish({}, [], schema, {})
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make `rows` the whole table."""
-        previous = self._releases.current()
-        self._publish(previous, self._write(rows), rows.schema, notes)
-
-    def replace_partitions(self, rows: DataFrame, also: Collection[Partition] = (), **notes: Any) -> None:
-        """Replace the partitions that occur in `rows`, and empty those that occur only in `also`."""
-        previous = self._releases.current()
-        written = self._write(rows)
-        replaced = {*also, *map(_partition_of, written)}
-        kept = [folder for folder in previous.get("folders", []) if _partition_of(folder) not in replaced]
-        self._publish(previous, kept + written, rows.schema, notes)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        version = new_version()
-        if not self.partition_by:
-            rows.write.parquet(f"{self.root}/{version}")
-            return [version]
-        write_folders(rows, f"{self.root}/{version}", self.partition_by)
-        return _relative_matches(self.spark, self.root, self._pattern(version))
-
-    def _pattern(self, version: str) -> str:
-        return "/".join([version, *(f"{key}=*" for key in self.partition_by)])
+        previous, version = self._releases.current(), new_version()
+        rows.write.parquet(f"{self.root}/{version}")
+        self._publish(previous, [version], rows.schema, notes)
 
     def _publish(self, previous: dict, folders: list[str], schema: StructType, notes: dict) -> None:
-        self._releases.publish(
-            previous,
-            folders,
-            patterns=[self._pattern(ANY_VERSION)],
-            schema=schema.toNullable().jsonValue(),
-            partition_by=self.partition_by,
-            notes=previous.get("notes", {}) | notes,
-        )
+        stated = schema.toNullable().jsonValue()
+        self._releases.publish(previous, folders, patterns=[ANY_VERSION], schema=stated, notes=notes)
 
 
-class TableSet:
+class TableSet(Output):
     """Tables that must agree with each other and are therefore published in one step."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._releases = Releases(spark, root)
-
-    def exists(self) -> bool:
-        return bool(self._releases.current())
+    def parts(self) -> dict[str, Parts]:
+        """Where the tables of the current release lie, by name."""
+        release = self._releases.require_current()
+        folder = f"{self.root}/{release['folders'][0]}"
+        own = {name: Parts(f"{folder}/{name}", [""], schema) for name, schema in release["schemas"].items()}
+        return own | {name: Parts(**link) for name, link in release["links"].items()}
 
     def read(self) -> dict[str, DataFrame]:
         """All tables of the current release, by name."""
-        release = self._releases.require_current()
-        folder = f"{self.root}/{release['folders'][0]}"
-        return {
-            name: self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{folder}/{name}")
-            for name, schema in sorted(release["schemas"].items())
-        }
+        return {name: parts.read(self.spark) for name, parts in sorted(self.parts().items())}
 
     def draft(self) -> "Draft":
         return Draft(self._releases)
@@ -159,6 +144,7 @@ class Draft:
         self._previous = releases.current()
         self._version = new_version()
         self._schemas: dict[str, Any] = {}
+        self._links: dict[str, Any] = {}
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write one table and return it as written."""
@@ -167,8 +153,14 @@ class Draft:
         self._schemas[name] = rows.schema.jsonValue()
         return self._releases.spark.read.schema(rows.schema).parquet(folder)
 
-    def publish(self) -> None:
-        self._releases.publish(self._previous, [self._version], patterns=[ANY_VERSION], schemas=self._schemas)
+    def link(self, name: str, parts: Parts) -> DataFrame:
+        """Take in a table that an output in a neighbouring folder has written, without copying it."""
+        self._links[name] = asdict(parts) | {"root": files.qualified(self._releases.spark, parts.root)}
+        return parts.read(self._releases.spark)
+
+    def publish(self, **notes: Any) -> None:
+        tables = {"schemas": self._schemas, "links": self._links}
+        self._releases.publish(self._previous, [self._version], patterns=[ANY_VERSION], notes=notes, **tables)
 
 
 def new_version() -> str:
@@ -177,22 +169,22 @@ def new_version() -> str:
 
 
 def superseded(spark: SparkSession, root: str) -> list[str]:
-    """The folders and release files of an output that its current release does not use.
+    """The data and release files of an output that neither its current release uses nor a neighbour's links to.
 
     A reader of an earlier release, or a write that is under way, may still need them.
     """
-    releases = Releases(spark, root)
-    release = releases.require_current()
-    present = {folder for pattern in release["patterns"] for folder in _relative_matches(spark, releases.root, pattern)}
-    earlier_releases = _relative_matches(spark, releases.root, "_releases/*.json")[:-1]
-    return [f"{releases.root}/{name}" for name in (*sorted(present - set(release["folders"])), *earlier_releases)]
+    root, full_root = root.rstrip("/"), files.qualified(spark, root)
+    release = Releases(spark, root).require_current()
+    in_use = {f"{full_root}/{name}" for name in release["folders"]}
+    for neighbour in files.matching(spark, f"{full_root.rpartition('/')[0]}/*/_releases"):
+        for link in Releases(spark, neighbour.removesuffix("_releases")).current().get("links", {}).values():
+            in_use.update(f"{link['root']}/{path}" if path else link["root"].rpartition("/")[0] for path in link["paths"])
+    present = {name for pattern in release["patterns"] for name in _relative_matches(spark, root, pattern)}
+    unused = sorted(name for name in present if f"{full_root}/{name}" not in in_use)
+    earlier_releases = _relative_matches(spark, root, f"_releases/{'*/' * _RELEASE_LEVELS}*.json")[:-1]
+    return [f"{root}/{name}" for name in unused + earlier_releases]
 
 
 def _relative_matches(spark: SparkSession, root: str, pattern: str) -> list[str]:
     depth = len(pattern.split("/"))
     return ["/".join(location.split("/")[-depth:]) for location in files.matching(spark, f"{root}/{pattern}")]
-
-
-def _partition_of(folder: str) -> Partition:
-    values = (level.partition("=")[2] for level in folder.split("/")[1:])
-    return tuple("" if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value) for value in values)

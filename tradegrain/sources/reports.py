@@ -25,7 +25,7 @@ def write_report(spark: SparkSession, folder: str, name: str, source: str, **sec
 
 def latest_report(spark: SparkSession, folder: str, name: str) -> dict[str, Any]:
     """The newest report of that name."""
-    location = files.last_matching(spark, f"{folder}/{name}/*.json")
+    location = max(files.matching(spark, f"{folder}/{name}/*.json", last=1), default=None)
     if location is None:
         raise InputError(f"no {name} in {folder}")
     return json.loads(files.read_text(spark, location))

@@ -1,6 +1,6 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they survive a lost executor."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -20,7 +20,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(frame: DataFrame, reader: SparkSession | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a frame once and return the written table, read by `reader` or the frame's own session.
 
     This cuts the lineage, and later steps can prune its columns and plan with its true size. The table
@@ -28,7 +28,7 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     """
     spark = reader or frame.sparkSession
     folder = new_folder(spark, "scratch")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, partitionBy=list(partition_by))
     if (written := _written_in_scope.get()) is None:
         _remove_at_exit(spark, folder)
     else:

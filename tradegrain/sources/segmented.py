@@ -1,69 +1,194 @@
-"""Tables partitioned by chain and by runs of consecutive blocks."""
+"""Tables that are stored in block order, so that an update reads and writes only what lies near its rows."""
 
-from collections.abc import Collection
-from typing import Any
+from collections import defaultdict
+from collections.abc import Collection, Iterable
+from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradegrain.errors import ConfigError
-from tradegrain.functions.sql import with_columns
-from tradegrain.sources.published import Partition, PublishedTable
+from tradegrain.functions.sql import named, struct_of, text, with_columns
+from tradegrain.operators.joins import lookup_side
+from tradegrain.sources.published import ANY_VERSION, Output, Parts, new_version
+from tradegrain.sources.scratch import materialize
+from tradegrain.sources.tables import local_frame
 
-Segment = tuple[str, int]
+DEFAULT_SEGMENT_ROWS = 500_000
 
-DEFAULT_SEGMENT_BLOCKS = 1_000_000
+# This many small segments of one chain and of like size are merged by the next update.
+MERGED_SEGMENTS = 16
 
+# The column in which `locate` says where a row is stored.
+STORED_AT = "stored_at"
 
-class SegmentedTable:
-    """Rows with a `chain` and a `block_number`, stored so that an update rewrites only what it touches.
+_PATTERN = f"{ANY_VERSION}/chain=*/age=*/*.parquet"
+_PLACE = f"struct(substring_index(_metadata.file_path, '/', -4) AS segment, _metadata.row_index) AS {STORED_AT}"
 
-    New data lands near a chain's tip, so most segments are never written again. Choose
-    `segment_blocks` so that a segment of the busiest chain is cheap to rewrite. An existing table
-    keeps the width it was created with.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, segment_blocks: int = DEFAULT_SEGMENT_BLOCKS):
-        if segment_blocks < 1:
-            raise ConfigError(f"a segment must span at least 1 block, got {segment_blocks}")
-        self._table = PublishedTable(spark, root, ("chain", "segment"))
-        self.segment_blocks = self._table.notes().get("segment_blocks", segment_blocks)
-        self.segment_sql = f"block_number DIV {self.segment_blocks}"
+class Span(NamedTuple):
+    """Consecutive blocks of a chain, both ends included."""
 
-    def exists(self) -> bool:
-        return self._table.exists()
+    chain: str
+    first_block: int
+    last_block: int
 
-    def notes(self) -> dict[str, Any]:
-        return self._table.notes()
 
-    def segments(self) -> set[Segment]:
-        """The segments that hold rows."""
-        return {(chain, int(number)) for chain, number in self._table.partitions()}
+class Segment(NamedTuple):
+    """What one file holds."""
 
-    def segments_of(self, rows: DataFrame) -> set[Segment]:
-        """The segments in which the given rows belong: one value per folder, however many rows."""
-        return set(map(tuple, rows.selectExpr("chain", self.segment_sql).distinct().collect()))
+    chain: str
+    first_block: int
+    last_block: int
+    rows: int
 
-    def read(self, segments: Collection[Segment] | None = None) -> DataFrame:
-        return self._table.read(None if segments is None else _partitions(segments)).drop("segment")
 
-    def ensure(self, schema: StructType) -> None:
-        """Create the table without rows unless it exists."""
-        self._table.ensure(StructType(list(schema)).add("segment", "long"), segment_blocks=self.segment_blocks)
+class SegmentedTable(Output):
+    """Rows with a `chain` and a `block_number`, in segments: files of at most `segment_rows` rows of one chain.
 
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Make `rows` the whole table."""
-        self._table.replace(self._segmented(rows), segment_blocks=self.segment_blocks, **notes)
+    New rows become new segments, and a segment is written again only when one of its rows changes. Rows change
+    mostly near a chain's tip, so segments are cut the shorter the nearer to it they lie.
+    """
 
-    def replace_segments(self, rows: DataFrame, segments: Collection[Segment], **notes: Any) -> None:
-        """Make `rows` the whole content of the given segments, in one step."""
-        self._table.replace_partitions(
-            self._segmented(rows), _partitions(segments), segment_blocks=self.segment_blocks, **notes
+    def __init__(self, spark: SparkSession, root: str, segment_rows: int = DEFAULT_SEGMENT_ROWS):
+        if segment_rows < 1:
+            raise ConfigError(f"a segment must hold at least 1 row, got {segment_rows}")
+        super().__init__(spark, root)
+        self.segment_rows = segment_rows
+
+    def segments(self) -> dict[str, Segment]:
+        """The current segments by name."""
+        return _segments(self._releases.current())
+
+    def spans_of(self, rows: DataFrame, first: str = "block_number", last: str = "block_number") -> list[Span]:
+        """Spans that cover the blocks of all rows: per chain a few hundred at most, the shortest near its tip."""
+        age = f"abs(double({first}) - {_tip_of_chain(self.segments().values())})"
+        bands = rows.groupBy("chain", F.expr(f"floor(4 * log2({age} + 1)) AS band"))
+        return [Span(*span) for span in bands.agg(F.min(F.expr(first)), F.max(F.expr(last))).drop("band").collect()]
+
+    def parts(self, without: Collection[str] = ()) -> Parts:
+        """The current files, for other outputs to link to."""
+        release = self._releases.require_current()
+        fields = [field for field in release["schema"]["fields"] if field["name"] not in without]
+        return Parts(self.root, release["folders"], release["schema"] | {"fields": fields})
+
+    def read(self, spans: Collection[Span] | None = None) -> DataFrame:
+        """The current rows, or those within some spans. Later writes do not change the frame."""
+        return self.locate(spans).drop(STORED_AT)
+
+    def locate(self, spans: Collection[Span] | None = None) -> DataFrame:
+        """`read` with the column `STORED_AT`, which `revise` needs."""
+        release = self._releases.require_current()
+        if spans is None:
+            return self._located(release["schema"], release["segments"])
+        near = [name for name, segment in _segments(release).items() if any(_overlap(segment, span) for span in spans)]
+        return within_spans(self._located(release["schema"], near), spans)
+
+    def locate_segments(self, names: Iterable[str]) -> DataFrame:
+        return self._located(self._releases.require_current()["schema"], names)
+
+    def ensure(self, schema: StructType, **notes: Any) -> None:
+        """Create the table without rows unless it exists."""
+        if not self.exists():
+            self._publish({}, {}, schema, notes)
+
+    def replace(self, rows: DataFrame, places: DataFrame | None = None, **notes: Any) -> None:
+        """Make `rows` the whole table. `places` is a frame of about the same blocks that is cheaper to read."""
+        previous = self._releases.current()
+        self._publish(previous, self._write(rows, _extents(rows if places is None else places)), rows.schema, notes)
+
+    def replace_chains(self, rows: DataFrame) -> None:
+        """Replace the chains that occur in `rows`, and leave the files of all others alone."""
+        previous, extents = self._releases.current(), _extents(rows)
+        replaced = {extent.chain for extent in extents}
+        kept = {name: segment for name, segment in _segments(previous).items() if segment.chain not in replaced}
+        self._publish(previous, kept | self._write(rows, extents), rows.schema, {})
+
+    def revise(self, before: DataFrame, after: DataFrame, **notes: Any) -> None:
+        """Put the rows `after` in the place of `before`, some rows from `locate`. Rows that are in both stay put."""
+        previous = self._releases.require_current()
+        schema, segments = StructType.fromJson(previous["schema"]), _segments(previous)
+        whole_row = (f"xxhash64({', '.join(schema.names)}) AS row_hash", f"{struct_of(schema.names)} AS row")
+        old, new = before.selectExpr(*whole_row, STORED_AT), after.selectExpr(*whole_row, "true AS is_new")
+        compared = old.join(new, ["row_hash", "row"], "full").where(f"{STORED_AT} IS NULL OR is_new IS NULL")
+        changes = materialize(compared.selectExpr("row.*", STORED_AT))
+        if touched := _contents(changes):
+            rewritten = {name for name, _ in touched if name} | self._crowding(segments)
+            stale = lookup_side(changes.select(STORED_AT).where(f"{STORED_AT} IS NOT NULL"))
+            survivors = self._located(previous["schema"], rewritten).join(stale, STORED_AT, "left_anti")
+            rows = changes.where(f"{STORED_AT} IS NULL").unionByName(survivors).drop(STORED_AT)
+            written = self._write(rows, [*segments.values(), *(content for _, content in touched)])
+            segments = {name: segment for name, segment in segments.items() if name not in rewritten} | written
+        if touched or previous["notes"] | notes != previous["notes"]:
+            self._publish(previous, segments, schema, notes)
+
+    def _crowding(self, segments: dict[str, Segment]) -> set[str]:
+        """Segments are merged with others of their size class, so a row is rewritten only a few times in all."""
+        classes = defaultdict(list)
+        for name, segment in segments.items():
+            if segment.rows < self.segment_rows // 8:
+                classes[segment.chain, segment.rows.bit_length() // 3].append(name)
+        return {name for names in classes.values() if len(names) >= MERGED_SEGMENTS for name in names}
+
+    def _located(self, schema: dict, names: Iterable[str]) -> DataFrame:
+        if paths := sorted(map(unquote, names)):
+            return Parts(self.root, paths, schema).read(self.spark, _PLACE)
+        nowhere = f"CAST(NULL AS struct<segment string, row_index bigint>) AS {STORED_AT}"
+        return Parts(self.root, [], schema).read(self.spark, nowhere)
+
+    def _write(self, rows: DataFrame, extents: Iterable[Span | Segment]) -> dict[str, Segment]:
+        """A segment also ends where its blocks' distance from the tip, in units of 64, has grown eightfold."""
+        version = new_version()
+        aged = with_columns(rows, age=f"floor(log(8, greatest(({_tip_of_chain(extents)} - block_number) / 64, 1)))")
+        # The hash lets ranges cut through a crowded block.
+        spread = aged.repartitionByRange("chain", "block_number", F.xxhash64(*rows.columns))
+        writer = spread.sortWithinPartitions("chain", "age", "block_number").write.partitionBy("chain", "age")
+        writer.option("maxRecordsPerFile", self.segment_rows).parquet(f"{self.root}/{version}")
+        written = Parts(self.root, [version], rows.schema.jsonValue()).read(self.spark, _PLACE)
+        return dict(_contents(written))
+
+    def _publish(self, previous: dict, segments: dict[str, Segment], schema: StructType, notes: dict) -> None:
+        self._releases.publish(
+            previous,
+            sorted(map(unquote, segments)),
+            patterns=[_PATTERN],
+            segments=segments,
+            schema=schema.toNullable().jsonValue(),
+            notes=previous.get("notes", {}) | notes,
         )
 
-    def _segmented(self, rows: DataFrame) -> DataFrame:
-        return with_columns(rows, segment=self.segment_sql)
+
+def within_spans(rows: DataFrame, spans: Collection[Span]) -> DataFrame:
+    """The rows whose block lies in one of the spans."""
+    schema = "chain string, first_block bigint, last_block bigint"
+    listed = local_frame(rows.sparkSession, map(Span._asdict, spans), schema).toDF("_chain", "_first", "_last")
+    return rows.join(lookup_side(listed), F.expr("chain = _chain AND block_number BETWEEN _first AND _last"), "left_semi")
+
+
+def _segments(release: dict) -> dict[str, Segment]:
+    return {name: Segment(*content) for name, content in release.get("segments", {}).items()}
+
+
+def _overlap(segment: Segment, span: Span) -> bool:
+    return segment.chain == span.chain and segment.first_block <= span.last_block and span.first_block <= segment.last_block
+
+
+def _extents(rows: DataFrame) -> list[Span]:
+    """One span per chain."""
+    return [Span(*extent) for extent in rows.groupBy("chain").agg(F.min("block_number"), F.max("block_number")).collect()]
+
+
+def _contents(located: DataFrame) -> list[tuple[str | None, Segment]]:
+    """What the rows of each segment are, and per chain those that are in none. That is one row per file."""
+    groups = located.groupBy(*named(name=f"{STORED_AT}.segment", chain="coalesce(chain, '')"))
+    summary = groups.agg(F.min("block_number"), F.max("block_number"), F.count("*"))
+    return [(name, Segment(*content)) for name, *content in summary.collect()]
 
 
-def _partitions(segments: Collection[Segment]) -> set[Partition]:
-    return {(chain, str(number)) for chain, number in segments}
+def _tip_of_chain(extents: Iterable[Span | Segment]) -> str:
+    """An expression for the last block that the extents have on a row's chain."""
+    tips = {extent.chain: extent.last_block for extent in sorted(extents, key=lambda extent: extent.last_block)}
+    cases = " ".join(f"WHEN {text(chain)} THEN {block}D" for chain, block in tips.items())
+    return f"CASE chain {cases} ELSE 0D END" if tips else "0D"

@@ -1,13 +1,20 @@
 """The folders in which ingest keeps swaps, block facts and what it could not read."""
 
+import re
+from collections import Counter
+from collections.abc import Collection
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradegrain.errors import InputError
 from tradegrain.functions.sql import with_columns
-from tradegrain.schemas import RAW_BLOCKS, RAW_SWAPS
+from tradegrain.operators.joins import key_table, rows_with_keys
+from tradegrain.schemas import BLOCK_KEY, RAW_BLOCKS, RAW_SWAPS
 from tradegrain.sources import files
 from tradegrain.sources.folders import with_chain_names, write_folders
-from tradegrain.sources.published import ANY_VERSION, PublishedTable, Releases, new_version
+from tradegrain.sources.published import ANY_VERSION, Releases, new_version
+from tradegrain.sources.segmented import SegmentedTable, Span, within_spans
 from tradegrain.sources.tables import local_frame, read_parquet
 
 SWAP_FOLDER_KEYS = ("chain", "pool", "ingested_date")
@@ -15,6 +22,12 @@ SWAP_FOLDER_KEYS = ("chain", "pool", "ingested_date")
 # `log_id` names the delivery that a swap was decoded from. Files without it read as null.
 STORED_SWAPS = f"{RAW_SWAPS}, log_id bigint, pool string"
 
+# The writes that a swap store holds, each with the number of its files.
+Appends = dict[str, int]
+
+# Spark gives all files of one write the same id. Any other file counts as a write of its own.
+_WRITE_ID = re.compile(r".*/part-\d+-([0-9a-f-]{36})[^/]*")
+
 
 class SwapStore:
     """Every stored copy of every swap, under `chain=/pool=/ingested_date=` folders.
@@ -41,6 +54,16 @@ class SwapStore:
             return local_frame(self.spark, [], STORED_SWAPS)
         return with_chain_names(read_parquet(self.spark, self.tree(), STORED_SWAPS))
 
+    def read_beyond(self, known: Appends) -> tuple[DataFrame, Appends]:
+        """The rows of all writes but the `known` ones, whatever day they are filed under, and the writes there are now."""
+        tree = self.tree()
+        write_of = {file: _WRITE_ID.sub(r"\1", file) for file in map(unquote, self.read().inputFiles())}
+        appends = dict(Counter(write_of.values()))
+        if new_files := [file for file, write in write_of.items() if known.get(write) != appends[write]]:
+            reader = self.spark.read.schema(STORED_SWAPS).option("basePath", tree)
+            return with_chain_names(reader.parquet(*new_files)), appends
+        return local_frame(self.spark, [], STORED_SWAPS), appends
+
     def append(self, swaps: DataFrame, allow_empty: bool = False) -> None:
         """Add swaps beside the earlier files. An empty batch is taken for a mistake unless allowed."""
         if not allow_empty and swaps.isEmpty():
@@ -64,23 +87,42 @@ class BlockStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._table = PublishedTable(spark, root, ("chain",))
+        self._table = SegmentedTable(spark, root)
 
-    def read(self) -> DataFrame:
-        """All rows; an empty typed table when there are no files."""
-        blocks = self._table.read() if self._table.exists() else local_frame(self.spark, [], RAW_BLOCKS)
-        plain_folders = files.matching(self.spark, f"{self._table.root}/chain=*")
-        if not plain_folders:
+    def read(self, spans: Collection[Span] | None = None) -> DataFrame:
+        """All rows, or those within some spans; an empty typed table when there are no files."""
+        blocks = self._table.read(spans) if self._table.exists() else local_frame(self.spark, [], RAW_BLOCKS)
+        if (plain := self._plain_rows()) is None:
             return blocks
-        reader = self.spark.read.schema(f"{RAW_BLOCKS}, timestamp bigint").option("basePath", self._table.root)
-        plain = with_chain_names(reader.parquet(*plain_folders))
-        plain = with_columns(plain, block_timestamp="coalesce(block_timestamp, timestamp)").drop("timestamp")
-        replaced = [chain for (chain,) in self._table.partitions()]
-        return blocks.unionByName(plain.where(~plain["chain"].isin(replaced)))
+        return blocks.unionByName(plain if spans is None else within_spans(plain, spans))
+
+    def contents(self) -> dict[str, Span]:
+        """The store's files with their blocks. Facts can differ between two times only where these do."""
+        self._take_in_plain_rows()
+        return {name: Span(*segment[:3]) for name, segment in self._table.segments().items()}
 
     def replace_chains(self, blocks: DataFrame) -> None:
         """Replace the facts of the chains that occur in `blocks`; other chains keep their folder."""
-        self._table.replace_partitions(blocks)
+        self._table.replace_chains(blocks)
+
+    def replace_blocks(self, blocks: DataFrame) -> None:
+        """Replace the facts of the blocks that occur in `blocks`, a written table. Only changed facts are written."""
+        self._take_in_plain_rows()
+        self._table.ensure(blocks.schema)
+        near = self._table.locate(self._table.spans_of(blocks))
+        self._table.revise(rows_with_keys(near, key_table(blocks, BLOCK_KEY)), blocks)
+
+    def _plain_rows(self) -> DataFrame | None:
+        if not (folders := files.matching(self.spark, f"{self._table.root}/chain=*")):
+            return None
+        reader = self.spark.read.schema(f"{RAW_BLOCKS}, timestamp bigint").option("basePath", self._table.root)
+        plain = with_chain_names(reader.parquet(*folders))
+        plain = with_columns(plain, block_timestamp="coalesce(block_timestamp, timestamp)").drop("timestamp")
+        return plain.where(~plain["chain"].isin({segment.chain for segment in self._table.segments().values()}))
+
+    def _take_in_plain_rows(self) -> None:
+        if (plain := self._plain_rows()) is not None and not plain.isEmpty():
+            self.replace_chains(plain)
 
 
 class Quarantine:

@@ -1,12 +1,54 @@
-"""Pool and chain lists that people keep by hand in YAML."""
+"""Settings, pool lists and chain lists that people keep by hand in YAML."""
+
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradegrain.errors import ConfigError
 from tradegrain.schemas import CHAINS, POOLS
+from tradegrain.settings import DustLimits, IngestSettings
 from tradegrain.sources import files
 from tradegrain.sources.tables import local_frame
 
+# What a settings file may state, and what holds where it does not. The type of a default is the type required.
+_DEFAULTS = {
+    "data_dir": "data",
+    "checkpoint_dir": "",
+    "chunk_size": 10,
+    "lookback_blocks": 5000,
+    "confirmations": 12,
+    "window_blocks": IngestSettings.window_blocks,
+    "dust_usdc_threshold": 1.0,
+    "dust_token_threshold": 1e-6,
+}
+
+
+@dataclass(frozen=True)
+class RunSettings:
+    """The content of a settings file."""
+
+    ingest: IngestSettings
+    limits: DustLimits
+    data_dir: str
+    checkpoint_dir: str
+
+
+def read_run_settings(spark: SparkSession, location: str) -> RunSettings:
+    """Unknown settings are ignored. A relative folder counts from the parent of the folder that holds the file."""
+    stated = _read_mapping(spark, location)
+    values = {name: stated.get(name, default) for name, default in _DEFAULTS.items()}
+    for name, value in values.items():
+        wanted = type(_DEFAULTS[name])
+        if type(value) not in ((int, float) if wanted is float else (wanted,)):
+            raise ConfigError(f"{name} in {location} must be of type {wanted.__name__}, got {value!r}")
+    data_dir, checkpoint_dir = values["data_dir"], values["checkpoint_dir"] or f"{values['data_dir']}/checkpoints"
+    return RunSettings(
+        IngestSettings(values["chunk_size"], values["lookback_blocks"], values["confirmations"], values["window_blocks"]),
+        DustLimits(stable=values["dust_usdc_threshold"], token=values["dust_token_threshold"]),
+        *(files.resolved(spark, f"{location}/../..", folder) for folder in (data_dir, checkpoint_dir)),
+    )
+
 
 def read_pool_list(spark: SparkSession, location: str) -> DataFrame:
     """The entries under `pools:` as the pools table; `name` becomes `pool_name`."""
@@ -19,13 +61,23 @@ def read_chain_list(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _read_list(spark: SparkSession, location: str, section: str, name_column: str, schema: str) -> DataFrame:
+    content = _read_mapping(spark, location)
+    try:
+        return local_frame(spark, ({name_column: entry.get("name"), **entry} for entry in content[section]), schema)
+    except (AttributeError, KeyError, OverflowError, TypeError, ValueError) as error:
+        raise ConfigError(f"{location} holds no valid list of {section}: {error}") from error
+
+
+def _read_mapping(spark: SparkSession, location: str) -> dict[str, Any]:
     try:
         import yaml
     except ImportError as error:
         raise ConfigError("reading YAML needs the PyYAML package") from error
 
     try:
-        entries = yaml.safe_load(files.read_text(spark, location))[section]
-        return local_frame(spark, ({name_column: entry.get("name"), **entry} for entry in entries), schema)
-    except (yaml.YAMLError, AttributeError, KeyError, TypeError, ValueError) as error:
-        raise ConfigError(f"{location} holds no valid list of {section}: {error}") from error
+        content = yaml.safe_load(files.read_text(spark, location))
+    except yaml.YAMLError as error:
+        raise ConfigError(f"{location} is not valid YAML: {error}") from error
+    if not isinstance(content, dict | None):
+        raise ConfigError(f"{location} holds no names with values")
+    return content or {}

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
 No job drops a late row, so none has a watermark, and each ends with the rows of its batch twin whatever
-the order of arrival. The work of a batch grows with the batch and the segments it touches, not with
-the history. Every write can be repeated, which makes a restart in the middle of a batch harmless.
+the order of arrival. A batch reads the stored rows near its own blocks, and writes its new rows and the segments
+in which a row changes. Every write can be repeated, which makes a restart in the middle of a batch harmless.
 """

@@ -11,8 +11,8 @@ from tradegrain.ingest.decode import decode_logs
 from tradegrain.operators.groups import find_groupings
 from tradegrain.plans import flags
 from tradegrain.schemas import BLOCK_KEY, SWAP_KEY
-from tradegrain.sources.segmented import Segment, SegmentedTable
-from tradegrain.streaming.winners import WinnerJob, log_places
+from tradegrain.sources.segmented import SegmentedTable, Span
+from tradegrain.streaming.winners import WinnerJob
 
 # Per chain, the highest block that is final.
 FinalBlocks = dict[str, int]
@@ -31,7 +31,7 @@ class FinalBlockFlags(WinnerJob):
         self._swaps.ensure(copies.schema)
         self._published.ensure(_judged(self._swaps.read(())).schema)
         confirmations = dict(pools.selectExpr("chain", "confirmations").distinct().collect())
-        return [self._follow(copies, log_places(logs), partial(self._publish, confirmations))]
+        return [self._follow(copies, partial(self._publish, confirmations))]
 
     def read(self) -> DataFrame:
         return self._published.read()
@@ -40,23 +40,15 @@ class FinalBlockFlags(WinnerJob):
     def _published(self) -> SegmentedTable:
         return self._table_like_swaps("flags")
 
-    def _publish(self, confirmations: dict[str, int], changed: set[Segment]) -> None:
+    def _publish(self, confirmations: dict[str, int], changed: list[Span]) -> None:
         before: FinalBlocks = self._published.notes().get("final_blocks", {})
         final = dict(before)
-        for chain, newest in self._swaps.read(changed).groupBy("chain").max("block_number").collect():
-            final[chain] = max(newest - confirmations[chain], before.get(chain, -1))
-        segments = changed | self._newly_final(before, final)
-        is_final = [f"(chain = {text(chain)} AND block_number <= {block})" for chain, block in final.items()]
-        swaps = self._swaps.read(segments).where(" OR ".join(["false", *is_final]))
-        self._published.replace_segments(_judged(swaps), segments, final_blocks=final)
-
-    def _newly_final(self, before: FinalBlocks, now: FinalBlocks) -> set[Segment]:
-        width = self._swaps.segment_blocks
-        return {
-            (chain, number)
-            for chain, number in self._swaps.segments()
-            if before.get(chain, -1) < now[chain] and before.get(chain, -1) // width <= number <= now[chain] // width
-        }
+        for chain, _, newest in changed:
+            final[chain] = max(newest - confirmations[chain], final.get(chain, -1))
+        newly_final = [Span(chain, before.get(chain, -1) + 1, block) for chain, block in final.items()]
+        cut = (Span(chain, first, min(last, final[chain])) for chain, first, last in changed + newly_final)
+        if spans := [span for span in cut if span.first_block <= span.last_block]:
+            self._published.revise(self._published.locate(spans), _judged(self._swaps.read(spans)), final_blocks=final)
 
 
 def _judged(swaps: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from tradegrain.ingest.config import PoolConfig
 from tradegrain.ingest.decode import decode_logs
 from tradegrain.ingest.headers import type_headers, winning_headers
 from tradegrain.operators.groups import Lookup, find_groupings
+from tradegrain.operators.joins import rows_with_keys
 from tradegrain.schemas import BLOCK_KEY
 from tradegrain.sources.segmented import SegmentedTable
 from tradegrain.streaming.runner import SegmentedJob
@@ -21,7 +22,7 @@ class SwapsWithHeaders(SegmentedJob):
     """Every swap delivery with its block's winning header, or with nulls until one lands.
 
     Spark's own stream-stream join cannot revise a row and gives up on a late partner. Here both sides
-    wait in segmented tables instead, and a batch joins again the segments that either side touched.
+    wait in segmented tables instead, and a batch joins again the blocks that either side touched.
     """
 
     def start(self, logs: DataFrame, config: PoolConfig, headers: DataFrame) -> list[StreamingQuery]:
@@ -40,13 +41,13 @@ class SwapsWithHeaders(SegmentedJob):
         return self._table_like_swaps("headers")
 
     def _apply(self, arrivals: DataFrame, _batch_id: int) -> None:
-        segments = self._swaps.segments_of(arrivals)
-        new_headers = arrivals.where("header_id IS NOT NULL").selectExpr(*_HEADER_COLUMNS)
-        self._headers.replace_segments(winning_headers(new_headers.unionByName(self._headers.read(segments))), segments)
-
-        new_swaps = arrivals.where("log_id IS NOT NULL")
-        earlier = self._swaps.read(segments).join(new_swaps, "log_id", "left_anti")
-        swaps = new_swaps.unionByName(earlier).selectExpr(*_SWAP_COLUMNS)
+        spans, blocks = self._swaps.spans_of(arrivals), arrivals.select(*BLOCK_KEY)
+        old_headers = rows_with_keys(self._headers.locate(spans), blocks)
+        new_headers = arrivals.where("header_id IS NOT NULL").select(*_HEADER_COLUMNS)
+        self._headers.revise(old_headers, winning_headers(new_headers.union(old_headers.select(*_HEADER_COLUMNS))))
+
+        old_swaps = rows_with_keys(self._swaps.locate(spans), blocks)
+        # A batch that is run again finds its own swaps among the stored ones.
+        swaps = arrivals.where("log_id IS NOT NULL").select(*_SWAP_COLUMNS).union(old_swaps.select(*_SWAP_COLUMNS))
         (by_block,) = find_groupings(swaps, ["log_id"], BLOCK_KEY)
-        joined = by_block.attach(swaps, Lookup(self._headers.read(segments)))
-        self._swaps.replace_segments(joined.selectExpr(*arrivals.columns), segments)
+        self._swaps.revise(old_swaps, by_block.attach(swaps.distinct(), Lookup(self._headers.read(spans))))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tradegrain.session import default_settings
 from tradegrain.sources.scratch import materialize, scratch_scope
-from tradegrain.sources.segmented import DEFAULT_SEGMENT_BLOCKS, SegmentedTable
+from tradegrain.sources.segmented import DEFAULT_SEGMENT_ROWS, SegmentedTable
 
 _STATE = "spark.sql.streaming.stateStore"
 
@@ -67,18 +67,18 @@ class StreamJob:
 
 
 class SegmentedJob(StreamJob):
-    """A job that keeps its swaps in a segmented table, of which a batch rewrites only what it touches."""
+    """A job that keeps its swaps in a segmented table, of which a batch rewrites only what it changes."""
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         interval: str | None = None,
-        segment_blocks: int = DEFAULT_SEGMENT_BLOCKS,
+        segment_rows: int = DEFAULT_SEGMENT_ROWS,
     ):
         super().__init__(spark, folder, interval)
-        self._swaps = SegmentedTable(spark, f"{folder}/swaps", segment_blocks)
+        self._swaps = SegmentedTable(spark, f"{folder}/swaps", segment_rows)
 
     def _table_like_swaps(self, name: str) -> SegmentedTable:
-        """Another table of the job, with the same segments."""
-        return SegmentedTable(self.spark, f"{self.folder}/{name}", self._swaps.segment_blocks)
+        """Another table of the job, with segments of the same size."""
+        return SegmentedTable(self.spark, f"{self.folder}/{name}", self._swaps.segment_rows)

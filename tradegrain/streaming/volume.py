@@ -1,20 +1,19 @@
 """Volume tables that stay exact when a swap's winning copy changes."""
 
-from collections.abc import Collection
-from dataclasses import replace
+from collections.abc import Collection, Iterable
 from functools import cached_property, partial
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tradegrain.functions.measures import volume_total
-from tradegrain.functions.sql import named, one_of, with_columns
+from tradegrain.functions.sql import named, with_columns
 from tradegrain.functions.times import block_time, utc_hour
 from tradegrain.ingest.config import PoolConfig
 from tradegrain.ingest.decode import decode_logs
 from tradegrain.ingest.headers import decode_headers
-from tradegrain.operators.groups import find_groupings
+from tradegrain.operators.groups import GroupFacts, find_groupings
+from tradegrain.operators.joins import key_table, rows_with_keys
 from tradegrain.plans import flags
 from tradegrain.plans.marts import MART_KEY, VOLUME_MEASURES
 from tradegrain.plans.pricing import price_swaps
@@ -22,80 +21,57 @@ from tradegrain.plans.staging import COPY_RANK, type_swaps, winning_copies
 from tradegrain.schemas import BLOCK_KEY, SWAP_KEY, TRANSACTION_KEY
 from tradegrain.settings import DustLimits
 from tradegrain.sources.published import PublishedTable
-from tradegrain.sources.segmented import Segment, SegmentedTable
-from tradegrain.streaming.winners import WinnerJob, log_places
+from tradegrain.sources.scratch import materialize, scratch_scope
+from tradegrain.sources.segmented import STORED_AT, SegmentedTable, Span
+from tradegrain.sources.tables import local_frame
+from tradegrain.streaming.winners import WinnerJob
 
 
-class SegmentRollup:
-    """Totals per key, stored together with each segment's part of them.
+class VolumeMart(WinnerJob):
+    """`volume_by_protocol` over a stream of stored swaps.
 
-    A batch replaces the parts of the segments that it changed and adds the parts up again. Nothing is
-    ever subtracted, so sums do not drift and extremes stay right when a swap moves.
+    The mart is stored with the part that each file of the swap table has in it. A batch sums its new files and
+    adds all parts up again. Nothing is ever subtracted, so sums do not drift and extremes stay right.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: tuple[str, ...], combiners: dict[str, str]):
-        self._table = PublishedTable(spark, root)
-        self._keys = keys
-        self._combined = {name: f"{combiner}({name})" for name, combiner in combiners.items()}
-
-    def ensure(self, parts: DataFrame) -> None:
-        self._table.ensure(parts.selectExpr(*self._keys, "segment", *self._combined).schema)
-
-    def read(self) -> DataFrame:
-        return self._table.read().where("segment IS NULL").drop("segment")
-
-    def notes(self) -> dict[str, Any]:
-        return self._table.notes()
-
-    def update(self, parts: DataFrame, segments: Collection[Segment]) -> None:
-        """Make `parts` the parts of the given segments."""
-        replaced = one_of("concat(segment, ':', chain)", (f"{number}:{chain}" for chain, number in segments))
-        self.rebuild(self._table.read().where(f"segment IS NOT NULL AND NOT {replaced}").unionByName(parts))
-
-    def rebuild(self, parts: DataFrame, **notes: Any) -> None:
-        """Make `parts` the parts of all segments."""
-        levels = [[*self._keys, "segment"], list(self._keys)]
-        self._table.replace(parts.groupingSets(levels, *levels[0]).agg(*named(**self._combined)), **notes)
-
-
-class VolumeMart(WinnerJob):
-    """`volume_by_protocol` over a stream of stored swaps."""
+    _COMBINERS = dict.fromkeys(VOLUME_MEASURES, "sum") | {"min_block": "min", "max_block": "max"}
 
     def start(self, raw_swaps: DataFrame, limits: DustLimits = DustLimits()) -> list[StreamingQuery]:
         values = ("protocol", *flags.PEERS, "direction", "volume_quote_stable", f"{flags.is_dust(limits)} AS is_dust")
         unjudged = "boolean(NULL) AS is_self_churn"
         copies = price_swaps(type_swaps(raw_swaps)).selectExpr(*SWAP_KEY, *COPY_RANK, *values, unjudged)
-        self._swaps.ensure(copies.schema)
-        self._mart.ensure(self._parts(()))
-        return [self._follow(copies, raw_swaps, self._update)]
+        self._swaps.ensure(copies.schema, **limits.as_notes())
+        limits.require_same(self._swaps.notes())
+        self._mart.ensure(self._parts(()).schema)
+        return [self._follow(copies, self._update)]
 
     def read(self) -> DataFrame:
-        return self._mart.read()
+        return self._mart.read().where("segment IS NULL").drop("segment")
 
     @cached_property
-    def _mart(self) -> SegmentRollup:
-        combiners = dict.fromkeys(VOLUME_MEASURES, "sum") | {"min_block": "min", "max_block": "max"}
-        return SegmentRollup(self.spark, f"{self.folder}/mart", MART_KEY, combiners)
+    def _mart(self) -> PublishedTable:
+        return PublishedTable(self.spark, f"{self.folder}/mart")
 
     def _merge(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        """Judge self-churn anew in the transactions that gained a row, which lie wholly within these segments.
-
-        Any other transaction may reach beyond them, and so keeps its verdicts.
-        """
+        """Judge self-churn anew in all these transactions."""
         copies = stored.unionByName(arrived)
         (by_transaction,) = find_groupings(copies, SWAP_KEY, TRANSACTION_KEY)
-        facts = replace(flags.TRANSACTION_FACTS, totals={"gained_row": "bool_or(is_self_churn IS NULL)"})
-        # A judged row beats its exact replay, which therefore gains its transaction nothing.
+        # Hot transactions are read twice, so even an exact replay must lose the same way each time.
         winners = partial(winning_copies, rank=(*COPY_RANK, "is_self_churn"))
-        trades = by_transaction.attach(copies, facts, reduce=winners)
-        judged = with_columns(trades, is_self_churn=f"IF(gained_row, {flags.IS_SELF_CHURN}, is_self_churn)")
-        return judged.selectExpr(*copies.columns)
-
-    def _update(self, segments: Collection[Segment]) -> None:
-        self._mart.update(self._parts(segments), segments)
-
-    def _parts(self, segments: Collection[Segment]) -> DataFrame:
-        trades = with_columns(self._swaps.read(segments), is_clean=flags.IS_CLEAN, segment=self._swaps.segment_sql)
+        trades = by_transaction.attach(copies, flags.TRANSACTION_FACTS, reduce=winners)
+        return with_columns(trades, is_self_churn=flags.IS_SELF_CHURN)
+
+    def _update(self, _changed: list[Span]) -> None:
+        current, summed = self._swaps.segments().keys(), set(self._mart.notes().get("segments", ()))
+        unchanged = local_frame(self.spark, ({"segment": name} for name in current & summed), "segment string")
+        parts = rows_with_keys(self._mart.read(), unchanged).unionByName(self._parts(current - summed))
+        levels = [[*MART_KEY, "segment"], list(MART_KEY)]
+        combined = {name: f"{combiner}({name})" for name, combiner in self._COMBINERS.items()}
+        self._mart.replace(parts.groupingSets(levels, *levels[0]).agg(*named(**combined)), segments=sorted(current))
+
+    def _parts(self, segments: Iterable[str]) -> DataFrame:
+        stored = self._swaps.locate_segments(segments)
+        trades = with_columns(stored, is_clean=flags.IS_CLEAN, segment=f"{STORED_AT}.segment")
         return trades.groupBy(*MART_KEY, "segment").agg(*named(**VOLUME_MEASURES))
 
 
@@ -103,7 +79,8 @@ class HourlyVolume(WinnerJob):
     """Trades, dust and dollar volume per chain, protocol and UTC hour of block time.
 
     The headers are taken as they are when the job starts. A swap whose block has no time is left out,
-    until the job is started with a header for it.
+    until the job is started with a header for it. An hour is stored at its first block, and a batch sums anew
+    only the hours in which its swaps lie or lay.
     """
 
     _HOUR_KEY = (*MART_KEY, "hour_start")
@@ -115,35 +92,44 @@ class HourlyVolume(WinnerJob):
         priced = price_swaps(type_swaps(decode_logs(logs, config.frozen_pools())))
         values = ("block_number", "log_id", "protocol", "volume_quote_stable", f"{flags.is_dust(limits)} AS is_dust")
         copies = priced.selectExpr(*SWAP_KEY, *values)
-        self._swaps.ensure(copies.schema)
+        self._swaps.ensure(copies.schema, **limits.as_notes())
+        limits.require_same(self._swaps.notes())
         self._take_in(headers)
-        return [self._follow(copies, log_places(logs), self._update)]
+        return [self._follow(copies, self._update)]
 
     def read(self) -> DataFrame:
-        return self._hours.read()
+        return self._hours.read().drop("block_number")
 
     @cached_property
     def _block_hours(self) -> SegmentedTable:
         return self._table_like_swaps("block_hours")
 
     @cached_property
-    def _hours(self) -> SegmentRollup:
-        return SegmentRollup(self.spark, f"{self.folder}/hours", self._HOUR_KEY, dict.fromkeys(self._MEASURES, "sum"))
+    def _hours(self) -> SegmentedTable:
+        return self._table_like_swaps("hours")
 
     def _take_in(self, headers: DataFrame) -> None:
         """Store each block's hour and place the known swaps anew, unless the last start had the same deliveries."""
         (deliveries,) = headers.selectExpr("coalesce(bit_xor(xxhash64(header_id)), 0)").first()
-        if self._hours.notes().get("header_deliveries") != deliveries:
-            hour = f"{utc_hour(block_time('block_timestamp'))} AS hour_start"
-            block_hours = decode_headers(headers).selectExpr(*BLOCK_KEY, hour)
-            self._block_hours.replace(block_hours.where("hour_start IS NOT NULL"))
-            self._hours.rebuild(self._parts(self._swaps.segments()), header_deliveries=deliveries)
-
-    def _update(self, segments: Collection[Segment]) -> None:
-        self._hours.update(self._parts(segments), segments)
-
-    def _parts(self, segments: Collection[Segment]) -> DataFrame:
+        if self._hours.notes().get("header_deliveries") == deliveries:
+            return
+        hour = f"{utc_hour(block_time('block_timestamp'))} AS hour_start"
+        with scratch_scope(self.spark):
+            timed = materialize(decode_headers(headers).selectExpr(*BLOCK_KEY, hour).where("hour_start IS NOT NULL"))
+            (by_hour,) = find_groupings(timed, BLOCK_KEY, ["hour_start", "chain"])
+            ends = GroupFacts(totals={"first_block": "min(block_number)", "last_block": "max(block_number)"})
+            self._block_hours.replace(by_hour.attach(timed, ends), places=timed)
+            hours = self._summed(self._swaps.read(), self._block_hours.read())
+            self._hours.replace(hours, places=timed, header_deliveries=deliveries)
+
+    def _update(self, changed: Collection[Span]) -> None:
+        hours = key_table(self._block_hours.read(changed), ["chain", "hour_start", "first_block", "last_block"])
+        spans, hour_keys = self._hours.spans_of(hours, "first_block", "last_block"), hours.select("hour_start", "chain")
+        summed = self._summed(self._swaps.read(spans), rows_with_keys(self._block_hours.read(spans), hour_keys))
+        self._hours.revise(rows_with_keys(self._hours.locate(spans), hour_keys), summed)
+
+    def _summed(self, swaps: DataFrame, block_hours: DataFrame) -> DataFrame:
         """Summed per block before the join, so that a crowded block cannot skew it."""
-        blocks = self._swaps.read(segments).groupBy(*BLOCK_KEY, "protocol").agg(*named(**self._MEASURES))
-        timed = blocks.join(self._block_hours.read(segments), list(BLOCK_KEY))
-        return timed.selectExpr(*self._HOUR_KEY, f"{self._swaps.segment_sql} AS segment", *self._MEASURES)
+        blocks = swaps.groupBy(*BLOCK_KEY, "protocol").agg(*named(**self._MEASURES)).join(block_hours, list(BLOCK_KEY))
+        hours = blocks.groupBy(*self._HOUR_KEY, *named(block_number="first_block"))
+        return hours.agg(*named(**{name: f"sum({name})" for name in self._MEASURES}))

@@ -6,69 +6,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tradegrain.functions.sql import named, struct_of
-from tradegrain.functions.words import hex_quantity
 from tradegrain.ingest.config import PoolConfig
 from tradegrain.ingest.decode import decode_logs
+from tradegrain.operators.joins import rows_with_keys
 from tradegrain.plans.staging import winning_copies
-from tradegrain.schemas import SWAP_KEY
-from tradegrain.sources.segmented import Segment
+from tradegrain.schemas import SWAP_KEY, TRANSACTION_KEY
+from tradegrain.sources.segmented import Span
 from tradegrain.streaming.runner import SegmentedJob
 
 
-def log_places(logs: DataFrame) -> DataFrame:
-    """The transaction and block of every log, without the cost of decoding it."""
-    block_number = hex_quantity("block_number_hex")
-    return logs.selectExpr("chain", "transaction_hash AS tx_hash", f"{block_number} AS block_number")
-
-
 class WinnerJob(SegmentedJob):
     """A job whose swap table has one row per swap.
 
-    Spark's state holds no rows, only the first and last segment in which each transaction was seen. A
-    batch therefore knows where the swaps that it supersedes or joins are stored, without searching the table.
+    Spark's state holds no rows, only the first and last block in which each transaction had a swap. A batch
+    therefore knows where the swaps that it supersedes or joins are stored, without searching the table.
     """
 
     def _merge(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The new content of the segments that a batch touches."""
+        """The new rows of the batch's transactions, from all that were stored of them and those that arrived."""
         return winning_copies(stored.unionByName(arrived))
 
-    def _follow(
-        self, copies: DataFrame, places: DataFrame, on_change: Callable[[set[Segment]], None] | None = None
-    ) -> StreamingQuery:
-        """Merge each batch of copies into the swap table, and tell `on_change` which segments that touched.
-
-        `places` comes from the same source and holds the chain, transaction and block of at least every copy.
-        """
+    def _follow(self, copies: DataFrame, on_change: Callable[[list[Span]], None] | None = None) -> StreamingQuery:
+        """Merge each batch of copies into the swap table, and tell `on_change` in which blocks swaps may differ."""
 
         def apply(batch: DataFrame, batch_id: int) -> None:
+            spans = self._swaps.spans_of(batch, "block_number", "coalesce(last_block, block_number)")
             # A batch that is run again after a stop is not merged twice.
-            if self._swaps.notes().get("batch_id") != batch_id:
-                segments = self._touched(batch)
-                arrived = batch.where("first_segment IS NULL").drop("first_segment", "last_segment")
-                merged = self._merge(self._swaps.read(segments), arrived)
-                self._swaps.replace_segments(merged, segments, batch_id=batch_id, touched=sorted(segments))
-            if on_change and (touched := self._swaps.notes()["touched"]):
-                on_change(set(map(tuple, touched)))
-
-        return self._for_each_batch(copies.unionByName(self._spans(places), allowMissingColumns=True), apply)
-
-    def _spans(self, places: DataFrame) -> DataFrame:
-        """A stream of the transactions that were seen again and span segments. A shared hash only widens a span."""
-        segment = self._swaps.segment_sql
-        transactions = places.groupBy("chain", *named(transaction="xxhash64(tx_hash)"))
-        spans = transactions.agg(*named(first_segment=f"min({segment})", last_segment=f"max({segment})"))
-        return spans.where("first_segment < last_segment").drop("transaction")
-
-    def _touched(self, batch: DataFrame) -> set[Segment]:
-        """The segments of the batch's copies, and the stored ones within its spans."""
-        ends = [f"coalesce({end}, {self._swaps.segment_sql})" for end in ("first_segment", "last_segment")]
-        stored, touched = self._swaps.segments(), set()
-        for chain, first, last in batch.selectExpr("chain", *ends).distinct().collect():
-            if first == last:
-                touched.add((chain, first))
-            else:
-                touched.update(segment for segment in stored if (chain, first) <= segment <= (chain, last))
-        return touched
+            if spans and self._swaps.notes().get("batch_id") != batch_id:
+                arrived = batch.where("last_block IS NULL").drop("last_block")
+                stored = rows_with_keys(self._swaps.locate(spans), arrived.select(*TRANSACTION_KEY))
+                self._swaps.revise(stored, self._merge(stored.select(arrived.columns), arrived), batch_id=batch_id)
+            if spans and on_change:
+                on_change(spans)
+
+        return self._for_each_batch(copies.unionByName(_reaches(copies), allowMissingColumns=True), apply)
+
+
+def _reaches(copies: DataFrame) -> DataFrame:
+    """A stream of the transactions that were seen again and reach from `block_number` to a higher `last_block`.
+
+    Transactions that share a hash only widen each other's reach.
+    """
+    transactions = copies.groupBy("chain", *named(transaction="xxhash64(tx_hash)"))
+    reaches = transactions.agg(*named(first_block="min(block_number)", last_block="max(block_number)"))
+    return reaches.where("first_block < last_block").selectExpr("chain", "first_block AS block_number", "last_block")
 
 
 class CurrentSwaps(WinnerJob):
@@ -80,7 +61,7 @@ class CurrentSwaps(WinnerJob):
         swaps = decode_logs(logs, config.frozen_pools())
         copies = swaps.selectExpr(*SWAP_KEY, "block_number", "log_id", *self._VALUES, "1L AS deliveries")
         self._swaps.ensure(copies.schema)
-        return [self._follow(copies, log_places(logs))]
+        return [self._follow(copies)]
 
     def read(self) -> DataFrame:
         place = ("chain", "tx_hash", "log_index", "log_id", "block_number")

@@ -9,6 +9,7 @@ from tradegrain.ingest.config import PoolConfig
 from tradegrain.ingest.decode import decode_logs
 from tradegrain.ingest.headers import decode_headers, type_headers
 from tradegrain.operators.groups import Lookup, find_groupings
+from tradegrain.operators.ranking import first_row
 from tradegrain.schemas import BLOCK_KEY, SWAP_KEY
 from tradegrain.sources.scratch import materialize
 
@@ -31,25 +32,43 @@ def duplicate_swaps(raw_swaps: DataFrame) -> DataFrame:
     return with_columns(swaps.where("copies > 1"), kind="IF(block_count > 1, 'reorg', 'replay')")
 
 
-def reorg_depths(raw_swaps: DataFrame, chains: DataFrame) -> DataFrame:
-    """Per chain, how many swaps moved by how many blocks, set against the confirmations that ingest waits for.
+def remined_swaps(raw_swaps: DataFrame, chains: DataFrame) -> DataFrame:
+    """Per chain, the stored swaps that were mined again in a higher block, beside the confirmations it waits for.
 
-    `chains` comes from `known_chains`. Moves beyond the confirmations suggest that the wait is too short.
+    Ingest stores only blocks that have passed the wait, so every such swap shows that the wait was too short.
+    How far a swap moved is not the depth of the reorganisation. `chains` comes from `known_chains`, and a chain
+    without such swaps has a row too.
     """
-    moved = duplicate_swaps(raw_swaps).where("kept_block > min_block")
-    depths = moved.groupBy("chain", *named(depth="kept_block - min_block")).agg(*named(swaps="count(*)"))
-    return depths.join(chains, "chain", "left").selectExpr(
-        "chain", "depth", "swaps", "confirmations", "depth > confirmations AS beyond_confirmations"
+    swaps = raw_swaps.groupBy(*SWAP_KEY).agg(*named(blocks_moved="max(block_number) - min(block_number)"))
+    # A row without a swap keeps each configured chain in the result.
+    per_chain = swaps.unionByName(chains.select("chain"), allowMissingColumns=True).groupBy("chain").agg(
+        *named(
+            swaps="count(blocks_moved)",
+            remined_swaps="count_if(blocks_moved > 0)",
+            mean_blocks_moved="avg(nullif(blocks_moved, 0))",
+            max_blocks_moved="max(nullif(blocks_moved, 0))",
+        )
+    )
+    return per_chain.join(chains, "chain", "left").selectExpr(
+        "chain",
+        "confirmations",
+        "swaps",
+        "remined_swaps",
+        "try_divide(remined_swaps, swaps) AS remined_share",
+        "mean_blocks_moved",
+        "max_blocks_moved",
     )
 
 
 def landing_delays(logs: DataFrame, config: PoolConfig, headers: DataFrame) -> DataFrame:
     """Per chain and UTC day of block time, how long after their block the swaps first landed.
 
-    This tells how long a day's figures keep changing. Swaps whose block has no time are left out.
+    This tells how long a day's figures keep changing. Each swap counts once, with the first delivery from the
+    block that it was finally mined in. Swaps whose block has no time are left out.
     """
     deliveries = decode_logs(logs, config.pool_lookup(), "fetched_at")
-    firsts = materialize(deliveries.groupBy(*SWAP_KEY, "block_number").agg(*named(landed="min(fetched_at)")))
+    arrivals = deliveries.selectExpr(*SWAP_KEY, "block_number", "fetched_at AS landed")
+    firsts = materialize(first_row(arrivals, SWAP_KEY, ["block_number DESC", "landed"]))
     times = decode_headers(headers).selectExpr(*BLOCK_KEY, f"{block_time('block_timestamp')} AS mined")
     (by_block,) = find_groupings(firsts, SWAP_KEY, BLOCK_KEY)
     timed = by_block.attach(firsts, Lookup(times)).where("mined IS NOT NULL")
@@ -75,13 +94,17 @@ def unenriched_blocks(raw_swaps: DataFrame, raw_blocks: DataFrame, headers: Data
     )
 
 
+def claimed_swaps(logs: DataFrame, config: PoolConfig, checkpoints: DataFrame) -> DataFrame:
+    """The decoded logs that lie at or before their pool's checkpoint, and so should have been stored."""
+    pools = config.pool_lookup(_checkpointed_pools(config, checkpoints))
+    return decode_logs(logs, pools, "last_block").where("block_number <= last_block").drop("last_block")
+
+
 def store_gaps(raw_swaps: DataFrame, logs: DataFrame, config: PoolConfig, checkpoints: DataFrame) -> DataFrame:
     """Per active pool with a checkpoint: the swaps it claims as ingested, and those the store lacks."""
-    key = list(SWAP_KEY)
-    pools = config.active_pools().join(highest_checkpoints(checkpoints), "pool_address")
+    key, pools = list(SWAP_KEY), _checkpointed_pools(config, checkpoints)
     covered = (
-        decode_logs(logs, config.pool_lookup(pools), "last_block")
-        .where("block_number <= last_block")
+        claimed_swaps(logs, config, checkpoints)
         .groupBy(*key, "pool_address")
         .agg(*named(lowest="min(block_number)", highest="max(block_number)"))
     )
@@ -103,3 +126,7 @@ def store_gaps(raw_swaps: DataFrame, logs: DataFrame, config: PoolConfig, checkp
         "first_missing_block",
         "last_missing_block",
     )
+
+
+def _checkpointed_pools(config: PoolConfig, checkpoints: DataFrame) -> DataFrame:
+    return config.active_pools().join(highest_checkpoints(checkpoints), "pool_address")

@@ -13,7 +13,8 @@ from tradegrain.plans.staging import stage_blocks, stage_swaps
 from tradegrain.plans.trades import canonical_trades
 from tradegrain.session import concurrently
 from tradegrain.settings import DustLimits
-from tradegrain.sources.published import TableSet
+from tradegrain.sources.published import Draft, TableSet
+from tradegrain.warehouse.incremental import IncrementalTrades
 
 log = logging.getLogger(__name__)
 
@@ -46,21 +47,43 @@ def build_marts(
     """
     views = register_views(raw_swaps, raw_blocks, limits)
     draft = marts.draft()
-    trades = draft.write("trades", views["trades"])
+    _finish(draft, views["staged_swaps"], draft.write("trades", views["trades"]), limits, strict)
+    return marts.read()
+
+
+def marts_over(trades: IncrementalTrades, marts: TableSet, strict: bool = False) -> None:
+    """Like `build_marts`, but 'trades' links to the files of a stored trade table, which are not written again.
+
+    Marts that already describe these very files stay as they are.
+    """
+    parts = trades.parts()
+    if marts.exists() and marts.parts()["trades"].paths == parts.paths:
+        _report(marts.read()["checks"], strict)
+        return
+    draft = marts.draft()
+    linked = draft.link("trades", parts)
+    # The trade table has the keys and protocols of the staged swaps, which are all that their checks read.
+    _finish(draft, linked, linked, trades.limits, strict)
+
+
+def _finish(draft: Draft, staged_swaps: DataFrame, trades: DataFrame, limits: DustLimits, strict: bool) -> None:
     volume, signals = concurrently(
-        marts.spark,
+        trades.sparkSession,
         lambda: draft.write("volume_by_protocol", volume_by_protocol(trades)),
         lambda: draft.write("orderflow_signals", orderflow_signals(trades)),
     )
     checks = run_checks(
-        stage_swaps=views["staged_swaps"], canonical_trades=trades, volume_by_protocol=volume, orderflow_signals=signals
+        stage_swaps=staged_swaps, canonical_trades=trades, volume_by_protocol=volume, orderflow_signals=signals
     )
-    if failures := describe_failures(draft.write("checks", checks)):
+    _report(draft.write("checks", checks), strict)
+    draft.publish(**limits.as_notes())
+
+
+def _report(checks: DataFrame, strict: bool) -> None:
+    if failures := describe_failures(checks):
         if strict:
             raise ChecksFailed(failures)
         log.warning("failed checks: %s", failures)
-    draft.publish()
-    return marts.read()
 
 
 def reconcile_marts(tables: dict[str, DataFrame]) -> DataFrame:

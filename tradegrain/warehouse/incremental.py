@@ -1,100 +1,121 @@
-"""A stored trade table that follows the swap store without being rebuilt."""
+"""A stored trade table that follows the swap and block stores without being rebuilt."""
 
+from collections.abc import Callable, Collection
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from tradegrain.functions.sql import named
-from tradegrain.operators.groups import Lookup, find_groupings
-from tradegrain.operators.joins import key_table
+from tradegrain.operators.groups import find_groupings
+from tradegrain.operators.joins import key_table, lookup_side, rows_with_keys
 from tradegrain.plans.pricing import price_swaps
 from tradegrain.plans.staging import stage_blocks, type_swaps
 from tradegrain.plans.trades import as_canonical, canonical_trades, flag_blocks, flag_transactions
 from tradegrain.schemas import BLOCK_KEY, SWAP_KEY, TRANSACTION_KEY
 from tradegrain.settings import DustLimits
+from tradegrain.sources.published import Parts
 from tradegrain.sources.scratch import materialize, scratch_scope
-from tradegrain.sources.segmented import Segment, SegmentedTable
+from tradegrain.sources.segmented import SegmentedTable, Span
+from tradegrain.sources.stores import BlockStore, SwapStore
 
 # Kept beside each trade, so that a later copy can be ranked against the one it was built from.
 _COPY_COLUMNS = ("log_id", "ingested_date")
 
-_POOL_BLOCK = [*BLOCK_KEY, "pool_address"]
+# Gives at least the stored block facts within some spans, or all of them for None.
+_BlockReader = Callable[[Collection[Span] | None], DataFrame]
 
 
 class IncrementalTrades:
-    """The canonical trades in a segmented table, with the last ingest day that they include.
+    """The canonical trades in a segmented table, with the dust limits and the inputs that they were built from.
 
-    The rows and that day are published together, and copies compete by rank rather than by arrival.
-    An update can therefore be repeated, or run again after a stop, with the same result.
+    Rows and notes are published together, and copies compete by rank rather than by arrival. An update can
+    therefore be repeated, or run again after a stop, with the same result.
     """
 
     def __init__(self, table: SegmentedTable, limits: DustLimits = DustLimits()):
         self._table = table
-        self._limits = limits
+        self.limits = limits
 
     def read(self) -> DataFrame:
         return self._table.read().drop(*_COPY_COLUMNS)
 
+    def parts(self) -> Parts:
+        return self._table.parts(without=_COPY_COLUMNS)
+
     def last_ingest_day(self) -> date | None:
         day = self._table.notes().get("last_ingest_day")
         return date.fromisoformat(day) if day else None
 
-    def catch_up(self, raw_swaps: DataFrame, raw_blocks: DataFrame) -> None:
-        """Apply what both stores gained. The last ingest day is taken again, because it may have grown."""
-        day = self.last_ingest_day()
-        self.apply(raw_swaps.where(f"ingested_date >= DATE '{day}'") if day else raw_swaps, raw_blocks)
-        if day:
-            self.apply_block_facts(raw_blocks)
+    def require_same_limits(self) -> None:
+        self.limits.require_same(self._table.notes())
+
+    def catch_up(self, swaps: SwapStore, blocks: BlockStore, rebuild: bool = False) -> None:
+        """Apply the files that both stores gained, whatever ingest day they are filed under.
+
+        `rebuild` starts afresh from all of them, which is the way to change the dust limits.
+        """
+        known = {} if rebuild else self._table.notes()
+        self.limits.require_same(known)
+        new_swaps, appends = swaps.read_beyond(known.get("appends", {}))
+        earlier_blocks = known.get("block_files", {})
+        block_files = {name: list(span) for name, span in blocks.contents().items()}
+        either = earlier_blocks | block_files
+        restated = {Span(*either[name]) for name in earlier_blocks.keys() ^ block_files.keys()}
+        if restated or appends != known.get("appends"):
+            self._update(new_swaps, blocks.read, restated, rebuild, appends=appends, block_files=block_files)
 
     def apply(self, new_swaps: DataFrame, raw_blocks: DataFrame) -> None:
         """Add stored swaps of any kind: new ones, replays, late ones, or copies in a higher block."""
+        self.require_same_limits()
+        self._update(new_swaps, lambda _spans: raw_blocks, restated=(), rebuild=False)
+
+    def _update(
+        self, new_swaps: DataFrame, blocks_in: _BlockReader, restated: Collection[Span], rebuild: bool, **notes: Any
+    ) -> None:
         newest = new_swaps.agg(*named(day="max(ingested_date)")).first()["day"]
         days = [day.isoformat() for day in (newest, self.last_ingest_day()) if day]
-        progress = {"last_ingest_day": max(days, default=None)}
+        notes |= self.limits.as_notes() | {"last_ingest_day": max(days, default=None)}
         with scratch_scope(new_swaps.sparkSession):
-            if self._table.exists():
-                self._table.replace_segments(*self._revise(new_swaps, raw_blocks), **progress)
+            if self._table.exists() and not rebuild:
+                self._table.revise(*self._revision(new_swaps, blocks_in, restated), **notes)
             else:
-                trades = canonical_trades(new_swaps, raw_blocks, self._limits, extra_columns=_COPY_COLUMNS)
-                self._table.replace(trades, **progress)
-
-    def apply_block_facts(self, raw_blocks: DataFrame) -> None:
-        """Correct the fee recipient of the trades whose block facts were stored or changed after them."""
-        recipients = stage_blocks(raw_blocks).selectExpr(*BLOCK_KEY, "fee_recipient")
-        shown = self._table.read().selectExpr(*BLOCK_KEY, "fee_recipient AS shown").distinct()
-        outdated = shown.join(recipients, list(BLOCK_KEY), "left").where("NOT shown <=> fee_recipient")
-        if segments := self._table.segments_of(outdated):
-            stored = self._table.read(segments)
-            (by_block,) = find_groupings(stored, SWAP_KEY, BLOCK_KEY)
-            corrected = by_block.attach(stored.drop("fee_recipient"), Lookup(recipients))
-            self._table.replace_segments(corrected.selectExpr(*stored.columns), segments)
-
-    def _revise(self, new_swaps: DataFrame, raw_blocks: DataFrame) -> tuple[DataFrame, set[Segment]]:
-        """The segments that the new swaps affect, and their new content.
-
-        A swap changes the flags of its transaction, and of each pool and block that it enters or
-        leaves. Only those trades are judged again; outside these segments only the keys are read.
+                trades = canonical_trades(new_swaps, blocks_in(None), self.limits, extra_columns=_COPY_COLUMNS)
+                self._table.replace(trades, places=new_swaps, **notes)
+
+    def _revision(
+        self, new_swaps: DataFrame, blocks_in: _BlockReader, restated: Collection[Span]
+    ) -> tuple[DataFrame, DataFrame]:
+        """The trades of the blocks that an update affects, as they are stored and as they become.
+
+        A swap changes the flags of its transaction, and of each block that it enters or leaves. Its transaction
+        may have been stored in any block, so the table's keys are scanned, but none is shuffled unless it matches.
         """
-        transaction = list(TRANSACTION_KEY)
-        everything = self._table.read()
+        history = self._table.read()
         priced = price_swaps(type_swaps(new_swaps))
-        inputs = [column for column in priced.columns if column in everything.columns]
+        inputs = [column for column in priced.columns if column in history.columns]
         arrived = materialize(priced.selectExpr(*inputs))
-        transactions = key_table(arrived, transaction)
+        transactions = key_table(arrived, TRANSACTION_KEY)
+        places = arrived.select(*BLOCK_KEY).union(rows_with_keys(history, transactions).select(*BLOCK_KEY))
+        if restated:
+            places = places.union(self._outdated_blocks(restated, blocks_in(restated)))
+        affected = key_table(places, BLOCK_KEY)
+        spans = self._table.spans_of(affected)
+        stored = materialize(rows_with_keys(self._table.locate(spans), affected))
 
-        def with_stored_partners(stored: DataFrame) -> DataFrame:
-            return arrived.union(stored.join(transactions, transaction, "left_semi").selectExpr(*inputs))
-
-        pool_blocks = key_table(with_stored_partners(everything), _POOL_BLOCK)
-        segments = self._table.segments_of(pool_blocks)
-        stored = self._table.read(segments)
         by_transaction, by_block = find_groupings(
             arrived.union(stored.selectExpr(*inputs)), SWAP_KEY, TRANSACTION_KEY, BLOCK_KEY
         )
-        revised = flag_transactions(with_stored_partners(stored), by_transaction, self._limits)
+        copies = arrived.union(rows_with_keys(stored, transactions).selectExpr(*inputs))
+        revised = flag_transactions(copies, by_transaction, self.limits)
         carried = [column for column in revised.columns if column in stored.columns]
-        bystanders = stored.join(pool_blocks, _POOL_BLOCK, "left_semi").join(transactions, transaction, "left_anti")
-        blocks = raw_blocks.join(pool_blocks, list(BLOCK_KEY), "left_semi")
+        bystanders = stored.join(lookup_side(transactions), list(TRANSACTION_KEY), "left_anti")
+        blocks = rows_with_keys(blocks_in(spans), affected)
         judged = flag_blocks(revised.selectExpr(*carried).union(bystanders.selectExpr(*carried)), by_block, blocks)
-        unaffected = stored.join(pool_blocks, _POOL_BLOCK, "left_anti")
-        return as_canonical(judged, *_COPY_COLUMNS).unionByName(unaffected), segments
+        return stored, as_canonical(judged, *_COPY_COLUMNS)
+
+    def _outdated_blocks(self, spans: Collection[Span], raw_blocks: DataFrame) -> DataFrame:
+        """The blocks within the spans whose trades show another fee recipient than the block facts now do."""
+        shown = self._table.read(spans).selectExpr(*BLOCK_KEY, "fee_recipient AS shown").distinct()
+        compared = shown.join(stage_blocks(raw_blocks), list(BLOCK_KEY), "left")
+        return compared.where("NOT shown <=> fee_recipient").select(*BLOCK_KEY)

@@ -6,7 +6,7 @@ from tradegrain.errors import InputError
 from tradegrain.ingest.checkpoints import Checkpoints
 from tradegrain.session import concurrently
 from tradegrain.sources.published import TableSet
-from tradegrain.sources.segmented import DEFAULT_SEGMENT_BLOCKS, SegmentedTable
+from tradegrain.sources.segmented import DEFAULT_SEGMENT_ROWS, SegmentedTable
 from tradegrain.sources.stores import BlockStore, Quarantine, SwapStore
 from tradegrain.sources.tables import read_parquet
 
@@ -26,8 +26,8 @@ class Warehouse:
         self.marts = TableSet(spark, f"{root}/marts")
         self.snapshot = TableSet(spark, f"{root}/snapshot")
 
-    def incremental_trades(self, segment_blocks: int = DEFAULT_SEGMENT_BLOCKS) -> SegmentedTable:
-        return SegmentedTable(self.spark, f"{self.root}/incremental_trades", segment_blocks)
+    def incremental_trades(self, segment_rows: int = DEFAULT_SEGMENT_ROWS) -> SegmentedTable:
+        return SegmentedTable(self.spark, f"{self.root}/incremental_trades", segment_rows)
 
     def adopt(self, raw_swaps: DataFrame, raw_blocks: DataFrame, checkpoints: DataFrame) -> None:
         """Take over what earlier runs stored elsewhere. The checkpoints follow the swaps that they vouch for."""

@@ -1,14 +1,15 @@
-"""Upserts into the staged swap table and the block table. Each rewrites only the segments it changes."""
+"""Upserts into the staged swap table and the block table. Each writes only the segments it adds or changes."""
 
 from pyspark.sql import DataFrame
 
 from tradegrain.functions.sql import with_columns
 from tradegrain.ingest.headers import decode_headers
+from tradegrain.operators.joins import rows_with_keys
 from tradegrain.operators.ranking import first_row
-from tradegrain.plans.staging import STAGED_COLUMNS, stage_blocks, stage_swaps
+from tradegrain.plans.staging import stage_blocks, stage_swaps
 from tradegrain.schemas import BLOCK_KEY, SWAP_KEY
 from tradegrain.sources.scratch import materialize
-from tradegrain.sources.segmented import SegmentedTable
+from tradegrain.sources.segmented import STORED_AT, SegmentedTable
 
 _BLOCK_FACTS = ("chain", "block_number", "fee_recipient", "block_hash", "block_timestamp")
 
@@ -17,30 +18,29 @@ def merge_swaps(table: SegmentedTable, decoded_swaps: DataFrame) -> DataFrame:
     """Upsert decoded swaps into a table of staged swaps.
 
     A swap replaces the stored one unless that was mined in a higher block. Returns the keys that were
-    written, with the `action` 'inserted' or 'replaced'.
+    merged, with the `action` 'inserted' or 'replaced'. An earlier copy may lie in any block, so the stored keys
+    are scanned, but only those of the batch go any further.
     """
-    key, staged = list(SWAP_KEY), stage_swaps(decoded_swaps)
+    key, staged = list(SWAP_KEY), materialize(stage_swaps(decoded_swaps))
     table.ensure(staged.schema)
-    stored_places = table.read().selectExpr(*key, "block_number AS stored_block")
+    stored_places = rows_with_keys(table.read().selectExpr(*key, "block_number AS stored_block"), staged.select(key))
     matched = staged.join(stored_places, key, "left")
     changes = materialize(matched.where("stored_block IS NULL OR block_number >= stored_block"))
-    entered_or_left = "explode(array(block_number, coalesce(stored_block, block_number))) AS block_number"
-    segments = table.segments_of(changes.selectExpr("chain", entered_or_left))
-    kept = table.read(segments).join(changes, key, "left_anti")
-    table.replace_segments(changes.selectExpr(*STAGED_COLUMNS).unionByName(kept), segments)
+    replacing = changes.where("stored_block IS NOT NULL")
+    near = table.locate(table.spans_of(replacing, "stored_block", "stored_block"))
+    table.revise(rows_with_keys(near, replacing.select(key)), changes)
     return changes.selectExpr(*key, "IF(stored_block IS NULL, 'inserted', 'replaced') AS action")
 
 
 def create_block_table(table: SegmentedTable, raw_blocks: DataFrame) -> None:
     """Start a block table from stored block facts."""
-    table.replace(stage_blocks(raw_blocks).selectExpr(*_BLOCK_FACTS, "'stored' AS origin"))
+    table.replace(stage_blocks(raw_blocks).selectExpr(*_BLOCK_FACTS, "'stored' AS origin"), places=raw_blocks)
 
 
 def merge_headers(table: SegmentedTable, headers: DataFrame) -> None:
     """Upsert landed headers into a block table. A header wins unless the stored row is later in time."""
     landed = materialize(with_columns(decode_headers(headers).selectExpr(*_BLOCK_FACTS), origin="'header'"))
     table.ensure(landed.schema)
-    segments = table.segments_of(landed)
-    rivals = with_columns(landed, is_new="true").unionByName(with_columns(table.read(segments), is_new="false"))
-    winners = first_row(rivals, BLOCK_KEY, ["block_timestamp DESC", "is_new DESC"])
-    table.replace_segments(winners.drop("is_new"), segments)
+    stored = rows_with_keys(table.locate(table.spans_of(landed)), landed.select(*BLOCK_KEY))
+    rivals = landed.unionByName(stored, allowMissingColumns=True)
+    table.revise(stored, first_row(rivals, BLOCK_KEY, ["block_timestamp DESC", f"{STORED_AT} IS NOT NULL"]))

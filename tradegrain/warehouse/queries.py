@@ -24,7 +24,8 @@ def write_swap_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_new_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staged swaps, upsert the decoded logs, and tell for every swap what happened to it."""
     table = SegmentedTable(spark, new_folder(spark, "staged-swaps"))
-    table.replace(stage_swaps(read_table(spark, data_dir, "raw_swaps")))
+    raw_swaps = read_table(spark, data_dir, "raw_swaps")
+    table.replace(stage_swaps(raw_swaps), places=raw_swaps)
     actions = merges.merge_swaps(table, decode_swaps(spark, data_dir))
     return table.read().join(actions, list(SWAP_KEY), "left").selectExpr(
         "chain",
@@ -60,9 +61,9 @@ def duplicate_swap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reorg_depth_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far swaps moved when they were mined again, against each chain's confirmations."""
+    """The share of each chain's swaps that were mined again although ingest had waited for finality."""
     chains = known_chains(read_table(spark, data_dir, "chains"))
-    return audits.reorg_depths(read_table(spark, data_dir, "raw_swaps"), chains)
+    return audits.remined_swaps(read_table(spark, data_dir, "raw_swaps"), chains)
 
 
 def landing_delay_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from tradegrain.dashboard.snapshot import export_snapshot
+from tradegrain.dashboard.snapshot import snapshot_marts
 from tradegrain.functions.sql import named
 from tradegrain.ingest.backfill import backfill
 from tradegrain.ingest.config import PoolConfig, known_chains
@@ -12,7 +12,8 @@ from tradegrain.ingest.enrich import top_up_blocks
 from tradegrain.ingest.headers import unreadable_headers
 from tradegrain.plans.marts import MART_KEY
 from tradegrain.settings import DustLimits
-from tradegrain.warehouse.build import build_marts
+from tradegrain.warehouse.build import marts_over
+from tradegrain.warehouse.incremental import IncrementalTrades
 from tradegrain.warehouse.layout import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,18 +31,23 @@ def refresh(
     """Ingest, enrich blocks, build the marts and publish the snapshot, whose tables are returned.
 
     The first stage that fails ends the run. Each stage starts from what is stored, so running again
-    finishes the work and gives the result of an unbroken run.
+    finishes the work and gives the result of an unbroken run. Only new and changed swaps, blocks and trades
+    are written. The figures of marts and snapshot are read off the trade table, if it has changed.
     """
+    trades = IncrementalTrades(warehouse.incremental_trades(), limits)
+    trades.require_same_limits()
     log.info("ingesting swaps")
     backfill(logs, config, tips, warehouse.swaps, warehouse.checkpoints, warehouse.log_quarantine, strict=strict)
     swaps = warehouse.swaps.read()
     log.info("storing block facts")
     warehouse.header_quarantine.add(unreadable_headers(headers), "header_id")
     top_up_blocks(swaps, headers, known_chains(config.chains), warehouse.blocks)
+    log.info("updating the trades")
+    trades.catch_up(warehouse.swaps, warehouse.blocks)
     log.info("building the marts")
-    marts = build_marts(swaps, warehouse.blocks.read(), warehouse.marts, limits, strict)
+    marts_over(trades, warehouse.marts, strict)
     log.info("publishing the snapshot")
-    return export_snapshot(marts["trades"], warehouse.snapshot, warehouse.marts.root, limits=limits)
+    return snapshot_marts(warehouse.marts, warehouse.snapshot)
 
 
 def describe_refresh(snapshot: dict[str, DataFrame]) -> DataFrame:
