@@ -122,11 +122,11 @@ def test_a_delivery_is_quarantined_once(spark, tmp_path):
 
 def test_a_scratch_scope_removes_its_own_tables_only(spark):
     outside = materialize(spark.range(1))
-    with scratch_scope(spark):
-        inside = materialize(spark.range(2)).inputFiles()[0]
+    with scratch_scope(spark) as keep:
+        inside, result = materialize(spark.range(2)).inputFiles()[0], keep(spark.range(1))
         assert files.exists(spark, inside)
     assert not files.exists(spark, inside)
-    assert rows(outside) == [(0,)]
+    assert rows(outside) == rows(result) == [(0,)]
 
 
 def test_scratch_folders_lie_in_the_folder_that_the_cluster_names():

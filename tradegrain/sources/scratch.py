@@ -1,8 +1,9 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they survive a lost executor."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 from pathlib import Path
 from tempfile import mkdtemp
 from uuid import uuid4
@@ -37,12 +38,15 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None, partition_
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that `materialize` writes inside the block when the block ends."""
-    written: list[str] = []
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that `materialize` writes inside the block when the block ends.
+
+    The block is given a `materialize` for its result, which outlives it.
+    """
+    outside, written = copy_context(), []
     token = _written_in_scope.set(written)
     try:
-        yield
+        yield partial(outside.run, materialize)
     finally:
         _written_in_scope.reset(token)
         for folder in written:
