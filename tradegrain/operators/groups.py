@@ -104,7 +104,8 @@ class GroupFacts:
 
         judged = self._windowed(with_pieces(rows), _SLOT)
         if self.neighbours:
-            looked = with_pieces(self._look_in_runs(hot_rows, group_keys, grouping.hot.min_rows)).groupBy(*_SLOT)
+            in_runs = self._look_in_runs(hot[group_keys].members(hot_rows), group_keys, grouping.hot.min_rows)
+            looked = with_pieces(in_runs).groupBy(*_SLOT)
             judged = _overruled(judged, looked.agg(*_exact({name: f"first({name})" for name in self.neighbours})))
         counts = {name: f"count(DISTINCT {column})" for name, column in self.distinct.items()}
         for keys, aggregates in ((group_keys, self.totals | counts), (tie_keys, self.tie_totals)):
