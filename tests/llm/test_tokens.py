@@ -4,10 +4,12 @@ from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tests.llm import corpus
 from tradegrain.errors import ConfigError
@@ -38,6 +40,13 @@ def test_ids_equal_those_of_the_library(encoder, library, texts):
     assert encoding.token_counts().tolist() == list(map(len, expected))
 
 
+def test_ids_of_the_sample_texts_and_of_runs_of_any_length(encoder, library, sample_dir):
+    texts = pq.read_table(f"{sample_dir}/documents.parquet")["text"].drop_null().to_pylist()
+    texts += [(unit * length)[:length] for unit in ("a", "=", " ", "the", "漢字") for length in range(300)]
+    expected = [token for encoding in library.encode_batch(texts, add_special_tokens=False) for token in encoding.ids]
+    assert encoder.encode(pa.array(texts)).token_ids()[0].tolist() == expected
+
+
 def test_odd_rows_are_counted_as_the_library_does(odd_docs, vocabulary, library):
     expected = [
         (doc_id, len((text or "").encode()), len(library.encode(text or "", add_special_tokens=False)))
@@ -48,11 +57,11 @@ def test_odd_rows_are_counted_as_the_library_does(odd_docs, vocabulary, library)
 
 def test_an_entry_that_the_merges_never_reach_is_no_shortcut(spark, vocabulary, tmp_path):
     definition = json.loads(vocabulary.definition) | {"added_tokens": []}
-    definition["model"]["vocab"] = {"a": 0, "b": 1, "c": 2, "ab": 3, "bc": 4, "abc": 5}
+    definition["model"]["vocab"] = {entry: n for n, entry in enumerate([*ByteLevel.alphabet(), "ab", "bc", "abc"])}
     definition["model"]["merges"] = [["a", "b"], ["b", "c"], ["a", "bc"]]
     (tmp_path / "tiny.json").write_text(json.dumps(definition))
     tiny = Vocabulary.from_file(tmp_path / "tiny.json")
-    assert tiny.whole.keys() == {b"a", b"b", b"c", b"ab", b"bc"}
+    assert {entry for entry in tiny.whole if len(entry) > 1} == {b"ab", b"bc"}
     counts = count_tokens(corpus.frame(spark, [(1, "abc"), (2, "bc")]), tiny)
     assert corpus.ordered(counts.collect()) == [(1, 3, 2, 0), (2, 2, 1, 1)]
 

@@ -2,7 +2,7 @@
 
 Being in the vocabulary does not make a string one token, because the merges may never arrive at it. So
 `Vocabulary.from_file` runs every entry through the merges once and keeps those that come out whole. Tasks
-count such pre-tokens directly, and merge only the others, each distinct one once.
+count such pre-tokens directly, and merge only the others, each distinct one of a slice once.
 """
 
 import json
@@ -20,15 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from tradegrain.errors import ConfigError
-from tradegrain.llm.arrays import count_per_row, flat_bytes, from_binary, offsets_of
+from tradegrain.llm.arrays import count_per_row, flat_bytes, from_binary, offsets_of, to_binary
+from tradegrain.llm.merges import MAX_BYTES, Merges
 from tradegrain.llm.pretokens import PreTokenizer
 from tradegrain.llm.text import doc_id, slices, whole_text
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# A worker remembers the merges of about this many pre-tokens, if they are no longer than this.
-_REMEMBERED_PIECES = 500_000
-_REMEMBERED_BYTES = 64
+# How a byte-level vocabulary writes each byte: visible ones as themselves, the others from U+0100 on.
+_HIDDEN = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+_BYTE_SYMBOLS = "".join(chr(256 + _HIDDEN.index(byte) if byte in _HIDDEN else byte) for byte in range(256))
 
 # Longer slices repeat more of their pre-tokens.
 _SLICE_BYTES = 4 * 2**20
@@ -36,12 +37,14 @@ _SLICE_BYTES = 4 * 2**20
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition, the ids of the strings proven to encode as one token, and its special tokens."""
+    """A tokenizer's definition, the ids of the strings proven to encode as one token, and what `Merges` needs."""
 
     definition: str
     whole: dict[bytes, int]
     special: dict[str, int]
     size: int
+    byte_ids: np.ndarray
+    rules: np.ndarray
 
     @classmethod
     def from_file(cls, path: str | None = None) -> "Vocabulary":
@@ -52,14 +55,16 @@ class Vocabulary:
         definition = tokenizer.to_str()
         settings = json.loads(definition)
         _require_plain_byte_level(settings)
-        byte_of = {symbol: byte for byte, symbol in enumerate(_byte_symbols())}
+        ids, byte_of = settings["model"]["vocab"], {symbol: byte for byte, symbol in enumerate(_BYTE_SYMBOLS)}
         whole = {
             bytes(map(byte_of.get, entry)): token_id
-            for entry, token_id in settings["model"]["vocab"].items()
+            for entry, token_id in ids.items()
             if byte_of.keys() >= set(entry) and [token.id for token in tokenizer.model.tokenize(entry)] == [token_id]
         }
         special = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        return cls(definition, whole, special, max(tokenizer.get_vocab().values()) + 1)
+        byte_ids = np.array([ids[symbol] for symbol in _BYTE_SYMBOLS], np.int32)
+        rules = np.array([(ids[a], ids[b], ids[a + b]) for a, b in settings["model"]["merges"]], np.int32)
+        return cls(definition, whole, special, max((ids | special).values()) + 1, byte_ids, rules.reshape(-1, 3))
 
     @property
     def id_type(self) -> str:
@@ -68,10 +73,8 @@ class Vocabulary:
 
     def share(self, spark: SparkSession) -> Callable[[], "Encoder"]:
         """Broadcast the vocabulary, whose size is that of its file. Tasks call the result for an encoder."""
-        whole = {piece: np.array(token_id, self.id_type).tobytes() for piece, token_id in self.whole.items()}
-        # A worker keeps a broadcast between its tasks, and with it the merges that it has remembered.
-        shared = spark.sparkContext.broadcast((self.definition, self.special, self.id_type, whole, {}))
-        return lambda: Encoder(*shared.value)
+        shared = spark.sparkContext.broadcast(vars(self))
+        return lambda: Encoder(Vocabulary(**shared.value))
 
 
 @dataclass(frozen=True)
@@ -102,14 +105,11 @@ class Encoding:
 class Encoder:
     """Encodes slices of texts inside a task. A special token's string within a text becomes that token."""
 
-    def __init__(
-        self, definition: str, special: dict[str, int], id_type: str, whole: dict[bytes, bytes], merged: dict
-    ) -> None:
-        self._model = Tokenizer.from_str(definition).model
-        self._special, self._id_type, self._whole, self._merged = special, id_type, whole, merged
-        self._any_special = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
-        self._symbols = _byte_symbols()
-        self._pre_tokenizer = PreTokenizer()
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._definition, self._special, self._id_type = vocabulary.definition, vocabulary.special, vocabulary.id_type
+        self._whole, self._whole_ids = pa.array(list(vocabulary.whole)), np.array(list(vocabulary.whole.values()))
+        self._any_special = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
+        self._pre_tokenizer, self._merges = PreTokenizer(), Merges(vocabulary.byte_ids, vocabulary.rules)
 
     def encode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Encoding]]:
         for batch in batches:
@@ -136,19 +136,30 @@ class Encoder:
     def _encode_plain(self, texts: pa.Array) -> Encoding:
         pre_tokens, offsets = self._pre_tokenizer.split(texts)
         coded = pre_tokens.dictionary_encode()
-        if len(self._merged) > _REMEMBERED_PIECES:
-            self._merged.clear()
-        whole, merged = self._whole.get, self._merged.get
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        spellings = pa.array([whole(piece) or merged(piece) or self._merge(piece) for piece in distinct], pa.binary())
-        return Encoding(spellings, coded.indices.to_numpy(), offsets, self._id_type)
+        return Encoding(self._spell(coded.dictionary), coded.indices.to_numpy(), offsets, self._id_type)
+
+    def _spell(self, pieces: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(pieces)
+        lengths, proven = np.diff(offsets), pc.index_in(pieces, self._whole).fill_null(-1).to_numpy()
+        whole, short = np.flatnonzero(proven >= 0), np.flatnonzero((proven < 0) & (lengths <= MAX_BYTES))
+        spelt = [(whole, self._whole_ids[None, proven[whole]])]
+        spelt += [(short[numbers], ids) for numbers, ids in self._merges.apply(data, offsets[short], lengths[short])]
+        for number in np.flatnonzero((proven < 0) & (lengths > MAX_BYTES)):
+            tokens = self._library.model.tokenize(pieces[number].as_py().decode("latin-1").translate(_BYTE_SYMBOLS))
+            spelt.append(([number], np.array([[token.id] for token in tokens])))
+
+        sizes = np.zeros(len(pieces), np.int64)
+        for numbers, ids in spelt:
+            sizes[numbers] = len(ids)
+        starts, all_ids = offsets_of(sizes), np.empty(sizes.sum(), self._id_type)
+        for numbers, ids in spelt:
+            all_ids[starts[numbers] + np.arange(len(ids))[:, None]] = ids
+        return to_binary(all_ids, starts)
 
-    def _merge(self, piece: bytes) -> bytes:
-        tokens = self._model.tokenize(piece.decode("latin-1").translate(self._symbols))
-        ids = np.array([token.id for token in tokens], self._id_type).tobytes()
-        if len(piece) <= _REMEMBERED_BYTES:
-            self._merged[piece] = ids
-        return ids
+    @cached_property
+    def _library(self) -> Tokenizer:
+        """It merges the rare long pre-token with a heap, and is loaded only when one turns up."""
+        return Tokenizer.from_str(self._definition)
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -174,15 +185,11 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return texts.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long, n_whole long")
 
 
-def _byte_symbols() -> str:
-    """How a byte-level vocabulary writes each byte: visible ones as themselves, the others from U+0100 on."""
-    stand_ins = map(chr, range(256, 512))
-    return "".join(own if own.isprintable() and own != " " else next(stand_ins) for own in map(chr, range(256)))
-
-
 def _require_plain_byte_level(settings: dict) -> None:
     split, model = settings["pre_tokenizer"] or {}, settings["model"]
     splits_plainly = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
     strips = any(token[option] for token in settings["added_tokens"] for option in ("lstrip", "rstrip", "single_word"))
-    if model["type"] != "BPE" or model["dropout"] or settings["normalizer"] or strips or not splits_plainly:
+    has_extras = any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+    merges_plainly = model["type"] == "BPE" and not has_extras and model["vocab"].keys() >= set(_BYTE_SYMBOLS)
+    if settings["normalizer"] or strips or not (splits_plainly and merges_plainly):
         raise ConfigError("only byte-level BPE without normaliser, prefix space or stripping tokens is supported")
