@@ -25,6 +25,7 @@ from tradegrain.llm.text import doc_id
 from tradegrain.operators.components import connected_components
 from tradegrain.operators.joins import lookup_side
 from tradegrain.operators.ranking import first_row
+from tradegrain.sources.scratch import scratch_scope
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -32,6 +33,9 @@ PERCENT = 80
 # A tile holds about this many shingles. A set counts as 512 at least, which bounds the sets in a tile as well.
 TILE_SHINGLES = 2**18
 
+# What tells a row from all others but its repeats. Rows without an id sort last.
+_IDENTITY = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash) AS identity"
+
 
 def similarity_classes(
     docs: DataFrame,
@@ -68,27 +72,25 @@ def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words:
     return kept.select("row.*")
 
 
-# What tells a row from all others but its repeats. Rows without an id sort last.
-_IDENTITY = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash) AS identity"
-
-
 def _classes(docs: DataFrame, percent: int, width: int, tile_shingles: int, block_words: int) -> DataFrame:
     """Per row its `identity`, `size` and `n_links`, and as `leader` the lowest identity in its component."""
     if not 0 < percent <= 100 or width < 1:
         raise ConfigError("a similarity join needs a percentage from 1 to 100 and shingles of a word or more")
-    corpus = BlockedCorpus(docs, F.xxhash64("text"), block_words)
-    frequencies = corpus.tally(partial(prefix_groups.document_counts, width=width))
-    order = partial(prefix_groups.ordered_sets, width=width, percent=percent)
-    rows = settle(corpus.map_with_totals([frequencies], order, prefix_groups.SETS)).selectExpr("*", _IDENTITY)
-
-    linkable = rows.where("set_id IS NOT NULL")
-    facts = {name: f"first({name})" for name in ("size", "anchor", "prefix", "shared")}
-    sets = settle(linkable.groupBy("set_id").agg(*named(**facts, copies="count(*)", lowest="min(identity)")))
-    pairs = _tile_pairs(settle(_tiles(sets, tile_shingles)), percent)
-    links = settle(pairs.mapInArrow(partial(prefix_groups.join_tiles, percent=percent), prefix_groups.LINKS))
-
-    alone = rows.where("set_id IS NULL").selectExpr("identity", "size", "0L AS n_links", "identity AS leader")
-    return alone.union(linkable.join(lookup_side(_set_classes(sets, links)), "set_id").select(alone.columns))
+    with scratch_scope(docs.sparkSession) as keep:
+        corpus = BlockedCorpus(docs, F.xxhash64("text"), block_words)
+        frequencies = corpus.tally(partial(prefix_groups.document_counts, width=width))
+        order = partial(prefix_groups.ordered_sets, width=width, percent=percent)
+        rows = settle(corpus.map_with_totals([frequencies], order, prefix_groups.SETS)).selectExpr("*", _IDENTITY)
+
+        linkable = rows.where("set_id IS NOT NULL")
+        facts = {name: f"first({name})" for name in ("size", "anchor", "prefix", "shared")}
+        sets = settle(linkable.groupBy("set_id").agg(*named(**facts, copies="count(*)", lowest="min(identity)")))
+        pairs = _tile_pairs(settle(_tiles(sets, tile_shingles)), percent)
+        links = settle(pairs.mapInArrow(partial(prefix_groups.join_tiles, percent=percent), prefix_groups.LINKS))
+
+        alone = rows.where("set_id IS NULL").selectExpr("identity", "size", "0L AS n_links", "identity AS leader")
+        linked = linkable.join(lookup_side(_set_classes(sets, links)), "set_id")
+        return keep(alone.union(linked.select(alone.columns)))
 
 
 def _tiles(sets: DataFrame, tile_shingles: int) -> DataFrame:
