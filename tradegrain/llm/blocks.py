@@ -23,7 +23,7 @@ from tradegrain.session import default_settings
 from tradegrain.sources.scratch import materialize
 
 # The words of a block and the keys of a shard. Either is worked on in some 200 MB.
-BLOCK_WORDS = 1_500_000
+BLOCK_WORDS = 1_000_000
 
 _BLOCKS = "size long, doc_ids array<long>, tags array<long>, lengths binary, vocabulary binary, words binary"
 _QUESTIONS = "shard long, block long, keys binary, small binary, large binary"
