@@ -8,5 +8,8 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry this package's code with them, so executors need not have it installed.
+from tradegrain import errors
+
+# Tasks carry this package's code and the errors it names with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(errors)

@@ -16,7 +16,9 @@ class Merges:
         self._byte_ids, self._merged = byte_ids, rules[:, 2]
         self._pairs = pd.Index(_pair_keys(rules[:, 0], rules[:, 1]))
 
-    def apply(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def apply(
+        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Merge stretches of `data`. Yields the numbers of some stretches, and their tokens with a column for each.
 
         Strings of one length form a matrix. Each takes its best merge, the leftmost of equals, and so joins the
@@ -36,8 +38,8 @@ class Merges:
             goes_on = best < len(self._pairs)
             yield numbers[~goes_on], tokens[:-1].compress(~goes_on, axis=1)
 
-            is_before = places[:-1] < place
-            tokens, ranks = (np.where(is_before, old[:-1], old[1:]).compress(goes_on, axis=1) for old in (tokens, ranks))
+            before = places[:-1] < place
+            tokens, ranks = (np.where(before, old[:-1], old[1:]).compress(goes_on, axis=1) for old in (tokens, ranks))
             numbers, place, column = numbers[goes_on], place[goes_on], np.arange(tokens.shape[1])
             tokens[place, column] = merged = self._merged[best[goes_on]]
             ranks[place - 1, column] = self._ranks(tokens[place - 1, column], merged)

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradegrain.llm import decontamination, jaccard_join, language_model, mixing, packing, quality_rules, sharding, tokens
+from tradegrain.llm import decontamination, jaccard_join, language_model, mixing, packing, quality_rules, sharding
 from tradegrain.llm.compression_classifier import CompressionClassifier
+from tradegrain.llm.secret_scan import SecretScanner, frequent_words
+from tradegrain.llm.tokens import Vocabulary, count_tokens
 from tradegrain.sources.tables import read_parquet, table_location
 
 TOKEN_LIMIT = 512
@@ -28,8 +30,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's bytes and tokens, and whether it exceeds a context of `TOKEN_LIMIT`."""
-    counts = tokens.count_tokens(read_corpus_table(spark, data_dir), tokens.Vocabulary.from_file())
+    """Every document's bytes and tokens, and whether it exceeds a context of 512 tokens."""
+    counts = count_tokens(read_corpus_table(spark, data_dir), Vocabulary.from_file())
     return counts.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {TOKEN_LIMIT} AS over_limit", "n_whole")
 
 
@@ -45,6 +47,13 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_candidates(spark: SparkSession, data_dir: str, findings: DataFrame | None = None) -> DataFrame:
+    """Every string that could be a secret, judged by a forest that learnt from the folder's labelled findings."""
+    docs = read_corpus_table(spark, data_dir)
+    findings = read_corpus_table(spark, data_dir, "findings") if findings is None else findings
+    return SecretScanner.fit(findings, frequent_words(docs)).scan(docs, path="source")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and verdict under the line rules, and the size of its cleaned text."""
     verdicts = quality_rules.judge_documents(read_corpus_table(spark, data_dir))
@@ -70,11 +79,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token ids in training sequences."""
-    return packing.pack_documents(read_corpus_table(spark, data_dir), tokens.Vocabulary.from_file())
+    return packing.pack_documents(read_corpus_table(spark, data_dir), Vocabulary.from_file())
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words `MIXTURE` takes from every document."""
+    """How many words of every document go into a mix of one and a half times the corpus."""
     plan = mixing.plan_mix(read_corpus_table(spark, data_dir), MIXTURE)
     return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies")
 

@@ -40,7 +40,8 @@ def frequent_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
             for rows in slices(batch["text"], _COUNTING_SLICE_BYTES):
                 counted = pc.ascii_split_whitespace(pc.ascii_lower(batch["text"][rows])).flatten().value_counts()
                 words, times = counted.flatten()
-                yield pa.record_batch({"word": words, "n": times}).filter(pc.match_substring_regex(words, "^[a-z]{4,15}$"))
+                is_plain = pc.match_substring_regex(words, "^[a-z]{4,15}$")
+                yield pa.record_batch({"word": words, "n": times}).filter(is_plain)
 
     return _most_frequent(docs.select(whole_text()).mapInArrow(count, "word string, n long"), size)
 
@@ -85,9 +86,9 @@ class SecretScanner:
         origin = (F.col(path) if path else F.lit(None)).cast("string").alias("path")
         found = docs.select(doc_id(), origin, per_text(find_candidates, CANDIDATES).alias("found"))
         candidates = _with_evidence(found.selectExpr("doc_id", "path", "inline(found)"), self.dictionary)
-        probability = vector_to_array("probability")[1].alias("probability")
-        judged = self.forest.transform(candidates).select("doc_id", "start", F.length("value").alias("length"), probability)
-        return judged.withColumn("is_secret", F.col("probability") >= threshold)
+        judged = self.forest.transform(candidates).withColumn("probability", vector_to_array("probability")[1])
+        is_secret = (F.col("probability") >= threshold).alias("is_secret")
+        return judged.select("doc_id", "start", F.length("value").alias("length"), "probability", is_secret)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.forest.save(f"{folder}/forest")
@@ -116,8 +117,8 @@ def _with_evidence(candidates: DataFrame, dictionary: Sequence[str]) -> DataFram
 
     shape = array_to_vector(F.arrow_udf(measure, "array<double>")("value"))
     sized = shape.alias("shape", metadata={"ml_attr": {"num_attrs": len(ShapeMeter([]).measure(""))}})
-    nearest = {"<": F.slice(F.reverse(_words("before")), 1, 3), ">": F.slice(_words("after"), 1, 2), "/": _words("path")}
-    clues = F.concat(*(_marked(words, mark) for mark, words in nearest.items()))
+    before, after = F.slice(F.reverse(_words("before")), 1, 3), F.slice(_words("after"), 1, 2)
+    clues = F.concat(_marked(before, "<"), _marked(after, ">"), _marked(_words("path"), "/"))
     return candidates.select("*", sized, clues.alias("clues"))
 
 

@@ -3,7 +3,8 @@
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_CASED = """SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM documents"""
-_PLACED_WORDS = "SELECT n, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs"
+_PLACED_WORDS = """SELECT n, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM docs"""
 _FROM_HERE = "PARTITION BY n ORDER BY place ROWS BETWEEN CURRENT ROW AND"
 
 # DuckDB has no CRC-32, so a table `folds` says which `doc_id` is `held_out`.
