@@ -145,7 +145,7 @@ def test_a_backfill_scans_its_blocks_once_and_resumes_at_the_unfinished_window(s
                 raise OSError("stopped by the test")
             super().append(swaps)
 
-    sent = [{NODE_LOGS.node_names.get(name, name): value for name, value in log(n, block=n).items()} for n in range(110)]
+    sent = [{NODE_LOGS.node_names.get(key, key): value for key, value in log(n, block=n).items()} for n in range(110)]
     (tmp_path / "logs.json").write_text("\n".join(json.dumps(line, default=str) for line in sent))
     landed, stores = LandedTable(spark, f"{tmp_path}/landed", NODE_LOGS), Warehouse(spark, f"{tmp_path}/stores")
     landed.land(f"{tmp_path}/logs.json", chain="alpha")

@@ -173,8 +173,8 @@ def test_plain_answers_are_numbered_by_file_and_line_and_land_once(spark, tmp_pa
     send("alpha/a later file.json", 99)
     landed.land(f"{tmp_path}/sent", chain="named")
     expected = [("alpha", number) for number in (*range(40), 39)] + [("b+c", 7), ("named", 99)]
-    as_plain_table = spark.read.parquet(landed.root).where("fetched_at IS NOT NULL")
-    assert rows(as_plain_table, "header_id", "chain", "block_number") == [(n, *row) for n, row in enumerate(expected, 1)]
+    plain = spark.read.parquet(landed.root).where("fetched_at IS NOT NULL")
+    assert rows(plain, "header_id", "chain", "block_number") == [(n, *row) for n, row in enumerate(expected, 1)]
 
 
 def test_a_broken_log_is_described_with_nulls(spark):

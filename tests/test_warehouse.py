@@ -121,7 +121,8 @@ def test_other_dust_limits_are_refused_unless_the_table_is_rebuilt(spark, tmp_pa
 
 
 def test_upserts_filter_the_stored_rows_before_any_shuffle(spark, tmp_path):
-    history, batch = frame(spark, "raw_swaps", swap("a", 0, 5), swap("b", 0, 6)), frame(spark, "raw_swaps", swap("a", 0, 7))
+    history = frame(spark, "raw_swaps", swap("a", 0, 5), swap("b", 0, 6))
+    batch = frame(spark, "raw_swaps", swap("a", 0, 7))
     staged, blocks = SegmentedTable(spark, f"{tmp_path}/staged"), frame(spark, "raw_blocks")
     mart = IncrementalTrades(SegmentedTable(spark, f"{tmp_path}/trades"))
     staged.replace(stage_swaps(history))
@@ -141,7 +142,8 @@ def test_a_refresh_writes_each_trade_once_and_equals_a_rebuild(spark, tmp_path):
     headers = frame(spark, "block_headers", *(header(number, number) for number in range(60)))
 
     def written_after_refresh(tip):
-        snapshot = refresh(stores, logs, headers, config, frame(spark, "chain_tips", {"chain": "alpha", "tip_block": tip}))
+        tips = frame(spark, "chain_tips", {"chain": "alpha", "tip_block": tip})
+        snapshot = refresh(stores, logs, headers, config, tips)
         assert all("/incremental_trades/" in file for file in snapshot["trades"].inputFiles())
         return [rows_ever_written(tmp_path / name) for name in ("incremental_trades", "blocks")]
 
@@ -152,13 +154,16 @@ def test_a_refresh_writes_each_trade_once_and_equals_a_rebuild(spark, tmp_path):
 def test_a_remined_swap_counts_once_in_both_audits(spark):
     chains = known_chains(frame(spark, "chains", made_up.chain(), made_up.chain("quiet", 2)))
     stored = frame(spark, "raw_swaps", swap("moved", 0, 5), swap("moved", 0, 8), swap("replay", 0), swap("replay", 0))
-    assert rows(audits.remined_swaps(stored, chains)) == [("alpha", 2, 2, 1, 0.5, 3, 3), ("quiet", 2, 0, 0, *[None] * 3)]
+    shares = rows(audits.remined_swaps(stored, chains))
+    assert shares == [("alpha", 2, 2, 1, 0.5, 3, 3), ("quiet", 2, 0, 0, None, None, None)]
 
     def delivery(log_id, number, second):
-        return log(log_id, block=number, transaction_hash="moved", fetched_at=made_up.FIRST_INSTANT + timedelta(0, second))
+        landed = made_up.FIRST_INSTANT + timedelta(seconds=second)
+        return log(log_id, block=number, transaction_hash="moved", fetched_at=landed)
 
     logs = frame(spark, "raw_logs", delivery(1, 5, 6), delivery(2, 8, 4008), delivery(3, 8, 9000))
-    delays = audits.landing_delays(logs, made_up.two_pools(spark), frame(spark, "block_headers", header(1, 5), header(2, 8)))
+    headers = frame(spark, "block_headers", header(1, 5), header(2, 8))
+    delays = audits.landing_delays(logs, made_up.two_pools(spark), headers)
     assert rows(delays) == [("alpha", FIRST_DAY, 1, 1, 4000, 4000)]
 
 

@@ -47,7 +47,7 @@ def snapshot_marts(marts: TableSet, snapshot: TableSet) -> dict[str, DataFrame]:
     A snapshot of these very marts stays as it is.
     """
     parts, limits = marts.parts(), DustLimits(**marts.notes()["dust_limits"])
-    edition = parts["volume_by_protocol"].root.removeprefix(marts.root)
+    edition = parts["volume_by_protocol"].paths
     if snapshot.notes().get("marts") != edition:
         draft = snapshot.draft()
         trades, *_ = (draft.link(name, parts[name]) for name in ("trades", *_MARTS))

@@ -27,7 +27,8 @@ _QUARANTINE = "source_file string, reason string, unreadable_line string"
 # The name of a file's folder, after a leading `chain=`. Spark escapes such a name once more than the path is.
 _FOLDER = "url_decode(replace(element_at(split(source_file, '/'), -2), '+', '%2B'))"
 _FOLDER_CHAIN = f"""CASE WHEN {_FOLDER} = 'chain=__HIVE_DEFAULT_PARTITION__' THEN ''
-    WHEN startswith({_FOLDER}, 'chain=') THEN url_decode(replace(substr({_FOLDER}, 7), '+', '%2B')) ELSE {_FOLDER} END"""
+    WHEN startswith({_FOLDER}, 'chain=') THEN url_decode(replace(substr({_FOLDER}, 7), '+', '%2B'))
+    ELSE {_FOLDER} END"""
 
 
 class LandedTable:
@@ -82,7 +83,7 @@ class LandedTable:
             f"{last_id + 1}L + lines_before - first_read_as AS shift",
             f"{_FOLDER_CHAIN if chain is None else text(chain)} AS own_chain",
         )
-        stamps = {self._format.delivery_id: "read_as + shift", "chain": "own_chain", "fetched_at": "current_timestamp()"}
+        stamps = {self._format.delivery_id: "read_as + shift", "chain": "own_chain", "fetched_at": "now()"}
         return with_columns(lines.join(lookup_side(shifts), piece), **stamps)
 
     def _write_load(self, lines: DataFrame, source_files: list[str]) -> str:

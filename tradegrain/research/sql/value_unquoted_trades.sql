@@ -8,7 +8,8 @@ WITH trades AS MATERIALIZED (
         FROM stage_swaps
     ) USING (chain, tx_hash, log_index)
 ), sources AS (
-    SELECT chain, place, block_number, tx_hash, log_index, IF(quote_token = 'token1', token0_symbol, token1_symbol) AS token,
+    SELECT chain, place, block_number, tx_hash, log_index,
+           IF(quote_token = 'token1', token0_symbol, token1_symbol) AS token,
            IF(quote_token = 'token1', price_token1_per_token0, 1 / price_token1_per_token0) AS usd_price
     FROM trades
     WHERE is_clean AND direction IN ('0_to_1', '1_to_0')
@@ -18,8 +19,8 @@ WITH trades AS MATERIALIZED (
     UNION ALL
     SELECT chain, place, 1, token1_symbol, volume_token1 FROM trades
 ), priced AS (
-    SELECT sides.place, sides.token AS priced_token, usd_price, tx_hash AS source_tx_hash, log_index AS source_log_index,
-           block_number AS source_block, usd_price * amount AS volume_usd
+    SELECT sides.place, sides.token AS priced_token, usd_price, tx_hash AS source_tx_hash,
+           log_index AS source_log_index, block_number AS source_block, usd_price * amount AS volume_usd
     FROM sides
     ASOF JOIN sources ON sides.chain = sources.chain AND sides.token = sources.token AND sides.place > sources.place
     WHERE amount IS NOT NULL

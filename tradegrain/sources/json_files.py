@@ -96,7 +96,9 @@ def _require_arrays(spark: SparkSession, locations: Sequence[str]) -> None:
     if not (offered := records.inputFiles()):
         raise InputError("the given folders hold no files")
     numbered = records.where("_metadata.file_block_start = 0").selectExpr(
-        "input_file_name() AS file", "monotonically_increasing_id() AS place", r"value RLIKE r'^\x{FEFF}?\s*\[' AS opens"
+        "input_file_name() AS file",
+        "monotonically_increasing_id() AS place",
+        r"value RLIKE r'^\x{FEFF}?\s*\[' AS opens",
     )
     arrays = numbered.groupBy("file").agg(*named(opens="min_by(opens, place)")).where("opens")
     others = local_frame(spark, ({"file": file} for file in offered), "file string").join(arrays, "file", "left_anti")

@@ -74,8 +74,8 @@ class Releases:
         """A job that stopped may have left the last folder empty."""
         if levels == 0:
             return max(files.matching(self.spark, f"{folder}/*.json", last=1), default=None)
-        found = (self._last_file(inner, levels - 1) for inner in files.matching(self.spark, f"{folder}/*", last=2)[::-1])
-        return next(filter(None, found), None)
+        newest_first = reversed(files.matching(self.spark, f"{folder}/*", last=2))
+        return next(filter(None, (self._last_file(inner, levels - 1) for inner in newest_first)), None)
 
 
 class Output:
@@ -124,8 +124,8 @@ class TableSet(Output):
     def parts(self) -> dict[str, Parts]:
         """Where the tables of the current release lie, by name."""
         release = self._releases.require_current()
-        folder = f"{self.root}/{release['folders'][0]}"
-        own = {name: Parts(f"{folder}/{name}", [""], schema) for name, schema in release["schemas"].items()}
+        (version,) = release["folders"]
+        own = {name: Parts(self.root, [f"{version}/{name}"], schema) for name, schema in release["schemas"].items()}
         return own | {name: Parts(**link) for name, link in release["links"].items()}
 
     def read(self) -> dict[str, DataFrame]:
@@ -175,14 +175,14 @@ def superseded(spark: SparkSession, root: str) -> list[str]:
     """
     root, full_root = root.rstrip("/"), files.qualified(spark, root)
     release = Releases(spark, root).require_current()
-    in_use = {f"{full_root}/{name}" for name in release["folders"]}
+    in_use = set(release["folders"])
     for neighbour in files.matching(spark, f"{full_root.rpartition('/')[0]}/*/_releases"):
         for link in Releases(spark, neighbour.removesuffix("_releases")).current().get("links", {}).values():
-            in_use.update(f"{link['root']}/{path}" if path else link["root"].rpartition("/")[0] for path in link["paths"])
+            if link["root"] == full_root:
+                in_use.update(link["paths"], (path.partition("/")[0] for path in link["paths"]))
     present = {name for pattern in release["patterns"] for name in _relative_matches(spark, root, pattern)}
-    unused = sorted(name for name in present if f"{full_root}/{name}" not in in_use)
     earlier_releases = _relative_matches(spark, root, f"_releases/{'*/' * _RELEASE_LEVELS}*.json")[:-1]
-    return [f"{root}/{name}" for name in unused + earlier_releases]
+    return [f"{root}/{name}" for name in sorted(present - in_use) + earlier_releases]
 
 
 def _relative_matches(spark: SparkSession, root: str, pattern: str) -> list[str]:

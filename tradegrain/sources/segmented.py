@@ -164,7 +164,8 @@ def within_spans(rows: DataFrame, spans: Collection[Span]) -> DataFrame:
     """The rows whose block lies in one of the spans."""
     schema = "chain string, first_block bigint, last_block bigint"
     listed = local_frame(rows.sparkSession, map(Span._asdict, spans), schema).toDF("_chain", "_first", "_last")
-    return rows.join(lookup_side(listed), F.expr("chain = _chain AND block_number BETWEEN _first AND _last"), "left_semi")
+    is_within = F.expr("chain = _chain AND block_number BETWEEN _first AND _last")
+    return rows.join(lookup_side(listed), is_within, "left_semi")
 
 
 def _segments(release: dict) -> dict[str, Segment]:
@@ -172,12 +173,14 @@ def _segments(release: dict) -> dict[str, Segment]:
 
 
 def _overlap(segment: Segment, span: Span) -> bool:
-    return segment.chain == span.chain and segment.first_block <= span.last_block and span.first_block <= segment.last_block
+    chain, first, last = span
+    return segment.chain == chain and segment.first_block <= last and first <= segment.last_block
 
 
 def _extents(rows: DataFrame) -> list[Span]:
     """One span per chain."""
-    return [Span(*extent) for extent in rows.groupBy("chain").agg(F.min("block_number"), F.max("block_number")).collect()]
+    extents = rows.groupBy("chain").agg(F.min("block_number"), F.max("block_number"))
+    return [Span(*extent) for extent in extents.collect()]
 
 
 def _contents(located: DataFrame) -> list[tuple[str | None, Segment]]:

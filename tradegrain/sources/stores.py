@@ -55,7 +55,7 @@ class SwapStore:
         return with_chain_names(read_parquet(self.spark, self.tree(), STORED_SWAPS))
 
     def read_beyond(self, known: Appends) -> tuple[DataFrame, Appends]:
-        """The rows of all writes but the `known` ones, whatever day they are filed under, and the writes there are now."""
+        """The rows of all writes but the `known` ones, under whatever day, and the writes that there are now."""
         tree = self.tree()
         write_of = {file: _WRITE_ID.sub(r"\1", file) for file in map(unquote, self.read().inputFiles())}
         appends = dict(Counter(write_of.values()))

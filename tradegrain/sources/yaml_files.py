@@ -44,7 +44,7 @@ def read_run_settings(spark: SparkSession, location: str) -> RunSettings:
             raise ConfigError(f"{name} in {location} must be of type {wanted.__name__}, got {value!r}")
     data_dir, checkpoint_dir = values["data_dir"], values["checkpoint_dir"] or f"{values['data_dir']}/checkpoints"
     return RunSettings(
-        IngestSettings(values["chunk_size"], values["lookback_blocks"], values["confirmations"], values["window_blocks"]),
+        IngestSettings(*map(values.get, ("chunk_size", "lookback_blocks", "confirmations", "window_blocks"))),
         DustLimits(stable=values["dust_usdc_threshold"], token=values["dust_token_threshold"]),
         *(files.resolved(spark, f"{location}/../..", folder) for folder in (data_dir, checkpoint_dir)),
     )

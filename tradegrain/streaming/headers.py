@@ -9,7 +9,7 @@ from tradegrain.ingest.config import PoolConfig
 from tradegrain.ingest.decode import decode_logs
 from tradegrain.ingest.headers import type_headers, winning_headers
 from tradegrain.operators.groups import Lookup, find_groupings
-from tradegrain.operators.joins import rows_with_keys
+from tradegrain.operators.joins import key_table, rows_with_keys
 from tradegrain.schemas import BLOCK_KEY
 from tradegrain.sources.segmented import SegmentedTable
 from tradegrain.streaming.runner import SegmentedJob
@@ -41,7 +41,7 @@ class SwapsWithHeaders(SegmentedJob):
         return self._table_like_swaps("headers")
 
     def _apply(self, arrivals: DataFrame, _batch_id: int) -> None:
-        spans, blocks = self._swaps.spans_of(arrivals), arrivals.select(*BLOCK_KEY)
+        spans, blocks = self._swaps.spans_of(arrivals), key_table(arrivals, BLOCK_KEY)
         old_headers = rows_with_keys(self._headers.locate(spans), blocks)
         new_headers = arrivals.where("header_id IS NOT NULL").select(*_HEADER_COLUMNS)
         self._headers.revise(old_headers, winning_headers(new_headers.union(old_headers.select(*_HEADER_COLUMNS))))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradegrain.functions.sql import named, struct_of
 from tradegrain.ingest.config import PoolConfig
 from tradegrain.ingest.decode import decode_logs
-from tradegrain.operators.joins import rows_with_keys
+from tradegrain.operators.joins import key_table, rows_with_keys
 from tradegrain.plans.staging import winning_copies
 from tradegrain.schemas import SWAP_KEY, TRANSACTION_KEY
 from tradegrain.sources.segmented import Span
@@ -34,7 +34,7 @@ class WinnerJob(SegmentedJob):
             # A batch that is run again after a stop is not merged twice.
             if spans and self._swaps.notes().get("batch_id") != batch_id:
                 arrived = batch.where("last_block IS NULL").drop("last_block")
-                stored = rows_with_keys(self._swaps.locate(spans), arrived.select(*TRANSACTION_KEY))
+                stored = rows_with_keys(self._swaps.locate(spans), key_table(arrived, TRANSACTION_KEY))
                 self._swaps.revise(stored, self._merge(stored.select(arrived.columns), arrived), batch_id=batch_id)
             if spans and on_change:
                 on_change(spans)
