@@ -4,8 +4,9 @@ Every document draws an exponential key and divides it by its quality weight. In
 source is a weighted sample without replacement (Efraimidis and Spirakis, "Weighted random sampling with a
 reservoir", 2006), and the mix takes it up to where the running size meets the budget.
 
-The running size is summed in two levels, over narrow bands of keys and then within the one band in which the
-budget ends. That gives one cut per source, so no source is sorted in one task and no text is shuffled.
+The running size is summed over bands of keys, then over finer bands within the one in which the budget ends, and
+then over the keys of one of those. That gives one cut per source, so no source is sorted in one task and no
+text is shuffled.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -28,8 +29,9 @@ from tradegrain.sources.scratch import materialize
 # Adds the column `weight` to a table with one row per `source`.
 SourceWeights = Callable[[DataFrame], DataFrame]
 
-# Bands per unit of a key's logarithm. Whatever the weights, none expects over 0.01% of a source's keys.
-_BANDS_PER_UNIT = 4096
+# Bands per unit of a key's logarithm. Whatever the weights, a source fills a few thousand coarse ones at most, and
+# a fine one expects under a millionth of its keys.
+_BANDS_PER_UNIT = (2**6, 2**19)
 _MIN_QUALITY = 1e-9
 
 
@@ -103,7 +105,7 @@ def mix_documents(docs: DataFrame, mixture: Mixture, measure: Column | None = No
 def _keyed(docs: DataFrame, mixture: Mixture, measure: Column | None, row: Column) -> DataFrame:
     draw = exponential(mixture.seed, "doc_id", "text")
     measure = words_and_prose_share() if measure is None else measure
-    measured = docs.select(row, "source", draw, measure).toDF("row", "source", "draw", "measure")
+    measured = docs.select(row, F.col("source").cast("string"), draw, measure).toDF("row", "source", "draw", "measure")
     size = "greatest(bigint(measure.size), 0) AS size"
     quality = f"least(greatest(nanvl(double(measure.quality), 0), {_MIN_QUALITY}), 1 / {_MIN_QUALITY})"
     return measured.selectExpr("row", "source", size, f"{quality} AS quality", f"draw / {quality} AS key")
@@ -129,21 +131,22 @@ def _targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
 
 def _cuts(keyed: DataFrame, mixture: Mixture) -> DataFrame:
     """Per source its target and epochs, the `cut_key` at which the budget ends, and how many rows of it fit."""
-    banded = with_columns(keyed, band=f"floor(ln(key) * {_BANDS_PER_UNIT})")
-    bands = banded.groupBy("source", "band").agg(*named(size="sum(size)"))
     targets = materialize(_targets(keyed.groupBy("source").agg(*named(source_size="sum(size)")), mixture))
-    last_bands = materialize(_where_rest_ends(_of_source(bands, targets), "band").select("source", "band", "rest"))
-    near_cut = _of_source(banded, last_bands.withColumnRenamed("band", "last_band")).where("band = last_band")
-    keys = near_cut.groupBy("source", "key", "rest").agg(*named(size="sum(size)", tied="count(*)"))
-    last_keys = _where_rest_ends(keys, "key").selectExpr(
-        "source AS cut_source", "key AS cut_key", "tied", "bigint(round(tied * rest / size)) AS fitting"
+    near_cut = _of_source(keyed, targets.select("source", "rest"))
+    for per_unit in _BANDS_PER_UNIT:
+        band = f"floor(ln(key) * {per_unit})"
+        last_bands = materialize(_where_rest_ends(near_cut, band).select("source", "step", "rest"))
+        near_cut = _of_source(keyed, last_bands).where(f"{band} = step").drop("step")
+    last_keys = _where_rest_ends(near_cut, "key").selectExpr(
+        "source AS cut_source", "step AS cut_key", "tied", "bigint(round(tied * rest / size)) AS fitting"
     )
     return materialize(targets.join(last_keys, F.expr("source <=> cut_source"), "left").drop("cut_source", "rest"))
 
 
-def _where_rest_ends(steps: DataFrame, order: str) -> DataFrame:
-    """Per source the step during which the running size reaches `rest`, and as `rest` what is left before it."""
-    before = f"sum(size) OVER (PARTITION BY source ORDER BY {order} ROWS UNBOUNDED PRECEDING) - size"
+def _where_rest_ends(rows: DataFrame, step: str) -> DataFrame:
+    """Per source the `step` during which the running size reaches `rest`, and as `rest` what is left before it."""
+    steps = rows.groupBy("source", "rest", *named(step=step)).agg(*named(size="sum(size)", tied="count(*)"))
+    before = "sum(size) OVER (PARTITION BY source ORDER BY step ROWS UNBOUNDED PRECEDING) - size"
     return with_columns(steps, rest=f"rest - ({before})").where("rest > 0 AND rest <= size")
 
 
