@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradegrain.functions.sql import array_of, named
-from tradegrain.operators.joins import lookup_side
+from tradegrain.operators.joins import lookup_side, unsplit_if_small
 from tradegrain.sources.scratch import materialize
 from tradegrain.sources.tables import local_frame, summary_rows
 
@@ -62,7 +62,8 @@ def find_hot_groups(rows: DataFrame, *key_sets: Sequence[str], min_rows: float |
     fraction = min(_PROBE_HITS / smallest, 1.0)
     # The constant key puts the whole sample into one more group.
     hashes = array_of([*map(key_hash, key_sets), "0L"])
-    probe = rows.sample(fraction, seed=0).selectExpr(f"posexplode({hashes}) AS (key_set, _hot_hash)")
+    key_columns = unsplit_if_small(rows.selectExpr(*sorted({key for key_set in key_sets for key in key_set})))
+    probe = key_columns.sample(fraction, seed=0).selectExpr(f"posexplode({hashes}) AS (key_set, _hot_hash)")
     large = probe.groupBy("key_set", "_hot_hash").count().where(f"count > {fraction * smallest / 2}")
     found = summary_rows(large.orderBy("key_set").limit(FETCHED_GROUPS + 1))
     is_complete = len(found) <= FETCHED_GROUPS
