@@ -6,9 +6,9 @@ own counts to the shards that own them, as one binary value per shard. A shard a
 in which it was asked, so keys travel only once. However frequent a key is, it comes once from each block.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradegrain.llm.arrays import from_binary, offsets_of, to_binary
-from tradegrain.llm.text import LOWER_CASED, Words, doc_id, slices, whole_text
+from tradegrain.llm.text import LOWER_CASED, Batches, Words, doc_id, map_texts, slices
 from tradegrain.session import default_settings
 from tradegrain.sources.scratch import materialize
 
@@ -70,8 +70,8 @@ class BlockedCorpus:
     """Documents as written blocks of their words, with A to Z in lower case. `tag` is a number carried for each."""
 
     def __init__(self, docs: DataFrame, tag: Column, block_words: int = BLOCK_WORDS) -> None:
-        texts = docs.select(doc_id(), whole_text(), tag.cast("long").alias("tag"))
-        blocks = texts.mapInArrow(lambda batches: _fill_blocks(batches, block_words), _BLOCKS)
+        fill = partial(_fill_blocks, block_words=block_words)
+        blocks = map_texts(docs, fill, _BLOCKS, doc_id(), tag.cast("long").alias("tag"))
         self._blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
         self._shards = (self._blocks.agg(F.sum("size")).first()[0] or 0) // block_words + 1
 
@@ -79,7 +79,7 @@ class BlockedCorpus:
         """Add up what `count` finds in each block: distinct 64-bit hashes in rising order, and a count for each."""
         shards = self._shards
 
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def ask(batches: Batches) -> Batches:
             for stored in batches:
                 for row, number in enumerate(stored["block"].to_pylist()):
                     yield _questions(number, *count(Block.from_row(stored, row)), shards)
@@ -103,7 +103,7 @@ class BlockedCorpus:
         return self._blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(deliver, schema)
 
 
-def _fill_blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
+def _fill_blocks(batches: Batches, block_words: int) -> Batches:
     held, size = [], 0
     for batch in batches:
         for rows in slices(batch["text"], block_words // 2):

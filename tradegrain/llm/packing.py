@@ -6,7 +6,7 @@ each shard is packed on its own, so the ids cross the network once and as bytes.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tradegrain.errors import ConfigError
 from tradegrain.llm.arrays import from_binary, offsets_of, owners, ranges, to_binary
-from tradegrain.llm.text import doc_id, whole_text
+from tradegrain.llm.text import Batches, doc_id, map_texts
 from tradegrain.llm.tokens import Vocabulary
 
 SEQUENCE_LENGTH = 2048
@@ -57,18 +57,18 @@ def pack_documents(
     end_id, id_type = vocabulary.special[end_token], vocabulary.id_type
     start_encoder = vocabulary.share(docs.sparkSession)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         for rows, encoding in start_encoder().encode_batches(batches):
             ids, offsets = encoding.token_ids()
             yield _segments(rows["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, length)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Batches) -> Batches:
         yield from _pack_shard(pa.Table.from_batches(batches), length, end_id, id_type)
 
     # Even an empty text makes a segment, which takes about as much memory as 32 bytes of text.
     text_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 32)).first()[0] or 0
     shard = F.pmod(F.xxhash64("doc_id", "doc_offset", "repeat", "ids"), F.lit(text_bytes // shard_text_bytes + 1))
-    segments = docs.select(doc_id(), whole_text()).mapInArrow(cut, _SEGMENTS)
+    segments = map_texts(docs, cut, _SEGMENTS, doc_id())
     return segments.withColumn("shard", shard).drop("repeat").groupBy("shard").applyInArrow(pack, _SEQUENCES)
 
 
@@ -143,7 +143,7 @@ def _segments(doc_ids: pa.Array, ids: np.ndarray, token_counts: np.ndarray, leng
     )
 
 
-def _pack_shard(segments: pa.Table, length: int, pad_id: int, id_type: str) -> Iterator[pa.RecordBatch]:
+def _pack_shard(segments: pa.Table, length: int, pad_id: int, id_type: str) -> Batches:
     sizes = pc.binary_length(segments["ids"]).to_numpy() // np.dtype(id_type).itemsize
     segments = segments.append_column("size", pa.array(sizes)).combine_chunks()
     ties = [(name, "ascending") for name in ("doc_id", "doc_offset", "ids")]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tradegrain.errors import InputError
 from tradegrain.llm.draws import bounded_sample
 from tradegrain.llm.secret_candidates import CANDIDATES, ShapeMeter, find_candidates
-from tradegrain.llm.text import doc_id, per_text, slices, whole_text
+from tradegrain.llm.text import Batches, doc_id, map_texts, per_text, slices
 from tradegrain.sources.files import create_text, read_text
 from tradegrain.sources.scratch import materialize, scratch_scope
 
@@ -35,7 +35,7 @@ _COUNTING_SLICE_BYTES = 8 * 2**20
 def frequent_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
     """A dictionary for a corpus: its most frequent words of 4 to 15 letters from a to z, over all documents."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         for batch in batches:
             for rows in slices(batch["text"], _COUNTING_SLICE_BYTES):
                 counted = pc.ascii_split_whitespace(pc.ascii_lower(batch["text"][rows])).flatten().value_counts()
@@ -43,7 +43,7 @@ def frequent_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
                 is_plain = pc.match_substring_regex(words, "^[a-z]{4,15}$")
                 yield pa.record_batch({"word": words, "n": times}).filter(is_plain)
 
-    return _most_frequent(docs.select(whole_text()).mapInArrow(count, "word string, n long"), size)
+    return _most_frequent(map_texts(docs, count, "word string, n long"), size)
 
 
 @dataclass(frozen=True)

@@ -8,16 +8,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradegrain.llm.arrays import bounded_runs, flat_bytes, ranges
 
+Batches = Iterator[pa.RecordBatch]
 Measure = Callable[[pa.Array], pa.Array]
 
 # Texts are worked on in slices of about this size, so that the arrays made from them stay in the cache.
 SLICE_BYTES = 2**20
 
+# A task holds several copies of the batch that it passes to Python, outside the heap. Spark's default is 64 MB.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
 # Byte translations that say what a word is: whatever becomes a blank separates words.
 _CONTROLS = b"\t\n\v\f\r"
 _MARKS = _CONTROLS + string.punctuation.encode()
@@ -44,6 +49,12 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return bounded_runs(np.diff(flat_bytes(texts)[1]), slice_bytes)
 
 
+def map_texts(docs: DataFrame, work: Callable[[Batches], Batches], schema: str, *columns: Column) -> DataFrame:
+    """The rows that `work` makes of batches with the `text` and some other columns."""
+    _use_small_batches(docs.sparkSession)
+    return docs.select(*columns, whole_text()).mapInArrow(work, schema)
+
+
 def per_text(measure: Measure, result_type: str) -> Column:
     """A column that `measure` computes from slices of the texts, one value for each."""
     return per_text_with(lambda: measure, result_type)
@@ -58,10 +69,17 @@ def per_text_with(prepare: Callable[[], Measure], result_type: str) -> Column:
             for rows in slices(texts):
                 yield measure(texts[rows])
 
+    _use_small_batches(SparkSession.active())
     # The mark keeps the optimiser from running the function a second time for a filter on its result.
     return F.arrow_udf(measure_slices, result_type).asNondeterministic()(whole_text())
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session's owner has chosen a size. The setting stays, because the frame is run later."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Let every bit depend on all others, in place and one to one (the SplitMix64 finaliser)."""
     values ^= values >> np.uint64(30)

@@ -23,7 +23,7 @@ from tradegrain.errors import ConfigError
 from tradegrain.llm.arrays import count_per_row, flat_bytes, from_binary, offsets_of, to_binary
 from tradegrain.llm.merges import MAX_BYTES, Merges
 from tradegrain.llm.pretokens import PreTokenizer
-from tradegrain.llm.text import doc_id, slices, whole_text
+from tradegrain.llm.text import Batches, doc_id, map_texts, slices
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -111,7 +111,7 @@ class Encoder:
         self._any_special = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
         self._pre_tokenizer, self._merges = PreTokenizer(), Merges(vocabulary.byte_ids, vocabulary.rules)
 
-    def encode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Encoding]]:
+    def encode_batches(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, Encoding]]:
         for batch in batches:
             for rows in slices(batch["text"], _SLICE_BYTES):
                 yield batch[rows], self.encode(batch["text"][rows])
@@ -170,7 +170,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     start_encoder = vocabulary.share(docs.sparkSession)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         for rows, encoding in start_encoder().encode_batches(batches):
             yield pa.record_batch(
                 {
@@ -181,8 +181,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 }
             )
 
-    texts = docs.select(doc_id(), whole_text())
-    return texts.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long, n_whole long")
+    return map_texts(docs, count, "doc_id long, n_bytes long, n_tokens long, n_whole long", doc_id())
 
 
 def _require_plain_byte_level(settings: dict) -> None:
