@@ -7,6 +7,7 @@ each shard is packed on its own, so the ids cross the network once and as bytes.
 
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -58,9 +59,12 @@ def pack_documents(
     start_encoder = vocabulary.share(docs.sparkSession)
 
     def cut(batches: Batches) -> Batches:
+        # Equal rows are numbered so that they scatter. A retried task gives out the same numbers in any row order.
+        seen = defaultdict(count)
         for rows, encoding in start_encoder().encode_batches(batches):
             ids, offsets = encoding.token_ids()
-            yield _segments(rows["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, length)
+            repeats = np.array([next(seen[row]) for row in rows["row_hash"].to_numpy().tolist()])
+            yield _segments(rows["doc_id"], repeats, np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, length)
 
     def pack(batches: Batches) -> Batches:
         yield from _pack_shard(pa.Table.from_batches(batches), length, end_id, id_type)
@@ -68,7 +72,7 @@ def pack_documents(
     # Even an empty text makes a segment, which takes about as much memory as 32 bytes of text.
     text_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 32)).first()[0] or 0
     shard = F.pmod(F.xxhash64("doc_id", "doc_offset", "repeat", "ids"), F.lit(text_bytes // shard_text_bytes + 1))
-    segments = map_texts(docs, cut, _SEGMENTS, doc_id())
+    segments = map_texts(docs, cut, _SEGMENTS, doc_id(), F.xxhash64("doc_id", "text").alias("row_hash"))
     return segments.withColumn("shard", shard).drop("repeat").groupBy("shard").applyInArrow(pack, _SEQUENCES)
 
 
@@ -126,13 +130,13 @@ def best_fit(sizes: Sequence[int], capacity: int) -> list[int]:
     return placed
 
 
-def _segments(doc_ids: pa.Array, ids: np.ndarray, token_counts: np.ndarray, length: int) -> pa.RecordBatch:
-    """Cut each document after every `length` tokens. `repeat` tells equal rows apart, so that they scatter."""
+def _segments(
+    doc_ids: pa.Array, repeats: np.ndarray, ids: np.ndarray, token_counts: np.ndarray, length: int
+) -> pa.RecordBatch:
+    """Cut each document after every `length` tokens."""
     segment_counts = -(-token_counts // length)
     docs, doc_offsets = owners(segment_counts), ranges(0, segment_counts) * length
     sizes = np.minimum(token_counts[docs] - doc_offsets, length)
-    known_ids = doc_ids.fill_null(0).to_pandas()
-    repeats = known_ids.groupby(known_ids).cumcount().to_numpy()
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(docs),
