@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.llm import corpus
 from tradegrain.errors import ConfigError
 from tradegrain.llm.sharding import assign_shards, rendezvous_shard, write_shards
+from tradegrain.session import default_settings
 
 
 def shards_under(spark, *weight_lists):
@@ -31,6 +32,14 @@ def test_a_change_moves_only_the_rows_it_must(spark):
     assert all((before == 2) == (drained != before) for before, _, drained in rows)
 
 
+def test_thousands_of_shards_compile_and_take_rows_only_into_the_new_ones(spark):
+    few, many = (rendezvous_shard(F.col("id"), [1] * count) for count in (1000, 4000))
+    with default_settings(spark, {"spark.sql.codegen.fallback": "false"}):
+        rows = spark.range(1000).select(few.alias("before"), many.alias("after")).collect()
+    assert all(after == before or 1000 <= after < 4000 for before, after in rows)
+    assert sum(after == before for before, after in rows) == pytest.approx(250, rel=0.2)
+
+
 def test_odd_rows_get_gapless_slots_and_keep_their_columns(odd_docs):
     placed = assign_shards(odd_docs, [1, 1, 1])
     rows = placed.collect()

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradegrain.errors import ConfigError
+from tradegrain.functions.sql import array_of, double
 from tradegrain.llm.draws import exponential
 from tradegrain.operators.ordering import number_rows
 from tradegrain.sources.scratch import materialize
@@ -23,12 +24,12 @@ def rendezvous_shard(key: Column, weights: Sequence[float], seed: int = 0) -> Co
     """
     if not any(weights) or not all(0 <= weight < math.inf for weight in weights):
         raise ConfigError("shard weights must be finite and not negative, and one must be positive")
-    bids = [
-        F.struct((float(weight) / exponential(seed, key.cast("string"), F.lit(shard))), F.lit(shard).alias("shard"))
-        for shard, weight in enumerate(weights)
-        if weight > 0
-    ]
-    return F.array_max(F.array(*bids))["shard"]
+
+    def bid(weight: Column, shard: Column) -> Column:
+        return F.struct((weight / exponential(seed, key.cast("string"), shard)).alias("bid"), shard.alias("shard"))
+
+    # A loop over one constant array. An expression per shard outgrows a JVM method at a few hundred shards.
+    return F.array_max(F.transform(F.expr(array_of(map(double, weights))), bid))["shard"]
 
 
 def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id", seed: int = 0) -> DataFrame:
