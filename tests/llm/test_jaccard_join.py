@@ -49,6 +49,12 @@ def test_families_equal_a_comparison_of_all_pairs(spark, percent, width, tile_sh
     assert corpus.ordered(found.collect()) == corpus.ordered(plain_classes(rows, percent, width)[0])
 
 
+def test_frequencies_that_pass_through_relays_give_the_same_classes(spark):
+    rows = families(1)
+    found = similarity_classes(corpus.frame(spark, rows), block_words=900)
+    assert corpus.ordered(found.collect()) == corpus.ordered(plain_classes(rows)[0])
+
+
 def test_a_tie_with_the_threshold_links_and_links_chain(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     words = [f"w{number}" for number in range(400)]

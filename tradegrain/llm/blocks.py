@@ -2,8 +2,7 @@
 
 The table of all n-grams outgrows every machine, and a Spark row per occurrence costs many times the text. So
 the corpus is written once as blocks of word numbers. For a `tally`, each block sends its distinct keys with its
-own counts to the shards that own them, as one binary value per shard. A shard adds up and answers in the order
-in which it was asked, so keys travel only once. However frequent a key is, it comes once from each block.
+own counts to the shards that own them, and gets their totals back (see `totals`).
 """
 
 from collections.abc import Callable, Sequence
@@ -17,23 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradegrain.llm.arrays import from_binary, offsets_of, to_binary
+from tradegrain.llm.arrays import offsets_of
 from tradegrain.llm.text import LOWER_CASED, Batches, Words, doc_id, map_texts, slices
-from tradegrain.session import default_settings
+from tradegrain.llm.totals import QUESTIONS, Route, answer, totals_in
 from tradegrain.sources.scratch import materialize
 
 # The words of a block and the keys of a shard. Either is worked on in some 200 MB.
 BLOCK_WORDS = 1_000_000
 
-_BLOCKS = "size long, doc_ids array<long>, tags array<long>, lengths binary, vocabulary binary, words binary"
-_QUESTIONS = "shard long, block long, keys binary, small binary, large binary"
-_ANSWERS = "shard long, block long, small binary, large binary, distinct_keys long, occurrences long"
-
+# A block sends one message for this many of its words at most, so that keys outweigh the rows around them.
+_WORDS_PER_MESSAGE = 128
 
-def settle(frame: DataFrame) -> DataFrame:
-    """Write a frame to the shared folder and free its shuffle files, which nothing will read again."""
-    with default_settings(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(frame)
+_BLOCKS = "size long, doc_ids array<long>, tags array<long>, lengths binary, vocabulary binary, words binary"
 
 
 @dataclass(frozen=True)
@@ -73,19 +67,19 @@ class BlockedCorpus:
         fill = partial(_fill_blocks, block_words=block_words)
         blocks = map_texts(docs, fill, _BLOCKS, doc_id(), tag.cast("long").alias("tag"))
         self._blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-        self._shards = (self._blocks.agg(F.sum("size")).first()[0] or 0) // block_words + 1
+        shards = (self._blocks.agg(F.sum("size")).first()[0] or 0) // block_words + 1
+        self._route = Route.shortest(shards, block_words // _WORDS_PER_MESSAGE)
 
     def tally(self, count: Callable[[Block], tuple[np.ndarray, np.ndarray]]) -> Tally:
         """Add up what `count` finds in each block: distinct 64-bit hashes in rising order, and a count for each."""
-        shards = self._shards
+        route = self._route
 
         def ask(batches: Batches) -> Batches:
             for stored in batches:
                 for row, number in enumerate(stored["block"].to_pylist()):
-                    yield _questions(number, *count(Block.from_row(stored, row)), shards)
+                    yield route.questions(number, *count(Block.from_row(stored, row)))
 
-        answers = self._blocks.mapInArrow(ask, _QUESTIONS).groupBy("shard").applyInArrow(_answers, _ANSWERS)
-        return Tally(settle(answers))
+        return Tally(answer(self._blocks.mapInArrow(ask, QUESTIONS), route))
 
     def map_with_totals(
         self, tallies: Sequence[Tally], work: Callable[[Block, list[np.ndarray]], pa.Table], schema: str
@@ -93,14 +87,13 @@ class BlockedCorpus:
         """The rows that `work` makes of each block and, per tally, the corpus's totals of that block's keys."""
         numbers = range(len(tallies))
         numbered = [tally.answers.withColumn("tally", F.lit(number)) for number, tally in enumerate(tallies)]
-        answers = reduce(DataFrame.union, numbered).select("block", "tally", "shard", "small", "large")
+        answers = reduce(DataFrame.union, numbered).select("sender", "tally", "receiver", "small", "large")
 
         def deliver(stored: pa.Table, received: pa.Table) -> pa.Table:
-            in_key_order = received.sort_by("shard")
-            totals = [_unpack_counts(in_key_order.filter(pc.equal(in_key_order["tally"], one))) for one in numbers]
+            totals = [totals_in(received.filter(pc.equal(received["tally"], one))) for one in numbers]
             return work(Block.from_row(stored, 0), totals)
 
-        return self._blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(deliver, schema)
+        return self._blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(deliver, schema)
 
 
 def _fill_blocks(batches: Batches, block_words: int) -> Batches:
@@ -136,37 +129,3 @@ def _stored_block(
             "words": [pa.compress(np.ascontiguousarray(planes).tobytes(), "zstd", asbytes=True)],
         }
     )
-
-
-def _questions(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Each shard owns a range of hashes, and so one stretch of the ordered keys."""
-    owner = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
-    heads = np.flatnonzero(np.diff(owner, prepend=-1))
-    offsets = np.append(heads, len(keys))
-    addresses = {"shard": owner[heads], "block": np.full(len(heads), block)}
-    return pa.record_batch(addresses | {"keys": to_binary(keys, offsets)} | _pack_counts(counts, offsets))
-
-
-def _answers(questions: pa.Table) -> pa.Table:
-    keys, offsets = from_binary(questions["keys"], np.uint64)
-    numbers, _ = pd.factorize(keys, size_hint=len(keys))
-    totals = np.bincount(numbers, _unpack_counts(questions)).astype(np.int64)
-    is_first = np.arange(questions.num_rows) == 0
-    summary = {"distinct_keys": is_first * np.count_nonzero(totals), "occurrences": is_first * totals.sum()}
-    addresses = {"shard": questions["shard"], "block": questions["block"]}
-    return pa.table(addresses | _pack_counts(totals[numbers], offsets) | summary)
-
-
-def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
-    """Nearly every count fits in a byte. The byte 255 says that the count is the next of the large ones."""
-    large = np.flatnonzero(counts >= 255)
-    return {
-        "small": to_binary(np.minimum(counts, 255).astype(np.uint8), offsets),
-        "large": to_binary(counts[large].astype(np.int64), np.searchsorted(large, offsets)),
-    }
-
-
-def _unpack_counts(packed: pa.Table) -> np.ndarray:
-    counts = from_binary(packed["small"], np.uint8)[0].astype(np.int64)
-    counts[counts == 255] = from_binary(packed["large"], np.int64)[0]
-    return counts

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from tradegrain.errors import ConfigError
 from tradegrain.functions.sql import named, with_columns
 from tradegrain.llm import prefix_groups
-from tradegrain.llm.blocks import BLOCK_WORDS, BlockedCorpus, settle
+from tradegrain.llm.blocks import BLOCK_WORDS, BlockedCorpus
 from tradegrain.llm.text import doc_id
+from tradegrain.llm.totals import settle
 from tradegrain.operators.components import connected_components
 from tradegrain.operators.joins import lookup_side
 from tradegrain.operators.ranking import first_row
