@@ -1,12 +1,15 @@
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import corpus
-from tradegrain.llm.decontamination import BenchmarkIndex, MatchRule, drop_leaks, find_leaks
+from tradegrain.llm.decontamination import BenchmarkIndex, MatchRule, drop_leaks, find_leaks, shingles_of
+from tradegrain.llm.item_sieve import ItemSieve
 from tradegrain.llm.simhash import HammingIndex
 
 # Benchmark items, made up for the tests.
@@ -49,7 +52,8 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius, bloc
     assert sorted(pair for batch in batches for pair in zip(*batch)) == list(zip(*np.nonzero(near)))
 
 
-def test_edited_passages_equal_a_comparison_of_all_windows():
+def edited_passages():
+    """Items with up to two edits, alone or amid other words."""
     rng, texts = random.Random(0), []
     for number in range(400):
         words = rng.choice(ITEMS)[1].split()
@@ -58,6 +62,11 @@ def test_edited_passages_equal_a_comparison_of_all_windows():
             words[place : place + rng.randint(0, 1)] = ["edit"] * rng.randint(0, 1)
         around = corpus.invented_words(1000 + number, rng.choice((0, 30)))
         texts.append(" ".join(around[:20] + words + around[20:]))
+    return texts
+
+
+def test_edited_passages_equal_a_comparison_of_all_windows():
+    texts = edited_passages()
     expected = list(map(plain_matches, texts))
 
     def search(rule):
@@ -69,6 +78,33 @@ def test_edited_passages_equal_a_comparison_of_all_windows():
     assert sum(map(bool, found)) >= 0.99 * sum(map(bool, expected)) > 200
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_the_sieve_passes_every_leak_and_hardly_any_clean_text(spark, threshold):
+    shingler, texts = partial(shingles_of, width=5), pa.array(edited_passages())
+    clean = pa.array([corpus.prose(number, 500) for number in range(2000, 2200)])
+    for items in (ITEMS, ITEMS[12:13]):
+        sieve = ItemSieve.of(benchmark_of(spark, items), 2**15, shingler)
+        matches = index_of(items, MatchRule(threshold=threshold, radius=64, blocks=64)).search(texts).to_pylist()
+        leaks = np.array(list(map(bool, matches)))
+        assert leaks.any() and sieve.passes(*shingler(texts), threshold)[leaks].all()
+        assert sieve.passes(*shingler(clean), threshold).sum() <= 2
+
+
+def test_a_benchmark_of_many_parts_finds_the_same_in_two_passes_over_the_corpus(spark):
+    rows, reads = list(enumerate(edited_passages())), spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counted(texts: pa.Array) -> pa.Array:
+        reads.add(len(texts))
+        return texts
+
+    docs, benchmark = corpus.frame(spark, rows), benchmark_of(spark, ITEMS)
+    watched = docs.withColumn("text", counted.asNondeterministic()("text"))
+    in_parts = find_leaks(watched, benchmark, part_bytes=4000).collect()
+    assert reads.value == 2 * len(rows)
+    assert sorted(in_parts) == sorted(find_leaks(docs, benchmark).collect())
+
+
 def test_a_shared_instruction_alone_is_no_leak():
     instruction = " ".join(corpus.invented_words(1, 100))
     items = [(number, f"{instruction} {' '.join(corpus.invented_words(number + 2, 8))}") for number in range(30)]

@@ -6,12 +6,13 @@ weighs less the more items share it, so a common instruction counts for less tha
 
 A window cannot be more similar to any item than the share of its shingles that occur in the benchmark at all.
 Windows below the threshold by that bound need no fingerprint, which spares nearly all of a clean corpus and
-loses no match.
+loses no match. For a benchmark too large to index at once, one pass applies that bound through a Bloom filter,
+and only the texts that pass it are searched for each part.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,14 @@ from pyspark.sql import functions as F
 
 from tradegrain.errors import ConfigError
 from tradegrain.llm.arrays import bounded_runs, offsets_of, owners, ranges
+from tradegrain.llm.item_sieve import could_hold_item
 from tradegrain.llm.simhash import HammingIndex, window_fingerprints
 from tradegrain.llm.text import WITHOUT_PUNCTUATION, Words, doc_id, per_text_with, run_hashes, run_starts, whole_text
 from tradegrain.operators.joins import lookup_side
 from tradegrain.operators.ordering import running_counts
-from tradegrain.sources.scratch import materialize
+from tradegrain.sources.scratch import materialize, scratch_scope
 
-# The most benchmark text that is broadcast and indexed at once. A larger benchmark takes one pass per such part.
+# The most benchmark text that is broadcast and indexed at once. A larger benchmark is searched part by part.
 PART_BYTES = 8 * 2**20
 
 # An item's entries in the index take as much memory as this much text does.
@@ -80,36 +82,58 @@ def drop_leaks(
 
 def _with_matches(docs: DataFrame, row: Column, benchmark: DataFrame, rule: MatchRule, part_bytes: int) -> DataFrame:
     """A benchmark of one part is searched without a shuffle. Otherwise the parts' finds are joined back by text."""
-    broadcast = docs.sparkSession.sparkContext.broadcast
     items = benchmark.select(F.col("item_id").cast("long"), whole_text())
     sized = items.withColumn("bytes", F.octet_length("text").cast("long") + _ITEM_BYTES)
     total = sized.agg(F.sum("bytes")).first()[0] or 0
     if total <= part_bytes:
-        return docs.select(row.alias("row"), _matches(broadcast(items.toArrow()), rule))
+        return docs.select(row.alias("row"), _matches(_share(items), rule))
 
-    running, _ = running_counts(sized, ["item_id"], ["bytes"])
-    digest, finds = F.sha2(whole_text(), 256).alias("digest"), []
-    for part in range(-(-total // part_bytes)):
-        shared = broadcast(running.where(f"bytes_before DIV {part_bytes} = {part}").toArrow())
-        finds.append(materialize(docs.select(digest, _matches(shared, rule)).where("size(matches) > 0").distinct()))
+    is_suspect = could_hold_item(items, total, partial(shingles_of, width=rule.shingle_words), rule.threshold)
+    with scratch_scope(docs.sparkSession) as keep:
+        suspects = materialize(docs.select(whole_text()).where(is_suspect).distinct())
+        by_text = keep(_search_in_parts(suspects, sized, rule, part_bytes))
+    joined = docs.select(row.alias("row"), _digest()).join(lookup_side(by_text), "digest", "left")
+    return joined.selectExpr("row", "coalesce(matches, array()) AS matches")
+
+
+def _search_in_parts(texts: DataFrame, items: DataFrame, rule: MatchRule, part_bytes: int) -> DataFrame:
+    """The `digest` and `matches` of those of some distinct texts that hold any item."""
+    running, totals = running_counts(items, ["item_id"], ["bytes"])
+    finds = []
+    for part in range(-(-totals["bytes"] // part_bytes)):
+        shared = _share(running.where(f"bytes_before DIV {part_bytes} = {part}"))
+        finds.append(materialize(texts.select(_digest(), _matches(shared, rule)).where("size(matches) > 0")))
         shared.destroy()
     found = reduce(DataFrame.union, finds)
-    by_text = found.groupBy("digest").agg(F.expr("sort_array(flatten(collect_list(matches))) AS matches"))
-    joined = docs.select(row.alias("row"), digest).join(lookup_side(by_text, bounded_by=found), "digest", "left")
-    return joined.selectExpr("row", "coalesce(matches, array()) AS matches")
+    return found.groupBy("digest").agg(F.expr("sort_array(flatten(collect_list(matches))) AS matches"))
+
+
+def _share(items: DataFrame) -> Broadcast:
+    return items.sparkSession.sparkContext.broadcast(items.toArrow())
+
+
+def _digest() -> Column:
+    return F.sha2(whole_text(), 256).alias("digest")
 
 
 def _matches(items: Broadcast, rule: MatchRule) -> Column:
     return per_text_with(lambda: BenchmarkIndex(items.value, rule).search, _MATCHES).alias("matches")
 
 
+def shingles_of(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the texts' shingles without case and punctuation, and how many each text has."""
+    words = Words.of(pc.utf8_lower(texts), WITHOUT_PUNCTUATION)
+    starts, counts = run_starts(words.offsets, width)
+    return run_hashes(words.hashes(), width)[starts], counts
+
+
 class BenchmarkIndex:
     """Some items inside a task. Their distinct shingles are numbered, and one more number stands for all others."""
 
     def __init__(self, items: pa.Table, rule: MatchRule) -> None:
         items = items.sort_by("item_id")
         self._rule, self._item_ids = rule, items["item_id"].combine_chunks()
-        shingles, self._sizes = self._shingles_of(items["text"].combine_chunks())
+        shingles, self._sizes = shingles_of(items["text"].combine_chunks(), rule.shingle_words)
         self._starts, self._window_sizes = offsets_of(self._sizes)[:-1], np.unique(self._sizes[self._sizes > 0])
         self._known, self._numbers = np.unique(shingles, return_inverse=True)
         self._sieve = np.zeros(2 ** (len(self._known).bit_length() + 4), bool)
@@ -127,7 +151,7 @@ class BenchmarkIndex:
 
     def search(self, texts: pa.Array) -> pa.ListArray:
         """The matches of each text, in the order of the items' ids."""
-        shingles, counts = self._shingles_of(texts)
+        shingles, counts = shingles_of(texts, self._rule.shingle_words)
         numbers, offsets = self._number(shingles), offsets_of(counts)
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
         for starts, sizes, item_sizes in self._windows(np.flatnonzero(numbers < len(self._known)), offsets):
@@ -148,11 +172,6 @@ class BenchmarkIndex:
         per_text = np.searchsorted(text, np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(per_text, pa.record_batch(matches).to_struct_array())
 
-    def _shingles_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.of(pc.utf8_lower(texts), WITHOUT_PUNCTUATION)
-        starts, counts = run_starts(words.offsets, self._rule.shingle_words)
-        return run_hashes(words.hashes(), self._rule.shingle_words)[starts], counts
-
     def _sieve_slots(self, shingles: np.ndarray) -> np.ndarray:
         return shingles.view(np.int64) & (len(self._sieve) - 1)
 
