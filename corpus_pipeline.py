@@ -61,10 +61,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sequences made of the folder's documents. Each stage reads the written result of the one before it."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    *earlier, (_, last) = STAGES
+    return last(spark, _documents_after(earlier, spark, sf_dir), sf_dir)
+
+
+def _documents_after(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The written result of some stages. A stage's input is removed as soon as its own result is written."""
+    if not stages:
+        return read_corpus_table(spark, sf_dir)
+    *earlier, (_, last) = stages
+    with scratch_scope(spark) as keep:
+        return keep(last(spark, _documents_after(earlier, spark, sf_dir), sf_dir))
 
 
 def main() -> None:
