@@ -12,7 +12,8 @@ import corpus_pipeline
 from tests.compare import assert_same, physical_plan
 from tests.llm import corpus
 from tradegrain.llm import queries, statements
-from tradegrain.sources.scratch import materialize
+from tradegrain.sources import files
+from tradegrain.sources.scratch import materialize, new_folder
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +87,10 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert Counter(starts) == mixed
 
 
-def test_the_pipeline_without_rows(spark, documents, sample_dir, tmp_path):
+def test_the_pipeline_without_rows_keeps_only_its_last_input(spark, documents, sample_dir, tmp_path):
     pq.write_table(documents[:0], tmp_path / "documents.parquet")
     pq.write_table(pq.read_table(f"{sample_dir}/benchmark.parquet")[:0], tmp_path / "benchmark.parquet")
+    written = new_folder(spark, "scratch").rpartition("-")[0] + "-*"
+    before = set(files.matching(spark, written))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert len(set(files.matching(spark, written)) - before) == 1
