@@ -223,6 +223,16 @@ def test_settings_default_and_name_their_folders(spark, tmp_path):
     assert (settings.data_dir, settings.checkpoint_dir) == (f"file:{tmp_path}/data", "file:/elsewhere")
 
 
+def test_dust_limits_may_be_written_with_an_exponent(spark, tmp_path):
+    file = tmp_path / "pipelines.yaml"
+    file.write_text("dust_token_threshold: 1e-9\ndust_usdc_threshold: 2.5E1\n")
+    limits = read_run_settings(spark, str(file)).limits
+    assert (limits.token, limits.stable) == (1e-9, 25)
+    file.write_text("dust_token_threshold: tiny\n")
+    with pytest.raises(ConfigError):
+        read_run_settings(spark, str(file))
+
+
 @pytest.mark.parametrize("content", ["chunk_size: ten", "chunk_size: true", "lookback_blocks: 0", "- a list", "a: ["])
 def test_unusable_settings_files_are_refused(spark, tmp_path, content):
     (tmp_path / "pipelines.yaml").write_text(content)

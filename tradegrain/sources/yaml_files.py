@@ -1,5 +1,6 @@
 """Settings, pool lists and chain lists that people keep by hand in YAML."""
 
+import re
 from dataclasses import dataclass
 from typing import Any
 
@@ -23,6 +24,9 @@ _DEFAULTS = {
     "dust_token_threshold": 1e-6,
 }
 
+# PyYAML reads a number such as 1e-6 as text, unless it has both a point and a signed exponent.
+_WITH_EXPONENT = re.compile(r"[-+]?\d+(\.\d*)?[eE][-+]?\d+")
+
 
 @dataclass(frozen=True)
 class RunSettings:
@@ -40,7 +44,9 @@ def read_run_settings(spark: SparkSession, location: str) -> RunSettings:
     values = {name: stated.get(name, default) for name, default in _DEFAULTS.items()}
     for name, value in values.items():
         wanted = type(_DEFAULTS[name])
-        if type(value) not in ((int, float) if wanted is float else (wanted,)):
+        if wanted is float and _WITH_EXPONENT.fullmatch(str(value)):
+            values[name] = float(value)
+        elif type(value) not in ((int, float) if wanted is float else (wanted,)):
             raise ConfigError(f"{name} in {location} must be of type {wanted.__name__}, got {value!r}")
     data_dir, checkpoint_dir = values["data_dir"], values["checkpoint_dir"] or f"{values['data_dir']}/checkpoints"
     return RunSettings(
