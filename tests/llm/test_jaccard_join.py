@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm import corpus
+from tradegrain.llm import jaccard_join
 from tradegrain.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tradegrain.operators import joins
 
@@ -42,6 +43,15 @@ def families(seed):
     return list(zip(rng.sample(range(10**6), len(texts)), map(" ".join, texts)))
 
 
+def edited_copies(count, edits):
+    """Copies of one text of 200 words with the ids from 1 on, in each of which some words are replaced."""
+    for number in range(1, count + 1):
+        words = [f"w{place}" for place in range(200)]
+        for place in random.Random(number).sample(range(200), edits):
+            words[place] = f"edit{number}"
+        yield number, " ".join(words)
+
+
 @pytest.mark.parametrize(("percent", "width", "tile_shingles"), [(80, 5, 2**18), (80, 5, 2000), (45, 2, 5000)])
 def test_families_equal_a_comparison_of_all_pairs(spark, percent, width, tile_shingles):
     rows = families(tile_shingles)
@@ -80,5 +90,34 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
     assert {row.doc_id for row in found} == {component for _, _, component, _ in expected}
 
 
+@pytest.mark.parametrize(("percent", "width"), [(80, 5), (45, 2)])
+def test_cores_leave_the_classes_of_a_comparison_of_all_pairs(spark, percent, width):
+    rows = families(percent)
+    kept = drop_near_duplicates(corpus.frame(spark, rows), percent, width, tile_shingles=1500).collect()
+    leaders = {component for _, _, component, _ in plain_classes(rows, percent, width)[0]}
+    assert sorted(row.doc_id for row in kept) == sorted(leaders)
+
+
+@pytest.mark.parametrize(
+    "family",
+    [
+        pytest.param([*edited_copies(800, edits=1)], id="all alike, without an original"),
+        pytest.param([*edited_copies(800, edits=4), *edited_copies(1, edits=0)], id="alike through their original"),
+    ],
+)
+def test_dropping_a_large_family_does_not_pair_its_tiles(spark, monkeypatch, family):
+    tile_pairs, counts = jaccard_join._tile_pairs, {}
+
+    def counted(tiles, percent):
+        pairs = tile_pairs(tiles, percent)
+        counts.update(tiles=tiles.count(), pairs=pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_tile_pairs", counted)
+    kept = drop_near_duplicates(corpus.frame(spark, family), tile_shingles=4096).collect()
+    assert [row.doc_id for row in kept] == [1]
+    assert counts["pairs"] < counts["tiles"] and counts["tiles"] > 90
+
+
 def test_no_rows(no_docs):
     assert drop_near_duplicates(no_docs).collect() == []

@@ -10,8 +10,13 @@ are expanded and verified (Bouros, Ge and Mamoulis, "Spatio-textual similarity j
 3. Groups are laid into tiles of bounded size, near copies mostly side by side. A large family fills many tiles.
 4. The tiles' prefixes name the pairs of tiles that can hold a link. Each such pair is one unit of work, which
    returns a count and a root per set instead of the pairs of sets.
+
+Counting a family's links takes time in the square of its tiles. Dropping duplicates needs only the classes, so
+there each set of a large family is first verified against two typical members. The sets that this connects are a
+core, and the tiles of one core never meet. All other pairs are still filtered and verified, so no class changes.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -37,6 +42,9 @@ TILE_SHINGLES = 2**18
 # What tells a row from all others but its repeats. Rows without an id sort last.
 _IDENTITY = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash) AS identity"
 
+# Gives the `LINKS` of some distinct sets, for a percentage and a size of tiles.
+_LinkFinder = Callable[[DataFrame, int, int], DataFrame]
+
 
 def similarity_classes(
     docs: DataFrame,
@@ -54,13 +62,15 @@ def similarity_classes(
     long one is compared whole. Repeated rows link to each other. Rows without an id link as any other, but never
     name a component that has an id. Other columns are ignored. No rows give no rows.
     """
-    classes = _classes(docs, percent, shingle_words, tile_shingles, block_words)
+    classes = _classes(docs, _all_links, percent, shingle_words, tile_shingles, block_words)
     return classes.selectExpr("identity.doc_id", "size AS n_shingles", "leader.doc_id AS component_id", "n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS, tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
     """One row, with all its columns, of each of the `similarity_classes`: one of those with the lowest id."""
-    linked = _classes(docs, percent, shingle_words, TILE_SHINGLES, BLOCK_WORDS).where("n_links > 0")
+    linked = _classes(docs, _connecting_links, percent, shingle_words, tile_shingles, BLOCK_WORDS).where("n_links > 0")
     verdicts = linked.groupBy("identity", *named(leads="identity = leader")).count()
     contested = settle(verdicts.where("NOT leads OR count > 1"))
     hashed = docs.select(F.struct("*").alias("row"), doc_id(), F.xxhash64("text").alias("text_hash"))
@@ -73,8 +83,10 @@ def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words:
     return kept.select("row.*")
 
 
-def _classes(docs: DataFrame, percent: int, width: int, tile_shingles: int, block_words: int) -> DataFrame:
-    """Per row its `identity`, `size` and `n_links`, and as `leader` the lowest identity in its component."""
+def _classes(
+    docs: DataFrame, find_links: _LinkFinder, percent: int, width: int, tile_shingles: int, block_words: int
+) -> DataFrame:
+    """Per row its `identity`, `size` and the `n_links` found, and as `leader` the lowest identity in its component."""
     if not 0 < percent <= 100 or width < 1:
         raise ConfigError("a similarity join needs a percentage from 1 to 100 and shingles of a word or more")
     with scratch_scope(docs.sparkSession) as keep:
@@ -84,26 +96,69 @@ def _classes(docs: DataFrame, percent: int, width: int, tile_shingles: int, bloc
         rows = settle(corpus.map_with_totals([frequencies], order, prefix_groups.SETS)).selectExpr("*", _IDENTITY)
 
         linkable = rows.where("set_id IS NOT NULL")
-        facts = {name: f"first({name})" for name in ("size", "anchor", "prefix", "shared")}
+        facts = {name: f"first({name})" for name in ("size", "anchor", "typicality", "prefix", "shared")}
         sets = settle(linkable.groupBy("set_id").agg(*named(**facts, copies="count(*)", lowest="min(identity)")))
-        pairs = _tile_pairs(settle(_tiles(sets, tile_shingles)), percent)
-        links = settle(pairs.mapInArrow(partial(prefix_groups.join_tiles, percent=percent), prefix_groups.LINKS))
+        links = find_links(sets, percent, tile_shingles)
 
         alone = rows.where("set_id IS NULL").selectExpr("identity", "size", "0L AS n_links", "identity AS leader")
         linked = linkable.join(lookup_side(_set_classes(sets, links)), "set_id")
         return keep(alone.union(linked.select(alone.columns)))
 
 
+def _all_links(sets: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
+    return _links_outside_cores(with_columns(sets, core="string(NULL)"), percent, tile_shingles)
+
+
+def _connecting_links(sets: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
+    """Enough of the links to connect every class, and at least one of each set that has any."""
+    crowded = _crowded_anchors(sets, tile_shingles)
+    if crowded.isEmpty():
+        return _all_links(sets, percent, tile_shingles)
+    spokes = _links_to_hubs(sets, sets.join(lookup_side(crowded), "anchor", "left_semi"), percent)
+    cores = connected_components(spokes).selectExpr("node AS set_id", "component AS core")
+    labelled = sets.join(lookup_side(cores), "set_id", "left")
+    regrouped = with_columns(labelled, anchor="IF(core IS NULL, anchor, xxhash64(core))")
+    return _links_outside_cores(regrouped, percent, tile_shingles).union(cores.selectExpr("set_id", "core", "1L"))
+
+
+def _links_to_hubs(sets: DataFrame, crowd: DataFrame, percent: int) -> DataFrame:
+    """Verified links from each set `a` to the hubs `b` of its anchor and of the commonest shingle in its prefix.
+
+    A shingle's hub is the most typical set of the `crowd` that has it as its anchor or in its prefix, if any does.
+    The prefixes tie together the anchors over which one family is spread.
+    """
+    asking = sets.selectExpr("set_id", "size", "shared", "explode(array(anchor, element_at(prefix, -1))) AS shingle")
+    offers = crowd.selectExpr("struct(typicality, set_id) AS offer", "explode(array_append(prefix, anchor)) AS shingle")
+    best = offers.groupBy("shingle").agg(*named(set_id="max(offer).set_id"))
+    wanted = best.join(asking.select("shingle").distinct(), "shingle")
+    hubs = settle(wanted.join(sets, "set_id").selectExpr("shingle", "struct(set_id, size, shared) AS hub"))
+    spokes = asking.join(lookup_side(hubs), "shingle").where("set_id <> hub.set_id")
+    overlap = F.arrow_udf(prefix_groups.pairwise_overlaps, "long")("shared", "hub.shared")
+    verified = spokes.where((100 + percent) * overlap >= percent * F.expr("size + hub.size"))
+    return settle(verified.selectExpr("set_id AS a", "hub.set_id AS b"))
+
+
+def _links_outside_cores(sets: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
+    """All links but those between two sets of the same `core`, which is null for a set that is in none."""
+    pairs = _tile_pairs(settle(_tiles(sets, tile_shingles)), percent)
+    return settle(pairs.mapInArrow(partial(prefix_groups.join_tiles, percent=percent), prefix_groups.LINKS))
+
+
+def _crowded_anchors(sets: DataFrame, tile_shingles: int) -> DataFrame:
+    """The anchors whose sets fill more than one tile, and in how many `parts`."""
+    filled = sets.groupBy("anchor").agg(*named(parts=f"ceil(sum(greatest(size, 512)) / {tile_shingles})"))
+    return settle(filled.where("parts > 1"))
+
+
 def _tiles(sets: DataFrame, tile_shingles: int) -> DataFrame:
     """One row per `tile`, with its `groups`. The sets of an anchor are dealt over as many tiles as they fill."""
-    loaded = with_columns(sets, load="greatest(size, 512)", n_shared="octet_length(shared) DIV 8")
-    filled = loaded.groupBy("anchor").agg(*named(parts=f"ceil(sum(load) / {tile_shingles})"))
-    dealt = loaded.join(lookup_side(settle(filled.where("parts > 1"))), "anchor", "left")
-    placed = with_columns(dealt, tile="xxhash64(anchor, pmod(xxhash64(set_id), parts))").repartition("tile")
-    groups = placed.groupBy("tile", "size", "n_shared", "prefix").agg(
+    dealt = sets.join(lookup_side(_crowded_anchors(sets, tile_shingles)), "anchor", "left")
+    tile = "xxhash64(anchor, pmod(xxhash64(set_id), parts))"
+    placed = with_columns(dealt, tile=tile, n_shared="octet_length(shared) DIV 8").repartition("tile")
+    groups = placed.groupBy("tile", "core", "size", "n_shared", "prefix").agg(
         *named(members="collect_list(struct(set_id, copies, shared))")
     )
-    return groups.groupBy("tile").agg(
+    return groups.groupBy("tile", "core").agg(
         *named(n_sets="sum(size(members))", groups="collect_list(struct(size, n_shared, prefix, members))")
     )
 
@@ -113,17 +168,30 @@ def _tile_pairs(tiles: DataFrame, percent: int) -> DataFrame:
 
     From the first shingle that two sets have in common, each must have `room` left for the overlap they need.
     """
-    groups = tiles.selectExpr("struct(n_sets, tile) AS place", "inline(groups)")
-    prefixes = groups.selectExpr("place", "size", "n_shared", "posexplode(prefix) AS (passed, shingle)")
-    postings = settle(prefixes.groupBy("shingle", "place").agg(*named(room="max(n_shared - passed)", size="min(size)")))
-    meetings = postings.alias("a").join(postings.alias("b"), "shingle").where("a.place < b.place")
+    groups = tiles.selectExpr("struct(n_sets, tile) AS place", "core", "inline(groups)")
+    prefixes = groups.selectExpr("place", "core", "size", "n_shared", "posexplode(prefix) AS (passed, shingle)")
+    bounds = named(room="max(n_shared - passed)", size="min(size)")
+    meetings = _meetings(settle(prefixes.groupBy("shingle", "place", "core").agg(*bounds)))
     promising = meetings.where(f"least(a.room, b.room) * {100 + percent} >= {percent} * (a.size + b.size)")
-    pairs = settle(promising.selectExpr("a.place.tile AS smaller", "b.place.tile AS larger").distinct())
+    by_size = named(smaller="least(a.place, b.place).tile", larger="greatest(a.place, b.place).tile")
+    pairs = settle(promising.select(*by_size).distinct())
     # Only the side that is joined first is shuffled once per partner.
     across = pairs.join(tiles.selectExpr("tile AS smaller", "groups AS left"), "smaller").join(
         tiles.selectExpr("tile AS larger", "groups AS right"), "larger"
     )
-    return across.select("left", "right").union(tiles.where("n_sets > 1").selectExpr("groups", "NULL"))
+    return across.select("left", "right").union(tiles.where("n_sets > 1 AND core IS NULL").selectExpr("groups", "NULL"))
+
+
+def _meetings(postings: DataFrame) -> DataFrame:
+    """The postings `a` and `b` of one shingle in two tiles that are not of the same core, in one order at least.
+
+    A shingle's largest core stands on one side only, so the join never forms the pairs within it.
+    """
+    cores = postings.where("core IS NOT NULL").groupBy("shingle", "core").count()
+    largest = cores.groupBy("shingle").agg(*named(core="max(struct(count, core)).core"))
+    others = postings.join(lookup_side(largest, bounded_by=postings), ["shingle", "core"], "left_anti")
+    apart = "a.place <> b.place AND (a.core = b.core) IS NOT TRUE"
+    return others.alias("a").join(postings.alias("b"), "shingle").where(apart)
 
 
 def _set_classes(sets: DataFrame, links: DataFrame) -> DataFrame:

@@ -12,11 +12,12 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 
-from tradegrain.llm.arrays import from_binary, offsets_of, owners, ranges, to_binary
+from tradegrain.llm.arrays import count_per_row, from_binary, offsets_of, owners, ranges, to_binary
 from tradegrain.llm.blocks import Block
 from tradegrain.llm.text import run_hashes, run_starts
 
-SETS = "doc_id long, text_hash long, size long, set_id string, anchor long, prefix array<long>, shared binary"
+SETS = """doc_id long, text_hash long, size long, set_id string, anchor long, typicality long,
+    prefix array<long>, shared binary"""
 LINKS = "set_id string, root string, links long"
 
 _COLUMNS_AT_ONCE = 4096
@@ -35,6 +36,7 @@ def ordered_sets(block: Block, totals: list[np.ndarray], width: int, percent: in
     shared: the shingles that other documents hold too, from the rarest on. The others can match nothing.
     prefix: those of them that lie in the set's prefix, where every linked set must have one in common with it.
     anchor: the lowest hash among shingles of middling frequency, on which near copies mostly agree.
+    typicality: the shingles of middling frequency less all others, which is highest in the original of a family.
     """
     shingles, docs = _postings(block, width)
     frequencies = np.repeat(totals[0], np.unique(shingles, return_counts=True)[1])
@@ -54,6 +56,7 @@ def ordered_sets(block: Block, totals: list[np.ndarray], width: int, percent: in
     linkable = {
         "set_id": pa.array([xxhash.xxh3_128_hexdigest(shingles[a:b]) for a, b in zip(starts, ends)], pa.string()),
         "anchor": pa.array(np.minimum.reduceat(np.where(is_middling, shingles, np.iinfo(np.int64).max), starts)),
+        "typicality": pa.array(2 * count_per_row(is_middling, offsets) - own_sizes),
         "prefix": pa.ListArray.from_arrays(offsets_of(prefix_sizes), shingles[ranges(ends - n_shared, prefix_sizes)]),
         "shared": to_binary(shingles[frequencies > 1], offsets_of(n_shared)),
     }
@@ -62,6 +65,12 @@ def ordered_sets(block: Block, totals: list[np.ndarray], width: int, percent: in
     return pa.table(everyone | {name: values.take(own_row) for name, values in linkable.items()})
 
 
+def pairwise_overlaps(left: pa.Array, right: pa.Array) -> pa.Array:
+    """How many `shared` shingles each left set has in common with the right one beside it."""
+    sides = ([np.frombuffer(shared.as_buffer(), np.int64) for shared in side] for side in (left, right))
+    return pa.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sides)], pa.int64())
+
+
 def join_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Join each `left` tile with its `right` one, or with itself where that is null.
 
