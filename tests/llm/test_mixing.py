@@ -50,6 +50,16 @@ def test_the_mix_equals_a_plain_sort_by_key(spark):
     assert corpus.ordered(plan_mix(docs.repartition(7), MIXTURE).collect()) == corpus.ordered(plan)
 
 
+def test_many_sources_of_very_unequal_size_meet_their_targets(spark):
+    rows = [(number, "word " * (1 + 20_000 // number), f"host{number}") for number in range(1, 1000)]
+    assert_meets_targets(plan_mix(corpus.frame(spark, rows), MIXTURE).collect(), rows)
+
+
+def test_a_budget_beyond_all_caps_reads_every_source_to_its_cap(spark):
+    plan = plan_mix(corpus.frame(spark, ROWS[:50]), Mixture(cycled_weights((0.1, 0.7)), budget=5, max_epochs=2))
+    assert {(row.copies, row.target / row.source_size) for row in plan.collect()} == {(2, 2)}
+
+
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     docs = spark.range(20_000).selectExpr("id AS doc_id", "'' AS text", "IF(id < 19000, 'web', 'unnamed') AS source")
     measure = F.expr("struct(1 AS size, element_at(array(1, 3, NULL, double('NaN')), int(doc_id % 4 + 1)) AS quality)")

@@ -47,8 +47,13 @@ def fixed_weights(weights: Mapping[str | None, float]) -> SourceWeights:
 
 def cycled_weights(weights: Sequence[float]) -> SourceWeights:
     """The weights in turn and over again, for the sources in code point order with null last."""
-    turn = f"(row_number() OVER (ORDER BY source NULLS LAST) - 1) % {len(weights)}"
-    return lambda sources: with_columns(sources, weight=f"{array_of(map(double, weights))}[{turn}]")
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        in_turn = number_rows(with_columns(sources, unnamed="source IS NULL"), ["unnamed", "source"], "turn")
+        weight = f"{array_of(map(double, weights))}[(turn - 1) % {len(weights)}]"
+        return in_turn.selectExpr(*sources.columns, f"{weight} AS weight")
+
+    return weigh
 
 
 @dataclass(frozen=True)
@@ -112,26 +117,35 @@ def _keyed(docs: DataFrame, mixture: Mixture, measure: Column | None, row: Colum
 
 
 def _targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
-    """Raise all sources to one level per unit of weight, at which they hold the budget despite their caps.
-
-    Supposing that just the sources before some source are capped gives a lower bound, which is exact for one.
-    """
-    weighted = with_columns(
-        mixture.weights(sources), weight="greatest(weight, 0)", cap=f"source_size * {double(mixture.max_epochs)}"
-    )
-    fill_order = "ORDER BY try_divide(cap, weight) NULLS LAST, source ROWS BETWEEN"
-    budget = f"sum(source_size) OVER () * {double(mixture.budget)}"
-    capped = f"coalesce(sum(cap) OVER ({fill_order} UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
-    open_weight = f"sum(weight) OVER ({fill_order} CURRENT ROW AND UNBOUNDED FOLLOWING)"
-    bounded = with_columns(weighted, level=f"try_divide({budget} - {capped}, {open_weight})")
-    targets = with_columns(bounded, target="least(cap, weight * coalesce(max(level) OVER (), 0))")
+    """Per source its target, as whole `epochs` and a `rest`."""
+    cap = f"source_size * {double(mixture.max_epochs)}"
+    weighted = materialize(with_columns(mixture.weights(sources), weight="greatest(weight, 0)", cap=cap))
+    targets = with_columns(weighted, target=f"least(cap, weight * {double(_level(weighted, mixture))})")
     whole = with_columns(targets, epochs="coalesce(floor(try_divide(target, source_size)), 0)")
     return whole.selectExpr("source", "source_size", "target", "epochs", "target - epochs * source_size AS rest")
 
 
+def _level(sources: DataFrame, mixture: Mixture) -> float:
+    """The size per unit of weight at which the sources hold the budget despite their caps.
+
+    Each pass shares what the full sources leave among the others, until no further source fills. This is Newton's
+    method, so a few aggregates do for any number of sources. Their sums are exact, and so the same in every run.
+    """
+    level, n_full = 0.0, None
+    while True:
+        is_full = f"cap <= weight * {double(level)}"
+        held = f"sum(IF({is_full}, source_size, 0)) * {double(mixture.max_epochs)}"
+        open_weight = f"sum(CAST(weight AS DECIMAL(38, 18))) FILTER (WHERE NOT {is_full})"
+        shared = f"try_divide(sum(source_size) * {double(mixture.budget)} - {held}, {open_weight})"
+        now_full, raised = sources.selectExpr(f"count_if({is_full})", shared).first()
+        if now_full == n_full or raised is None:
+            return level
+        level, n_full = max(level, raised), now_full
+
+
 def _cuts(keyed: DataFrame, mixture: Mixture) -> DataFrame:
     """Per source its target and epochs, the `cut_key` at which the budget ends, and how many rows of it fit."""
-    targets = materialize(_targets(keyed.groupBy("source").agg(*named(source_size="sum(size)")), mixture))
+    targets = _targets(keyed.groupBy("source").agg(*named(source_size="sum(size)")), mixture)
     near_cut = _of_source(keyed, targets.select("source", "rest"))
     for per_unit in _BANDS_PER_UNIT:
         band = f"floor(ln(key) * {per_unit})"
