@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
+from tradegrain.llm import language_model
 from tradegrain.llm.language_model import score_documents
 
 END = " "
@@ -59,6 +60,12 @@ def test_odd_rows_equal_the_plain_model(odd_docs):
     assert_equals_plain_model(odd_docs, corpus.odd_rows(), 3, block_words=100_000)
 
 
+def test_a_block_scored_in_many_parts_equals_the_plain_model(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_AUTOMATON_WORDS", 100)
+    rows = [(number, corpus.prose(number % 7, (0, 1, 30, 150, 0, 150)[number % 6])) for number in range(60)]
+    assert_equals_plain_model(corpus.frame(spark, rows), rows, 3, block_words=100_000)
+
+
 def test_the_probabilities_after_any_history_add_up_to_one():
     model = PlainModel(["a b a b c", "b a", ""], 3, 2.0)
     for history in [(END,), (END, "a"), ("a", "b"), ("c", "c"), ("new", "a")]:

@@ -5,7 +5,7 @@ the corpus is written once as blocks of word numbers. For a `tally`, each block
 own counts to the shards that own them, and gets their totals back (see `totals`).
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradegrain.llm.arrays import offsets_of
+from tradegrain.llm.arrays import bounded_runs, offsets_of
 from tradegrain.llm.text import LOWER_CASED, Batches, Words, doc_id, map_texts, slices
 from tradegrain.llm.totals import QUESTIONS, Route, answer, totals_in
 from tradegrain.sources.scratch import materialize
@@ -47,6 +47,12 @@ class Block:
         words = np.frombuffer(stored["vocabulary"][row].as_buffer(), np.uint64)[numbers]
         return cls(stored["doc_ids"][row].values, stored["tags"][row].values.to_numpy(), offsets, words)
 
+    def parts(self, max_words: int) -> Iterator["Block"]:
+        """The documents in smaller blocks. One of over `max_words` is a block of its own."""
+        for rows in bounded_runs(np.diff(self.offsets) + 1, max_words):
+            offsets = self.offsets[rows.start : rows.stop + 1]
+            yield Block(self.doc_ids[rows], self.tags[rows], offsets - offsets[0], self.words[offsets[0] : offsets[-1]])
+
 
 @dataclass(frozen=True)
 class Tally:

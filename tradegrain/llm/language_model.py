@@ -9,6 +9,7 @@ its own frequencies, at the weight sqrt(c) / (sqrt(c) + smoothing), with those o
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,9 @@ from tradegrain.llm.text import extend
 ORDER = 3
 SMOOTHING = 30.0
 
+# An automaton takes some 180 bytes per word that it covers, so a block is scored in parts of this size.
+_AUTOMATON_WORDS = 2**18
+
 # The token that ends each document, and is the history of the next one's first word.
 _BOUNDARY = np.uint64(1)
 
@@ -73,15 +77,32 @@ def _ngrams(stream: np.ndarray, sizes: np.ndarray, order: int) -> Iterator[tuple
 def _training_counts(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The block's n-grams. Those that only held-out documents have count 0, which asks for their totals too."""
     stream, sizes = _token_stream(block)
-    *_, (ends, keys) = _ngrams(stream, sizes, width)
+    ends, keys = next(islice(_ngrams(stream, sizes, width), width - 1, None))
     distinct, counts = np.unique(keys, return_counts=True)
     held_out, held_out_counts = np.unique(keys[np.repeat(block.tags == 0, sizes)[ends - 1]], return_counts=True)
     counts[np.searchsorted(distinct, held_out)] -= held_out_counts
     return distinct, counts
 
 
+def _distinct_ngrams(block: Block, order: int) -> Iterator[np.ndarray]:
+    """Per width the block's keys in rising order, which is the order of their totals."""
+    for _, keys in _ngrams(*_token_stream(block), order):
+        keys.sort()
+        yield np.delete(keys, np.flatnonzero(keys[1:] == keys[:-1]))
+
+
 def _score_block(
     block: Block, totals: list[np.ndarray], train_tokens: int, distinct_tokens: int, smoothing: float
+) -> pa.Table:
+    counted, scores = list(_distinct_ngrams(block, len(totals))), []
+    for part in block.parts(_AUTOMATON_WORDS):
+        places = map(np.searchsorted, counted, _distinct_ngrams(part, len(totals)))
+        scores.append(_score_part(part, list(map(np.take, totals, places)), train_tokens, distinct_tokens, smoothing))
+    return pa.concat_tables(scores)
+
+
+def _score_part(
+    block: Block, totals: list[np.ndarray], train_tokens: int, distinct_tokens: int, smoothing: float
 ) -> pa.Table:
     stream, sizes = _token_stream(block)
     unknown = 1 / (train_tokens + distinct_tokens + 1)
