@@ -113,6 +113,32 @@ def test_a_shared_instruction_alone_is_no_leak():
     assert [[match["item_id"] for match in own] for own in found] == [[], [7]]
 
 
+def test_shingles_weigh_the_same_in_one_part_and_in_many(spark):
+    # Items and texts, made up for the test. Items 0 to 3 fill the first part, and share words only with later ones.
+    def words(seed, count):
+        return [f"w{seed}x{place}" for place in range(count)]
+
+    short, long = words(100, 20), words(101, 100)
+    items = [short + words(0, 25), long + words(1, 8), words(2, 24), words(102, 20) + words(3, 25), words(4, 900)]
+    for number in range(11):
+        items += [short + words(10 + number, 25), long + words(30 + number, 8), words(102, 20) + words(50 + number, 25)]
+        items += [items[2][-9:] + words(70 + number, 20), items[2][-9:-5] + words(103, 5) + words(200 + number, 20)]
+    items.append(items[3][-4:] + words(104, 20))
+    texts = [
+        items[0][:10] + ["edit"] + items[0][11:],
+        long + words(105, 8),
+        # These two have too few known shingles to be compared, but for those that only later parts hold.
+        items[2][:-5] + words(103, 5),
+        items[3][9:] + words(104, 1),
+    ]
+    docs = corpus.frame(spark, list(enumerate(map(" ".join, texts))))
+    benchmark = benchmark_of(spark, list(enumerate(map(" ".join, items))))
+    expected = [[(0, 211 / 256, 0, 45)], [], [(2, 120 / 135, 0, 24)], [(3, 207 / 224, 0, 37)]]
+    for part_bytes in (10**6, 8000):
+        found = sorted(find_leaks(docs, benchmark, part_bytes=part_bytes).collect())
+        assert [list(map(tuple, row.matches)) for row in found] == expected
+
+
 @pytest.mark.parametrize("part_bytes", [10**6, 8000])
 def test_odd_rows_and_items_in_one_part_or_several(spark, part_bytes):
     leaks = [

@@ -7,7 +7,8 @@ weighs less the more items share it, so a common instruction counts for less tha
 A window cannot be more similar to any item than the share of its shingles that occur in the benchmark at all.
 Windows below the threshold by that bound need no fingerprint, which spares nearly all of a clean corpus and
 loses no match. For a benchmark too large to index at once, one pass applies that bound through a Bloom filter,
-and only the texts that pass it are searched for each part.
+and only the texts that pass it are searched for each part. Items are counted per shingle over the whole benchmark,
+and each part and each text is given the counts of its own shingles, so the cut into parts changes no match.
 """
 
 from collections.abc import Iterator
@@ -25,7 +26,18 @@ from tradegrain.errors import ConfigError
 from tradegrain.llm.arrays import bounded_runs, offsets_of, owners, ranges
 from tradegrain.llm.item_sieve import could_hold_item
 from tradegrain.llm.simhash import HammingIndex, window_fingerprints
-from tradegrain.llm.text import WITHOUT_PUNCTUATION, Words, doc_id, per_text_with, run_hashes, run_starts, whole_text
+from tradegrain.llm.text import (
+    WITHOUT_PUNCTUATION,
+    Batches,
+    Words,
+    doc_id,
+    map_texts,
+    per_text_with,
+    run_hashes,
+    run_starts,
+    slices,
+    whole_text,
+)
 from tradegrain.operators.joins import lookup_side
 from tradegrain.operators.ordering import running_counts
 from tradegrain.sources.scratch import materialize, scratch_scope
@@ -99,15 +111,58 @@ def _with_matches(docs: DataFrame, row: Column, benchmark: DataFrame, rule: Matc
 def _search_in_parts(texts: DataFrame, items: DataFrame, rule: MatchRule, part_bytes: int) -> DataFrame:
     """The `digest` and `matches` of those of some distinct texts that hold any item."""
     running, totals = running_counts(items, ["item_id"], ["bytes"])
+    parts = materialize(running.selectExpr("item_id", "text", f"bytes_before DIV {part_bytes} AS part"))
+    in_items = materialize(_distinct_shingles(parts, "part", rule.shingle_words))
+    counted = materialize(in_items.groupBy("shingle").agg(F.count("*").alias("n_items")))
+    common = materialize(in_items.distinct().join(lookup_side(counted.where("n_items > 1")), "shingle"))
+    texts = materialize(_with_counts(texts, counted, rule.shingle_words))
     finds = []
     for part in range(-(-totals["bytes"] // part_bytes)):
-        shared = _share(running.where(f"bytes_before DIV {part_bytes} = {part}"))
-        finds.append(materialize(texts.select(_digest(), _matches(shared, rule)).where("size(matches) > 0")))
-        shared.destroy()
+        own_items, own_counts = (_share(rows.where(f"part = {part}").drop("part")) for rows in (parts, common))
+        finds.append(materialize(_search_part(texts, own_items, own_counts, rule).where("size(matches) > 0")))
+        own_items.destroy()
+        own_counts.destroy()
     found = reduce(DataFrame.union, finds)
     return found.groupBy("digest").agg(F.expr("sort_array(flatten(collect_list(matches))) AS matches"))
 
 
+def _distinct_shingles(texts: DataFrame, key: str, width: int) -> DataFrame:
+    """Every `shingle` of each row once, beside the row's `key`, a long."""
+
+    def spread(batches: Batches) -> Batches:
+        for batch in batches:
+            for rows in slices(batch["text"]):
+                shingles, sizes = shingles_of(batch["text"][rows], width)
+                pairs = pa.table({"row": owners(sizes), "shingle": shingles.view(np.int64)})
+                pairs = pairs.group_by(["row", "shingle"], use_threads=False).aggregate([])
+                keys = batch[key][rows].take(pairs["row"])
+                yield from pa.table({key: keys, "shingle": pairs["shingle"]}).to_batches()
+
+    return map_texts(texts, spread, f"{key} long, shingle long", F.col(key))
+
+
+def _with_counts(texts: DataFrame, counted: DataFrame, width: int) -> DataFrame:
+    """Each `text` with the rows that `counted` has for its shingles. One without any cannot match and is left out."""
+    numbered = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
+    known = _distinct_shingles(numbered, "text_id", width).join(lookup_side(counted), "shingle")
+    per_text = known.groupBy("text_id").agg(F.expr("collect_list(struct(shingle, n_items)) AS counted"))
+    return numbered.join(per_text, "text_id").drop("text_id")
+
+
+def _search_part(texts: DataFrame, items: Broadcast, counted: Broadcast, rule: MatchRule) -> DataFrame:
+    """The `digest` of each text from `_with_counts`, and its `matches` among the items of one part."""
+
+    def search(batches: Batches) -> Batches:
+        index = BenchmarkIndex(items.value, rule, counted.value)
+        for batch in batches:
+            for rows in slices(batch["text"]):
+                in_texts = pa.Table.from_struct_array(batch["counted"][rows].flatten())
+                matches = index.search(batch["text"][rows], in_texts)
+                yield pa.record_batch({"digest": batch["digest"][rows], "matches": matches})
+
+    return map_texts(texts, search, f"digest string, matches {_MATCHES}", _digest(), F.col("counted"))
+
+
 def _share(items: DataFrame) -> Broadcast:
     return items.sparkSession.sparkContext.broadcast(items.toArrow())
 
@@ -127,10 +182,25 @@ def shingles_of(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return run_hashes(words.hashes(), width)[starts], counts
 
 
+def _item_counts(shingles: np.ndarray, counted: pa.Table) -> np.ndarray:
+    """The `n_items` that `counted` has for each `shingle`, or else 0."""
+    places = pc.index_in(shingles.view(np.int64), value_set=counted["shingle"].combine_chunks())
+    return counted["n_items"].combine_chunks().take(places).fill_null(0).to_numpy()
+
+
+def _weights(n_items: np.ndarray) -> np.ndarray:
+    """Weights are whole numbers, so that sums over windows are exact. Unknown shingles weigh as the rarest do."""
+    return np.ceil(_FULL_WEIGHT * np.log2(1 + 1 / np.maximum(n_items, 1))).astype(np.int8)
+
+
 class BenchmarkIndex:
-    """Some items inside a task. Their distinct shingles are numbered, and one more number stands for all others."""
+    """Some items inside a task. Their distinct shingles are numbered, and one more number stands for all others.
+
+    If they are only a part of the benchmark, `counted` has the `n_items` in all of it for each `shingle` of theirs
+    that several items hold.
+    """
 
-    def __init__(self, items: pa.Table, rule: MatchRule) -> None:
+    def __init__(self, items: pa.Table, rule: MatchRule, counted: pa.Table | None = None) -> None:
         items = items.sort_by("item_id")
         self._rule, self._item_ids = rule, items["item_id"].combine_chunks()
         shingles, self._sizes = shingles_of(items["text"].combine_chunks(), rule.shingle_words)
@@ -139,24 +209,34 @@ class BenchmarkIndex:
         self._sieve = np.zeros(2 ** (len(self._known).bit_length() + 4), bool)
         self._sieve[self._sieve_slots(self._known)] = True
 
-        in_items = np.unique(np.stack([self._numbers, owners(self._sizes)]), axis=1)[0]
-        # Weights are whole numbers, so that sums over windows are exact. Unknown shingles weigh as the rarest do.
-        rarity = np.log2(1 + 1 / np.append(np.bincount(in_items), 1))
-        self._weights = np.ceil(_FULL_WEIGHT * rarity).astype(np.int64)
+        if counted is None:
+            n_items = np.bincount(np.unique(np.stack([self._numbers, owners(self._sizes)]), axis=1)[0])
+        else:
+            n_items = _item_counts(self._known, counted)
+        self._weights = _weights(np.append(n_items, 0))
+        self._item_weights = self._weights[self._numbers]
 
         fingerprints = np.zeros(len(self._sizes), np.uint64)
         for run in bounded_runs(self._sizes, _AT_ONCE):
-            fingerprints[run] = self._fingerprints(shingles, self._numbers, self._starts[run], self._sizes[run])
+            fingerprints[run] = self._fingerprints(shingles, self._item_weights, self._starts[run], self._sizes[run])
         self._index = HammingIndex(fingerprints, self._sizes, rule.radius, rule.blocks)
 
-    def search(self, texts: pa.Array) -> pa.ListArray:
-        """The matches of each text, in the order of the items' ids."""
+    def search(self, texts: pa.Array, counted: pa.Table | None = None) -> pa.ListArray:
+        """The matches of each text, in the order of the items' ids.
+
+        A part of a benchmark needs `counted`: the `n_items` of each `shingle` of the texts that any part holds.
+        """
         shingles, counts = shingles_of(texts, self._rule.shingle_words)
         numbers, offsets = self._number(shingles), offsets_of(counts)
+        if counted is None:
+            hits, weights = np.flatnonzero(numbers < len(self._known)), self._weights[numbers]
+        else:
+            n_items = _item_counts(shingles, counted)
+            hits, weights = np.flatnonzero(n_items), _weights(n_items)
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for starts, sizes, item_sizes in self._windows(np.flatnonzero(numbers < len(self._known)), offsets):
-            for windows, items in self._index.search(self._fingerprints(shingles, numbers, starts, sizes), item_sizes):
-                similarities = self._similarities(numbers, starts[windows], sizes[windows], items)
+        for starts, sizes, item_sizes in self._windows(hits, offsets):
+            for windows, items in self._index.search(self._fingerprints(shingles, weights, starts, sizes), item_sizes):
+                similarities = self._similarities(numbers, weights, starts[windows], sizes[windows], items)
                 for pair in np.flatnonzero(similarities >= self._rule.threshold):
                     start, size = starts[windows[pair]], sizes[windows[pair]]
                     text = np.searchsorted(offsets, start, "right") - 1
@@ -199,28 +279,31 @@ class BenchmarkIndex:
                 yield ranges(earliest, counts), np.minimum(size, end - begin).repeat(counts), size.repeat(counts)
 
     def _fingerprints(
-        self, shingles: np.ndarray, numbers: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+        self, shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray, sizes: np.ndarray
     ) -> np.ndarray:
         """Only the shingles that lie in some window are spread into bits."""
         low, span = starts.min(), (starts + sizes).max() - starts.min() + 1
         opened = np.bincount(starts - low, minlength=span) - np.bincount(starts + sizes - low, minlength=span)
         covered = low + np.flatnonzero(np.cumsum(opened))
-        weights = self._weights[numbers[covered]]
-        return window_fingerprints(shingles[covered], weights, np.searchsorted(covered, starts), sizes)
+        return window_fingerprints(shingles[covered], weights[covered], np.searchsorted(covered, starts), sizes)
 
     def _similarities(
-        self, numbers: np.ndarray, starts: np.ndarray, sizes: np.ndarray, items: np.ndarray
+        self, numbers: np.ndarray, weights: np.ndarray, starts: np.ndarray, sizes: np.ndarray, items: np.ndarray
     ) -> np.ndarray:
         """The weighted Jaccard similarity of each window and its item, as bags in which shingles can repeat."""
         base, similarities = len(self._weights), np.empty(len(items))
 
-        def bags(of: np.ndarray, own_starts: np.ndarray, own_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            keys, times = np.unique(owners(own_sizes) * base + of[ranges(own_starts, own_sizes)], return_counts=True)
-            return keys, times * self._weights[keys % base]
+        def bags(
+            of: np.ndarray, own_weights: np.ndarray, own_starts: np.ndarray, own_sizes: np.ndarray
+        ) -> tuple[np.ndarray, np.ndarray]:
+            places = ranges(own_starts, own_sizes)
+            keys, key_of = np.unique(owners(own_sizes) * base + of[places], return_inverse=True)
+            return keys, np.bincount(key_of, own_weights[places])
 
         for run in bounded_runs(sizes, 8 * _AT_ONCE):
-            left, left_weights = bags(numbers, starts[run], sizes[run])
-            right, right_weights = bags(self._numbers, self._starts[items[run]], self._sizes[items[run]])
+            own = items[run]
+            left, left_weights = bags(numbers, weights, starts[run], sizes[run])
+            right, right_weights = bags(self._numbers, self._item_weights, self._starts[own], self._sizes[own])
             common, in_left, in_right = np.intersect1d(left, right, assume_unique=True, return_indices=True)
             both = np.bincount(left // base, left_weights) + np.bincount(right // base, right_weights)
             shared = np.bincount(common // base, np.minimum(left_weights[in_left], right_weights[in_right]), len(both))
