@@ -139,6 +139,32 @@ def test_shingles_weigh_the_same_in_one_part_and_in_many(spark):
         assert [list(map(tuple, row.matches)) for row in found] == expected
 
 
+@pytest.mark.parametrize(("lengths", "part_bytes"), [((10, 11, 12, 20, 48), 10**6), ((10, 48), 600), ((12, 20), 600)])
+def test_a_short_item_is_found_after_any_one_edit(spark, lengths, part_bytes):
+    # Items and edited copies of them, made up for the test.
+    items, texts, sources = {length: [f"w{length}x{place}" for place in range(length)] for length in lengths}, [], []
+    for length, words in items.items():
+        for place in range(length):
+            for put, taken in ((["edit"], 1), (["edit"], 0), ([], 1)):
+                passage = " ".join(words[:place] + put + words[place + taken :])
+                texts += [passage, f"some words before {passage} and some after"]
+                sources += [[length]] * 2
+    benchmark = benchmark_of(spark, [(length, " ".join(words)) for length, words in items.items()])
+    found = find_leaks(corpus.frame(spark, list(enumerate(texts))), benchmark, part_bytes=part_bytes).collect()
+    assert [[match.item_id for match in row.matches] for row in sorted(found)] == sources
+
+
+def test_one_edit_is_forgiven_but_not_two_nor_another_word_in_a_template(spark):
+    # Items and texts, made up for the test.
+    template, item = " ".join(f"t{place}" for place in range(80)).replace("t40", "{}"), "a b c d e f g h i j k l m n o"
+    benchmark = benchmark_of(spark, [(99, item), *((number, template.format(number)) for number in range(20))])
+    texts = [item.replace("h", "x"), item.replace("h i", "x y"), template.format("other")]
+    docs = corpus.frame(spark, list(enumerate(texts)))
+    found = sorted(find_leaks(docs, benchmark).collect())
+    assert [list(map(tuple, row.matches)) for row in found] == [[(99, 6 / 16, 0, 15)], [], []]
+    assert drop_leaks(docs, benchmark, MatchRule(threshold=1)).count() == len(texts)
+
+
 @pytest.mark.parametrize("part_bytes", [10**6, 8000])
 def test_odd_rows_and_items_in_one_part_or_several(spark, part_bytes):
     leaks = [

@@ -9,6 +9,10 @@ Windows below the threshold by that bound need no fingerprint, which spares near
 loses no match. For a benchmark too large to index at once, one pass applies that bound through a Bloom filter,
 and only the texts that pass it are searched for each part. Items are counted per shingle over the whole benchmark,
 and each part and each text is given the counts of its own shingles, so the cut into parts changes no match.
+
+One word replaced in the middle of n leaves five-word shingles a similarity of (n - 9) / (n + 1), under 0.8 for fewer
+than 49 words. Passages one edit away from an item are therefore also sought word by word. That needs an item of two
+shingles' length, ten words by default. Shorter items, and copies with more edits, match by their similarity alone.
 """
 
 from collections.abc import Iterator
@@ -23,21 +27,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradegrain.errors import ConfigError
-from tradegrain.llm.arrays import bounded_runs, offsets_of, owners, ranges
+from tradegrain.llm.arrays import bounded_runs, owners, ranges
 from tradegrain.llm.item_sieve import could_hold_item
 from tradegrain.llm.simhash import HammingIndex, window_fingerprints
-from tradegrain.llm.text import (
-    WITHOUT_PUNCTUATION,
-    Batches,
-    Words,
-    doc_id,
-    map_texts,
-    per_text_with,
-    run_hashes,
-    run_starts,
-    slices,
-    whole_text,
-)
+from tradegrain.llm.single_edits import Shingled, SingleEdits
+from tradegrain.llm.text import Batches, doc_id, map_texts, per_text_with, slices, whole_text
 from tradegrain.operators.joins import lookup_side
 from tradegrain.operators.ordering import running_counts
 from tradegrain.sources.scratch import materialize, scratch_scope
@@ -51,6 +45,9 @@ _FULL_WEIGHT = 8
 _AT_ONCE = 2**15
 _MATCHES = "array<struct<item_id long, similarity double, first_word long, n_words long>>"
 
+# By text and item: the best window's negated similarity, first word and number of words.
+_Best = dict[tuple[int, int], tuple[float, int, int]]
+
 
 @dataclass(frozen=True)
 class MatchRule:
@@ -77,6 +74,8 @@ def find_leaks(
 
     Letter case and ASCII punctuation are ignored. A match has `item_id`, `similarity`, `first_word` and `n_words`,
     and the earliest of equally good windows stands. A document a little shorter than an item is compared whole.
+    Failing such a window, the item with one word replaced, added or left out matches too, even at a `similarity`
+    under the threshold, unless that word is too much of what tells the item from others.
 
     Null and empty texts match nothing, nor do items of fewer words than a shingle, which are no evidence. Long
     texts are searched whole, repeated rows get the same matches, and a repeated item matches once per row of it.
@@ -100,7 +99,8 @@ def _with_matches(docs: DataFrame, row: Column, benchmark: DataFrame, rule: Matc
     if total <= part_bytes:
         return docs.select(row.alias("row"), _matches(_share(items), rule))
 
-    is_suspect = could_hold_item(items, total, partial(shingles_of, width=rule.shingle_words), rule.threshold)
+    shingler = partial(shingles_of, width=rule.shingle_words)
+    is_suspect = could_hold_item(items, total, shingler, rule.threshold, spoilt=rule.shingle_words)
     with scratch_scope(docs.sparkSession) as keep:
         suspects = materialize(docs.select(whole_text()).where(is_suspect).distinct())
         by_text = keep(_search_in_parts(suspects, sized, rule, part_bytes))
@@ -153,7 +153,7 @@ def _search_part(texts: DataFrame, items: Broadcast, counted: Broadcast, rule: M
     """The `digest` of each text from `_with_counts`, and its `matches` among the items of one part."""
 
     def search(batches: Batches) -> Batches:
-        index = BenchmarkIndex(items.value, rule, counted.value)
+        index = LeakIndex(items.value, rule, counted.value)
         for batch in batches:
             for rows in slices(batch["text"]):
                 in_texts = pa.Table.from_struct_array(batch["counted"][rows].flatten())
@@ -172,14 +172,13 @@ def _digest() -> Column:
 
 
 def _matches(items: Broadcast, rule: MatchRule) -> Column:
-    return per_text_with(lambda: BenchmarkIndex(items.value, rule).search, _MATCHES).alias("matches")
+    return per_text_with(lambda: LeakIndex(items.value, rule).search, _MATCHES).alias("matches")
 
 
 def shingles_of(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the texts' shingles without case and punctuation, and how many each text has."""
-    words = Words.of(pc.utf8_lower(texts), WITHOUT_PUNCTUATION)
-    starts, counts = run_starts(words.offsets, width)
-    return run_hashes(words.hashes(), width)[starts], counts
+    shingled = Shingled.of(texts, width)
+    return shingled.shingles, np.diff(shingled.offsets)
 
 
 def _item_counts(shingles: np.ndarray, counted: pa.Table) -> np.ndarray:
@@ -203,8 +202,9 @@ class BenchmarkIndex:
     def __init__(self, items: pa.Table, rule: MatchRule, counted: pa.Table | None = None) -> None:
         items = items.sort_by("item_id")
         self._rule, self._item_ids = rule, items["item_id"].combine_chunks()
-        shingles, self._sizes = shingles_of(items["text"].combine_chunks(), rule.shingle_words)
-        self._starts, self._window_sizes = offsets_of(self._sizes)[:-1], np.unique(self._sizes[self._sizes > 0])
+        self._items = Shingled.of(items["text"].combine_chunks(), rule.shingle_words)
+        shingles, self._sizes = self._items.shingles, np.diff(self._items.offsets)
+        self._starts, self._window_sizes = self._items.offsets[:-1], np.unique(self._sizes[self._sizes > 0])
         self._known, self._numbers = np.unique(shingles, return_inverse=True)
         self._sieve = np.zeros(2 ** (len(self._known).bit_length() + 4), bool)
         self._sieve[self._sieve_slots(self._known)] = True
@@ -226,22 +226,14 @@ class BenchmarkIndex:
 
         A part of a benchmark needs `counted`: the `n_items` of each `shingle` of the texts that any part holds.
         """
-        shingles, counts = shingles_of(texts, self._rule.shingle_words)
-        numbers, offsets = self._number(shingles), offsets_of(counts)
+        shingled = Shingled.of(texts, self._rule.shingle_words)
+        numbers = self._number(shingled.shingles)
         if counted is None:
             hits, weights = np.flatnonzero(numbers < len(self._known)), self._weights[numbers]
         else:
-            n_items = _item_counts(shingles, counted)
+            n_items = _item_counts(shingled.shingles, counted)
             hits, weights = np.flatnonzero(n_items), _weights(n_items)
-        best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for starts, sizes, item_sizes in self._windows(hits, offsets):
-            for windows, items in self._index.search(self._fingerprints(shingles, weights, starts, sizes), item_sizes):
-                similarities = self._similarities(numbers, weights, starts[windows], sizes[windows], items)
-                for pair in np.flatnonzero(similarities >= self._rule.threshold):
-                    start, size = starts[windows[pair]], sizes[windows[pair]]
-                    text = np.searchsorted(offsets, start, "right") - 1
-                    match = (-similarities[pair], start - offsets[text], size + self._rule.shingle_words - 1)
-                    best[text, items[pair]] = min(match, best.get((text, items[pair]), match))
+        best = self._best_windows(shingled, numbers, weights, hits)
         text, item, rank, first_word, n_words = np.reshape([key + best[key] for key in sorted(best)], (-1, 5)).T
         matches = {
             "item_id": self._item_ids.take(item.astype(np.int64)),
@@ -252,6 +244,22 @@ class BenchmarkIndex:
         per_text = np.searchsorted(text, np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(per_text, pa.record_batch(matches).to_struct_array())
 
+    def _best_windows(self, texts: Shingled, numbers: np.ndarray, weights: np.ndarray, hits: np.ndarray) -> _Best:
+        best: _Best = {}
+        for starts, sizes, item_sizes in self._windows(hits, texts.offsets):
+            fingerprints = self._fingerprints(texts.shingles, weights, starts, sizes)
+            for windows, items in self._index.search(fingerprints, item_sizes):
+                similarities = self._similarities(numbers, weights, starts[windows], sizes[windows], items)
+                for pair in np.flatnonzero(similarities >= self._rule.threshold):
+                    window = windows[pair]
+                    self._keep_better(best, texts, starts[window], sizes[window], items[pair], similarities[pair])
+        return best
+
+    def _keep_better(self, best: _Best, texts: Shingled, start: int, size: int, item: int, similarity: float) -> None:
+        text = np.searchsorted(texts.offsets, start, "right") - 1
+        match = (-similarity, start - texts.offsets[text], size + self._rule.shingle_words - 1)
+        best[text, item] = min(match, best.get((text, item), match))
+
     def _sieve_slots(self, shingles: np.ndarray) -> np.ndarray:
         return shingles.view(np.int64) & (len(self._sieve) - 1)
 
@@ -309,3 +317,18 @@ class BenchmarkIndex:
             shared = np.bincount(common // base, np.minimum(left_weights[in_left], right_weights[in_right]), len(both))
             similarities[run] = shared / (both - shared)
         return similarities
+
+
+class LeakIndex(BenchmarkIndex):
+    """Also finds the items that a single edit has taken under the threshold."""
+
+    def __init__(self, items: pa.Table, rule: MatchRule, counted: pa.Table | None = None) -> None:
+        super().__init__(items, rule, counted)
+        self._edits = SingleEdits(self._items, self._item_weights, rule.shingle_words, rule.threshold)
+
+    def _best_windows(self, texts: Shingled, numbers: np.ndarray, weights: np.ndarray, hits: np.ndarray) -> _Best:
+        edited: _Best = {}
+        for starts, sizes, items in self._edits.search(texts, hits):
+            for passage in zip(starts, sizes, items, self._similarities(numbers, weights, starts, sizes, items)):
+                self._keep_better(edited, texts, *passage)
+        return edited | super()._best_windows(texts, numbers, weights, hits)

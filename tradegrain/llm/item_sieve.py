@@ -27,14 +27,17 @@ MAX_BITS = 2**28
 _BITS_PER_ITEM = 32
 
 
-def could_hold_item(items: DataFrame, text_bytes: int, shingler: Shingler, threshold: float) -> Column:
-    """False only where no window of `text` as long as an item has the share `threshold` of its shingles in items."""
+def could_hold_item(items: DataFrame, text_bytes: int, shingler: Shingler, threshold: float, spoilt: int = 0) -> Column:
+    """False only where no window of `text` as long as an item has the share `threshold` of its shingles in items.
+
+    A text passes too if it has what is left of an item after an edit that spoils a run of `spoilt` shingles.
+    """
     built = ItemSieve.of(items, min(4 * text_bytes, MAX_BITS), shingler)
     shared = items.sparkSession.sparkContext.broadcast(vars(built))
 
     def prepare() -> Measure:
         sieve = ItemSieve(**shared.value)
-        return lambda texts: pa.array(sieve.passes(*shingler(texts), threshold))
+        return lambda texts: pa.array(sieve.passes(*shingler(texts), threshold, spoilt))
 
     return per_text_with(prepare, "boolean")
 
@@ -69,7 +72,7 @@ class ItemSieve:
         words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
         return cls(words, tuple(classes))
 
-    def passes(self, shingles: np.ndarray, counts: np.ndarray, threshold: float) -> np.ndarray:
+    def passes(self, shingles: np.ndarray, counts: np.ndarray, threshold: float, spoilt: int = 0) -> np.ndarray:
         """Per text, whether a run has the hits that a class's shortest item needs and the gaps its longest allows."""
         passed, texts = np.zeros(len(counts), bool), owners(counts)
         hits, probed = np.arange(len(shingles)), 0
@@ -79,6 +82,8 @@ class ItemSieve:
                 hits = hits[(self.words[slots >> 6] >> (slots & 63)) & 1 == 1]
             probed = _probes(least)
             needed, gaps = math.ceil(threshold * least * (1 - 1e-12)), math.ceil((1 - threshold) * 2 * least)
+            if 2 * least - 1 > spoilt:
+                needed, gaps = min(needed, max(least - spoilt, 1)), max(gaps, spoilt)
             lasts = hits[needed - 1 :]
             firsts = hits[: len(lasts)]
             passed[texts[firsts[(lasts - firsts < needed + gaps) & (texts[firsts] == texts[lasts])]]] = True
