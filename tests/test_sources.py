@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import made_up
@@ -74,6 +75,18 @@ def test_an_update_rewrites_only_the_segments_in_which_rows_change(spark, tmp_pa
     assert len(superseded(spark, str(tmp_path))) == 2 + 1
 
 
+@pytest.mark.parametrize(("chosen", "codec"), [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")])
+def test_kept_tables_are_written_with_zstd_unless_the_session_names_a_codec(spark, tmp_path, chosen, codec):
+    swaps = frame(spark, "raw_swaps", swap("a", 0)).coalesce(1)
+    with default_settings(spark, chosen):
+        SwapStore(spark, f"{tmp_path}/store").append(swaps)
+        SegmentedTable(spark, f"{tmp_path}/segmented").replace(swaps)
+        PublishedTable(spark, f"{tmp_path}/published").replace(swaps)
+        TableSet(spark, f"{tmp_path}/set").draft().write("swaps", swaps)
+    written = [pq.read_metadata(file).row_group(0).column(0).compression for file in tmp_path.rglob("*.parquet")]
+    assert written == [codec] * 4
+
+
 def test_small_segments_are_merged(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(segmented, "MERGED_SEGMENTS", 3)
     table = SegmentedTable(spark, str(tmp_path))

@@ -11,6 +11,7 @@ from tests.stops import stopped_before_publishing
 from tradegrain.dashboard.changes import trade_changes
 from tradegrain.errors import ChecksFailed, ConfigError
 from tradegrain.ingest.config import known_chains
+from tradegrain.plans.checks import run_checks
 from tradegrain.plans.staging import stage_swaps
 from tradegrain.plans.trades import canonical_trades
 from tradegrain.session import default_settings
@@ -41,6 +42,15 @@ def test_a_failed_check_is_recorded_and_stops_only_a_strict_build(spark, tmp_pat
     assert rows(marts.read()["trades"], "tx_hash") == [("a",)]
 
 
+def test_checks_of_a_written_table_find_every_repeated_key_by_its_hash(spark):
+    keys = [("a", 0), ("a", 0), ("a", 0), ("a", 1), (None, 0), (None, 0), ("b", 0)]
+    swaps = frame(spark, "raw_swaps", *(swap(*key) for key in keys))
+    checks = run_checks(written=swaps, stage_swaps=swaps)
+    failed = rows(checks.where("NOT passed"), "check_name", "rows_checked", "failures")
+    assert failed == [("not_null:tx_hash", 7, 2), ("unique:grain", 7, 2)]
+    assert_same(checks, run_checks(stage_swaps=swaps))
+
+
 def test_empty_stores_load_as_empty_typed_tables_with_a_warning(spark, tmp_path, caplog):
     stores = Warehouse(spark, str(tmp_path))
     tables = load_raw_tables(stores.swaps, stores.blocks, stores.raw)
@@ -120,6 +130,16 @@ def test_other_dust_limits_are_refused_unless_the_table_is_rebuilt(spark, tmp_pa
     assert rows(stricter.read(), "is_dust") == [(True,)]
 
 
+def test_the_first_trade_table_is_stored_without_a_third_shuffle(spark, odd_dir, tmp_path):
+    mart = IncrementalTrades(SegmentedTable(spark, str(tmp_path)))
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), recorded_plans() as plans:
+        mart.apply(read_table(spark, odd_dir, "raw_swaps"), read_table(spark, odd_dir, "raw_blocks"))
+    (plan,) = plans
+    # The other shuffle by hash stages the block facts.
+    assert (plan.count("Exchange hashpartitioning"), plan.count("Exchange rangepartitioning")) == (2, 1)
+    assert_same(mart.read(), run_sql(spec_sql("canonical_trades"), odd_dir))
+
+
 def test_upserts_filter_the_stored_rows_before_any_shuffle(spark, tmp_path):
     history = frame(spark, "raw_swaps", swap("a", 0, 5), swap("b", 0, 6))
     batch = frame(spark, "raw_swaps", swap("a", 0, 7))

@@ -162,6 +162,17 @@ class Lookup:
     def plain(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return rows.join(self.table, list(keys), "left")
 
+    def ranged(self, rows: DataFrame, keys: Sequence[str], ranges: Sequence[str]) -> DataFrame:
+        """Like `plain`, but the rows end up partitioned by `ranges` of the keys, and further windows keep them so.
+
+        A join would deal them out by hash, so the table's rows are shuffled along with them instead.
+        """
+        entry = struct_of(column for column in self.table.columns if column not in keys)
+        entries = self.table.dropna(subset=list(keys)).selectExpr(*keys, f"{entry} AS _entry")
+        both = rows.unionByName(entries, allowMissingColumns=True).repartitionByRange(*ranges)
+        found = with_columns(both, _found=f"first(_entry, true) OVER ({_window(keys, ())})")
+        return found.where("_entry IS NULL").selectExpr(*rows.columns, "_found.*")
+
     def salted(self, rows: DataFrame, grouping: Grouping) -> DataFrame:
         """The table's row for a hot group is repeated once per salt."""
         salts = f"IF(_is_hot, {8 * shuffle_partitions(rows)}L, 1L)"

@@ -51,9 +51,32 @@ def rows_with_keys(history: DataFrame, wanted: DataFrame) -> DataFrame:
     keys = wanted.columns
     if is_small(wanted):
         return history.join(F.broadcast(wanted), keys, "left_semi")
-    key_hash = f"xxhash64({', '.join(keys)})"
-    word = f"pmod({key_hash} >> 18, {_BLOOM_WORDS})"
-    bits = " | ".join(f"(1L << int({key_hash} >> {shift} & 63))" for shift in (0, 6, 12))
-    bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    likely = history.join(F.broadcast(bloom), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), "left_semi")
+    likely, _ = sift(history, keys, key_hashes(wanted, keys))
     return likely.join(wanted, keys, "left_semi")
+
+
+def key_hashes(rows: DataFrame, keys: Sequence[str], *more_columns: str) -> DataFrame:
+    """Each row's `key_hash`, which is far cheaper to shuffle than its keys."""
+    return rows.select(F.xxhash64(*keys).alias("key_hash"), *map(F.expr, more_columns))
+
+
+def repeated_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `key_hashes` that occur more than once, written out. Every repeated key has its hash among them."""
+    return materialize(key_hashes(rows, keys).groupBy("key_hash").count().where("count > 1").drop("count"))
+
+
+def sift(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of some `key_hashes`, and all others, parted by a Bloom filter without a shuffle.
+
+    Rows with equal keys are always on the same side. A crowded filter only puts more rows on the first.
+    """
+
+    def word_and_bits(key_hash: str) -> tuple[str, str]:
+        bits = " | ".join(f"(1L << int({key_hash} >> {shift} & 63))" for shift in (0, 6, 12))
+        return f"pmod({key_hash} >> 18, {_BLOOM_WORDS})", bits
+
+    word, bits = word_and_bits("key_hash")
+    bloom = F.broadcast(hashes.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    word, bits = word_and_bits(f"xxhash64({', '.join(keys)})")
+    passes = F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0")
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")

@@ -1,11 +1,12 @@
 """Data checks on the staged swaps, the trades and the marts. They count failures and never raise."""
 
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame
 
 from tradegrain.functions.sql import named, one_of, record, rows_of, text
+from tradegrain.operators.joins import repeated_hashes, sift
 from tradegrain.plans.marts import orderflow_signals, volume_by_protocol
 from tradegrain.plans.staging import stage_swaps
 from tradegrain.plans.trades import FLAG_COLUMNS, flagged_trades
@@ -47,9 +48,21 @@ def check_swaps(raw_swaps: DataFrame) -> DataFrame:
     )
 
 
-def run_checks(**models: DataFrame) -> DataFrame:
-    """One row per check of each model, which is named as in `EXPECTATIONS`."""
-    return reduce(DataFrame.union, (check_model(name, rows, EXPECTATIONS[name]) for name, rows in models.items()))
+def run_checks(written: DataFrame | None = None, **models: DataFrame) -> DataFrame:
+    """One row per check of each model, which is named as in `EXPECTATIONS`.
+
+    `written` is one of these frames that is cheap to read again. Its keys are shuffled only where their hashes repeat.
+    """
+
+    @cache
+    def suspects(grain: tuple[str, ...]) -> DataFrame:
+        return sift(written, grain, repeated_hashes(written, grain))[0]
+
+    def check(model: str, rows: DataFrame) -> DataFrame:
+        grain = EXPECTATIONS[model].grain
+        return check_model(model, rows, EXPECTATIONS[model], suspects(grain) if grain and rows is written else None)
+
+    return reduce(DataFrame.union, (check(model, rows) for model, rows in models.items()))
 
 
 def describe_failures(checks: DataFrame) -> str:
@@ -58,18 +71,22 @@ def describe_failures(checks: DataFrame) -> str:
     return "; ".join("{model} {check_name}: {failures} failures".format(**check) for check in failed)
 
 
-def check_model(model: str, rows: DataFrame, expected: Expectations) -> DataFrame:
-    """All checks of one model, in one pass over its rows."""
+def check_model(model: str, rows: DataFrame, expected: Expectations, suspects: DataFrame | None = None) -> DataFrame:
+    """All checks of one model, in one pass over its rows. Given `suspects` hold every row whose grain repeats."""
     faults = {f"not_null:{column}": f"{column} IS NULL" for column in expected.not_null}
     for column, values in expected.accepted_values.items():
         faults[f"accepted_values:{column}"] = f"NOT {one_of(column, values)}"
     counts = {"rows_checked": "count(*)"} | {check: f"count_if({fault})" for check, fault in faults.items()}
-    counted = rows.groupBy(*expected.grain).agg(*named(**counts))
+    counted = rows.groupBy(*(expected.grain if suspects is None else ())).agg(*named(**counts))
     checks = list(faults)
     if expected.grain:
-        totals = {name: f"coalesce(sum(`{name}`), 0)" for name in counts}
-        counted = counted.agg(*named(**totals, **{"unique:grain": "count_if(rows_checked > 1)"}))
-        checks.append("unique:grain")
+        repeats = {"unique:grain": "count_if(rows_checked > 1)"}
+        if suspects is None:
+            counted = counted.agg(*named(**{name: f"coalesce(sum(`{name}`), 0)" for name in counts}, **repeats))
+        else:
+            per_key = suspects.groupBy(*expected.grain).agg(*named(rows_checked="count(*)"))
+            counted = counted.crossJoin(per_key.agg(*named(**repeats)).hint("broadcast"))
+        checks.extend(repeats)
     results = (
         record(
             model=text(model),

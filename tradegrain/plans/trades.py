@@ -7,6 +7,7 @@ multi-swaps; the one by block judges bursts and sandwiches and joins the block f
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tradegrain.functions.sql import struct_of, with_columns
 from tradegrain.functions.times import block_time
@@ -44,13 +45,36 @@ def canonical_trades(
     extra_columns: Sequence[str] = (),
 ) -> DataFrame:
     """The trade table. `block_time` stays null unless `timed` asks for the block's timestamp."""
+    trades = flag_blocks(*_packed_trades(raw_swaps, limits), raw_blocks)
+    return as_canonical(trades.selectExpr("*", "carried.*"), *extra_columns, timed=timed)
+
+
+def ranged_trades(
+    raw_swaps: DataFrame, raw_blocks: DataFrame, limits: DustLimits = DustLimits(), extra_columns: Sequence[str] = ()
+) -> tuple[DataFrame, bool]:
+    """`canonical_trades` whose second shuffle is by ranges of chain and block, so that storing them needs no third.
+
+    Also tells whether they do lie in such ranges, which they cannot when a block is too large for one task.
+    """
+    judged, by_block = _packed_trades(raw_swaps, limits)
+    if by_block.hot:
+        trades = flag_blocks(judged, by_block, raw_blocks)
+    else:
+        builders = Lookup(block_details(raw_blocks).select(*BLOCK_KEY, "fee_recipient"))
+        trades = flag_blocks(builders.ranged(judged, BLOCK_KEY, ("chain", "block_number")), by_block)
+    return as_canonical(trades.selectExpr("*", "carried.*"), *extra_columns), not by_block.hot
+
+
+def _packed_trades(raw_swaps: DataFrame, limits: DustLimits) -> tuple[DataFrame, Grouping]:
+    """The output of `flag_transactions` with a `carried` struct, ready for its grouping by block."""
     copies = type_swaps(raw_swaps)
     by_transaction, by_block = find_groupings(copies, SWAP_KEY, TRANSACTION_KEY, BLOCK_KEY)
     packed = with_columns(price_swaps(copies), carried=struct_of(_CARRIED_COLUMNS)).drop(*_CARRIED_COLUMNS)
     judged = flag_transactions(packed, by_transaction, limits)
+    # Trades of one pool, direction and trader agree in most columns, so side by side they compress far better.
+    alike = judged.sortWithinPartitions(F.xxhash64("pool_address", "direction"), "trader")
     # Hot blocks are read twice, which must not repeat the first shuffle.
-    trades = flag_blocks(materialize(judged) if by_block.hot else judged, by_block, raw_blocks)
-    return as_canonical(trades.selectExpr("*", "carried.*"), *extra_columns, timed=timed)
+    return materialize(alike) if by_block.hot else alike, by_block
 
 
 def as_canonical(trades: DataFrame, *extra_columns: str, timed: bool = False) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tradegrain.functions.sql import with_columns
 from tradegrain.session import default_settings
@@ -11,10 +11,16 @@ from tradegrain.session import default_settings
 _SMALL_WRITE_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
+def table_writer(frame: DataFrame) -> DataFrameWriter:
+    """A writer for tables that are kept. Unless the session names a codec it takes zstd, which halves hex text."""
+    codec = frame.sparkSession.conf.get("spark.sql.parquet.compression.codec", None)
+    return frame.write.option("compression", codec or "zstd")
+
+
 def write_folders(frame: DataFrame, root: str, keys: Sequence[str], mode: str = "errorifexists") -> None:
     """Write one file per small folder, and split a large folder over as many tasks as it needs."""
     with default_settings(frame.sparkSession, _SMALL_WRITE_TASKS):
-        frame.hint("rebalance", *keys).write.partitionBy(*keys).mode(mode).parquet(root)
+        table_writer(frame.hint("rebalance", *keys)).partitionBy(*keys).mode(mode).parquet(root)
 
 
 def with_chain_names(tree: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tradegrain.errors import InputError
 from tradegrain.sources import files
-from tradegrain.sources.folders import with_chain_names
+from tradegrain.sources.folders import table_writer, with_chain_names
 from tradegrain.sources.tables import local_frame
 
 ANY_VERSION = "version=*"
@@ -110,7 +110,7 @@ class PublishedTable(Output):
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make `rows` the whole table."""
         previous, version = self._releases.current(), new_version()
-        rows.write.parquet(f"{self.root}/{version}")
+        table_writer(rows).parquet(f"{self.root}/{version}")
         self._publish(previous, [version], rows.schema, notes)
 
     def _publish(self, previous: dict, folders: list[str], schema: StructType, notes: dict) -> None:
@@ -149,7 +149,7 @@ class Draft:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write one table and return it as written."""
         folder = f"{self._releases.root}/{self._version}/{name}"
-        rows.write.parquet(folder)
+        table_writer(rows).parquet(folder)
         self._schemas[name] = rows.schema.jsonValue()
         return self._releases.spark.read.schema(rows.schema).parquet(folder)
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tradegrain.errors import ConfigError
 from tradegrain.functions.sql import named, struct_of, text, with_columns
 from tradegrain.operators.joins import lookup_side
+from tradegrain.sources.folders import table_writer
 from tradegrain.sources.published import ANY_VERSION, Output, Parts, new_version
 from tradegrain.sources.scratch import materialize
 from tradegrain.sources.tables import local_frame
@@ -94,10 +95,13 @@ class SegmentedTable(Output):
         if not self.exists():
             self._publish({}, {}, schema, notes)
 
-    def replace(self, rows: DataFrame, places: DataFrame | None = None, **notes: Any) -> None:
-        """Make `rows` the whole table. `places` is a frame of about the same blocks that is cheaper to read."""
-        previous = self._releases.current()
-        self._publish(previous, self._write(rows, _extents(rows if places is None else places)), rows.schema, notes)
+    def replace(self, rows: DataFrame, places: DataFrame | None = None, ranged: bool = False, **notes: Any) -> None:
+        """Make `rows` the whole table. `places` is a frame of about the same blocks that is cheaper to read.
+
+        `ranged` rows are already partitioned by ranges of chain and block, and are written without a shuffle.
+        """
+        previous, extents = self._releases.current(), _extents(rows if places is None else places)
+        self._publish(previous, self._write(rows, extents, ranged), rows.schema, notes)
 
     def replace_chains(self, rows: DataFrame) -> None:
         """Replace the chains that occur in `rows`, and leave the files of all others alone."""
@@ -138,13 +142,13 @@ class SegmentedTable(Output):
         nowhere = f"CAST(NULL AS struct<segment string, row_index bigint>) AS {STORED_AT}"
         return Parts(self.root, [], schema).read(self.spark, nowhere)
 
-    def _write(self, rows: DataFrame, extents: Iterable[Span | Segment]) -> dict[str, Segment]:
+    def _write(self, rows: DataFrame, extents: Iterable[Span | Segment], ranged: bool = False) -> dict[str, Segment]:
         """A segment also ends where its blocks' distance from the tip, in units of 64, has grown eightfold."""
         version = new_version()
         aged = with_columns(rows, age=f"floor(log(8, greatest(({_tip_of_chain(extents)} - block_number) / 64, 1)))")
         # The hash lets ranges cut through a crowded block.
-        spread = aged.repartitionByRange("chain", "block_number", F.xxhash64(*rows.columns))
-        writer = spread.sortWithinPartitions("chain", "age", "block_number").write.partitionBy("chain", "age")
+        spread = aged if ranged else aged.repartitionByRange("chain", "block_number", F.xxhash64(*rows.columns))
+        writer = table_writer(spread.sortWithinPartitions("chain", "age", "block_number")).partitionBy("chain", "age")
         writer.option("maxRecordsPerFile", self.segment_rows).parquet(f"{self.root}/{version}")
         written = Parts(self.root, [version], rows.schema.jsonValue()).read(self.spark, _PLACE)
         return dict(_contents(written))

@@ -14,6 +14,7 @@ from tradegrain.plans.trades import canonical_trades
 from tradegrain.session import concurrently
 from tradegrain.settings import DustLimits
 from tradegrain.sources.published import Draft, TableSet
+from tradegrain.sources.scratch import scratch_scope
 from tradegrain.warehouse.incremental import IncrementalTrades
 
 log = logging.getLogger(__name__)
@@ -72,10 +73,15 @@ def _finish(draft: Draft, staged_swaps: DataFrame, trades: DataFrame, limits: Du
         lambda: draft.write("volume_by_protocol", volume_by_protocol(trades)),
         lambda: draft.write("orderflow_signals", orderflow_signals(trades)),
     )
-    checks = run_checks(
-        stage_swaps=staged_swaps, canonical_trades=trades, volume_by_protocol=volume, orderflow_signals=signals
-    )
-    _report(draft.write("checks", checks), strict)
+    with scratch_scope(trades.sparkSession):
+        checks = run_checks(
+            written=trades,
+            stage_swaps=staged_swaps,
+            canonical_trades=trades,
+            volume_by_protocol=volume,
+            orderflow_signals=signals,
+        )
+        _report(draft.write("checks", checks), strict)
     draft.publish(**limits.as_notes())
 
 

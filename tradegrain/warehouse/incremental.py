@@ -11,7 +11,7 @@ from tradegrain.operators.groups import find_groupings
 from tradegrain.operators.joins import key_table, lookup_side, rows_with_keys
 from tradegrain.plans.pricing import price_swaps
 from tradegrain.plans.staging import stage_blocks, type_swaps
-from tradegrain.plans.trades import as_canonical, canonical_trades, flag_blocks, flag_transactions
+from tradegrain.plans.trades import as_canonical, flag_blocks, flag_transactions, ranged_trades
 from tradegrain.schemas import BLOCK_KEY, SWAP_KEY, TRANSACTION_KEY
 from tradegrain.settings import DustLimits
 from tradegrain.sources.published import Parts
@@ -80,8 +80,8 @@ class IncrementalTrades:
             if self._table.exists() and not rebuild:
                 self._table.revise(*self._revision(new_swaps, blocks_in, restated), **notes)
             else:
-                trades = canonical_trades(new_swaps, blocks_in(None), self.limits, extra_columns=_COPY_COLUMNS)
-                self._table.replace(trades, places=new_swaps, **notes)
+                trades, ranged = ranged_trades(new_swaps, blocks_in(None), self.limits, extra_columns=_COPY_COLUMNS)
+                self._table.replace(trades, places=new_swaps, ranged=ranged, **notes)
 
     def _revision(
         self, new_swaps: DataFrame, blocks_in: _BlockReader, restated: Collection[Span]
