@@ -1,5 +1,6 @@
 """Comparing Spark results with each other and with the SQL statements."""
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -37,6 +38,12 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def sifted_scans(plan: str, location: str) -> list[bool]:
+    """For each scan of a location, whether a broadcast join filters its rows before any shuffle by hash."""
+    above_scans = re.split(f"FileScan.*{re.escape(location)}.*", plan)[:-1]
+    return ["BroadcastHashJoin" in text.rpartition("Exchange hashpartitioning")[2] for text in above_scans]
+
+
 @contextmanager
 def recorded_plans() -> Iterator[list[str]]:
     """The plans of all frames that are written as Parquet inside the block."""

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 
 from tradegrain.errors import InputError
 from tradegrain.functions.sql import named, struct_of, text
+from tradegrain.operators.joins import key_hashes, sift
 from tradegrain.plans.trades import TRADE_COLUMNS
 from tradegrain.schemas import SWAP_KEY
 from tradegrain.sources.published import PublishedTable
+from tradegrain.sources.scratch import materialize, scratch_scope
 
 _COMPARED = [column for column in TRADE_COLUMNS if column not in SWAP_KEY]
 _SHOWN = {
@@ -16,12 +18,21 @@ _SHOWN = {
     "is_orderflow_interesting": "is_orderflow_interesting",
 }
 
+# The SHA-256 of a whole trade, or null where a null in its key lets it match no other. The inner hash covers what
+# JSON text drops, such as microseconds.
+_DIGEST = f"""CASE WHEN {" AND ".join(f"{column} IS NOT NULL" for column in SWAP_KEY)}
+    THEN unhex(sha2(to_json({struct_of(TRADE_COLUMNS)}) || xxhash64({", ".join(TRADE_COLUMNS)}), 256)) END"""
+
 
 def trade_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """One row per trade that was 'added', 'removed' or 'changed', with the `changed_columns` and its main values."""
+    """One row per trade that was 'added', 'removed' or 'changed', with the `changed_columns` and its main values.
+
+    Both tables are read twice. The first pass shuffles only digests, and the second only the trades that may differ.
+    """
     for trades in (old, new):
         if missing := [column for column in TRADE_COLUMNS if column not in trades.columns]:
             raise InputError(f"not a trade table, since it lacks: {', '.join(missing)}")
+    old, new = _maybe_changed(old.select(*TRADE_COLUMNS), new.select(*TRADE_COLUMNS))
     was = old.selectExpr(*SWAP_KEY, f"{struct_of(_COMPARED)} AS old")
     now = new.selectExpr(*SWAP_KEY, f"{struct_of(_COMPARED)} AS new")
     differing = ", ".join(f"IF(old.{column} <=> new.{column}, NULL, {text(column)})" for column in _COMPARED)
@@ -37,6 +48,16 @@ def trade_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def publish_changes(old: DataFrame, new: DataFrame, feed: PublishedTable) -> DataFrame:
     """Make the `trade_changes` the content of `feed`, and return how many of each kind every chain has."""
-    feed.replace(trade_changes(old, new))
+    with scratch_scope(feed.spark):
+        feed.replace(trade_changes(old, new))
     kinds = {kind: f"count_if(change = {text(kind)})" for kind in ("added", "removed", "changed")}
     return feed.read().groupBy("chain").agg(*named(**kinds))
+
+
+def _maybe_changed(old: DataFrame, new: DataFrame) -> list[DataFrame]:
+    """Both tables without most of the trades that they share."""
+    # Hashes depend on types, so both tables first take the types in which they are compared.
+    old, new = old.union(new.limit(0)), new.union(old.limit(0))
+    was, now = key_hashes(old, SWAP_KEY, f"{_DIGEST} AS old"), key_hashes(new, SWAP_KEY, f"{_DIGEST} AS new")
+    differing = materialize(was.join(now, "key_hash", "full").where("(old = new) IS NOT TRUE").select("key_hash"))
+    return [sift(trades, SWAP_KEY, differing)[0] for trades in (old, new)]
