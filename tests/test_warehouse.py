@@ -5,12 +5,13 @@ from datetime import timedelta
 import pytest
 
 from tests import made_up
-from tests.compare import assert_same, recorded_plans, rows, rows_ever_written, run_sql
+from tests.compare import assert_same, physical_plan, recorded_plans, rows, rows_ever_written, run_sql, sifted_scans
 from tests.made_up import BACK, FIRST_DAY, block, frame, header, log, swap
 from tests.stops import stopped_before_publishing
 from tradegrain.dashboard.changes import trade_changes
 from tradegrain.errors import ChecksFailed, ConfigError
 from tradegrain.ingest.config import known_chains
+from tradegrain.operators import joins
 from tradegrain.plans.checks import run_checks
 from tradegrain.plans.staging import stage_swaps
 from tradegrain.plans.trades import canonical_trades
@@ -21,7 +22,7 @@ from tradegrain.sources.segmented import SegmentedTable
 from tradegrain.sources.stores import SwapStore
 from tradegrain.sources.tables import read_table
 from tradegrain.specs import spec_sql
-from tradegrain.warehouse import audits, merges
+from tradegrain.warehouse import audits, merges, queries
 from tradegrain.warehouse.build import build_marts
 from tradegrain.warehouse.incremental import IncrementalTrades
 from tradegrain.warehouse.layout import Warehouse
@@ -84,6 +85,17 @@ def test_a_merged_swap_leaves_its_old_segment_and_a_second_merge_changes_nothing
     assert rows(table.read(), "block_number", "tx_hash") == [(15, "moves"), (25, "stays"), (35, "new")]
 
 
+@pytest.mark.parametrize("bloom_words", [1, 2**20])
+def test_a_merge_shuffles_by_key_only_the_swaps_that_may_have_a_rival(spark, odd_dir, monkeypatch, bloom_words):
+    monkeypatch.setattr(joins, "_BLOOM_WORDS", bloom_words)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), recorded_plans() as plans:
+        merged = queries.merge_new_swaps(spark, odd_dir)
+        assert sifted_scans(physical_plan(merged), "staged-swaps") == [True, True]
+    (first_write,) = [plan for plan in plans if "raw_swaps.parquet" in plan and "rangepartitioning" in plan]
+    assert sifted_scans(first_write, "raw_swaps.parquet") == [True, True]
+    assert_same(merged, run_sql(spec_sql("merge_new_swaps"), odd_dir))
+
+
 def test_a_header_wins_a_tie_and_a_second_merge_changes_nothing(spark, tmp_path):
     table = SegmentedTable(spark, str(tmp_path))
     merges.create_block_table(table, frame(spark, "raw_blocks", block(1), block(2), block(3, block_timestamp=None)))

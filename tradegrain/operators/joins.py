@@ -55,6 +55,12 @@ def rows_with_keys(history: DataFrame, wanted: DataFrame) -> DataFrame:
     return likely.join(wanted, keys, "left_semi")
 
 
+def with_matches(history: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join of a large table to written facts about some of its rows. Most other rows are not shuffled."""
+    likely, others = sift(history, keys, key_hashes(facts, keys))
+    return likely.join(facts, list(keys), "left").unionByName(others, allowMissingColumns=True)
+
+
 def key_hashes(rows: DataFrame, keys: Sequence[str], *more_columns: str) -> DataFrame:
     """Each row's `key_hash`, which is far cheaper to shuffle than its keys."""
     return rows.select(F.xxhash64(*keys).alias("key_hash"), *map(F.expr, more_columns))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tradegrain.functions.sql import named, record
+from tradegrain.operators.joins import repeated_hashes, sift
 from tradegrain.operators.ranking import first_row
 from tradegrain.schemas import BLOCK_KEY, SWAP_KEY
 
@@ -61,9 +62,16 @@ def winning_copies(copies: DataFrame, rank: Sequence[str] = COPY_RANK) -> DataFr
     return first_row(copies, SWAP_KEY, [f"{column} DESC" for column in rank if column in present])
 
 
-def stage_swaps(swaps: DataFrame) -> DataFrame:
-    """One typed row per (chain, tx_hash, log_index)."""
-    return winning_copies(type_swaps(swaps)).selectExpr(*STAGED_COLUMNS)
+def stage_swaps(swaps: DataFrame, written: bool = False) -> DataFrame:
+    """One typed row per (chain, tx_hash, log_index).
+
+    A `written` table is cheap to read again, so its repeated keys are found first and only their copies are shuffled.
+    """
+    copies = type_swaps(swaps)
+    if not written:
+        return winning_copies(copies).selectExpr(*STAGED_COLUMNS)
+    rivals, single = sift(copies, SWAP_KEY, repeated_hashes(copies, SWAP_KEY))
+    return winning_copies(rivals).union(single).selectExpr(*STAGED_COLUMNS)
 
 
 def stage_blocks(raw_blocks: DataFrame) -> DataFrame:

@@ -110,14 +110,19 @@ class SegmentedTable(Output):
         kept = {name: segment for name, segment in _segments(previous).items() if segment.chain not in replaced}
         self._publish(previous, kept | self._write(rows, extents), rows.schema, {})
 
-    def revise(self, before: DataFrame, after: DataFrame, **notes: Any) -> None:
-        """Put the rows `after` in the place of `before`, some rows from `locate`. Rows that are in both stay put."""
+    def revise(self, before: DataFrame, after: DataFrame, added: DataFrame | None = None, **notes: Any) -> None:
+        """Put the rows `after` in the place of `before`, some rows from `locate`. Rows that are in both stay put.
+
+        `added` are further rows, cheap to read again, that are known to be new and so need no comparison.
+        """
         previous = self._releases.require_current()
         schema, segments = StructType.fromJson(previous["schema"]), _segments(previous)
         whole_row = (f"xxhash64({', '.join(schema.names)}) AS row_hash", f"{struct_of(schema.names)} AS row")
         old, new = before.selectExpr(*whole_row, STORED_AT), after.selectExpr(*whole_row, "true AS is_new")
         compared = old.join(new, ["row_hash", "row"], "full").where(f"{STORED_AT} IS NULL OR is_new IS NULL")
         changes = materialize(compared.selectExpr("row.*", STORED_AT))
+        if added is not None:
+            changes = changes.unionByName(added.select(schema.names), allowMissingColumns=True)
         if touched := _contents(changes):
             rewritten = {name for name, _ in touched if name} | self._crowding(segments)
             stale = lookup_side(changes.select(STORED_AT).where(f"{STORED_AT} IS NOT NULL"))

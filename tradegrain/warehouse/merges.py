@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tradegrain.functions.sql import with_columns
 from tradegrain.ingest.headers import decode_headers
-from tradegrain.operators.joins import rows_with_keys
+from tradegrain.operators.joins import key_hashes, rows_with_keys, sift
 from tradegrain.operators.ranking import first_row
 from tradegrain.plans.staging import stage_blocks, stage_swaps
 from tradegrain.schemas import BLOCK_KEY, SWAP_KEY
@@ -19,17 +19,20 @@ def merge_swaps(table: SegmentedTable, decoded_swaps: DataFrame) -> DataFrame:
 
     A swap replaces the stored one unless that was mined in a higher block. Returns the keys that were
     merged, with the `action` 'inserted' or 'replaced'. An earlier copy may lie in any block, so the stored keys
-    are scanned, but only those of the batch go any further.
+    are scanned, but only those of the batch go any further. Most new swaps are stored without any comparison.
     """
     key, staged = list(SWAP_KEY), materialize(stage_swaps(decoded_swaps))
     table.ensure(staged.schema)
-    stored_places = rows_with_keys(table.read().selectExpr(*key, "block_number AS stored_block"), staged.select(key))
-    matched = staged.join(stored_places, key, "left")
+    places = table.read().selectExpr(*key, "block_number AS stored_block")
+    stored_places = materialize(rows_with_keys(places, staged.select(key)))
+    maybe_stored, new = sift(staged, key, key_hashes(stored_places, key))
+    matched = maybe_stored.join(stored_places, key, "left")
     changes = materialize(matched.where("stored_block IS NULL OR block_number >= stored_block"))
     replacing = changes.where("stored_block IS NOT NULL")
     near = table.locate(table.spans_of(replacing, "stored_block", "stored_block"))
-    table.revise(rows_with_keys(near, replacing.select(key)), changes)
-    return changes.selectExpr(*key, "IF(stored_block IS NULL, 'inserted', 'replaced') AS action")
+    table.revise(rows_with_keys(near, replacing.select(key)), changes, added=new)
+    merged = changes.unionByName(new, allowMissingColumns=True)
+    return merged.selectExpr(*key, "IF(stored_block IS NULL, 'inserted', 'replaced') AS action")
 
 
 def create_block_table(table: SegmentedTable, raw_blocks: DataFrame) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradegrain.ingest.config import PoolConfig, known_chains
 from tradegrain.ingest.queries import decode_swaps
+from tradegrain.operators.joins import with_matches
 from tradegrain.plans.staging import stage_swaps
 from tradegrain.schemas import SWAP_KEY
 from tradegrain.sources.published import TableSet
@@ -25,9 +26,9 @@ def merge_new_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staged swaps, upsert the decoded logs, and tell for every swap what happened to it."""
     table = SegmentedTable(spark, new_folder(spark, "staged-swaps"))
     raw_swaps = read_table(spark, data_dir, "raw_swaps")
-    table.replace(stage_swaps(raw_swaps), places=raw_swaps)
+    table.replace(stage_swaps(raw_swaps, written=True), places=raw_swaps)
     actions = merges.merge_swaps(table, decode_swaps(spark, data_dir))
-    return table.read().join(actions, list(SWAP_KEY), "left").selectExpr(
+    return with_matches(table.read(), actions, SWAP_KEY).selectExpr(
         "chain",
         "tx_hash",
         "log_index",
